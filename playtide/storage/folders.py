@@ -1,0 +1,96 @@
+"""Folders on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import os
+import uuid
+from functools import cached_property
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path with the small-file operations that the DataFrame API lacks."""
+
+    def __init__(self, spark: SparkSession, path: str | os.PathLike):
+        self.spark = spark
+        self.path = os.fspath(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    def new_child(self, prefix: str) -> OwnFolder:
+        """A child with a name that nothing else has."""
+        return OwnFolder(self, prefix)
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._location)
+
+    def create(self) -> None:
+        self._file_system.mkdirs(self._location)
+
+    def subfolders(self) -> list[Folder]:
+        listing = self._file_system.listStatus(self._location)
+        return [self / entry.getPath().getName() for entry in listing if entry.isDirectory()]
+
+    def size(self) -> int:
+        """The bytes in all files below this folder."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
+    def move_to(self, target: Folder) -> None:
+        if target.exists() or not self._file_system.rename(self._location, target._location):
+            raise OSError(f"Cannot move {self.path} to {target.path}.")
+
+    def read_text(self, name: str) -> str:
+        stream = self._file_system.open((self / name)._location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> bool:
+        """Make a file appear with its whole text, unless the name is taken. Tells whether it did."""
+        draft, target = self.new_child("_draft"), self / name
+        stream = self._file_system.create(draft._location, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        try:
+            if self._file_system.getUri().getScheme() != "file":
+                return not target.exists() and self._file_system.rename(draft._location, target._location)
+            # On a mounted file system a rename overwrites, but a hard link refuses a taken name.
+            os.link(draft._location.toUri().getPath(), target._location.toUri().getPath())
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            draft.discard()
+
+    @cached_property
+    def _location(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class OwnFolder(Folder):
+    """A folder whose unique name this run made up. Only such a folder can be removed."""
+
+    def __init__(self, parent: Folder, prefix: str):
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
+
+    def discard(self) -> None:
+        self._file_system.delete(self._location, True)
+
+    def __enter__(self) -> OwnFolder:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.discard()
