@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from playtide.functions.arithmetic import floor_quotient
+from playtide.functions.reuse import built_once
 
 MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
@@ -38,28 +39,33 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(epoch_micros(moment)))
 
 
+@built_once
 def shifted(time: Column | str, span: timedelta) -> Column:
     """A time plus a fixed length of time, unaffected by daylight saving."""
     return F.timestamp_micros(F.unix_micros(time) + micros(span))
 
 
+@built_once
 def period_index(time: Column | str, width: timedelta) -> Column:
     """The number of whole periods between the epoch and a time."""
     return floor_quotient(F.unix_micros(time), micros(width))
 
 
+@built_once
 def period_start(time: Column | str, width: timedelta) -> Column:
     """The beginning of the minute, hour or other period that a time falls in."""
     since_epoch = F.unix_micros(time)
     return F.timestamp_micros(since_epoch - F.pmod(since_epoch, F.lit(micros(width))))
 
 
+@built_once
 def time_steps(time: Column | str, step: timedelta, first: int, last: int) -> Column:
     """An array of the times from `first` to `last` steps after a time, both included."""
     since_epoch = F.unix_micros(time)
     return F.array(*(F.timestamp_micros(since_epoch + micros(step * n)) for n in range(first, last + 1)))
 
 
+@built_once
 def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(period_index(time, DAY).cast("int"))
 
@@ -84,12 +90,14 @@ def parse_event_time(text: Column) -> Column:
     return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp"))
 
 
+@built_once
 def minute_text(time: Column | str) -> Column:
     """A time's UTC minute, as in 202601031705."""
     date = F.replace(utc_date(time).cast("string"), F.lit("-"))
     return F.concat(date, _dial(time, HOUR, 24), _dial(time, MINUTE, 60))
 
 
+@built_once
 def utc_text(time: Column | str, separator: str = " ", suffix: str = "") -> Column:
     """A time in UTC with six fraction digits, as in 2026-01-03 17:05:00.120000."""
     return F.concat(

@@ -1,29 +1,32 @@
-"""The engagement metrics, defined once for streams, backfills and reports."""
+"""The engagement metrics of a row's `duration_ms` and `length_seconds`, defined once for all jobs."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from playtide.functions.arithmetic import quotient
+from playtide.functions.reuse import built_once
 
 
 def engagement_seconds(duration_ms: Column) -> Column:
-    """Time watched in seconds, unrounded."""
+    """A duration or a sum of durations in seconds, unrounded."""
     return duration_ms / 1000.0
 
 
-def engagement_hundredths(duration_ms: Column, length_seconds: Column) -> Column:
+@built_once
+def engagement_hundredths() -> Column:
     """The watched share of a content in whole hundredths, with halves rounded away from zero.
 
     Integers keep ties such as 15 s of 120 s exact. Null without a duration or a usable length.
     """
-    duration, length = duration_ms.cast("bigint"), length_seconds.cast("bigint")
+    duration, length = F.col("duration_ms").cast("bigint"), F.col("length_seconds").cast("bigint")
     magnitude = quotient(F.abs(duration) + 5 * F.abs(length), F.nullif(10 * F.abs(length), F.lit(0)))
     return magnitude * F.when((duration < 0) == (length < 0), 1).otherwise(-1)
 
 
-def engagement_pct(duration_ms: Column, length_seconds: Column) -> Column:
+@built_once
+def engagement_pct() -> Column:
     """The watched share as a ratio with two decimals: not times 100, not capped, possibly negative."""
-    return engagement_hundredths(duration_ms, length_seconds) / 100.0
+    return engagement_hundredths() / 100.0
 
 
 def is_play() -> Column:

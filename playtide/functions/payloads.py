@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playtide import settings
 from playtide.functions.clock import minute_text, utc_text
 from playtide.functions.json_values import json_text
+from playtide.functions.reuse import built_once
 from playtide.schemas import ENRICHED_COLUMNS
 
 
@@ -26,8 +27,9 @@ def bucket_key(time: Column | str) -> Column:
     return F.concat(F.lit(settings.BUCKET_PREFIX), minute_text(time))
 
 
-def event_payload(event: Column | None = None) -> Column:
-    """An enriched event as a JSON object, taken from a struct or else from the row's own columns."""
-    members = {name: F.col(name) if event is None else event[name] for name in ENRICHED_COLUMNS}
+@built_once
+def event_payload(struct: str | None = None) -> Column:
+    """An enriched event as a JSON object, taken from a struct column or else from the row itself."""
+    members = {name: F.col(f"{struct}.{name}" if struct else name) for name in ENRICHED_COLUMNS}
     members["event_ts"] = utc_text(members["event_ts"])
     return json_text(F.struct(*(value.alias(name) for name, value in members.items())))

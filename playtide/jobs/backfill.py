@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from playtide.functions.clock import parse_instant, within
-from playtide.operators.enrich import enrich
 from playtide.sinks.key_value import KeyValueStore, publish
 from playtide.storage.analytics import EventSink, as_backfilled
 from playtide.storage.ledger import Claim, SeenLedger
@@ -60,7 +59,7 @@ class Backfill:
 
     def _run(self, writer: str, events: DataFrame, catalog: DataFrame, run_at: datetime) -> int:
         inserted = self.destinations.deliver(self.ledger.last_claim(writer))
-        offered = as_backfilled(enrich(events, catalog), run_at)
-        inserted += self.destinations.deliver(self.ledger.claim_events(offered, self.ledger.next_batch(writer)))
+        claim = self.ledger.claim_events(as_backfilled(events, run_at), self.ledger.next_batch(writer), catalog)
+        inserted += self.destinations.deliver(claim)
         log.info("%s inserted %d rows.", writer, inserted)
         return inserted

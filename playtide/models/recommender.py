@@ -71,7 +71,7 @@ class Recommender:
 
     def evaluate(self, recommendations: DataFrame, later_events: DataFrame, places: int = 10) -> HitReport:
         known = later_events.select(*_PAIR).distinct().join(self.popularity, "content_id", "left_semi")
-        met = known.join(self.seen, _PAIR, "left_anti")
+        met = known.join(self.seen, _PAIR, "left_anti").join(self.seen.select("user_id").distinct(), "user_id")
         for name, lists in (("hit", recommendations), ("baseline_hit", self.most_popular(places))):
             met = met.join(lists.select(*_PAIR, F.lit(1).alias(name)), _PAIR, "left")
         users = met.fillna(0).groupBy("user_id").agg(F.max("hit").alias("hit"), F.max("baseline_hit").alias("base"))

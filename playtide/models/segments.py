@@ -40,10 +40,8 @@ class Segmentation:
     @classmethod
     def train(cls, habits: DataFrame, segments: int = 5) -> Segmentation:
         raw = _coordinates()
-        users, means, deviations = scalars(
-            habits, F.count("*"), F.array(*map(F.avg, raw)), F.array(*map(F.stddev_pop, raw))
-        )
-        if not users:
+        means, deviations = scalars(habits, F.array(*map(F.avg, raw)), F.array(*map(F.stddev_pop, raw)))
+        if not any(map(_varies, deviations)):
             origin = [0.0] * len(raw)
             return cls(origin, origin, [origin])
         points = habits.select(array_to_vector(F.array(*_scaled(means, deviations))).alias("features"))
@@ -75,6 +73,10 @@ def _coordinates() -> list[Column]:
 
 def _scaled(means: list[float], deviations: list[float]) -> list[Column]:
     return [
-        (value - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
+        (value - mean) / deviation if _varies(deviation) else F.lit(0.0)
         for value, mean, deviation in zip(_coordinates(), means, deviations)
     ]
+
+
+def _varies(deviation: float | None) -> bool:
+    return deviation is not None and deviation > 1e-12

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from playtide.functions.clock import instant, parse_event_time, utc_text
 from playtide.functions.json_values import json_integer, json_text, with_json
+from playtide.functions.reuse import built_once
 from playtide.runtime import scalars
 from playtide.schemas import ARRIVAL_ORDER, EVENT_COLUMNS, EVENT_VALUES, SOURCE_EVENTS, column_names
 
@@ -37,7 +38,7 @@ def decode_messages(messages: DataFrame, wrapped: bool = False) -> DataFrame:
     read from the `payload` member, where a connector that also sends schemas puts it.
     """
     parsed = with_json(messages, "_envelope", F.col("msg_value"), ENVELOPE, ".payload" if wrapped else "")
-    typed = parsed.select(*messages.columns, F.inline(F.array(_typed_change(F.col("_envelope")))))
+    typed = parsed.select(*messages.columns, F.inline(F.array(_typed_change())))
     invalid = F.col("reason").isNotNull()
     return (
         typed.withColumn("reason", _rejection_reason())
@@ -53,7 +54,9 @@ def decode_messages(messages: DataFrame, wrapped: bool = False) -> DataFrame:
     )
 
 
-def _typed_change(envelope: Column) -> Column:
+@built_once
+def _typed_change() -> Column:
+    envelope = F.col("_envelope")
     is_delete = envelope["op"] == DELETE
     before, after = envelope["before"], envelope["after"]
     values = {
@@ -74,6 +77,7 @@ def _typed_change(envelope: Column) -> Column:
     )
 
 
+@built_once
 def _first_bad_field() -> Column:
     offender = F.when(F.col("event_id").isNull(), "id").when(F.col("op") == DELETE, None)
     for name in ("content_id", "user_id", "event_type"):
@@ -81,6 +85,7 @@ def _first_bad_field() -> Column:
     return offender
 
 
+@built_once
 def _rejection_reason() -> Column:
     op = F.col("op")
     return (

@@ -18,10 +18,8 @@ def with_content(rows: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def with_metrics(events: DataFrame) -> DataFrame:
-    duration, length = F.col("duration_ms"), F.col("length_seconds")
-    return events.withColumns(
-        {"engagement_seconds": engagement_seconds(duration), "engagement_pct": engagement_pct(duration, length)}
-    )
+    seconds = engagement_seconds(F.col("duration_ms"))
+    return events.withColumns({"engagement_seconds": seconds, "engagement_pct": engagement_pct()})
 
 
 def enrich(events: DataFrame, catalog: DataFrame, origin: str = FROM_CATALOG) -> DataFrame:

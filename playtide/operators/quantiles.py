@@ -5,6 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtide.operators.joins import lookup_join
+from playtide.runtime import materialize
+
 SKETCH_ACCURACY = 10_000
 
 # How far a bracket reaches to either side of its percentile: several times the sketch's error.
@@ -29,7 +32,8 @@ def exact_percentiles(rows: DataFrame, group: str, value: str, percents: Mapping
         F.struct(F.lit(level).alias("level"), _clamp(F.col("edges")[2 * n], F.col("edges")[2 * n + 1]).alias("value"))
         for n, level in enumerate(levels)
     ]
-    counts = known.join(sketched, group).select(group, F.inline(F.array(*clamped))).groupBy(group, "level", "value")
+    bracketed = lookup_join(known, materialize(sketched), group)
+    counts = bracketed.select(group, F.inline(F.array(*clamped))).groupBy(group, "level", "value")
 
     whole = Window.partitionBy(group, "level")
     at_or_below = F.sum("count").over(whole.orderBy("value"))

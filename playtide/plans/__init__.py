@@ -5,13 +5,30 @@ to a new folder under `spark.checkpoint.dir`. Where SQL can state a plan's resul
 under the plan's name, written for DuckDB as an independent specification that the tests compare with.
 """
 
+import inspect
+from collections.abc import Callable
 from datetime import UTC, datetime
+from importlib import import_module
 from importlib.resources import files
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame, SparkSession
 
 # When the tables were exported. Plans use it where a live job would read the clock.
 EXPORTED_AT = datetime(2026, 1, 9, 9, 30, 20, tzinfo=UTC)
 
 
+def all_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of this package's modules, by name."""
+    modules = [import_module(f"{__name__}.{module.name}") for module in iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def specification(name: str) -> str:
     """The SQL that states a plan's result, over views named like the exported tables."""
     folder = files(__name__) / "sql"

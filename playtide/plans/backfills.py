@@ -15,7 +15,6 @@ from playtide.reports.source import missed_ranges
 from playtide.runtime import work_folder
 from playtide.schemas import ENRICHED_COLUMNS
 from playtide.settings import SEEN_LIFETIME
-from playtide.sinks.stand_ins import FolderStore
 from playtide.sources.dataset import Dataset
 from playtide.sources.replay import even_cuts, release_slices
 from playtide.sources.topics import FolderTopic
@@ -35,8 +34,7 @@ def backfill_time_range(
     """Backfill a range past the existing markers into the table and the store, and read the table back."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(work_folder(spark, "backfill"))
     warehouse.ledger.adopt(data.seen_markers())
-    store = FolderStore((warehouse.folder / "store").path)
-    backfill = Backfill(warehouse.ledger, Destinations(warehouse.analytics, warehouse.views, store))
+    backfill = Backfill(warehouse.ledger, Destinations(warehouse.analytics, warehouse.views, warehouse.stand_in_store))
     backfill.run_range(data.events(), data.catalog(), start, end, run_at)
     return warehouse.analytics.events()
 

@@ -14,7 +14,7 @@ from playtide.runtime import cached, work_folder
 from playtide.settings import BOARD_MINUTES, BOARD_PLACES, COUNTER_PREFIX, LATEST_PREFIX
 from playtide.sinks.http import BestEffortPoster
 from playtide.sinks.key_value import publish
-from playtide.sinks.stand_ins import PAYLOAD, FolderReceiver, FolderStore
+from playtide.sinks.stand_ins import PAYLOAD
 from playtide.sources.dataset import Dataset
 from playtide.sources.replay import even_cuts, slice_number
 from playtide.sources.topics import FolderTopic
@@ -79,7 +79,7 @@ def publish_serving_keys(spark: SparkSession, data_dir: str, read_at: datetime =
     A latest event is shown by the id in its payload.
     """
     warehouse = _with_serving_views(Dataset(spark, data_dir))
-    store = FolderStore((warehouse.folder / "store").path)
+    store = warehouse.stand_in_store
     publish(warehouse.views.entries(), store)
     is_latest = F.col("entry_key").startswith(LATEST_PREFIX)
     number = F.when(is_latest, _stored_payload()["event_id"]).otherwise(F.col("entry_value").cast("bigint"))
@@ -103,7 +103,7 @@ def leaderboard_rebuild(
 def leaderboard_from_serving_state(spark: SparkSession, data_dir: str, as_of: datetime = EXPORTED_AT) -> DataFrame:
     """The board that live readers get: ranked from the stream's unexpired buckets, and published."""
     warehouse = _with_serving_views(Dataset(spark, data_dir))
-    store = FolderStore((warehouse.folder / "store").path)
+    store = warehouse.stand_in_store
     return rebuild_leaderboard(warehouse.views.live_buckets(as_of), warehouse.board, as_of, store=store)
 
 
@@ -129,10 +129,15 @@ def lookup_current_latest(spark: SparkSession, data_dir: str, as_of: datetime =
 
 
 def _fan_out_to_stand_ins(data: Dataset, warehouse: Warehouse, monitor: ServingMonitor | None = None) -> FanOut:
-    store = FolderStore((warehouse.folder / "store").path)
-    poster = BestEffortPoster(FolderReceiver((warehouse.folder / "receiver").path), warehouse.calls)
     return FanOut(
-        data.catalog, warehouse.analytics, warehouse.quarantine, warehouse.ledger, warehouse.views, store, poster, monitor
+        catalog=data.catalog,
+        analytics=warehouse.analytics,
+        quarantine=warehouse.quarantine,
+        ledger=warehouse.ledger,
+        views=warehouse.views,
+        store=warehouse.stand_in_store,
+        poster=BestEffortPoster(warehouse.stand_in_receiver, warehouse.calls),
+        monitor=monitor,
     )
 
 

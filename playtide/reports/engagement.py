@@ -16,7 +16,7 @@ from playtide.settings import BOARD_PLACES
 
 def daily_engagement(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each content's events, distinct users, time watched and mean watched share per UTC day."""
-    hundredths = engagement_hundredths(F.col("duration_ms"), F.col("length_seconds"))
+    hundredths = engagement_hundredths()
     return (
         with_content(events, catalog)
         .groupBy("content_id", utc_date("event_ts").alias("event_date"), "content_type")

@@ -4,30 +4,36 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtide.storage.folders import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Results don't depend on any of these; they make the jobs faster and their output easier to read.
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A micro-batch runs more distinct plans than the default cache of 100 compiled classes holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the Python line of every expression triples the calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _open_stages: ContextVar[ExitStack | None] = ContextVar("open_stages", default=None)
 
 
 def create_session(app_name: str) -> SparkSession:
     """The session of a command-line run. Master, memory and shuffle width come from `spark-submit`."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def runs_locally(spark: SparkSession) -> bool:
@@ -111,6 +117,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent Spark actions at the same time, wait for all, and raise the first error.
+
+    A micro-batch spends most of its time waiting between small stages, so this shortens it greatly.
+    """
+    with ThreadPoolExecutor(len(steps)) as threads:
+        running = [threads.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def scalars(rows: DataFrame, *aggregates: Column) -> tuple:
     """The values of whole-table aggregates. Timestamps come back zone-aware."""
     named = [aggregate.alias(f"value_{index}") for index, aggregate in enumerate(aggregates)]
@@ -119,7 +135,8 @@ def scalars(rows: DataFrame, *aggregates: Column) -> tuple:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty, so that joins and unions with it vanish."""
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
 def estimated_bytes(rows: DataFrame) -> int:

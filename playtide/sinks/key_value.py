@@ -50,6 +50,11 @@ def text_entry(key: Column, value: Column, revision: Column, expires_at: Column
     return member_entry(key, F.lit(""), value, revision, revision, F.lit(expires_at))
 
 
+def clearing_entry(key: Column, revision: Column) -> Column:
+    """No value: it only displaces the earlier revisions, which empties a key that has nothing newer."""
+    return text_entry(key, F.lit(""), revision)
+
+
 def publish(entries: DataFrame, store: KeyValueStore) -> None:
     """Send entries over one connection per task. An error of the store fails the call."""
 
@@ -71,6 +76,7 @@ if tonumber(ARGV[4]) > oldest then
   redis.call('DEL', KEYS[1])
   redis.call('SET', KEYS[2], ARGV[4])
 end
+if ARGV[2] == '' then return 0 end
 if ARGV[1] == '' then
   redis.call('SET', KEYS[1], ARGV[2])
 else

@@ -42,15 +42,17 @@ class FolderStore:
     def entries(self, spark: SparkSession, as_of: datetime) -> DataFrame:
         """The values that the store holds after all writes, without the keys that expired by `as_of`."""
         sent = _recorded(spark, self.path, ENTRY)
+        has_value = F.col("entry_value") != ""
         keys = sent.groupBy("entry_key").agg(
-            F.max("oldest_revision").alias("oldest_revision"), F.max_by("expires_at", "revision").alias("expires_at")
+            F.max("oldest_revision").alias("oldest_revision"),
+            F.max_by("expires_at", F.when(has_value, F.col("revision"))).alias("expires_at"),
         )
         live_keys = keys.where(F.col("expires_at").isNull() | (F.col("expires_at") > instant(as_of)))
         precedence = F.struct(F.col("entry_value").try_cast("bigint"), "revision")
         return (
             sent.drop("oldest_revision", "expires_at")
             .join(live_keys, "entry_key")
-            .where(F.col("revision") >= F.col("oldest_revision"))
+            .where(has_value & (F.col("revision") >= F.col("oldest_revision")))
             .groupBy("entry_key", "member", "expires_at")
             .agg(F.max_by("entry_value", precedence).alias("entry_value"))
             .select("entry_key", "member", "entry_value", "expires_at")

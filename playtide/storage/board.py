@@ -10,7 +10,7 @@ from playtide.functions.payloads import member_text
 from playtide.operators.ranking import top_content
 from playtide.runtime import scalars
 from playtide.settings import BOARD_KEY, BOARD_LIFETIME, BOARD_PLACES
-from playtide.sinks.key_value import member_entry
+from playtide.sinks.key_value import clearing_entry, member_entry
 from playtide.storage.folders import Folder
 from playtide.storage.table import Table
 
@@ -35,7 +35,7 @@ class Leaderboard:
         """Take over a board that was kept elsewhere, with each member's `updated_at`."""
         (last_write,) = scalars(scores, F.max("updated_at"))
         if last_write is not None:
-            self.replace(scores, last_write)
+            self._write(scores.withColumn("outcome", F.lit("kept")), last_write)
 
     def replace(self, scores: DataFrame, as_of: datetime) -> None:
         """Make these scores the board. No earlier member survives."""
@@ -57,7 +57,9 @@ class Leaderboard:
         snapshot = self.table.snapshot()
         version = F.lit(snapshot.version)
         entry = member_entry(F.lit(BOARD_KEY), member_text(), F.col("score"), version, version, F.col("expires_at"))
-        return self.table.scan(snapshot.parts).select(entry.alias("entry")).select("entry.*")
+        members = self.table.scan(snapshot.parts).select(entry.alias("entry"))
+        clearing = self.table.spark.range(1, numPartitions=1).select(clearing_entry(F.lit(BOARD_KEY), version))
+        return members.union(clearing).select("entry.*")
 
     def _write(self, members: DataFrame, as_of: datetime) -> None:
         self.table.replace(members.withColumn("expires_at", instant(as_of + BOARD_LIFETIME)))

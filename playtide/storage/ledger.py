@@ -1,6 +1,6 @@
 """The record of which events have been accepted, shared by streams and backfills."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playtide.functions.clock import shifted
 from playtide.operators.dedup import accepted_copies, live_markers, unseen
+from playtide.operators.enrich import enrich
 from playtide.operators.joins import rows_matching
 from playtide.runtime import no_rows
 from playtide.storage.analytics import STORED_EVENT
@@ -45,17 +46,17 @@ class SeenLedger:
         """Take over markers that were kept elsewhere."""
         self.table.append(self._as_rows(markers))
 
-    def claim_events(self, events: DataFrame, batch: Batch) -> Claim | None:
-        """Claim those of some distinct events that no marker suppresses."""
-        return self._claim(batch, lambda markers: unseen(events, markers, self.lifetime))
+    def claim_events(self, events: DataFrame, batch: Batch, catalog: DataFrame | None = None) -> Claim | None:
+        """Claim those of some distinct events that no marker suppresses, enriched from `catalog` if given."""
+        return self._claim(batch, catalog, lambda markers: unseen(events, markers, self.lifetime))
 
-    def claim_copies(self, copies: DataFrame, batch: Batch) -> Claim | None:
-        """Claim from a micro-batch, in which an id may come any number of times."""
+    def claim_copies(self, copies: DataFrame, batch: Batch, catalog: DataFrame | None = None) -> Claim | None:
+        """`claim_events` for a micro-batch, in which an id may come any number of times."""
 
         def accept(markers: DataFrame) -> DataFrame:
             return accepted_copies(copies, rows_matching(markers, copies.select("event_id")), self.lifetime)
 
-        return self._claim(batch, accept)
+        return self._claim(batch, catalog, accept)
 
     def last_claim(self, writer: str) -> Claim | None:
         """The claim that a writer was delivering when it last stopped."""
@@ -84,12 +85,14 @@ class SeenLedger:
             (F.col("count") - 1).alias("rows_dropped"),
         )
 
-    def _claim(self, batch: Batch, accept: Callable[[DataFrame], DataFrame]) -> Claim | None:
+    def _claim(self, batch: Batch, catalog: DataFrame | None, accept: Callable[[DataFrame], DataFrame]) -> Claim | None:
         snapshot = self.table.snapshot()
         receipt = snapshot.receipt(batch)
         if receipt is None:
-            accepted = self._padded(accept(self._markers_in(snapshot.parts)))
-            receipt = self.table.write(accepted, batch, based_on=snapshot)
+            accepted = accept(self._markers_in(snapshot.parts))
+            if catalog is not None:
+                accepted = enrich(accepted, catalog)
+            receipt = self.table.write(self._padded(accepted), batch, based_on=snapshot)
         return self._winnings(batch, receipt)
 
     def _winnings(self, batch: Batch, receipt: Receipt) -> Claim | None:
@@ -101,7 +104,7 @@ class SeenLedger:
             events = unseen(events, self._markers_in(rivals), self.lifetime)
         return Claim(batch, events)
 
-    def _markers_in(self, parts: list[Part] | tuple[Part, ...]) -> DataFrame:
+    def _markers_in(self, parts: Sequence[Part]) -> DataFrame:
         return self.table.scan(parts).select("event_id", F.col("arrived_at").alias("claimed_at"))
 
     def _as_rows(self, markers: DataFrame) -> DataFrame:

@@ -103,8 +103,8 @@ class Table:
                 version, step = version + step, step * 2
             else:
                 step //= 2
-        self._known = self.snapshot_at(version)
-        return self._known
+        self._known = newest = self.snapshot_at(version)
+        return newest
 
     def snapshot_at(self, version: int) -> Snapshot:
         if version == 0:
@@ -181,7 +181,7 @@ class Table:
 
     def _store(self, rows: DataFrame) -> tuple[int, list[Part]]:
         folder = self.folder.new_child("rows")
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        rows = rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema))
         shards = []
         if self._shard_by is not None:
             shards = ["shard"]
@@ -251,7 +251,7 @@ class Table:
                 self._own_folders[folder] = now
             elif now - last_used > READER_GRACE_SECONDS:
                 folder.discard()
-                del self._own_folders[folder]
+                self._own_folders.pop(folder, None)
 
 
 class KeyedTable(Table):
@@ -274,18 +274,16 @@ class KeyedTable(Table):
         self._combine = combine
 
     def merge(self, partials: DataFrame, batch: Batch | None = None) -> Receipt:
-        """Merge rows with distinct keys into the table, unless the batch is already in it."""
+        """Merge partial rows into the table, unless the batch is already in it."""
         return self.write(partials, batch)
 
     def read(self) -> DataFrame:
-        parts = self.parts()
-        return self._condense(self.scan(parts)) if len(parts) > 1 else self.scan(parts)
+        return self._condense(super().read())
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows for some keys, without combining those of any other key."""
         parts = self.parts()
-        rows = rows_matching(self.scan(parts), keys) if parts else self.scan(parts)
-        return self._condense(rows) if len(parts) > 1 else rows
+        return self._condense(rows_matching(self.scan(parts), keys)) if parts else self.scan(parts)
 
     def compact(self) -> None:
         """Combine all parts, however large."""

@@ -3,12 +3,13 @@
 from contextlib import suppress
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtide.functions.arithmetic import sums
 from playtide.functions.clock import epoch_micros, is_live, shifted
 from playtide.functions.payloads import bucket_key, counter_key, event_payload, latest_key, member_text
+from playtide.functions.reuse import built_once
 from playtide.operators.buckets import (
     BUCKET_LIVES,
     bucket_is_live,
@@ -17,6 +18,7 @@ from playtide.operators.buckets import (
     bucket_writes,
     newest_lives,
 )
+from playtide.runtime import side_by_side
 from playtide.schemas import ARRIVAL, ARRIVAL_ORDER, ENRICHED, ENRICHED_COLUMNS
 from playtide.settings import BUCKET_LIFETIME, LATEST_LIFETIME
 from playtide.sinks.key_value import member_entry, text_entry
@@ -47,8 +49,12 @@ class ServingViews:
     def apply(self, accepted: DataFrame, batch: Batch) -> None:
         """Count accepted enriched events, each written at its `arrived_at`."""
         latest = F.struct(*ARRIVAL_ORDER, *ENRICHED_COLUMNS).alias("latest")
-        self.contents.merge(_combine_contents(accepted.select("content_id", F.lit(1).alias("counter"), latest)), batch)
-        self.buckets.merge(bucket_lives(bucket_writes(accepted)), batch)
+        counted = _combine_contents(accepted.select("content_id", F.lit(1).alias("counter"), latest))
+        side_by_side(
+            accepted.sparkSession,
+            lambda: self.contents.merge(counted, batch),
+            lambda: self.buckets.merge(bucket_writes(accepted), batch),
+        )
 
     def latest_events(self, content_ids: DataFrame, as_of: datetime) -> DataFrame:
         """The latest event of each content asked for; no row where it is absent or has expired."""
@@ -66,7 +72,8 @@ class ServingViews:
         else:
             contents = self.contents.lookup(touched_by.select("content_id"))
             buckets = self.buckets.lookup(touched_by.select(bucket_start()))
-        return _content_entries(contents).unionByName(_bucket_entries(buckets))
+        entries = contents.select(F.explode(_content_entries()).alias("entry")).union(buckets.select(_bucket_entry()))
+        return entries.select("entry.*")
 
     def release_expired(self, as_of: datetime) -> None:
         """Rewrite the buckets without those that have expired, about once per bucket lifetime."""
@@ -81,18 +88,18 @@ def _combine_contents(rows: DataFrame) -> DataFrame:
     return rows.groupBy("content_id").agg(*sums("counter"), F.max("latest").alias("latest"))
 
 
-def _content_entries(contents: DataFrame) -> DataFrame:
+@built_once
+def _content_entries() -> Column:
     # The counter rises with every write to a content, so it also orders the latest event's values.
-    counter, latest = F.col("counter"), F.col("latest")
-    latest_entry = text_entry(
-        latest_key(), event_payload(latest), counter, expires_at=shifted(latest["arrived_at"], LATEST_LIFETIME)
-    )
-    both = F.array(text_entry(counter_key(), counter, counter), F.when(latest.isNotNull(), latest_entry))
-    return contents.select(F.inline(both)).where(F.col("entry_key").isNotNull())
+    counter = F.col("counter")
+    count = text_entry(counter_key(), counter, counter)
+    latest = text_entry(latest_key(), event_payload("latest"), counter, shifted("latest.arrived_at", LATEST_LIFETIME))
+    return F.when(F.col("latest").isNull(), F.array(count)).otherwise(F.array(count, latest))
 
 
-def _bucket_entries(lives: DataFrame) -> DataFrame:
-    entry = member_entry(
+@built_once
+def _bucket_entry() -> Column:
+    return member_entry(
         bucket_key("bucket_start"),
         member_text(),
         F.col("event_count"),
@@ -100,4 +107,3 @@ def _bucket_entries(lives: DataFrame) -> DataFrame:
         oldest_revision=F.unix_micros("first_at"),
         expires_at=shifted("last_at", BUCKET_LIFETIME),
     )
-    return lives.select(entry.alias("entry")).select("entry.*")

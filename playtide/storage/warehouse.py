@@ -6,6 +6,7 @@ from functools import cached_property
 from playtide.schemas import CATALOG, CONTENT_LOADS, MINUTE_BUCKETS
 from playtide.settings import SEEN_LIFETIME
 from playtide.sinks.http import CALL_LOG
+from playtide.sinks.stand_ins import FolderReceiver, FolderStore
 from playtide.storage.analytics import QUARANTINED_MESSAGE, AnalyticsTable
 from playtide.storage.board import Leaderboard
 from playtide.storage.folders import Folder
@@ -56,3 +57,11 @@ class Warehouse:
     @cached_property
     def rejected_lines(self) -> Table:
         return Table(self.folder / "rejected_lines", f"{CONTENT_LOADS}, reason string")
+
+    @property
+    def stand_in_store(self) -> FolderStore:
+        return FolderStore((self.folder / "stand_in_store").path)
+
+    @property
+    def stand_in_receiver(self) -> FolderReceiver:
+        return FolderReceiver((self.folder / "stand_in_receiver").path)

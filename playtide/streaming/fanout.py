@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 
 from playtide.operators.changes import decode_messages, rejected_messages, topic_time, valid_inserts
 from playtide.operators.enrich import enrich
-from playtide.runtime import cached
+from playtide.runtime import side_by_side
 from playtide.sinks.http import BestEffortPoster
 from playtide.sinks.key_value import KeyValueStore, publish
 from playtide.storage.analytics import EventSink, as_streamed
-from playtide.storage.ledger import SeenLedger
+from playtide.storage.ledger import Claim, SeenLedger
 from playtide.storage.table import Batch, Table
 from playtide.storage.views import ServingViews
 from playtide.streaming.ingest import Reader
@@ -41,19 +41,28 @@ class FanOut(StreamJob):
         return decode_messages(stream)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(as_streamed(enrich(valid_inserts(rows), self.catalog()))) as copies:
-            self.analytics.append(copies, batch)
-            claim = self.ledger.claim_copies(copies, batch)
+        spark = rows.sparkSession
+        copies, catalog = as_streamed(valid_inserts(rows)), self.catalog()
+        (claim, served_at), *_ = side_by_side(
+            spark,
+            lambda: self._serve(copies, catalog, batch),
+            lambda: self.analytics.append(enrich(copies, catalog), batch),
+            lambda: self.quarantine.append(rejected_messages(rows), batch),
+        )
+        # The receiver hears of an event only once the table and the store have it.
+        afterwards = [lambda: self._release_expired(topic_time(rows))]
         if claim:
+            afterwards.append(lambda: self.poster.post(claim.events, batch))
+        if self.monitor:
+            afterwards.append(lambda: self.monitor.record(rows, batch, served_at))
+        side_by_side(spark, *afterwards)
+
+    def _serve(self, copies: DataFrame, catalog: DataFrame, batch: Batch) -> tuple[Claim | None, datetime]:
+        if claim := self.ledger.claim_copies(copies, batch, catalog):
             self.views.apply(claim.events, batch)
             publish(self.views.entries(touched_by=claim.events), self.store)
-        served_at = datetime.now(UTC)
-        if claim:
-            self.poster.post(claim.events, batch)
+        return claim, datetime.now(UTC)
 
-        self.quarantine.append(rejected_messages(rows), batch)
-        if self.monitor:
-            self.monitor.record(rows, batch, served_at)
-        now = topic_time(rows)
+    def _release_expired(self, now: datetime) -> None:
         self.ledger.release_expired(now)
         self.views.release_expired(now)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from playtide.jobs.backfill import Destinations
 from playtide.operators.changes import INSERT, decode_messages, rejected_messages, valid_inserts
 from playtide.operators.enrich import enrich, enrich_as_of_arrival
+from playtide.runtime import side_by_side
 from playtide.storage.analytics import EventSink, as_streamed
 from playtide.storage.ledger import SeenLedger
 from playtide.storage.table import Batch, Table
@@ -44,10 +46,10 @@ class Ingest(StreamJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         inserts, catalog = valid_inserts(rows), self.catalog()
         enriched = enrich_as_of_arrival(inserts, catalog, self.loads()) if self.loads else enrich(inserts, catalog)
-        self.analytics.append(as_streamed(enriched), batch)
-        self.quarantine.append(rejected_messages(rows), batch)
+        outputs = [(self.analytics, as_streamed(enriched)), (self.quarantine, rejected_messages(rows))]
         if self.consumption:
-            self.consumption.append(_consumed(rows), batch)
+            outputs.append((self.consumption, _consumed(rows)))
+        side_by_side(rows.sparkSession, *(partial(table.append, output, batch) for table, output in outputs))
 
 
 @dataclass
@@ -63,9 +65,12 @@ class ClaimingIngest(StreamJob):
         return decode_messages(stream)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        copies = as_streamed(enrich(valid_inserts(rows), self.catalog()))
-        self.destinations.deliver(self.ledger.claim_copies(copies, batch))
-        self.quarantine.append(rejected_messages(rows), batch)
+        copies = as_streamed(valid_inserts(rows))
+        side_by_side(
+            rows.sparkSession,
+            lambda: self.destinations.deliver(self.ledger.claim_copies(copies, batch, self.catalog())),
+            lambda: self.quarantine.append(rejected_messages(rows), batch),
+        )
 
 
 def _consumed(decoded: DataFrame) -> DataFrame:

@@ -69,8 +69,8 @@ class StreamJob(ABC):
 
     @contextmanager
     def running(self, topic: Topic, progress: Folder, starting: str = EARLIEST) -> Iterator[StreamingQuery]:
-        """Run beside a block of code, without pauses; then catch up with the topic and stop."""
-        query = self.start(topic, progress, starting, every="0 seconds")
+        """Run beside a block of code, then catch up with the topic and stop."""
+        query = self.start(topic, progress, starting, every="50 milliseconds")
         try:
             yield query
             query.processAllAvailable()
@@ -78,12 +78,12 @@ class StreamJob(ABC):
             query.stop()
 
     def replay(self, archive: DataFrame, order: str, folder: Folder, batches: int = REPLAY_BATCHES) -> None:
-        """Stream an archived table through the job by ascending `order`, resuming it for each batch."""
+        """Stream an archived table through the job by ascending `order`, in batches of about equal size."""
         with folder.new_child("topic") as topic_folder:
             topic = FolderTopic(topic_folder, archive.schema.toDDL())
-            progress = folder.new_child("progress")
-            for _ in release_slices(archive, order, even_cuts(archive, order, batches), topic):
-                self.drain(topic, progress)
+            with self.running(topic, folder.new_child("progress")) as query:
+                for _ in release_slices(archive, order, even_cuts(archive, order, batches), topic):
+                    query.processAllAvailable()
 
     def _handle(self, rows: DataFrame, batch: Batch) -> None:
         # Spark turns adaptive execution off for stateful plans. The work on their output is
