@@ -25,7 +25,7 @@ from playtide.operators.ranking import newest_events
 from playtide.plans import all_plans
 from playtide.runtime import create_session
 from playtide.sinks.database import DatabaseTable
-from playtide.sinks.http import BestEffortPoster, HttpReceiver, IdempotentSender, Receiver
+from playtide.sinks.http import HttpReceiver, IdempotentSender, Receiver
 from playtide.sinks.key_value import KeyValueStore, RedisStore, publish
 from playtide.sources.database import Database
 from playtide.sources.dataset import as_events
@@ -36,7 +36,7 @@ from playtide.storage.warehouse import Warehouse
 from playtide.streaming.buckets import ExpiringBuckets, LateEventSplit, MinuteCounts
 from playtide.streaming.dedup import ExpiringDedup
 from playtide.streaming.fanout import FanOut
-from playtide.streaming.ingest import Ingest
+from playtide.streaming.ingest import ClaimingIngest, Ingest
 from playtide.streaming.mirror import CorrectedTotals, SourceMirror
 from playtide.streaming.monitor import ServingMonitor
 from playtide.streaming.runner import StreamJob
@@ -64,6 +64,7 @@ OPTIONS = {
     "--progress": dict(required=True, help="folder in which this stream saves its position"),
     "--starting": dict(choices=STARTING_POSITIONS, help="where to begin without saved progress"),
     "--once": dict(action="store_true", help="stop when the topic's present messages are consumed"),
+    "--exactly-once": dict(action="store_true", help="skip every id that a job with this flag has ever stored"),
     "--source": dict(help="JDBC URL of the source database; --events and --catalog are then its tables"),
     "--source-options": dict(help="JSON file with JDBC options for the source, such as user and password"),
     "--events": dict(required=True, help="the source events, as Parquet or as a table of --source"),
@@ -151,26 +152,22 @@ def command(*options: str):
     return register
 
 
-@command("--warehouse", *_STREAM, "--starting", *_CATALOG, *_ANALYTICS)
+@command("--warehouse", *_STREAM, "--starting", *_CATALOG, *_ANALYTICS, "--exactly-once")
 def ingest(run: Run) -> None:
     """Stream inserts, enriched, into the analytics table. Starts from the earliest message."""
-    run.stream(Ingest(run.catalog, run.analytics(), run.warehouse.quarantine), run.args.starting or EARLIEST)
+    warehouse = run.warehouse
+    if run.args.exactly_once:
+        job = ClaimingIngest(run.catalog, warehouse.stored_ids, Destinations(run.analytics()), warehouse.quarantine)
+    else:
+        job = Ingest(run.catalog, run.analytics(), warehouse.quarantine)
+    run.stream(job, run.args.starting or EARLIEST)
 
 
 @command("--warehouse", *_STREAM, "--starting", *_CATALOG, *_ANALYTICS, "--store", "--receiver")
 def fanout(run: Run) -> None:
     """Stream inserts to the analytics table, the store and the receiver. Starts from the latest message."""
-    warehouse = run.warehouse
-    job = FanOut(
-        catalog=run.catalog,
-        analytics=run.analytics(),
-        quarantine=warehouse.quarantine,
-        ledger=warehouse.ledger,
-        views=warehouse.views,
-        store=run.store(),
-        poster=BestEffortPoster(run.receiver(), warehouse.calls),
-        monitor=ServingMonitor(warehouse.folder / "latency", run.topic()),
-    )
+    monitor = ServingMonitor(run.warehouse.folder / "latency", run.topic())
+    job = FanOut.into(run.warehouse, run.catalog, run.store(), run.receiver(), monitor, run.analytics())
     run.stream(job, run.args.starting or LATEST)
 
 
@@ -180,10 +177,11 @@ def maintain(run: Run) -> None:
     run.stream(STREAMED_TABLES[run.args.table](run.warehouse.folder / run.args.table, run.catalog), EARLIEST)
 
 
-@command("--warehouse", "--start", "--end", "--events", *_CATALOG, *_ANALYTICS, "--store", "--as-of")
+@command("--warehouse", "--start", "--end", "--events", *_CATALOG, *_ANALYTICS, "--store", "--as-of", "--exactly-once")
 def backfill(run: Run) -> None:
     """Replay a time range of the source into the analytics table and the store, skipping seen events."""
-    job = Backfill(run.warehouse.ledger, Destinations(run.analytics(), run.warehouse.views, run.store()))
+    ledger = run.warehouse.stored_ids if run.args.exactly_once else run.warehouse.ledger
+    job = Backfill(ledger, Destinations(run.analytics(), run.warehouse.views, run.store()))
     inserted = job.run_range(as_events(run.source_rows()), run.catalog(), run.args.start, run.args.end, run.as_of)
     print(f"{inserted} rows inserted")
 
@@ -218,7 +216,7 @@ def republish(run: Run) -> None:
 def resend(run: Run) -> None:
     """Send singly the last day's streamed events that the receiver hasn't acknowledged."""
     recently_streamed = is_live("arrived_at", settings.DELIVERY_LIFETIME, run.as_of) & (F.col("writer") == STREAM)
-    events = first_copies(run.warehouse.ledger.table.read().where(recently_streamed))
+    events = first_copies(run.warehouse.analytics.read().where(recently_streamed))
     print(f"{IdempotentSender(run.receiver(), run.warehouse.calls).send(events, run.as_of)} events sent")
 
 

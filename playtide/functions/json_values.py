@@ -1,45 +1,48 @@
-"""Strict JSON reading with Spark's variant type.
+"""Strict JSON reading.
 
-`from_json` and `get_json_object` forgive cut-off text, trailing junk and numbers in quotes.
-Messages like those must be told from good ones, so parsing goes through `try_parse_json`.
+On its own, `from_json` forgives trailing junk and returns what it read before a syntax error.
+Messages like those must be told from good ones.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtide.functions.reuse import built_once
 
-def evaluated_once(value: Column) -> Column:
-    """A value that the optimizer won't copy into each filter and projection that uses it.
-
-    Nothing is pushed through a generator, and this one yields exactly one row.
-    """
-    return F.explode_outer(F.array(value))
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "suspect"}
 
 
-def with_json(rows: DataFrame, name: str, source: Column, shape: str, path: str = "") -> DataFrame:
-    """Add the JSON value at `path` of a text or binary column, cast to `shape`.
+def with_json(rows: DataFrame, name: str, source: str, shape: str) -> DataFrame:
+    """Add a text or binary column's JSON value, read as `shape`.
 
-    It is null unless the source is exactly one complete UTF-8 JSON document. Members that don't
-    fit their part of the shape are null on their own.
+    It is null unless the source is exactly one complete UTF-8 JSON document. A member of the wrong
+    JSON type, such as "7" or 7.0 for an integer, is null on its own.
     """
-    text = source.cast("string")
-    # The parser stops after the first value. Placing the text in an array ahead of its own
-    # checksum shows whether anything else followed.
-    checksum = F.xxhash64(source)
-    framed = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
-    parsed = F.when(F.is_valid_utf8(text), F.try_parse_json(framed))
-    complete = F.try_variant_get("_framed", "$[1]", "bigint") == checksum
-    value = F.when(complete, F.try_variant_get("_framed", f"$[0]{path}", shape))
-    return rows.withColumn("_framed", evaluated_once(parsed)).withColumn(name, evaluated_once(value)).drop("_framed")
+    parsed = rows.withColumn("_framed", _framed(source, shape))
+    return parsed.select(*rows.columns, _value_if_complete(source).alias(name))
+
+
+@built_once
+def _framed(source: str, shape: str) -> Column:
+    """The document parsed inside a frame that ends with its checksum, which only a whole one reaches."""
+    text = F.col(source).cast("string")
+    frame = F.concat(F.lit('{"values":['), text, F.lit('],"checksum":'), F.xxhash64(source).cast("string"), F.lit("}"))
+    parsed = F.from_json(frame, f"values array<{shape}>, checksum bigint, suspect string", _STRICT)
+    return F.when(F.is_valid_utf8(text), parsed)
 
 
-def json_integer(value: Column, width: str = "bigint") -> Column:
-    """A variant's value if it is a JSON integer that fits the type; "7", 7.0 and true are not."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(width))
+@built_once
+def _value_if_complete(source: str) -> Column:
+    framed = F.col("_framed")
+    # A document is suspect after a mistyped member or a syntax error. The slower, untyped parser tells which.
+    well_formed = framed["suspect"].isNull() | F.try_parse_json(framed["suspect"]).isNotNull()
+    complete = (framed["checksum"] == F.xxhash64(source)) & (F.size(framed["values"]) == 1) & well_formed
+    # The optimizer would copy the parsing into every filter on its result, but not through a generator.
+    return F.explode_outer(F.array(F.when(complete, F.get(framed["values"], 0))))
 
 
 def json_string(value: Column) -> Column:
-    """A variant's text if it is a JSON string."""
+    """A variant's text if it is a JSON string. A member read as a string would take any JSON value."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 

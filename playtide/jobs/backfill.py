@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from playtide.functions.clock import parse_instant, within
-from playtide.sinks.key_value import KeyValueStore, publish
+from playtide.operators.enrich import enrich
+from playtide.sinks.key_value import KeyValueStore
 from playtide.storage.analytics import EventSink, as_backfilled
 from playtide.storage.ledger import Claim, SeenLedger
 from playtide.storage.views import ServingViews
@@ -29,9 +30,7 @@ class Destinations:
         if claim is None or (self.analytics and self.analytics.has(claim.batch)):
             return 0
         if self.views:
-            self.views.apply(claim.events, claim.batch)
-            if self.store:
-                publish(self.views.entries(touched_by=claim.events), self.store)
+            self.views.apply(claim.events, claim.batch, self.store)
         return self.analytics.append(claim.events, claim.batch) if self.analytics else 0
 
 
@@ -59,7 +58,8 @@ class Backfill:
 
     def _run(self, writer: str, events: DataFrame, catalog: DataFrame, run_at: datetime) -> int:
         inserted = self.destinations.deliver(self.ledger.last_claim(writer))
-        claim = self.ledger.claim_events(as_backfilled(events, run_at), self.ledger.next_batch(writer), catalog)
+        offered = as_backfilled(enrich(events, catalog), run_at)
+        claim = self.ledger.claim_events(offered, self.ledger.next_batch(writer))
         inserted += self.destinations.deliver(claim)
         log.info("%s inserted %d rows.", writer, inserted)
         return inserted

@@ -17,9 +17,9 @@ def replay_order(events: DataFrame) -> DataFrame:
     """
     one = F.lit(1)
     counted = scan_in_order(events, ["content_id"], ["event_id"], counter_after=RunningTotal(one), followed=Next(one))
-    numbered = scan_in_order(events.select("event_id"), [], ["event_id"], seq=RunningTotal(one))
+    numbered = scan_in_order(counted, [], ["event_id"], seq=RunningTotal(one))
     ends_as_latest = F.col("followed").isNull().alias("ends_as_latest")
-    return counted.join(numbered, "event_id").select(*events.columns, "seq", "counter_after", ends_as_latest)
+    return numbered.select(*events.columns, "seq", "counter_after", ends_as_latest)
 
 
 def export_in_order(events: DataFrame, path: str) -> DataFrame:

@@ -19,7 +19,7 @@ from playtide.operators.joins import rows_matching
 from playtide.runtime import cached
 from playtide.schemas import MESSAGES, column_names
 from playtide.storage.analytics import AnalyticsTable, as_backfilled, as_streamed
-from playtide.storage.table import Table
+from playtide.storage.table import Part, Table
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +36,7 @@ def compact_analytics(analytics: AnalyticsTable) -> DataFrame:
 
     Copies of one id can have different dates, so all shards are compacted together.
     """
-    parts = analytics.parts()
+    parts = analytics.reserve()
     before = analytics.scan(parts)
     after = analytics.written_by(analytics.write(first_copies(before), replacing=parts))
     log.info("Compacted %d parts into %d.", len(parts), len(analytics.parts()))
@@ -55,10 +55,14 @@ def repair_unmatched(analytics: AnalyticsTable, titles: DataFrame) -> int:
 
     Only the shard of unmatched rows is read, and nothing is written if no title fits any of them.
     """
-    parts = analytics.parts(shards=[AnalyticsTable.UNMATCHED])
-    retried = enrich(analytics.scan(parts).drop("content_type", "length_seconds"), titles, origin=FROM_LOAD)
-    if repaired := retried.where(F.col("origin") != UNKNOWN_CONTENT).count():
-        analytics.write(retried, replacing=parts)
+
+    def retried(parts: list[Part]) -> DataFrame:
+        return enrich(analytics.scan(parts).drop("content_type", "length_seconds"), titles, origin=FROM_LOAD)
+
+    shards = [AnalyticsTable.UNMATCHED]
+    if repaired := retried(analytics.parts(shards)).where(F.col("origin") != UNKNOWN_CONTENT).count():
+        unmatched = analytics.reserve(shards)
+        analytics.write(retried(unmatched), replacing=unmatched)
     log.info("Repaired %d rows.", repaired)
     return repaired
 
@@ -68,7 +72,7 @@ def recover_wrapped(quarantine: Table, analytics: AnalyticsTable, catalog: DataF
 
     An id that the table already has is not added again. Returns the rows that were.
     """
-    parts = quarantine.parts()
+    parts = quarantine.reserve()
     held = quarantine.scan(parts)
     with cached(valid_inserts(decode_messages(held.select(*column_names(MESSAGES)), wrapped=True))) as unwrapped:
         stored = rows_matching(analytics.read().select("event_id"), unwrapped.select("event_id")).distinct()

@@ -37,9 +37,13 @@ def user_signals(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per user with `event_count`, `peak_minute_events` and the columns in `SIGNALS`."""
     glimpse = is_play() & (F.col("duration_ms") < F.col("length_seconds") * (1000 * GLIMPSE))
     minutes = (
-        with_content(events, catalog)
+        with_content(events.drop("event_id", "device"), catalog)
         .groupBy("user_id", bucket_start())
-        .agg(F.count("*").alias("event_count"), F.count_if(is_play()).alias("plays"), F.count_if(glimpse).alias("glimpses"))
+        .agg(
+            F.count("*").alias("event_count"),
+            F.count_if(is_play()).alias("plays"),
+            F.count_if(glimpse).alias("glimpses"),
+        )
     )
     activity = minutes.groupBy("user_id").agg(
         *sums("event_count", "plays", "glimpses"),
@@ -80,7 +84,7 @@ class NormalBehaviour:
     def score(self, signals: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
         """Every user's `anomaly_score`, whether it is `unusual`, and the signal that adds most to it."""
         score = F.sqrt(sum(self._excess(name) ** 2 for name in SIGNALS))
-        strongest = F.greatest(*(F.struct(self._excess(name).alias("by"), F.lit(name).alias("name")) for name in SIGNALS))
+        strongest = F.greatest(*(F.struct(self._excess(name), F.lit(name).alias("name")) for name in SIGNALS))
         return signals.select(
             "user_id",
             "event_count",

@@ -73,8 +73,9 @@ class CompletionModel:
 
     @classmethod
     def load(cls, folder: Folder) -> CompletionModel:
+        read = folder.spark.read
         records = {
-            key: folder.spark.read.schema(f"{key} bigint, plays bigint, completions bigint").parquet((folder / key).path)
+            key: read.schema(f"{key} bigint, plays bigint, completions bigint").parquet((folder / key).path)
             for key in _TRACKED
         }
         stored = folder / "regression"
@@ -102,7 +103,8 @@ class CompletionModel:
                 # A training play is left out of its own track record, as a future play will be.
                 count, completions = count - 1, completions - _outcome()
             rate = (completions + PRIOR_PLAYS * self.share) / (count + PRIOR_PLAYS)
-            plays = lookup_join(plays, record, key).select(*plays.columns, F.log(rate / (1 - rate)).alias(f"{key}_odds"))
+            log_odds = F.log(rate / (1 - rate)).alias(f"{key}_odds")
+            plays = lookup_join(plays, record, key).select(*plays.columns, log_odds)
         described = plays.withColumns(
             {
                 "hour": F.pmod(period_index("event_ts", HOUR), F.lit(24)).cast("string"),

@@ -48,7 +48,7 @@ def forecast_day(events: DataFrame, day: date) -> DataFrame:
             array_to_vector(F.array(*features)).alias("features"), F.log1p("actual_events").alias("label")
         )
         fit = LinearRegression(solver="normal", regParam=1e-3).fit(training)
-        log_forecast = sum((F.col(name) * float(w) for name, w in zip(features, fit.coefficients)), F.lit(fit.intercept))
+        log_forecast = fit.intercept + sum(F.col(name) * float(w) for name, w in zip(features, fit.coefficients))
     forecast = F.expm1(F.greatest(log_forecast, F.lit(0.0))).alias("forecast_events")
     return cases.where(~is_example).select("content_id", "previous_day_events", "actual_events", forecast)
 

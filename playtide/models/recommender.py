@@ -71,11 +71,12 @@ class Recommender:
 
     def evaluate(self, recommendations: DataFrame, later_events: DataFrame, places: int = 10) -> HitReport:
         known = later_events.select(*_PAIR).distinct().join(self.popularity, "content_id", "left_semi")
-        met = known.join(self.seen, _PAIR, "left_anti").join(self.seen.select("user_id").distinct(), "user_id")
+        met = known.join(self.seen, _PAIR, "left_anti")
         for name, lists in (("hit", recommendations), ("baseline_hit", self.most_popular(places))):
             met = met.join(lists.select(*_PAIR, F.lit(1).alias(name)), _PAIR, "left")
         users = met.fillna(0).groupBy("user_id").agg(F.max("hit").alias("hit"), F.max("baseline_hit").alias("base"))
-        return HitReport(*users.agg(F.count("*"), F.avg("hit"), F.avg("base")).first())
+        judged = users.join(self.seen.select("user_id").distinct(), "user_id")
+        return HitReport(*judged.agg(F.count("*"), F.avg("hit"), F.avg("base")).first())
 
     def _popular_candidates(self, places: int) -> DataFrame:
         """For each user, enough of the top list that `places` remain once their seen contents are out."""

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtide.functions.clock import instant, parse_event_time, utc_text
-from playtide.functions.json_values import json_integer, json_text, with_json
+from playtide.functions.json_values import json_text, with_json
 from playtide.functions.reuse import built_once
 from playtide.runtime import scalars
 from playtide.schemas import ARRIVAL_ORDER, EVENT_COLUMNS, EVENT_VALUES, SOURCE_EVENTS, column_names
@@ -16,18 +16,9 @@ from playtide.schemas import ARRIVAL_ORDER, EVENT_COLUMNS, EVENT_VALUES, SOURCE_
 INSERT, SNAPSHOT_READ, UPDATE, DELETE = "c", "r", "u", "d"
 ALL_OPS = (INSERT, SNAPSHOT_READ, UPDATE, DELETE)
 
-# The declared members of a row. Numbers stay variants until their JSON type has been checked.
-ROW_MEMBERS = {
-    "id": "variant",
-    "content_id": "variant",
-    "user_id": "variant",
-    "event_type": "string",
-    "event_ts": "string",
-    "duration_ms": "variant",
-    "device": "string",
-}
-_ROW = ", ".join(f"{name} {kind}" for name, kind in ROW_MEMBERS.items())
-ENVELOPE = f"struct<op string, before struct<id variant>, after struct<{_ROW}>, source struct<lsn variant>>"
+# The declared members of a row and of the envelope around it. Any others are ignored.
+ROW = "id bigint, content_id bigint, user_id bigint, event_type string, event_ts string, duration_ms int, device string"
+ENVELOPE = f"struct<op string, before struct<id bigint>, after struct<{ROW}>, source struct<lsn bigint>>"
 
 
 def decode_messages(messages: DataFrame, wrapped: bool = False) -> DataFrame:
@@ -37,8 +28,8 @@ def decode_messages(messages: DataFrame, wrapped: bool = False) -> DataFrame:
     field, and `msg_key` and `msg_value` keep the original bytes. With `wrapped`, the envelope is
     read from the `payload` member, where a connector that also sends schemas puts it.
     """
-    parsed = with_json(messages, "_envelope", F.col("msg_value"), ENVELOPE, ".payload" if wrapped else "")
-    typed = parsed.select(*messages.columns, F.inline(F.array(_typed_change())))
+    parsed = with_json(messages, "_message", "msg_value", f"struct<payload {ENVELOPE}>" if wrapped else ENVELOPE)
+    typed = parsed.select(*messages.columns, _change_columns("_message.payload" if wrapped else "_message"))
     invalid = F.col("reason").isNotNull()
     return (
         typed.withColumn("reason", _rejection_reason())
@@ -55,26 +46,20 @@ def decode_messages(messages: DataFrame, wrapped: bool = False) -> DataFrame:
 
 
 @built_once
-def _typed_change() -> Column:
-    envelope = F.col("_envelope")
+def _change_columns(column: str) -> Column:
+    envelope = F.col(column)
     is_delete = envelope["op"] == DELETE
     before, after = envelope["before"], envelope["after"]
-    values = {
-        "content_id": json_integer(after["content_id"]),
-        "user_id": json_integer(after["user_id"]),
-        "event_type": after["event_type"],
-        "event_ts": parse_event_time(after["event_ts"]),
-        "duration_ms": json_integer(after["duration_ms"], "int"),
-        "device": after["device"],
-    }
-    return F.struct(
+    values = {name: after[name] for name in EVENT_VALUES} | {"event_ts": parse_event_time(after["event_ts"])}
+    change = F.struct(
         envelope.isNotNull().alias("_is_object"),
         F.when(is_delete, before.isNotNull()).otherwise(after.isNotNull()).alias("_has_row"),
         envelope["op"].alias("op"),
-        json_integer(envelope["source"]["lsn"]).alias("lsn"),
-        json_integer(F.when(is_delete, before["id"]).otherwise(after["id"])).alias("event_id"),
+        envelope["source"]["lsn"].alias("lsn"),
+        F.when(is_delete, before["id"]).otherwise(after["id"]).alias("event_id"),
         *(F.when(~is_delete, value).alias(name) for name, value in values.items()),
     )
+    return F.inline(F.array(change))
 
 
 @built_once

@@ -47,47 +47,50 @@ def live_markers(markers: DataFrame, as_of: datetime, lifetime: timedelta) -> Da
 
 
 def unseen(events: DataFrame, markers: DataFrame, lifetime: timedelta | None) -> DataFrame:
-    """The events, one per id, that no marker suppresses at their `arrived_at`.
+    """Of events with distinct ids, those that no marker suppresses at their `arrived_at`.
 
     Without a lifetime, markers never expire.
     """
     if lifetime is None:
         return events.join(markers.select("event_id").distinct(), "event_id", "left_anti")
-    free = F.col("free_at").isNull() | (F.col("arrived_at") >= F.col("free_at"))
-    return events.join(_free_again(markers, lifetime), "event_id", "left").where(free).drop("free_at")
+    return _once_free(events.join(_suppressions(markers, lifetime), "event_id", "left"))
 
 
-def accepted_copies(copies: DataFrame, markers: DataFrame, lifetime: timedelta | None) -> DataFrame:
-    """The copies that get through when each accepted one suppresses its id for a lifetime.
+def accepted_copies(copies: DataFrame, markers: DataFrame, lifetime: timedelta | None, span: timedelta) -> DataFrame:
+    """The copies that get through when markers and accepted copies each suppress their id for a lifetime.
 
-    Each acceptance depends on the one before, so the work goes in passes: a pass accepts one copy
-    per id and hands on the ids that have copies beyond its reach. A batch that is shorter than
-    the lifetime rarely needs a second pass, and no pass gathers an id's copies in one place.
+    `span` is the time over which the copies arrived. Within one lifetime, an id gets through at most once.
     """
     if lifetime is None:
         return unseen(first_copies(copies), markers, None)
-    candidates = _first_and_last(copies).join(_free_again(markers, lifetime), "event_id", "left")
-    passes = []
-    while True:
-        free = F.col("free_at").isNull() | (F.col("first.arrived_at") >= F.col("free_at"))
-        free_at = F.when(free, shifted("first.arrived_at", lifetime)).otherwise(F.col("free_at"))
-        decided = candidates.select(
-            "event_id",
-            F.when(free, F.col("first")).alias("accepted"),
-            F.when(F.col("last_at") >= free_at, free_at).alias("resume_at"),
-        )
-        decided, unfinished = materialize_measuring(decided, F.count("resume_at"))
-        passes.append(decided.where(F.col("accepted").isNotNull()).select("accepted.*"))
-        if not unfinished:
-            return reduce(DataFrame.unionByName, passes).select(*copies.columns)
-        open_ids = decided.where(F.col("resume_at").isNotNull()).select("event_id", "resume_at")
-        later = lookup_join(copies, open_ids, "event_id").where(F.col("arrived_at") >= F.col("resume_at"))
-        candidates = _first_and_last(later.drop("resume_at")).withColumn("free_at", F.col("first.arrived_at"))
+    free = _once_free(lookup_join(copies, _suppressions(markers, lifetime), "event_id"))
+    return first_copies(free) if span < lifetime else _spaced_copies(free, lifetime)
 
 
-def _first_and_last(copies: DataFrame) -> DataFrame:
-    return copies.groupBy("event_id").agg(earliest_copy(copies).alias("first"), F.max("arrived_at").alias("last_at"))
+def _suppressions(markers: DataFrame, lifetime: timedelta) -> DataFrame:
+    return markers.groupBy("event_id").agg(shifted(F.max("claimed_at"), lifetime).alias("free_at"))
 
 
-def _free_again(markers: DataFrame, lifetime: timedelta) -> DataFrame:
-    return markers.groupBy("event_id").agg(shifted(F.max("claimed_at"), lifetime).alias("free_at"))
+def _once_free(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("free_at").isNull() | (F.col("arrived_at") >= F.col("free_at"))).drop("free_at")
+
+
+def _spaced_copies(copies: DataFrame, lifetime: timedelta) -> DataFrame:
+    """Each id's first copy, then its first copy a lifetime later, and so on.
+
+    Each acceptance depends on the one before, so the work goes in passes: a pass accepts one copy
+    per id and hands on the ids that have copies beyond its reach. There is at most one pass per
+    lifetime that the copies span, and none gathers an id's copies in one place.
+    """
+    accepted, remaining = [], copies
+    while True:
+        free_at = shifted(F.min("arrived_at"), lifetime)
+        firsts = remaining.groupBy("event_id").agg(
+            earliest_copy(copies).alias("first"), F.when(F.max("arrived_at") >= free_at, free_at).alias("free_at")
+        )
+        firsts, unfinished = materialize_measuring(firsts, F.count("free_at"))
+        accepted.append(firsts.select("first.*"))
+        if not unfinished:
+            return reduce(DataFrame.unionByName, accepted).select(*copies.columns)
+        open_ids = firsts.where(F.col("free_at").isNotNull()).select("event_id", "free_at")
+        remaining = lookup_join(copies, open_ids, "event_id").where(F.col("arrived_at") >= F.col("free_at"))

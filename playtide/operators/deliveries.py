@@ -7,6 +7,9 @@ from playtide.functions.json_values import with_json
 
 SUCCESS, ERROR_BODY, TIMEOUT, BAD_STATUS = "success", "error_body", "timeout", "bad_status"
 
+# By far the most common answer, which needs no parsing.
+PLAIN_OK = '{"status":"ok"}'
+
 
 def with_verdict(calls: DataFrame) -> DataFrame:
     """Add each call's `verdict`, from its `http_status` and `response_body`.
@@ -14,12 +17,13 @@ def with_verdict(calls: DataFrame) -> DataFrame:
     The receiver reports some failures inside a 200 answer, so a success also needs a body that is a
     JSON object whose top-level status is exactly "ok".
     """
-    status = F.col("http_status")
-    parsed = with_json(calls, "_status", F.when(status == 200, F.col("response_body")), "string", ".status")
+    status, body = F.col("http_status"), F.col("response_body")
+    in_doubt = calls.withColumn("_body", F.when((status == 200) & (body != PLAIN_OK), body))
+    parsed = with_json(in_doubt, "_answer", "_body", "struct<status string>")
     verdict = (
         F.when(status.isNull(), TIMEOUT)
         .when(status != 200, BAD_STATUS)
-        .when(F.col("_status") == "ok", SUCCESS)
+        .when((body == PLAIN_OK) | (F.col("_answer.status") == "ok"), SUCCESS)
         .otherwise(ERROR_BODY)
     )
     return parsed.select(*calls.columns, verdict.alias("verdict"))

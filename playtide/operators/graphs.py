@@ -1,5 +1,6 @@
-"""Graph algorithms as rounds of joins. Lineage is cut by writing to the shared folder."""
+"""Graph algorithms as repeated joins. Lineage is cut by writing to the shared folder."""
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from playtide.runtime import materialize, materialize_measuring
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Give each `node` the lowest node (`component`) and the `size` of its component.
 
-    Edges (`source`, `target`) are undirected. In each round every node merges into the neighbour
+    Edges (`source`, `target`) are undirected. In each pass every node merges into the neighbour
     with the lowest hash, which shrinks even a long chain by a constant share. This is randomised
     contraction (Bögeholz, Brand and Todor, 2020); it runs until no edge is left.
     """
@@ -25,24 +26,23 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             break
         lower_end = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in edges.columns))
         offers = edges.select(F.explode(F.array("source", "target")).alias("node"), lower_end.alias("offer"))
-        merges.append(materialize(offers.groupBy("node").agg(F.min("offer")["id"].alias("merged_into"))))
+        merges.append(materialize(offers.groupBy("node").agg(F.min("offer")["id"].alias("label"))))
         edges = _relabel(_relabel(edges, "source", merges[-1]), "target", merges[-1])
 
-    labelled = nodes.withColumn("label", F.col("node"))
-    if merges:
-        # Later rounds are smaller, so they are folded into the earlier ones from the back.
-        final = merges.pop()
-        while merges:
-            final = materialize(_relabel(merges.pop(), "merged_into", final))
-        labelled = _relabel(labelled, "label", final)
-    labelled = materialize(labelled)
+    # Later passes have fewer nodes, so they are folded into the earlier ones from the back.
+    labels = reduce(_followed_by, reversed([nodes.withColumn("label", F.col("node")), *merges]))
+    labelled = materialize(labels)
     components = labelled.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup_join(labelled, components, "label").select("node", "component", "size")
 
 
-def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    renamed = lookup_join(rows, merge.select(F.col("node").alias(column), F.col("merged_into").alias("_new")), column)
-    return renamed.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
+def _relabel(edges: DataFrame, end: str, merge: DataFrame) -> DataFrame:
+    return lookup_join(edges, merge.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("label", end)
+
+
+def _followed_by(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    chained = earlier.join(later.toDF("label", "later_label"), "label", "left")
+    return chained.select("node", F.coalesce("later_label", "label").alias("label"))
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85, iterations_per_plan: int = 5) -> DataFrame:

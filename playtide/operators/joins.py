@@ -1,6 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtide.runtime import fits_broadcast, scalars, shuffle_width
@@ -14,7 +16,8 @@ def lookup_join(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
 
     A dimension within the session's broadcast limit is broadcast. So is the part of a larger one
     that a small batch needs, which has no more rows than the batch. When both sides are large they
-    are shuffled, and the rows of hot keys are salted over all tasks.
+    are shuffled, and the rows of hot keys are salted over all tasks. That takes one more look at the
+    facts and uses all their columns, so select the needed ones first and materialize costly facts.
     """
     if facts.isStreaming:
         return facts.join(dimension, key, "left")
@@ -39,13 +42,17 @@ def _salted_join(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     )
 
 
-def rows_matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
+def value_range(column: str) -> tuple[Column, Column]:
+    return F.min(column), F.max(column)
+
+
+def rows_matching(stored: DataFrame, keys: DataFrame, leading_range: Sequence | None = None) -> DataFrame:
     """The stored rows that agree with some row of `keys` in all of its columns.
 
-    The range of the first key column is pushed into the scan. Ids and times rise with arrival, so
-    a batch's lookup skips most older files by their statistics.
+    The range of the first key column, measured unless it is given, is pushed into the scan. Ids and
+    times rise with arrival, so a batch's lookup skips most older files by their statistics.
     """
     leading = keys.columns[0]
-    lowest, highest = scalars(keys, F.min(leading), F.max(leading))
+    lowest, highest = leading_range or scalars(keys, *value_range(leading))
     in_range = stored.where(F.col(leading).between(F.lit(lowest), F.lit(highest)))
     return in_range.join(keys.distinct(), keys.columns, "left_semi").select(*stored.columns)

@@ -21,7 +21,6 @@ from playtide.sources.topics import FolderTopic
 from playtide.storage.analytics import BACKFILL, STREAM
 from playtide.storage.warehouse import Warehouse
 from playtide.streaming.ingest import ClaimingIngest
-from playtide.streaming.runner import REPLAY_BATCHES
 
 
 def backfill_time_range(
@@ -48,10 +47,11 @@ def backfill_merge_counters(spark: SparkSession, data_dir: str, run_at: datetime
     Backfill(warehouse.ledger, Destinations(views=views)).run_all(data.events(), data.catalog(), run_at)
 
     # All backfilled events were written at one time, so a content has one stored row per minute.
-    gains = views.buckets.read().groupBy("content_id")
+    minutes = views.buckets.read().groupBy("content_id")
+    gains = minutes.agg(F.sum("event_count").alias("added"), F.count("*").alias("buckets_touched"))
     return (
         views.contents.read()
-        .join(gains.agg(F.sum("event_count").alias("added"), F.count("*").alias("buckets_touched")), "content_id", "left")
+        .join(gains, "content_id", "left")
         .fillna(0, ["added", "buckets_touched"])
         .select(
             "content_id",
@@ -66,26 +66,26 @@ def backfill_merge_counters(spark: SparkSession, data_dir: str, run_at: datetime
 
 def backfill_gaps_after_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic, then backfill into the same table only the events that the stream missed."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(work_folder(spark, "gaps"), seen_lifetime=None)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(work_folder(spark, "gaps"))
     destinations = Destinations(warehouse.analytics)
-    stream = ClaimingIngest(data.catalog, warehouse.ledger, destinations, warehouse.quarantine)
+    stream = ClaimingIngest(data.catalog, warehouse.stored_ids, destinations, warehouse.quarantine)
     stream.replay(data.messages(), "arrived_at", warehouse.folder)
-    Backfill(warehouse.ledger, destinations).run_all(data.events(), data.catalog(), EXPORTED_AT)
+    Backfill(warehouse.stored_ids, destinations).run_all(data.events(), data.catalog(), EXPORTED_AT)
     return warehouse.analytics.read().select(*ENRICHED_COLUMNS, "writer")
 
 
 def backfill_during_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let a backfill race a running stream for the same ids, and show who stored and counted each."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(work_folder(spark, "race"), seen_lifetime=None)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(work_folder(spark, "race"))
     destinations = Destinations(warehouse.analytics, warehouse.views)
-    stream = ClaimingIngest(data.catalog, warehouse.ledger, destinations, warehouse.quarantine)
+    stream = ClaimingIngest(data.catalog, warehouse.stored_ids, destinations, warehouse.quarantine)
     with warehouse.folder.new_child("topic") as topic_folder:
         topic, messages = FolderTopic(topic_folder), data.messages()
-        arrivals = release_slices(messages, "arrived_at", even_cuts(messages, "arrived_at", REPLAY_BATCHES), topic)
-        with stream.running(topic, warehouse.folder / "progress"):
-            for number in arrivals:
+        with stream.running(topic, warehouse.folder / "progress") as query:
+            for number in release_slices(messages, "arrived_at", even_cuts(messages, "arrived_at"), topic):
                 if number == 0:
-                    Backfill(warehouse.ledger, destinations).run_all(data.events(), data.catalog(), EXPORTED_AT)
+                    Backfill(warehouse.stored_ids, destinations).run_all(data.events(), data.catalog(), EXPORTED_AT)
+                query.processAllAvailable()
 
     offers = valid_inserts(data.decoded_messages()).select("event_id", F.lit(STREAM).alias("by"))
     offers = offers.union(data.events().select("event_id", F.lit(BACKFILL)))

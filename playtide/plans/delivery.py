@@ -20,7 +20,6 @@ from playtide.sources.topics import FolderTopic
 from playtide.storage.table import Batch
 from playtide.storage.warehouse import Warehouse
 from playtide.streaming.confirmation import DeliveryConfirmation
-from playtide.streaming.runner import REPLAY_BATCHES
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +31,7 @@ def http_post_best_effort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post all streamed events in arrays to a flaky stand-in, and show what it got and how each call ended."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(work_folder(spark, "post"))
     receiver = FolderReceiver((warehouse.folder / "receiver").path, REFUSE_EVERY)
-    events = materialize(enrich(data.streamed_events(), data.catalog()))
+    events = enrich(materialize(data.streamed_events()), data.catalog())
     BestEffortPoster(receiver, warehouse.calls).post(events, Batch("archive", 0))
 
     outcome = F.when(F.col("verdict") == SUCCESS, "sent").otherwise("failed").alias("outcome")
@@ -49,7 +48,7 @@ def http_send_idempotent(
     receiver = FolderReceiver((warehouse.folder / "receiver").path, REFUSE_EVERY)
     sender = IdempotentSender(receiver, warehouse.calls)
     sender.adopt(data.delivery_attempts(), run_at)
-    events = materialize(enrich(data.streamed_events(), data.catalog()))
+    events = enrich(materialize(data.streamed_events()), data.catalog())
     for run in range(1, max_runs + 1):
         try:
             sender.send(events, run_at)
@@ -85,7 +84,7 @@ def stream_delivery_confirmation(spark: SparkSession, data_dir: str) -> DataFram
         topic, attempts = FolderTopic(inputs / "topic"), FolderTopic(inputs / "attempts", DELIVERY_ATTEMPTS)
         progress = folder / "progress"
         job = DeliveryConfirmation(folder, attempts.stream(progress))
-        cuts = even_cuts(data.messages(), "arrived_at", REPLAY_BATCHES)
+        cuts = even_cuts(data.messages(), "arrived_at")
         arrived = release_slices(data.messages(), "arrived_at", cuts, topic)
         attempted = release_slices(data.delivery_attempts(), "attempted_at", cuts, attempts)
         for _ in zip(arrived, attempted, strict=True):

@@ -20,7 +20,6 @@ from playtide.sources.topics import LATEST, FolderTopic
 from playtide.storage.table import Table
 from playtide.storage.warehouse import Warehouse
 from playtide.streaming.ingest import CONSUMPTION_LOG, Ingest
-from playtide.streaming.runner import REPLAY_BATCHES
 
 
 def ingest_changes_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +66,7 @@ def stream_enrich_with_new_content(spark: SparkSession, data_dir: str) -> DataFr
     with warehouse.folder.new_child("inputs") as inputs:
         topic, loads = FolderTopic(inputs / "topic"), FolderTopic(inputs / "loads", CONTENT_LOADS)
         job = Ingest(data.catalog, warehouse.analytics, warehouse.quarantine, loads=loads.read)
-        cuts = even_cuts(data.messages(), "arrived_at", REPLAY_BATCHES)
+        cuts = even_cuts(data.messages(), "arrived_at")
         loaded = release_slices(data.content_loads(), "loaded_at", cuts, loads)
         arrived = release_slices(data.messages(), "arrived_at", cuts, topic)
         with job.running(topic, warehouse.folder / "progress") as query:

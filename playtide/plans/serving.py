@@ -10,9 +10,8 @@ from playtide.operators.buckets import minute_buckets, trailing_scores
 from playtide.operators.enrich import enrich
 from playtide.operators.latest import answer_lookups
 from playtide.plans import EXPORTED_AT
-from playtide.runtime import cached, work_folder
+from playtide.runtime import cached, use_all_cores, work_folder
 from playtide.settings import BOARD_MINUTES, BOARD_PLACES, COUNTER_PREFIX, LATEST_PREFIX
-from playtide.sinks.http import BestEffortPoster
 from playtide.sinks.key_value import publish
 from playtide.sinks.stand_ins import PAYLOAD
 from playtide.sources.dataset import Dataset
@@ -69,7 +68,7 @@ def stream_serving_latency(spark: SparkSession, data_dir: str, instalments: int
         monitor = ServingMonitor(warehouse.folder / "readings", topic)
         with _fan_out_to_stand_ins(data, warehouse, monitor).running(topic, warehouse.folder / "progress"):
             for number in range(len(cuts) + 1):
-                topic.publish(data.messages().where(slice_number("arrived_at", cuts) == number))
+                topic.publish(use_all_cores(data.messages().where(slice_number("arrived_at", cuts) == number)))
     return monitor.readings.read()
 
 
@@ -129,23 +128,14 @@ def lookup_current_latest(spark: SparkSession, data_dir: str, as_of: datetime =
 
 
 def _fan_out_to_stand_ins(data: Dataset, warehouse: Warehouse, monitor: ServingMonitor | None = None) -> FanOut:
-    return FanOut(
-        catalog=data.catalog,
-        analytics=warehouse.analytics,
-        quarantine=warehouse.quarantine,
-        ledger=warehouse.ledger,
-        views=warehouse.views,
-        store=warehouse.stand_in_store,
-        poster=BestEffortPoster(warehouse.stand_in_receiver, warehouse.calls),
-        monitor=monitor,
-    )
+    return FanOut.into(warehouse, data.catalog, warehouse.stand_in_store, warehouse.stand_in_receiver, monitor)
 
 
 def _with_serving_views(data: Dataset) -> Warehouse:
     """A new warehouse whose serving views have had every streamed event written to them."""
     warehouse = Warehouse(work_folder(data.spark, "serving"))
-    with cached(enrich(data.streamed_events(), data.catalog())) as events:
-        warehouse.views.apply(events, Batch("archive", 0))
+    with cached(data.streamed_events()) as events:
+        warehouse.views.apply(enrich(events, data.catalog()), Batch("archive", 0))
     return warehouse
 
 

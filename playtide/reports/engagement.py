@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playtide.functions.arithmetic import sums
 from playtide.functions.clock import utc_date
-from playtide.functions.json_values import json_integer, json_string, with_json
+from playtide.functions.json_values import json_string, with_json
 from playtide.functions.metrics import engagement_hundredths, engagement_seconds, is_finish, is_play
 from playtide.functions.payloads import member_text
 from playtide.operators.enrich import measurable_plays, with_content
@@ -18,7 +18,7 @@ def daily_engagement(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each content's events, distinct users, time watched and mean watched share per UTC day."""
     hundredths = engagement_hundredths()
     return (
-        with_content(events, catalog)
+        with_content(events.select("content_id", "user_id", "event_ts", "duration_ms"), catalog)
         .groupBy("content_id", utc_date("event_ts").alias("event_date"), "content_type")
         .agg(
             F.count("*").alias("event_count"),
@@ -37,7 +37,7 @@ def engagement_cube(events: DataFrame, catalog: DataFrame) -> DataFrame:
     are reduced per user first, so that the cube's eightfold copy is made of far fewer rows.
     """
     labels = ("content_type", "event_type", "device")
-    per_user = with_content(events, catalog).groupBy(*labels, "user_id")
+    per_user = with_content(events.drop("event_id", "event_ts"), catalog).groupBy(*labels, "user_id")
     return (
         per_user.agg(F.count("*").alias("event_count"), *sums("duration_ms"))
         .cube(*labels)
@@ -69,7 +69,7 @@ def completion_curve(events: DataFrame, catalog: DataFrame) -> DataFrame:
     tenth_ms = F.col("length_seconds").cast("bigint") * 100
     reached = F.array(*(F.count_if(F.col("duration_ms") >= tenth * tenth_ms) for tenth in range(1, 11)))
     return (
-        measurable_plays(events, catalog)
+        measurable_plays(events.select("content_id", "event_type", "duration_ms"), catalog)
         .groupBy("content_id")
         .agg(F.count("*").alias("plays"), reached.alias("counts"))
         .select("content_id", "plays", F.posexplode("counts").alias("index", "reached"))
@@ -130,12 +130,12 @@ def peak_plays(events: DataFrame) -> DataFrame:
 
 def referrer_traffic(source_rows: DataFrame) -> DataFrame:
     """Events, users and playback stalls by the referrer and app version in the raw payloads."""
-    shape = "struct<referrer variant, app variant, player struct<stalls variant>>"
-    fields = with_json(source_rows.select("user_id", "raw_payload"), "payload", F.col("raw_payload"), shape).select(
+    shape = "struct<referrer variant, app variant, player struct<stalls int>>"
+    fields = with_json(source_rows.select("user_id", "raw_payload"), "payload", "raw_payload", shape).select(
         "user_id",
         json_string(F.col("payload.referrer")).alias("referrer"),
         json_string(F.col("payload.app")).alias("app"),
-        json_integer(F.col("payload.player.stalls"), "int").alias("stalls"),
+        "payload.player.stalls",
     )
     return fields.groupBy("referrer", "app").agg(
         F.count("*").alias("event_count"),

@@ -37,8 +37,9 @@ def weekly_reach(summaries: DataFrame) -> DataFrame:
 def duration_quantiles(events: DataFrame, catalog: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Estimated percentiles of the time watched, per content type and event type."""
     quantiles = F.percentile_approx("duration_ms", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    timed = events.where(F.col("duration_ms").isNotNull()).select("content_id", "event_type", "duration_ms")
     return (
-        with_content(events.where(F.col("duration_ms").isNotNull()), catalog)
+        with_content(timed, catalog)
         .groupBy("content_type", "event_type")
         .agg(F.count("*").alias("timed_events"), F.map_from_arrays(F.lit(list(percents)), quantiles).alias("levels"))
         .select("*", F.explode("levels").alias("percent_level", "approx_duration_ms"))
@@ -51,7 +52,7 @@ def heavy_contents(events: DataFrame, share: float = 0.0075) -> DataFrame:
 
     With the default, every content that has 1% is listed and none that has less than 0.5%.
     """
-    frequent = F.call_function("approx_top_k", F.col("content_id"), F.lit(math.ceil(2 / share)), F.lit(TRACKED_CONTENTS))
+    frequent = F.expr(f"approx_top_k(content_id, {math.ceil(2 / share)}, {TRACKED_CONTENTS})")
     return (
         events.groupBy(utc_date("event_ts").alias("event_date"))
         .agg(F.count("*").alias("day_events"), frequent.alias("frequent"))

@@ -18,7 +18,7 @@ def daily_faults(events: DataFrame, catalog: DataFrame) -> DataFrame:
     duration, length = F.col("duration_ms"), F.col("length_seconds").cast("bigint")
     actions = F.count_distinct("content_id", "user_id", "event_type", "event_ts")
     return (
-        with_content(events, catalog)
+        with_content(events.drop("event_id"), catalog)
         .groupBy(utc_date("event_ts").alias("event_date"))
         .agg(
             F.count("*").alias("event_count"),

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from playtide.functions.arithmetic import sums
 from playtide.functions.clock import HOUR, micros, period_start
 from playtide.functions.json_values import with_json
-from playtide.operators.changes import DELETE, INSERT, ROW_MEMBERS, SNAPSHOT_READ, UPDATE, sequenced_changes
+from playtide.operators.changes import DELETE, INSERT, ROW, SNAPSHOT_READ, UPDATE, sequenced_changes
 from playtide.operators.dedup import earliest_copy
 from playtide.operators.quantiles import exact_percentiles
 from playtide.operators.sequences import Next, RunningTotal, scan_in_order
 from playtide.runtime import materialize
+from playtide.schemas import column_names
 from playtide.settings import FRESHNESS_TARGET
 
 
@@ -64,11 +65,11 @@ def hourly_arrival_lag(events: DataFrame) -> DataFrame:
 
 def row_fields(messages: DataFrame) -> DataFrame:
     """Every member name found in the messages' rows, whether the decoder knows it, and when it was seen."""
-    rows = with_json(messages, "after", F.col("msg_value"), "map<string, variant>", ".after")
-    members = rows.select("arrived_at", F.explode("after").alias("field_name", "value"))
-    return members.groupBy("field_name", F.col("field_name").isin(*ROW_MEMBERS).alias("declared")).agg(
+    rows = with_json(messages, "envelope", "msg_value", "struct<after map<string, string>>")
+    members = rows.select("arrived_at", F.explode("envelope.after").alias("field_name", "value"))
+    return members.groupBy("field_name", F.col("field_name").isin(*column_names(ROW)).alias("declared")).agg(
         F.count("*").alias("messages"),
-        F.count_if(F.is_variant_null("value")).alias("null_values"),
+        F.count_if(F.col("value").isNull()).alias("null_values"),
         F.min("arrived_at").alias("first_arrived_at"),
         F.max("arrived_at").alias("last_arrived_at"),
     )

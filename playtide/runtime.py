@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A micro-batch runs more distinct plans than the default cache of 100 compiled classes holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Otherwise every stream compiles its own classes and starts its own Python workers.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python line of every expression triples the calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -136,7 +138,7 @@ def scalars(rows: DataFrame, *aggregates: Column) -> tuple:
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty, so that joins and unions with it vanish."""
     nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
-    return spark.sql(f"SELECT {nulls} LIMIT 0")
+    return spark.sql(f"SELECT {nulls} WHERE false")
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -202,4 +202,4 @@ def _call_log(requests: DataFrame, receiver: Receiver, timeout: timedelta, attem
         "request_id string, request_key bigint, attempt int, event_ids array<bigint>, "
         "http_status int, response_body string, latency_ms int",
     )
-    return with_verdict(answered).select("*", F.explode("event_ids").alias("event_id"), attempted_at.alias("attempted_at"))
+    return with_verdict(answered).withColumns({"event_id": F.explode("event_ids"), "attempted_at": attempted_at})

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtide.functions.clock import instant
+from playtide.operators.joins import lookup_join
 from playtide.runtime import no_rows
 from playtide.schemas import ENRICHED
 from playtide.sinks.http import Post, Reply, Request
@@ -50,8 +51,7 @@ class FolderStore:
         live_keys = keys.where(F.col("expires_at").isNull() | (F.col("expires_at") > instant(as_of)))
         precedence = F.struct(F.col("entry_value").try_cast("bigint"), "revision")
         return (
-            sent.drop("oldest_revision", "expires_at")
-            .join(live_keys, "entry_key")
+            lookup_join(sent.drop("oldest_revision", "expires_at"), live_keys, "entry_key")
             .where(has_value & (F.col("revision") >= F.col("oldest_revision")))
             .groupBy("entry_key", "member", "expires_at")
             .agg(F.max_by("entry_value", precedence).alias("entry_value"))

@@ -9,14 +9,22 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtide.runtime import scalars, use_all_cores
+from playtide.runtime import estimated_bytes, scalars, use_all_cores
 from playtide.sources.topics import FolderTopic
 
 Cuts = Sequence[datetime | int]
 
+# A slice becomes one micro-batch, which is cached, so it is sized to the cluster. Beyond that, a
+# complete archive gains nothing from many small batches.
+SLICE_BYTES_PER_CORE = 128 * 2**20
+MIN_SLICES, MAX_SLICES = 2, 256
 
-def even_cuts(rows: DataFrame, order: str, slices: int) -> Cuts:
+
+def even_cuts(rows: DataFrame, order: str, slices: int | None = None) -> Cuts:
     """The values that divide rows into slices of about equal size."""
+    if slices is None:
+        slice_bytes = SLICE_BYTES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+        slices = min(max(estimated_bytes(rows) // slice_bytes + 1, MIN_SLICES), MAX_SLICES)
     if slices < 2:
         return []
     return scalars(rows, F.percentile_approx(order, [n / slices for n in range(1, slices)], 100 * slices))[0] or []
@@ -24,7 +32,7 @@ def even_cuts(rows: DataFrame, order: str, slices: int) -> Cuts:
 
 def slice_number(order: str, cuts: Cuts) -> Column:
     """The slice that a row belongs to, from 0. A row that equals a cut comes after it."""
-    return sum(((F.col(order) >= cut).cast("int") for cut in cuts), F.lit(0))
+    return F.coalesce(*(F.when(F.col(order) < cut, number) for number, cut in enumerate(cuts)), F.lit(len(cuts)))
 
 
 def release_slices(rows: DataFrame, order: str, cuts: Cuts, topic: FolderTopic) -> Iterator[int]:

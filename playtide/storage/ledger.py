@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from playtide.functions.clock import shifted
 from playtide.operators.dedup import accepted_copies, live_markers, unseen
 from playtide.operators.enrich import enrich
-from playtide.operators.joins import rows_matching
-from playtide.runtime import no_rows
+from playtide.operators.joins import rows_matching, value_range
+from playtide.runtime import no_rows, scalars
 from playtide.storage.analytics import STORED_EVENT
 from playtide.storage.folders import Folder
 from playtide.storage.table import Batch, Part, Receipt, Table
@@ -46,17 +46,23 @@ class SeenLedger:
         """Take over markers that were kept elsewhere."""
         self.table.append(self._as_rows(markers))
 
-    def claim_events(self, events: DataFrame, batch: Batch, catalog: DataFrame | None = None) -> Claim | None:
-        """Claim those of some distinct events that no marker suppresses, enriched from `catalog` if given."""
-        return self._claim(batch, catalog, lambda markers: unseen(events, markers, self.lifetime))
+    def claim_events(self, events: DataFrame, batch: Batch) -> Claim | None:
+        """Claim those of some distinct events that no marker suppresses."""
+        return self._claim(batch, lambda markers: unseen(events, markers, self.lifetime))
 
     def claim_copies(self, copies: DataFrame, batch: Batch, catalog: DataFrame | None = None) -> Claim | None:
-        """`claim_events` for a micro-batch, in which an id may come any number of times."""
+        """Claim from a micro-batch, in which an id may come any number of times.
+
+        With a catalog, the accepted copies are enriched on their way into the claim.
+        """
 
         def accept(markers: DataFrame) -> DataFrame:
-            return accepted_copies(copies, rows_matching(markers, copies.select("event_id")), self.lifetime)
+            *id_range, first_at, last_at = scalars(copies, *value_range("event_id"), *value_range("arrived_at"))
+            relevant = rows_matching(markers, copies.select("event_id"), id_range)
+            accepted = accepted_copies(copies, relevant, self.lifetime, last_at - first_at if first_at else timedelta())
+            return accepted if catalog is None else enrich(accepted, catalog)
 
-        return self._claim(batch, catalog, accept)
+        return self._claim(batch, accept)
 
     def last_claim(self, writer: str) -> Claim | None:
         """The claim that a writer was delivering when it last stopped."""
@@ -73,8 +79,8 @@ class SeenLedger:
             self.table.expire(as_of - self.lifetime)
 
     def shrink(self, as_of: datetime) -> DataFrame:
-        """Rewrite the ledger as one live marker per id, and report how many rows each one replaced."""
-        parts = self.table.parts()
+        """Rewrite a ledger with a lifetime as one live marker per id, and report the rows that each replaced."""
+        parts = self.table.reserve()
         before = self._markers_in(parts)
         receipt = self.table.write(self._as_rows(live_markers(before, as_of, self.lifetime)), replacing=parts)
         kept = self.table.written_by(receipt).select("event_id", F.col("arrived_at").alias("claimed_at"))
@@ -85,13 +91,11 @@ class SeenLedger:
             (F.col("count") - 1).alias("rows_dropped"),
         )
 
-    def _claim(self, batch: Batch, catalog: DataFrame | None, accept: Callable[[DataFrame], DataFrame]) -> Claim | None:
+    def _claim(self, batch: Batch, accept: Callable[[DataFrame], DataFrame]) -> Claim | None:
         snapshot = self.table.snapshot()
         receipt = snapshot.receipt(batch)
         if receipt is None:
             accepted = accept(self._markers_in(snapshot.parts))
-            if catalog is not None:
-                accepted = enrich(accepted, catalog)
             receipt = self.table.write(self._padded(accepted), batch, based_on=snapshot)
         return self._winnings(batch, receipt)
 

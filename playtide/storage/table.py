@@ -54,6 +54,7 @@ class Part(NamedTuple):
     shard: str | None
     size: int
     newest: int | None
+    reserved: bool = False
 
 
 class Receipt(NamedTuple):
@@ -168,6 +169,15 @@ class Table:
         self._discard_own_unused_folders()
         return receipt
 
+    def reserve(self, shards: Collection[str] | None = None) -> list[Part]:
+        """The present parts, which other writers will no longer merge, so that a long rewrite can finish."""
+        while True:
+            parts = self.parts(shards)
+            with suppress(ConcurrentRewrite):
+                if free := [part for part in parts if not part.reserved]:
+                    self._commit([part._replace(reserved=True) for part in free], free)
+                return [part._replace(reserved=True) for part in parts]
+
     def expire(self, through: datetime) -> None:
         """Drop the parts in which no row's clock is later than `through`."""
         limit = epoch_micros(through)
@@ -232,7 +242,7 @@ class Table:
         """Keep a table that gets a batch every second from filling up with tiny files."""
         similar = defaultdict(list)
         for part in self.parts():
-            if part.size < SMALL_PART_BYTES:
+            if part.size < SMALL_PART_BYTES and not part.reserved:
                 similar[part.shard, int(math.log(part.size, PARTS_PER_MERGE))].append(part)
         crowded = [part for group in similar.values() if len(group) >= PARTS_PER_MERGE for part in group]
         if crowded:
@@ -287,7 +297,7 @@ class KeyedTable(Table):
 
     def compact(self) -> None:
         """Combine all parts, however large."""
-        parts = self.parts()
+        parts = self.reserve()
         self.write(self._condense(self.scan(parts)), replacing=parts)
 
     def _condense(self, rows: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from playtide.operators.buckets import (
 from playtide.runtime import side_by_side
 from playtide.schemas import ARRIVAL, ARRIVAL_ORDER, ENRICHED, ENRICHED_COLUMNS
 from playtide.settings import BUCKET_LIFETIME, LATEST_LIFETIME
-from playtide.sinks.key_value import member_entry, text_entry
+from playtide.sinks.key_value import KeyValueStore, member_entry, publish, text_entry
 from playtide.storage.folders import Folder
 from playtide.storage.table import Batch, ConcurrentRewrite, KeyedTable
 
@@ -46,15 +46,22 @@ class ServingViews:
         rows = counters.select("content_id", F.col("carried_count").alias("counter"), F.lit(None).alias("latest"))
         self.contents.merge(rows, Batch("carried-counters", 0))
 
-    def apply(self, accepted: DataFrame, batch: Batch) -> None:
-        """Count accepted enriched events, each written at its `arrived_at`."""
-        latest = F.struct(*ARRIVAL_ORDER, *ENRICHED_COLUMNS).alias("latest")
-        counted = _combine_contents(accepted.select("content_id", F.lit(1).alias("counter"), latest))
-        side_by_side(
-            accepted.sparkSession,
-            lambda: self.contents.merge(counted, batch),
-            lambda: self.buckets.merge(bucket_writes(accepted), batch),
-        )
+    def apply(self, accepted: DataFrame, batch: Batch, store: KeyValueStore | None = None) -> None:
+        """Count enriched events, each written at its `arrived_at`, and publish the keys they touch."""
+
+        def update_contents() -> None:
+            latest = F.struct(*ARRIVAL_ORDER, *ENRICHED_COLUMNS).alias("latest")
+            singles = accepted.select("content_id", F.lit(1).alias("counter"), latest)
+            self.contents.merge(_combine_contents(singles), batch)
+            if store:
+                publish(self.contents.lookup(accepted.select("content_id")).select(_content_entries()), store)
+
+        def update_buckets() -> None:
+            self.buckets.merge(bucket_writes(accepted), batch)
+            if store:
+                publish(self.buckets.lookup(accepted.select(bucket_start())).select(_bucket_entries()), store)
+
+        side_by_side(accepted.sparkSession, update_contents, update_buckets)
 
     def latest_events(self, content_ids: DataFrame, as_of: datetime) -> DataFrame:
         """The latest event of each content asked for; no row where it is absent or has expired."""
@@ -65,15 +72,9 @@ class ServingViews:
         """The minute counts that a reader of the store would find."""
         return newest_lives(self.buckets.read().where(bucket_is_live(as_of)))
 
-    def entries(self, touched_by: DataFrame | None = None) -> DataFrame:
-        """The store's entries: all of them, or those of the keys that some events write to."""
-        if touched_by is None:
-            contents, buckets = self.contents.read(), self.buckets.read()
-        else:
-            contents = self.contents.lookup(touched_by.select("content_id"))
-            buckets = self.buckets.lookup(touched_by.select(bucket_start()))
-        entries = contents.select(F.explode(_content_entries()).alias("entry")).union(buckets.select(_bucket_entry()))
-        return entries.select("entry.*")
+    def entries(self) -> DataFrame:
+        """Everything that the store should hold."""
+        return self.contents.read().select(_content_entries()).union(self.buckets.read().select(_bucket_entries()))
 
     def release_expired(self, as_of: datetime) -> None:
         """Rewrite the buckets without those that have expired, about once per bucket lifetime."""
@@ -94,12 +95,12 @@ def _content_entries() -> Column:
     counter = F.col("counter")
     count = text_entry(counter_key(), counter, counter)
     latest = text_entry(latest_key(), event_payload("latest"), counter, shifted("latest.arrived_at", LATEST_LIFETIME))
-    return F.when(F.col("latest").isNull(), F.array(count)).otherwise(F.array(count, latest))
+    return F.inline(F.when(F.col("latest").isNull(), F.array(count)).otherwise(F.array(count, latest)))
 
 
 @built_once
-def _bucket_entry() -> Column:
-    return member_entry(
+def _bucket_entries() -> Column:
+    entry = member_entry(
         bucket_key("bucket_start"),
         member_text(),
         F.col("event_count"),
@@ -107,3 +108,4 @@ def _bucket_entry() -> Column:
         oldest_revision=F.unix_micros("first_at"),
         expires_at=shifted("last_at", BUCKET_LIFETIME),
     )
+    return F.inline(F.array(entry))

@@ -1,6 +1,5 @@
 """The standard layout of all stored tables under one folder."""
 
-from datetime import timedelta
 from functools import cached_property
 
 from playtide.schemas import CATALOG, CONTENT_LOADS, MINUTE_BUCKETS
@@ -18,9 +17,8 @@ from playtide.storage.views import ServingViews
 class Warehouse:
     """Jobs that are given the same folder share their tables, from one process or from several."""
 
-    def __init__(self, folder: Folder, seen_lifetime: timedelta | None = SEEN_LIFETIME):
+    def __init__(self, folder: Folder):
         self.folder = folder
-        self._seen_lifetime = seen_lifetime
 
     @cached_property
     def analytics(self) -> AnalyticsTable:
@@ -32,7 +30,13 @@ class Warehouse:
 
     @cached_property
     def ledger(self) -> SeenLedger:
-        return SeenLedger(self.folder / "seen", self._seen_lifetime)
+        """The ids accepted in the last 24 hours."""
+        return SeenLedger(self.folder / "seen", SEEN_LIFETIME)
+
+    @cached_property
+    def stored_ids(self) -> SeenLedger:
+        """Every id ever accepted, for jobs that must store each event exactly once."""
+        return SeenLedger(self.folder / "stored_ids", None)
 
     @cached_property
     def views(self) -> ServingViews:

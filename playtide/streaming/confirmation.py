@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playtide.functions.clock import shifted
 from playtide.operators.changes import topic_time
 from playtide.operators.deliveries import successes
-from playtide.operators.joins import lookup_join, rows_matching
+from playtide.operators.joins import lookup_join
 from playtide.storage.folders import Folder
 from playtide.storage.table import Batch, KeyedTable, Table
 from playtide.streaming.dedup import new_events
@@ -44,7 +44,7 @@ class DeliveryConfirmation(StreamJob):
 
         waiting = self.outcomes.lookup(acknowledged.select("event_id"))
         arrivals = events.select("event_id", "arrived_at").unionByName(waiting.drop("confirmed_at"))
-        answers = acknowledged.unionByName(rows_matching(self.early_successes.read(), events.select("event_id")))
+        answers = acknowledged.unionByName(self.early_successes.read())
         in_time = F.col("attempted_at").between(F.col("arrived_at"), shifted("arrived_at", self.deadline))
         confirmed = lookup_join(answers, arrivals, "event_id").where(in_time)
         updates = confirmed.unionByName(events.select(*confirmed.columns))

@@ -2,18 +2,20 @@
 
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from typing import Self
 
 from pyspark.sql import DataFrame
 
 from playtide.operators.changes import decode_messages, rejected_messages, topic_time, valid_inserts
 from playtide.operators.enrich import enrich
 from playtide.runtime import side_by_side
-from playtide.sinks.http import BestEffortPoster
-from playtide.sinks.key_value import KeyValueStore, publish
+from playtide.sinks.http import BestEffortPoster, Receiver
+from playtide.sinks.key_value import KeyValueStore
 from playtide.storage.analytics import EventSink, as_streamed
 from playtide.storage.ledger import Claim, SeenLedger
 from playtide.storage.table import Batch, Table
 from playtide.storage.views import ServingViews
+from playtide.storage.warehouse import Warehouse
 from playtide.streaming.ingest import Reader
 from playtide.streaming.monitor import ServingMonitor
 from playtide.streaming.runner import StreamJob
@@ -37,6 +39,20 @@ class FanOut(StreamJob):
     poster: BestEffortPoster
     monitor: ServingMonitor | None = None
 
+    @classmethod
+    def into(
+        cls,
+        warehouse: Warehouse,
+        catalog: Reader,
+        store: KeyValueStore,
+        receiver: Receiver,
+        monitor: ServingMonitor | None = None,
+        analytics: EventSink | None = None,
+    ) -> Self:
+        """The job with all its tables in one warehouse, unless `analytics` is elsewhere."""
+        tables = analytics or warehouse.analytics, warehouse.quarantine, warehouse.ledger, warehouse.views
+        return cls(catalog, *tables, store, BestEffortPoster(receiver, warehouse.calls), monitor)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return decode_messages(stream)
 
@@ -59,8 +75,7 @@ class FanOut(StreamJob):
 
     def _serve(self, copies: DataFrame, catalog: DataFrame, batch: Batch) -> tuple[Claim | None, datetime]:
         if claim := self.ledger.claim_copies(copies, batch, catalog):
-            self.views.apply(claim.events, batch)
-            publish(self.views.entries(touched_by=claim.events), self.store)
+            self.views.apply(claim.events, batch, self.store)
         return claim, datetime.now(UTC)
 
     def _release_expired(self, now: datetime) -> None:

@@ -23,7 +23,9 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-REPLAY_BATCHES = 2
+# Spark turns adaptive execution off for stateful plans. The work on their output is ordinary batch
+# work, which needs it to size shuffles and to split skewed joins.
+BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 
 class StreamJob(ABC):
@@ -69,15 +71,15 @@ class StreamJob(ABC):
 
     @contextmanager
     def running(self, topic: Topic, progress: Folder, starting: str = EARLIEST) -> Iterator[StreamingQuery]:
-        """Run beside a block of code, then catch up with the topic and stop."""
-        query = self.start(topic, progress, starting, every="50 milliseconds")
+        """Run without pauses beside a block of code, then catch up with the topic and stop."""
+        query = self.start(topic, progress, starting, every="0 seconds")
         try:
             yield query
             query.processAllAvailable()
         finally:
             query.stop()
 
-    def replay(self, archive: DataFrame, order: str, folder: Folder, batches: int = REPLAY_BATCHES) -> None:
+    def replay(self, archive: DataFrame, order: str, folder: Folder, batches: int | None = None) -> None:
         """Stream an archived table through the job by ascending `order`, in batches of about equal size."""
         with folder.new_child("topic") as topic_folder:
             topic = FolderTopic(topic_folder, archive.schema.toDDL())
@@ -86,17 +88,15 @@ class StreamJob(ABC):
                     query.processAllAvailable()
 
     def _handle(self, rows: DataFrame, batch: Batch) -> None:
-        # Spark turns adaptive execution off for stateful plans. The work on their output is
-        # ordinary batch work, which needs it to size shuffles and to split skewed joins.
         with cached(rows), transient_stages():
             # Counting runs the plan exactly once, as its state stores require even on a replay.
             if rows.count():
-                with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                with session_settings(rows.sparkSession, BATCH_SETTINGS):
                     self.process(rows, batch)
 
 
 def _stream_defaults(spark: SparkSession) -> dict[str, str]:
-    defaults = dict(STATE_DEFAULTS)
+    defaults = {**STATE_DEFAULTS, "spark.sql.streaming.pollingDelay": "50ms"}
     if runs_locally(spark):
         # Every shuffle partition opens a state store, and Spark's default of 200 swamps one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

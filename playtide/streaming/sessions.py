@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playtide.functions.arithmetic import sums
 from playtide.functions.clock import MICROSECOND, instant, period_index, shifted
 from playtide.functions.metrics import engagement_seconds
+from playtide.operators.joins import lookup_join
 from playtide.operators.spans import merge_spans
 from playtide.runtime import cached, scalars
 from playtide.storage.folders import Folder
@@ -50,7 +51,7 @@ class UserSessions(StreamJob):
             F.count("*").alias("event_count"),
             *sums("duration_ms"),
         )
-        self.activity.merge(self._merge_activity(pieces), batch)
+        self.activity.merge(pieces, batch)
         with cached(self._changed_since(rows)) as changed:
             affected = _reaching(self.activity.scan(self.activity.parts()), "last_at", changed)
             self.sessions.merge(_summarize(self._merge_activity(affected)), batch)
@@ -75,7 +76,7 @@ def _reaching(stored: DataFrame, end: str, limits: DataFrame) -> DataFrame:
     """The stored rows that end at or after their user's `since`. Older files are skipped unread."""
     (earliest,) = scalars(limits, F.min("since"))
     recent = stored.where(F.col(end) >= instant(earliest))
-    return recent.join(limits, "user_id").where(F.col(end) >= F.col("since")).drop("since")
+    return lookup_join(recent, limits, "user_id").where(F.col(end) >= F.col("since")).drop("since")
 
 
 def _summarize(activity: DataFrame) -> DataFrame:

@@ -69,9 +69,10 @@ _VALUES = [
     (event(40), datetime(2026, 1, 4, tzinfo=UTC)),
     (event(41), datetime(2026, 1, 7, tzinfo=UTC)),
     (envelope(event(42), duration_ms=7.0, extra=None, Extra={"id": 1}), at()),
-    *(({"schema": {}, "payload": envelope(event(n), op)}, at()) for n, op in ((43, "c"), (43, "c"), (44, "u"), (1, "c"))),
+    *(({"schema": {}, "payload": envelope(event(n), op)}, at()) for n, op in zip((43, 43, 44, 1), "ccuc")),
     *((broken, at()) for broken in (None, b"", b"\xff\xfe", "[]", _GOOD_TEXT[:-1], _GOOD_TEXT + "x", _GOOD_TEXT * 2)),
-    *((envelope(event(51), **{name: value}), at()) for name, value in (("id", "51"), ("event_ts", "2026-02-30T00:00:00Z"))),
+    (envelope(event(51), id="51"), at()),
+    (envelope(event(51), event_ts="2026-02-30T00:00:00Z"), at()),
 ]
 
 _attempt_ids = count(1)

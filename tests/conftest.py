@@ -18,7 +18,6 @@ def spark():
         .config(map=SESSION_SETTINGS)
         .config("spark.sql.session.timeZone", "Australia/Lord_Howe")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.enabled", "false")

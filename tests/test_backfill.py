@@ -27,7 +27,8 @@ def backfill(warehouse, run_at=RUN_AT, start="2026-01-08T09:00:00", end="2026-01
 def assert_backfilled_once(spark, warehouse):
     assert_same_rows(warehouse.analytics.events().select("event_id"), [(2,), (3,)])
     assert tuples(warehouse.views.contents.read().select("counter", "latest.event_id")) == [(2, 3)]
-    assert_same_rows(warehouse.views.buckets.read().select("bucket_start", "event_count"), [(at(), 1), (at(hours=0.5), 1)])
+    buckets = warehouse.views.buckets.read().select("bucket_start", "event_count")
+    assert_same_rows(buckets, [(at(), 1), (at(hours=0.5), 1)])
     assert ("content:count:1", "", "2", None) in tuples(warehouse.stand_in_store.entries(spark, RUN_AT))
 
 

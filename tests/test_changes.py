@@ -1,12 +1,21 @@
 """Decoding and encoding change messages. The broken messages are made up for these tests."""
 
 import json
+import random
 from datetime import UTC, datetime
 
 import pytest
 
 from playtide import schemas
-from playtide.operators.changes import decode_messages, encode_inserts, rejected_messages, topic_time, valid_changes
+from playtide.functions.json_values import with_json
+from playtide.operators.changes import (
+    ENVELOPE,
+    decode_messages,
+    encode_inserts,
+    rejected_messages,
+    topic_time,
+    valid_changes,
+)
 from tests.awkward import HOSTILE_TEXT, LONG_MAX
 from tests.support import START, assert_same_rows, at, envelope, event, frame, message, messages_of, tuples
 
@@ -49,10 +58,8 @@ REJECTED = [
     (changed(content_id=True), "bad_field", "content_id"),
     (changed(user_id={"id": 7}, event_type=None), "bad_field", "user_id"),
     (changed(event_type=None, event_ts="soon"), "bad_field", "event_type"),
-    *(
-        (changed(event_ts=text), "bad_time", None)
-        for text in (None, "", "now", 1767862800, "2026-02-30T00:00:00Z", "2026-01-08T25:00:00Z", "2026-01-08T09:00:00Z\n")
-    ),
+    *((changed(event_ts=text), "bad_time", None) for text in (None, "", "now", 1767862800, "2026-01-08T09:00:00Z\n")),
+    *((changed(event_ts=text), "bad_time", None) for text in ("2026-02-30T00:00:00Z", "2026-01-08T25:00:00Z")),
 ]
 
 
@@ -71,6 +78,32 @@ def test_bad_messages_get_their_first_reason_and_keep_their_bytes(spark, ansi):
     )
 
 
+def test_randomly_damaged_messages_are_judged_as_a_strict_parser_judges_them(spark):
+    rng = random.Random(4)
+    whole = json.dumps(changed(trial={"arms": [1, "b"]}), separators=(",", ":"))
+    scraps = [*'{}[]",:\'\\\t -0.e', "", "null", "[]", "{}", '"x"', "NaN"]
+
+    def damaged(text):
+        for _ in range(rng.randint(1, 3)):
+            spot = rng.randrange(len(text) + 1)
+            text = text[:spot] + rng.choice(scraps) + text[spot + rng.choice([0, 0, 1, 4]) :]
+        return text
+
+    def strictly_parsed_user(text):
+        try:
+            document = json.loads(text, parse_constant=int)
+        except ValueError:
+            return False, None
+        after = document.get("after") if isinstance(document, dict) else None
+        user_id = after.get("user_id") if isinstance(after, dict) else None
+        return isinstance(document, dict), user_id if type(user_id) is int else None
+
+    texts = [damaged(whole) for _ in range(20_000)]
+    parsed = with_json(frame(spark, zip(texts), "text string"), "envelope", "text", ENVELOPE)
+    for text, *found in tuples(parsed.selectExpr("text", "envelope IS NOT NULL", "envelope.after.user_id")):
+        assert tuple(found) == strictly_parsed_user(text), text
+
+
 def test_times_are_read_as_the_instant_meant(spark):
     texts = ["2026-01-08T09:00:00Z", "2026-01-08T12:00:00.123456+03:00", "2026-01-07T23:30:00.5-09:30"]
     changes = valid_changes(decoded(spark, [changed(event_ts=text) for text in texts]))

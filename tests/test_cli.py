@@ -67,6 +67,14 @@ def test_ingest_maintain_export_and_plan(spark, tmp_path, run):
     assert [spark.read.parquet(str(tmp_path / name)).count() for name in ("exported", "profiles")] == [3, 1]
 
 
+def test_exactly_once_jobs_never_forget_an_id(run):
+    for _ in range(2):
+        run("capture @topic --events @early/engagement_events.parquet --as-of 2026-01-08")
+    run("ingest --exactly-once --warehouse @warehouse --topic @topic --progress @progress --once")
+    backfill = "backfill --exactly-once --warehouse @warehouse --events @all/engagement_events.parquet"
+    assert run(f"{backfill} --start 2026-01-01 --end 2026-02-01 --as-of 2026-06-01") == "1 rows inserted\n"
+
+
 @pytest.mark.parametrize("line", ["backfill --warehouse @w --events @e --start 2026-01-08", "plan nothing --data @all"])
 def test_incomplete_commands_are_refused(run, line):
     with pytest.raises(SystemExit):

@@ -32,7 +32,7 @@ def test_metrics_of_known_cases(spark):
         (4, 7000, 7.0, None),
         (99, 7000, 7.0, None),
     ]
-    events = events_of(spark, [event(n, content, duration_ms=duration) for n, (content, duration, *_) in enumerate(cases)])
+    events = events_of(spark, [event(n, content, duration_ms=ms) for n, (content, ms, *_) in enumerate(cases)])
     enriched = enrich(events, catalog_of(spark))
     assert_same_rows(enriched.select("content_id", "duration_ms", "engagement_seconds", "engagement_pct"), cases)
 

@@ -11,7 +11,12 @@ from playtide.functions.clock import instant
 from playtide.operators.membership import IdFilter
 from playtide.plans import specification
 from playtide.plans.backfills import approx_seen_filter
-from playtide.plans.reports import approx_content_reach, approx_duration_quantiles, approx_heavy_content, content_flow_rank
+from playtide.plans.reports import (
+    approx_content_reach,
+    approx_duration_quantiles,
+    approx_heavy_content,
+    content_flow_rank,
+)
 from playtide.reports.estimates import daily_reach_summaries, heavy_contents, weekly_reach
 from tests.support import START, assert_same_rows, run_sql, tuples
 from tests.test_skewed_operators import page_rank_by_loops
@@ -39,7 +44,8 @@ def test_large_weekly_audiences_count_returning_users_once(spark):
 def test_duration_quantiles_are_within_one_point_of_rank(spark, sample_data):
     data_dir = str(sample_data / "sf0.1")
     groups = defaultdict(list)
-    history = run_sql(data_dir, specification("enrich_full_history") + " WHERE duration_ms IS NOT NULL ORDER BY duration_ms")
+    timed = specification("enrich_full_history") + " WHERE duration_ms IS NOT NULL ORDER BY duration_ms"
+    history = run_sql(data_dir, timed)
     for content_type, event_type, duration in tuples(history, "content_type", "event_type", "duration_ms"):
         groups[content_type, event_type].append(duration)
     rows = tuples(approx_duration_quantiles(spark, data_dir))

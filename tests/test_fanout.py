@@ -152,7 +152,6 @@ def test_kafka_records_and_options_map_to_the_topic(spark):
         "maxOffsetsPerTrigger": "10",
         "startingOffsets": "latest",
     }
-    records = frame(
-        spark, [(b"k", b"v", 3, 42, at())], "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    )
+    columns = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+    records = frame(spark, [(b"k", b"v", 3, 42, at())], columns)
     assert tuples(from_kafka_records(records)) == [(42, 3, at(), b"k", b"v", at())]

@@ -64,7 +64,8 @@ def test_compaction_keeps_first_copies_in_fewer_files_and_is_stable(spark, wareh
         [message(3, event(2, 2), at(seconds=-1), partition=1)],
     )
     files_before = len(warehouse.analytics.read().inputFiles())
-    assert_same_rows(compact_analytics(warehouse.analytics), [(at().date(), 3, 2, 14.0), (at(days=-1).date(), 1, 0, None)])
+    report = compact_analytics(warehouse.analytics)
+    assert_same_rows(report, [(at().date(), 3, 2, 14.0), (at(days=-1).date(), 1, 0, None)])
     compacted = tuples(warehouse.analytics.events())
     assert sorted(row[:2] for row in compacted) == [(1, 1), (2, 2)]
     assert len(warehouse.analytics.read().inputFiles()) < files_before
@@ -109,8 +110,8 @@ def test_only_new_singly_wrapped_inserts_are_recovered(spark, warehouse):
 
 def test_recovery_of_an_export_matches_unwrapping_by_hand(spark, awkward_dir):
     seen = {event_id for (event_id,) in tuples(run_sql(awkward_dir, specification("dedup_first_arrival")), "event_id")}
-    expected = []
-    for _, partition, offset, value in sorted(tuples(Dataset(spark, awkward_dir).messages(), *schemas.ARRIVAL_ORDER, "msg_value")):
+    messages, expected = Dataset(spark, awkward_dir).messages(), []
+    for _, partition, offset, value in sorted(tuples(messages, *schemas.ARRIVAL_ORDER, "msg_value")):
         inner = json.loads(value)["payload"] if value and value.startswith(b'{"schema"') else None
         if inner and inner["op"] == "c" and inner["after"]["id"] not in seen:
             seen.add(inner["after"]["id"])

@@ -111,7 +111,8 @@ def test_later_events_do_not_influence_the_forecast(spark, contents):
     past = [event(0, c, event_ts=at(days=-day)) for c in range(contents) for day in range(1, 9, 1 + c % 3)]
     future = [event(0, c, event_ts=at(days=day)) for c in (0, 0, 0, 500) for day in (0, 1)]
     without, with_future = (
-        demand.forecast_day(events_of(spark, rows), date(2026, 1, 8)).drop("actual_events") for rows in (past, past + future)
+        demand.forecast_day(events_of(spark, rows), date(2026, 1, 8)).drop("actual_events")
+        for rows in (past, past + future)
     )
     assert np.allclose(sorted(tuples(without)), sorted(tuples(with_future)))
 

@@ -8,7 +8,7 @@ from playtide.jobs.leaderboard import rebuild_leaderboard
 from playtide.operators.buckets import minute_buckets
 from playtide.operators.enrich import enrich
 from playtide.schemas import BOARD_SCORES
-from playtide.sinks.key_value import ENTRY, RedisStore, publish
+from playtide.sinks.key_value import ENTRY, RedisStore
 from playtide.sinks.stand_ins import FolderStore
 from playtide.storage.analytics import as_backfilled
 from playtide.storage.table import Batch
@@ -27,8 +27,7 @@ def warehouse(folder):
 def write(warehouse, row, written_at):
     spark = warehouse.folder.spark
     events = as_backfilled(enrich(events_of(spark, [row]), catalog_of(spark)), written_at)
-    warehouse.views.apply(events, Batch("test", row[0]))
-    publish(warehouse.views.entries(touched_by=events), warehouse.stand_in_store)
+    warehouse.views.apply(events, Batch("test", row[0]), warehouse.stand_in_store)
 
 
 def members(warehouse, key, as_of):

@@ -127,14 +127,15 @@ def test_links_connect_the_same_contents_as_all_similar_pairs(spark, max_breadth
 
 
 def test_crawlers_of_a_large_catalog_yield_only_a_linear_number_of_links(spark):
-    crawled = spark.range(60_000).select((F.col("id") % 3).alias("user_id"), F.floor(F.col("id") / 3).alias("content_id"))
+    crawled = spark.range(60_000).selectExpr("id % 3 AS user_id", "id DIV 3 AS content_id")
     assert linked_audiences(crawled, 3, Fraction(1, 5)).count() == 20_000 - 1
 
 
 def test_components_of_a_long_chain_a_star_and_loners(spark):
     nodes = range(-5, 600)
     edges = [(n, n + 1) for n in range(300)] + [(500, n) for n in range(400, 520)] + [(-2, -1), (-1, -2)]
-    found = connected_components(frame(spark, zip(nodes), "node bigint"), frame(spark, edges, "source bigint, target bigint"))
+    links = frame(spark, edges, "source bigint, target bigint")
+    found = connected_components(frame(spark, zip(nodes), "node bigint"), links)
     assert_same_rows(found, components_by_search(nodes, edges))
 
 

@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from playtide.plans import specification
-from playtide.schemas import DELIVERY_ATTEMPTS, EVENT
+from playtide.schemas import DELIVERY_ATTEMPTS
 from playtide.sources.dataset import Dataset
 from playtide.sources.replay import even_cuts, release_slices
 from playtide.sources.topics import FolderTopic
@@ -77,7 +77,8 @@ def test_event_jobs_take_events_in_random_order(spark, awkward_dir, folder, name
 
 
 def test_window_audiences_survive_a_crash_and_are_exact_while_small(spark, awkward_dir, folder):
-    result = run_with_restarts(lambda: WindowAudience(folder), Dataset(spark, awkward_dir).messages(), "arrived_at", folder)
+    messages = Dataset(spark, awkward_dir).messages()
+    result = run_with_restarts(lambda: WindowAudience(folder), messages, "arrived_at", folder)
     assert_same_rows(result, run_sql(awkward_dir, specification("_exact_window_audience")))
 
 

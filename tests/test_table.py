@@ -76,6 +76,18 @@ def test_many_small_merges_are_combined_into_few_parts(spark, folder):
     assert_same_rows(totals.scan(totals.parts()), [(0, 10), (1, 10)])
 
 
+def test_a_long_rewrite_outlasts_the_merges_of_a_busy_writer(spark, folder):
+    stream, maintenance = Table(folder, PAIRS), Table(folder, PAIRS)
+    stream.append(pairs(spark, (0, 0)))
+    reserved = maintenance.reserve()
+    appended = [(key, 1) for key in range(table_module.PARTS_PER_MERGE)]
+    for row in appended:
+        stream.append(pairs(spark, row))
+    maintenance.write(pairs(spark, (0, -1)), replacing=reserved)
+    assert len(stream.parts()) == 2
+    assert_same_rows(stream.read(), [(0, -1), *appended])
+
+
 def test_parts_expire_only_when_their_newest_row_has(spark, folder):
     table = Table(folder, "t timestamp", clock="t")
     table.append(frame(spark, [(at(),), (at(hours=1),)], "t timestamp"))
