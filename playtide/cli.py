@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtide import schemas, settings
+from playtide.folders import Folder
 from playtide.functions.clock import is_live, parse_instant
 from playtide.jobs import maintenance
-from playtide.jobs.backfill import Backfill, Destinations
+from playtide.jobs.backfill import Backfill
 from playtide.jobs.catalog_load import create_catalog, load_titles
 from playtide.jobs.export import export_in_order
 from playtide.jobs.extract import extract_snapshot
@@ -23,7 +24,7 @@ from playtide.operators.changes import encode_inserts
 from playtide.operators.dedup import first_copies
 from playtide.operators.ranking import newest_events
 from playtide.plans import all_plans
-from playtide.runtime import create_session
+from playtide.runtime import create_session, transient_stages
 from playtide.sinks.database import DatabaseTable
 from playtide.sinks.http import HttpReceiver, IdempotentSender, Receiver
 from playtide.sinks.key_value import KeyValueStore, RedisStore, publish
@@ -31,7 +32,7 @@ from playtide.sources.database import Database
 from playtide.sources.dataset import as_events
 from playtide.sources.topics import EARLIEST, LATEST, STARTING_POSITIONS, FolderTopic, KafkaTopic, Topic
 from playtide.storage.analytics import STREAM, EventSink
-from playtide.storage.folders import Folder
+from playtide.storage.destinations import Destinations
 from playtide.storage.warehouse import Warehouse
 from playtide.streaming.buckets import ExpiringBuckets, LateEventSplit, MinuteCounts
 from playtide.streaming.dedup import ExpiringDedup
@@ -294,7 +295,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("playtide").setLevel(logging.INFO)
     action, _ = COMMANDS[args.command]
-    action(Run(SparkSession.getActiveSession() or create_session(f"playtide {args.command}"), args))
+    with transient_stages():
+        action(Run(SparkSession.getActiveSession() or create_session(f"playtide {args.command}"), args))
 
 
 def _options_in(path: str | None) -> dict[str, str]:

@@ -8,32 +8,13 @@ from pyspark.sql import DataFrame
 
 from playtide.functions.clock import parse_instant, within
 from playtide.operators.enrich import enrich
-from playtide.sinks.key_value import KeyValueStore
-from playtide.storage.analytics import EventSink, as_backfilled
-from playtide.storage.ledger import Claim, SeenLedger
-from playtide.storage.views import ServingViews
+from playtide.storage.analytics import as_backfilled
+from playtide.storage.destinations import Destinations
+from playtide.storage.ledger import SeenLedger
 
 log = logging.getLogger(__name__)
 
 
-@dataclass
-class Destinations:
-    """Where claimed events go: a table, the serving views, and a store to which the views are published."""
-
-    analytics: EventSink | None = None
-    views: ServingViews | None = None
-    store: KeyValueStore | None = None
-
-    def deliver(self, claim: Claim | None) -> int:
-        """Finish a claim's delivery, however far it had got, and return the number of rows inserted."""
-        # The analytics table comes last, so having the batch there means that all is done.
-        if claim is None or (self.analytics and self.analytics.has(claim.batch)):
-            return 0
-        if self.views:
-            self.views.apply(claim.events, claim.batch, self.store)
-        return self.analytics.append(claim.events, claim.batch) if self.analytics else 0
-
-
 @dataclass
 class Backfill:
     """Adds the events that the ledger hasn't seen. It may run beside a stream and makes no HTTP call.

@@ -16,11 +16,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtide.folders import Folder
 from playtide.functions.clock import HOUR, period_index
 from playtide.operators.enrich import measurable_plays
 from playtide.operators.joins import lookup_join
 from playtide.runtime import materialize_measuring
-from playtide.storage.folders import Folder
 
 # A play is complete when it lasts this many milliseconds per second of the content.
 COMPLETE_MS_PER_SECOND = 900

@@ -10,13 +10,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtide.folders import Folder
 from playtide.functions.clock import utc_date
 from playtide.functions.metrics import is_finish
 from playtide.runtime import scalars
-from playtide.storage.folders import Folder
-
-# k-means can settle in a poor local optimum, so the best of several starts is kept.
-STARTS = 2
 
 
 def user_habits(events: DataFrame) -> DataFrame:
@@ -45,9 +42,8 @@ class Segmentation:
             origin = [0.0] * len(raw)
             return cls(origin, origin, [origin])
         points = habits.select(array_to_vector(F.array(*_scaled(means, deviations))).alias("features"))
-        fits = (KMeans(k=segments, seed=seed, maxIter=30, tol=0.01).fit(points) for seed in range(STARTS))
-        best = min(fits, key=lambda fit: fit.summary.trainingCost)
-        return cls(means, deviations, sorted(centre.tolist() for centre in best.clusterCenters()))
+        fit = KMeans(k=segments, seed=0, maxIter=30, tol=0.01).fit(points)
+        return cls(means, deviations, sorted(centre.tolist() for centre in fit.clusterCenters()))
 
     @classmethod
     def load(cls, folder: Folder) -> Segmentation:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtide.storage.folders import Folder
+from playtide.folders import Folder
 
 # Sixteen bits per id, all of an id's bits in one word: about one false alarm in two hundred.
 IDS_PER_WORD = 4

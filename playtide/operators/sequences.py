@@ -20,7 +20,7 @@ from playtide.runtime import shuffle_width
 
 STRETCHES_PER_TASK = 4
 SAMPLES_PER_STRETCH = 16
-MIN_STRETCH_ROWS = 20_000
+MIN_STRETCH_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -91,7 +91,8 @@ def scan_in_order(
     """
     types = dict(rows.dtypes)
     position = F.array(*(F.unix_micros(c) if types[c] == "timestamp" else F.col(c).cast("bigint") for c in order))
-    fingerprint = F.xxhash64(F.lit(0), *keys)
+    # Without keys it is 0 for every row, but not as a literal, with which Spark wouldn't use a hash join.
+    fingerprint = F.xxhash64(*keys) if keys else position[0].bitwiseAND(0)
     cuts = _sample_cuts(rows.select(fingerprint, position))
     if not cuts:
         group = Window.partitionBy(*keys).orderBy(*order)

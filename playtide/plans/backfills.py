@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtide.functions.clock import is_live
-from playtide.jobs.backfill import Backfill, Destinations
+from playtide.jobs.backfill import Backfill
 from playtide.operators.changes import valid_inserts
 from playtide.operators.joins import lookup_join
 from playtide.operators.membership import IdFilter, confirm_seen
@@ -19,6 +19,7 @@ from playtide.sources.dataset import Dataset
 from playtide.sources.replay import even_cuts, release_slices
 from playtide.sources.topics import FolderTopic
 from playtide.storage.analytics import BACKFILL, STREAM
+from playtide.storage.destinations import Destinations
 from playtide.storage.warehouse import Warehouse
 from playtide.streaming.ingest import ClaimingIngest
 

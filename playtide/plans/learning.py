@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtide.folders import Folder
 from playtide.functions.clock import instant
 from playtide.models import demand
 from playtide.models.anomalies import NormalBehaviour, user_signals
@@ -16,7 +17,6 @@ from playtide.models.recommender import Recommender
 from playtide.models.segments import Segmentation, user_habits
 from playtide.runtime import materialize, work_folder
 from playtide.sources.dataset import Dataset
-from playtide.storage.folders import Folder
 from playtide.storage.table import Table
 
 log = logging.getLogger(__name__)

@@ -1,21 +1,22 @@
 """Feeding the serving store and the leaderboard, with stand-ins for the outside systems."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtide.functions.clock import SECOND, within
 from playtide.jobs.leaderboard import rebuild_leaderboard
-from playtide.operators.buckets import minute_buckets, trailing_scores
+from playtide.operators.buckets import minute_buckets, trailing_range, trailing_scores
 from playtide.operators.enrich import enrich
 from playtide.operators.latest import answer_lookups
 from playtide.plans import EXPORTED_AT
-from playtide.runtime import cached, use_all_cores, work_folder
+from playtide.runtime import cached, scalars, use_all_cores, work_folder
 from playtide.settings import BOARD_MINUTES, BOARD_PLACES, COUNTER_PREFIX, LATEST_PREFIX
 from playtide.sinks.key_value import publish
 from playtide.sinks.stand_ins import PAYLOAD
 from playtide.sources.dataset import Dataset
-from playtide.sources.replay import even_cuts, slice_number
+from playtide.sources.replay import slice_number
 from playtide.sources.topics import FolderTopic
 from playtide.storage.table import Batch
 from playtide.storage.warehouse import Warehouse
@@ -56,19 +57,24 @@ def fanout_changes_to_sinks(spark: SparkSession, data_dir: str, read_at: datetim
     )
 
 
-def stream_serving_latency(spark: SparkSession, data_dir: str, instalments: int = 4) -> DataFrame:
-    """Publish the archive to a running fan-out job without waiting for it, and return its monitor's readings.
+def stream_serving_latency(spark: SparkSession, data_dir: str, instalment: timedelta = 10 * SECOND) -> DataFrame:
+    """Watch a fan-out job catch up with the whole archive and then follow it live; one reading per batch.
 
-    Days of traffic come within moments, so this is a load test of the freshness target.
+    The archive's last moments come in two instalments: one piles up as backlog during the catching
+    up, and the other finds the job idle and shows the delay of normal operation.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(work_folder(spark, "latency"))
-    cuts = even_cuts(data.messages(), "arrived_at", instalments)
+    (newest,) = scalars(data.messages(), F.max("arrived_at"))
+    number = slice_number("arrived_at", [newest - 2 * instalment, newest - instalment] if newest else [])
+    history, backlog, live = (data.messages().where(number == n) for n in range(3))
     with warehouse.folder.new_child("topic") as topic_folder:
         topic = FolderTopic(topic_folder)
         monitor = ServingMonitor(warehouse.folder / "readings", topic)
-        with _fan_out_to_stand_ins(data, warehouse, monitor).running(topic, warehouse.folder / "progress"):
-            for number in range(len(cuts) + 1):
-                topic.publish(use_all_cores(data.messages().where(slice_number("arrived_at", cuts) == number)))
+        with _fan_out_to_stand_ins(data, warehouse, monitor).running(topic, warehouse.folder / "progress") as query:
+            topic.publish(use_all_cores(history))
+            topic.publish(backlog)
+            query.processAllAvailable()
+            topic.publish(live)
     return monitor.readings.read()
 
 
@@ -95,7 +101,7 @@ def leaderboard_rebuild(
     """Store the source's minute buckets, replace the stored board from them, and return its top."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(work_folder(spark, "board"))
     warehouse.board.adopt(data.board_scores())
-    warehouse.minute_buckets.replace(minute_buckets(data.events()))
+    warehouse.minute_buckets.replace(minute_buckets(data.events()).sortWithinPartitions("bucket_start"))
     return rebuild_leaderboard(warehouse.minute_buckets.read(), warehouse.board, as_of, minutes, places)
 
 
@@ -110,7 +116,8 @@ def leaderboard_upsert_scores(spark: SparkSession, data_dir: str, as_of: datetim
     """Upsert the last ten minutes' scores into the stored board, and read all its members back."""
     data, board = Dataset(spark, data_dir), Warehouse(work_folder(spark, "board")).board
     board.adopt(data.board_scores())
-    with cached(trailing_scores(minute_buckets(data.events()), as_of)) as updates:
+    recent = data.events().where(within("event_ts", *trailing_range(as_of)))
+    with cached(trailing_scores(minute_buckets(recent), as_of)) as updates:
         board.upsert(updates, as_of)
     return board.members(as_of)
 

@@ -7,6 +7,7 @@ from playtide.sources.dataset import Dataset
 from playtide.streaming.buckets import ExpiringBuckets, LateEventSplit, MinuteCounts
 from playtide.streaming.dedup import ExpiringDedup
 from playtide.streaming.mirror import CorrectedTotals, SourceMirror
+from playtide.streaming.runner import ViewJob
 from playtide.streaming.sessions import UserSessions
 from playtide.streaming.totals import ContentState, DailyRollup
 from playtide.streaming.windows import SlidingTopContent, TrendingSpikes, WindowAudience
@@ -74,17 +75,17 @@ def stream_trending_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _over_events(Dataset(spark, data_dir), TrendingSpikes)
 
 
-def _over_messages(data: Dataset, job_type: type, **options) -> DataFrame:
+def _over_messages(data: Dataset, job_type: type[ViewJob], **options) -> DataFrame:
     """Replay the topic in arrival order."""
     return _replayed(data.messages(), "arrived_at", job_type, options)
 
 
-def _over_events(data: Dataset, job_type: type, **options) -> DataFrame:
+def _over_events(data: Dataset, job_type: type[ViewJob], **options) -> DataFrame:
     """Replay the source table in the order of its inserts, in which event times jump back and forth."""
     return _replayed(data.events(), "event_id", job_type, options)
 
 
-def _replayed(archive: DataFrame, order: str, job_type: type, options: dict) -> DataFrame:
+def _replayed(archive: DataFrame, order: str, job_type: type[ViewJob], options: dict) -> DataFrame:
     folder = work_folder(archive.sparkSession, job_type.__name__)
     job = job_type(folder, **options)
     job.replay(archive, order, folder)

@@ -59,7 +59,7 @@ class Receiver(Protocol):
     def connect(self) -> AbstractContextManager[Post]:
         """Open one task's connection, as a function of a request and a time limit in seconds.
 
-        The function raises `OSError`, of which `TimeoutError` is a kind, if no answer comes.
+        The function raises `OSError`, of which `TimeoutError` is a kind, if no answer comes in time.
         """
 
 
@@ -83,9 +83,15 @@ class HttpReceiver:
             "Delivery-Attempt": str(request.attempt),
         }
         call = urllib.request.Request(self.url, request.body.encode(), headers, method="POST")
+        deadline, body = time.monotonic() + timeout, bytearray()
         try:
             with urllib.request.urlopen(call, timeout=timeout) as answer:
-                return Reply(answer.status, answer.read().decode(errors="replace"))
+                # The socket's timeout covers one silence, so an answer that trickles in is cut off here.
+                while piece := answer.read1():
+                    if time.monotonic() > deadline:
+                        raise TimeoutError(f"No complete answer within {timeout} seconds.")
+                    body += piece
+                return Reply(answer.status, body.decode(errors="replace"))
         except urllib.error.HTTPError as refusal:
             return Reply(refusal.code, None)
         except HTTPException as garbled:
@@ -181,8 +187,7 @@ def _call_log(requests: DataFrame, receiver: Receiver, timeout: timedelta, attem
             reply = post(request, limit)
         except OSError:
             reply = NO_REPLY
-        elapsed = time.monotonic() - began
-        return *(reply if elapsed <= limit else NO_REPLY), round(elapsed * 1000)
+        return *reply, round((time.monotonic() - began) * 1000)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with receiver.connect() as post:

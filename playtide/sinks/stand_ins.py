@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playtide.folders import Folder
 from playtide.functions.clock import instant
 from playtide.operators.joins import lookup_join
 from playtide.runtime import no_rows
 from playtide.schemas import ENRICHED
 from playtide.sinks.http import Post, Reply, Request
 from playtide.sinks.key_value import ENTRY, Put
-from playtide.storage.folders import Folder
 
 # A payload's members as JSON holds them, with the event time as text.
 PAYLOAD = ENRICHED.replace("event_ts timestamp", "event_ts string")

@@ -14,9 +14,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtide.folders import Folder, OwnFolder
 from playtide.functions.clock import epoch_micros, instant
 from playtide.schemas import MESSAGES
-from playtide.storage.folders import Folder, OwnFolder
 
 EARLIEST, LATEST = "earliest", "latest"
 STARTING_POSITIONS = (EARLIEST, LATEST)

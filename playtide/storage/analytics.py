@@ -6,10 +6,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtide.folders import Folder
 from playtide.functions.clock import instant, utc_date, within
 from playtide.operators.enrich import UNKNOWN_CONTENT
 from playtide.schemas import ARRIVAL, ENRICHED, ENRICHED_COLUMNS
-from playtide.storage.folders import Folder
 from playtide.storage.table import Batch, Table
 
 STREAM, BACKFILL = "stream", "backfill"

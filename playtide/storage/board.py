@@ -5,13 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtide.folders import Folder
 from playtide.functions.clock import instant
 from playtide.functions.payloads import member_text
 from playtide.operators.ranking import top_content
 from playtide.runtime import scalars
 from playtide.settings import BOARD_KEY, BOARD_LIFETIME, BOARD_PLACES
 from playtide.sinks.key_value import clearing_entry, member_entry
-from playtide.storage.folders import Folder
 from playtide.storage.table import Table
 
 

@@ -7,13 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtide.folders import Folder
 from playtide.functions.clock import shifted
 from playtide.operators.dedup import accepted_copies, live_markers, unseen
 from playtide.operators.enrich import enrich
-from playtide.operators.joins import rows_matching, value_range
+from playtide.operators.joins import rows_matching
 from playtide.runtime import no_rows, scalars
 from playtide.storage.analytics import STORED_EVENT
-from playtide.storage.folders import Folder
 from playtide.storage.table import Batch, Part, Receipt, Table
 
 
@@ -57,9 +57,10 @@ class SeenLedger:
         """
 
         def accept(markers: DataFrame) -> DataFrame:
-            *id_range, first_at, last_at = scalars(copies, *value_range("event_id"), *value_range("arrived_at"))
+            arrival = F.unix_micros("arrived_at")
+            *id_range, span = scalars(copies, F.min("event_id"), F.max("event_id"), F.max(arrival) - F.min(arrival))
             relevant = rows_matching(markers, copies.select("event_id"), id_range)
-            accepted = accepted_copies(copies, relevant, self.lifetime, last_at - first_at if first_at else timedelta())
+            accepted = accepted_copies(copies, relevant, self.lifetime, timedelta(microseconds=span or 0))
             return accepted if catalog is None else enrich(accepted, catalog)
 
         return self._claim(batch, accept)

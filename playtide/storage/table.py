@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playtide.folders import Folder, OwnFolder
 from playtide.functions.clock import epoch_micros
 from playtide.operators.joins import rows_matching
 from playtide.runtime import no_rows, session_settings, unset_among
-from playtide.storage.folders import Folder, OwnFolder
 
 # This many parts of similar size are rewritten as one, until they reach the size below.
 PARTS_PER_MERGE = 8

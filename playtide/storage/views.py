@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtide.folders import Folder
 from playtide.functions.arithmetic import sums
 from playtide.functions.clock import epoch_micros, is_live, shifted
 from playtide.functions.payloads import bucket_key, counter_key, event_payload, latest_key, member_text
@@ -22,7 +23,6 @@ from playtide.runtime import side_by_side
 from playtide.schemas import ARRIVAL, ARRIVAL_ORDER, ENRICHED, ENRICHED_COLUMNS
 from playtide.settings import BUCKET_LIFETIME, LATEST_LIFETIME
 from playtide.sinks.key_value import KeyValueStore, member_entry, publish, text_entry
-from playtide.storage.folders import Folder
 from playtide.storage.table import Batch, ConcurrentRewrite, KeyedTable
 
 

@@ -2,13 +2,13 @@
 
 from functools import cached_property
 
+from playtide.folders import Folder
 from playtide.schemas import CATALOG, CONTENT_LOADS, MINUTE_BUCKETS
 from playtide.settings import SEEN_LIFETIME
 from playtide.sinks.http import CALL_LOG
 from playtide.sinks.stand_ins import FolderReceiver, FolderStore
 from playtide.storage.analytics import QUARANTINED_MESSAGE, AnalyticsTable
 from playtide.storage.board import Leaderboard
-from playtide.storage.folders import Folder
 from playtide.storage.ledger import SeenLedger
 from playtide.storage.table import Table
 from playtide.storage.views import ServingViews

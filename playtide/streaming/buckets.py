@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtide.folders import Folder
 from playtide.functions.clock import MINUTE, minute_text, shifted
 from playtide.operators.buckets import (
     BUCKET_LIVES,
@@ -19,7 +20,6 @@ from playtide.operators.changes import topic_time
 from playtide.runtime import cached
 from playtide.schemas import ARRIVAL, EVENT, MINUTE_BUCKETS
 from playtide.settings import BUCKET_LIFETIME
-from playtide.storage.folders import Folder
 from playtide.storage.table import Batch, KeyedTable, Table
 from playtide.streaming.dedup import NewEventsJob
 

@@ -5,17 +5,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtide.folders import Folder
 from playtide.functions.clock import shifted
 from playtide.operators.changes import topic_time
 from playtide.operators.deliveries import successes
 from playtide.operators.joins import lookup_join
-from playtide.storage.folders import Folder
 from playtide.storage.table import Batch, KeyedTable, Table
 from playtide.streaming.dedup import new_events
-from playtide.streaming.runner import StreamJob
+from playtide.streaming.runner import ViewJob
 
 
-class DeliveryConfirmation(StreamJob):
+class DeliveryConfirmation(ViewJob):
     """Finds each event's first acknowledgement within `deadline` of its arrival.
 
     A stream-stream join would need watermarks, which drop rows when one stream runs far ahead and

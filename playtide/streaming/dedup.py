@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtide.folders import Folder
 from playtide.operators.changes import decode_messages, topic_time, valid_inserts
 from playtide.operators.dedup import earliest_copy
 from playtide.schemas import ARRIVAL, EVENT_VALUES
 from playtide.settings import SEEN_LIFETIME
-from playtide.storage.folders import Folder
 from playtide.storage.ledger import SeenLedger
 from playtide.storage.table import Batch, Table
-from playtide.streaming.runner import StreamJob
+from playtide.streaming.runner import ViewJob
 
 
 def new_events(messages: DataFrame, values: tuple[str, ...] = EVENT_VALUES) -> DataFrame:
@@ -30,7 +30,7 @@ def new_events(messages: DataFrame, values: tuple[str, ...] = EVENT_VALUES) -> D
     return state.where(is_new).select(*(f"first.{name}" for name in copies.columns))
 
 
-class NewEventsJob(StreamJob):
+class NewEventsJob(ViewJob):
     """A job that sees every inserted event exactly once, with the columns in `values`."""
 
     values: tuple[str, ...] = EVENT_VALUES
@@ -39,7 +39,7 @@ class NewEventsJob(StreamJob):
         return new_events(stream, self.values)
 
 
-class ExpiringDedup(StreamJob):
+class ExpiringDedup(ViewJob):
     """Accepts a copy unless its id was accepted less than 24 hours before it arrived."""
 
     def __init__(self, folder: Folder):

@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtide.jobs.backfill import Destinations
 from playtide.operators.changes import INSERT, decode_messages, rejected_messages, valid_inserts
 from playtide.operators.enrich import enrich, enrich_as_of_arrival
 from playtide.runtime import side_by_side
 from playtide.storage.analytics import EventSink, as_streamed
+from playtide.storage.destinations import Destinations
 from playtide.storage.ledger import SeenLedger
 from playtide.storage.table import Batch, Table
 from playtide.streaming.runner import StreamJob

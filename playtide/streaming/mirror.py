@@ -3,18 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtide.folders import Folder
 from playtide.functions.arithmetic import sums
 from playtide.operators.changes import DELETE, INSERT, decode_messages, sequenced_changes
 from playtide.runtime import cached
 from playtide.schemas import ARRIVAL, ARRIVAL_ORDER, EVENT, EVENT_COLUMNS, EVENT_VALUES
-from playtide.storage.folders import Folder
 from playtide.storage.table import Batch, KeyedTable
-from playtide.streaming.runner import StreamJob
+from playtide.streaming.runner import ViewJob
 
 _TOTALS = ("inserted_events", "current_events", "current_duration_ms")
 
 
-class SourceMirror(StreamJob):
+class SourceMirror(ViewJob):
     """Keeps each event's change with the greatest log position, ties by last arrival.
 
     Deletes stay in the table as tombstones, so that an older change arriving late can't revive a row.
@@ -34,7 +34,7 @@ class SourceMirror(StreamJob):
         return present.select(*EVENT_COLUMNS, F.col("op").alias("last_op"), "lsn")
 
 
-class CorrectedTotals(StreamJob):
+class CorrectedTotals(ViewJob):
     """Keeps per-content totals of the events as they are now, beside the count of first inserts.
 
     For the ids in a batch, what they contributed before is taken back and what they contribute now

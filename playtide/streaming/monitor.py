@@ -6,11 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtide.folders import Folder
 from playtide.functions.clock import epoch_micros, instant
 from playtide.runtime import scalars
 from playtide.settings import FRESHNESS_TARGET
 from playtide.sources.topics import Topic
-from playtide.storage.folders import Folder
 from playtide.storage.table import Batch, Table
 
 log = logging.getLogger(__name__)

@@ -8,11 +8,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from playtide.folders import Folder
 from playtide.runtime import cached, runs_locally, session_settings, transient_stages, unset_among
 from playtide.settings import LIVE_TRIGGER
 from playtide.sources.replay import even_cuts, release_slices
 from playtide.sources.topics import EARLIEST, FolderTopic, Topic
-from playtide.storage.folders import Folder
 from playtide.storage.table import Batch
 
 # State on disk, checkpointed by its changes, so that it isn't limited by the executors' heap.
@@ -95,6 +95,14 @@ class StreamJob(ABC):
                     self.process(rows, batch)
 
 
+class ViewJob(StreamJob):
+    """A job that keeps one result current, in tables under the folder that it is created with."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The result as of the last finished batch. It can be read while the job runs."""
+
+
 def _stream_defaults(spark: SparkSession) -> dict[str, str]:
     defaults = {**STATE_DEFAULTS, "spark.sql.streaming.pollingDelay": "50ms"}
     if runs_locally(spark):

@@ -5,20 +5,20 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtide.folders import Folder
 from playtide.functions.arithmetic import sums
-from playtide.functions.clock import MICROSECOND, instant, period_index, shifted
+from playtide.functions.clock import MICROSECOND, period_index, shifted
 from playtide.functions.metrics import engagement_seconds
 from playtide.operators.joins import lookup_join
 from playtide.operators.spans import merge_spans
 from playtide.runtime import cached, scalars
-from playtide.storage.folders import Folder
 from playtide.storage.table import Batch, KeyedTable
-from playtide.streaming.runner import StreamJob
+from playtide.streaming.runner import ViewJob
 
 _TOTALS = ("event_count", "duration_ms")
 
 
-class UserSessions(StreamJob):
+class UserSessions(ViewJob):
     """Groups each user's events into sessions that end after more than `gap` of silence.
 
     Spark's `session_window` sorts all of a user's events in one task, can't count distinct contents
@@ -74,8 +74,8 @@ class UserSessions(StreamJob):
 
 def _reaching(stored: DataFrame, end: str, limits: DataFrame) -> DataFrame:
     """The stored rows that end at or after their user's `since`. Older files are skipped unread."""
-    (earliest,) = scalars(limits, F.min("since"))
-    recent = stored.where(F.col(end) >= instant(earliest))
+    (earliest,) = scalars(limits, F.min(F.unix_micros("since")))
+    recent = stored.where(F.col(end) >= F.timestamp_micros(F.lit(earliest)))
     return lookup_join(recent, limits, "user_id").where(F.col(end) >= F.col("since")).drop("since")
 
 

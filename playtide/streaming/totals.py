@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtide.folders import Folder
 from playtide.functions.arithmetic import sums
 from playtide.functions.clock import utc_date
 from playtide.functions.metrics import engagement_seconds
 from playtide.operators.enrich import enrich, with_content
 from playtide.runtime import cached
 from playtide.schemas import ARRIVAL, ARRIVAL_ORDER
-from playtide.storage.folders import Folder
 from playtide.storage.table import Batch, KeyedTable, Table
 from playtide.streaming.dedup import NewEventsJob
 from playtide.streaming.ingest import Reader

@@ -10,6 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtide.folders import Folder
 from playtide.functions.arithmetic import sums
 from playtide.functions.clock import MINUTE, period_start, shifted, time_steps
 from playtide.operators.buckets import add_buckets, minute_buckets, sliding_scores, window_ends
@@ -18,10 +19,9 @@ from playtide.operators.ranking import top_content_per
 from playtide.operators.sketches import user_sketch
 from playtide.schemas import MINUTE_BUCKETS
 from playtide.settings import BOARD_MINUTES, BOARD_PLACES
-from playtide.storage.folders import Folder
 from playtide.storage.table import Batch, KeyedTable
 from playtide.streaming.dedup import NewEventsJob
-from playtide.streaming.runner import StreamJob
+from playtide.streaming.runner import ViewJob
 
 
 class RevisedTable(KeyedTable):
@@ -68,7 +68,7 @@ class SlidingTopContent(NewEventsJob):
         return self.rankings.read().drop("revision")
 
 
-class WindowAudience(StreamJob):
+class WindowAudience(ViewJob):
     """Estimates the distinct users of every sliding window, with one fixed-size sketch each as state."""
 
     def __init__(self, folder: Folder, minutes: int = BOARD_MINUTES):
@@ -93,7 +93,7 @@ class WindowAudience(StreamJob):
         return self.estimates.read().drop("revision")
 
 
-class TrendingSpikes(StreamJob):
+class TrendingSpikes(ViewJob):
     """Flags content whose count jumps from one window to the next. Reads events, in any order."""
 
     def __init__(self, folder: Folder, width: timedelta = 10 * MINUTE, min_events: int = 10, factor: int = 3):

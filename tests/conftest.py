@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from playtide.folders import Folder
 from playtide.runtime import SESSION_SETTINGS
-from playtide.storage.folders import Folder
 from tests import awkward
 from tests.support import write_tables
 
@@ -18,6 +18,9 @@ def spark():
         .config(map=SESSION_SETTINGS)
         .config("spark.sql.session.timeZone", "Australia/Lord_Howe")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.default.parallelism", "2")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.streaming.checkpoint.fileChecksum.enabled", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.enabled", "false")

@@ -2,10 +2,11 @@ from collections import Counter
 
 import pytest
 
-from playtide.jobs.backfill import Backfill, Destinations
+from playtide.jobs.backfill import Backfill
 from playtide.plans import specification
 from playtide.plans.backfills import backfill_during_stream
 from playtide.schemas import CARRIED_COUNTERS
+from playtide.storage.destinations import Destinations
 from playtide.storage.warehouse import Warehouse
 from tests.support import assert_same_rows, at, catalog_of, event, events_of, frame, run_sql, tuples
 

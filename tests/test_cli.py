@@ -3,7 +3,7 @@
 import pytest
 
 from playtide.cli import main
-from playtide.storage.folders import Folder
+from playtide.folders import Folder
 from playtide.storage.warehouse import Warehouse
 from playtide.streaming.buckets import MinuteCounts
 from tests.support import TITLES, assert_same_rows, at, event, tuples, write_tables

@@ -5,7 +5,6 @@ import time
 import urllib.error
 from collections import defaultdict
 from contextlib import nullcontext
-from datetime import timedelta
 from http.client import BadStatusLine
 
 import pytest
@@ -31,10 +30,11 @@ class MoodyReceiver:
         return nullcontext(self.post)
 
     def post(self, request, timeout):
+        assert timeout == 2
         if request.request_key == 1:
             raise TimeoutError
         if request.request_key == 2:
-            time.sleep(timeout + 0.1)
+            raise ConnectionResetError
         answers = {3: Reply(503, "busy"), 4: Reply(200, '{"status":"error","last":{"status":"ok"}}'), 5: Reply(200, "")}
         return answers.get(request.request_key, Reply(200, '{"queued": true, "status": "ok"}'))
 
@@ -45,7 +45,7 @@ def enriched_events(spark, ids):
 
 def test_every_kind_of_failure_is_logged_and_none_is_raised(spark, folder):
     log = Warehouse(folder).calls
-    poster = BestEffortPoster(MoodyReceiver(), log, events_per_request=1, timeout=timedelta(seconds=0.5))
+    poster = BestEffortPoster(MoodyReceiver(), log, events_per_request=1)
     poster.post(enriched_events(spark, range(1, 7)), Batch("test", 0))
     verdicts = ["timeout", "timeout", "bad_status", "error_body", "error_body", "success"]
     assert_same_rows(log.read().select("event_id", "verdict"), list(enumerate(verdicts, 1)))
@@ -118,6 +118,17 @@ def test_the_http_receiver_posts_json_with_its_key_and_time_limit(monkeypatch):
     assert calls[0] == ("POST", "http://receiver.invalid/in", request.body.encode(), headers, 3.0)
 
 
+def test_an_answer_that_trickles_in_times_out(monkeypatch):
+    class Endless(io.BytesIO):
+        def read1(self):
+            time.sleep(0.02)
+            return b" "
+
+    monkeypatch.setattr("urllib.request.urlopen", lambda call, timeout: Endless())
+    with HttpReceiver("http://receiver.invalid/in").connect() as post, pytest.raises(TimeoutError):
+        post(Request("5", 5, 1, "{}"), 0.1)
+
+
 def test_the_http_receiver_runs_inside_tasks(spark, folder):
     log = Warehouse(folder).calls
     BestEffortPoster(HttpReceiver("nowhere://receiver"), log).post(enriched_events(spark, [1]), Batch("test", 0))

@@ -17,7 +17,18 @@ from playtide.streaming.mirror import CorrectedTotals, SourceMirror
 from playtide.streaming.sessions import UserSessions
 from playtide.streaming.totals import ContentState, DailyRollup
 from playtide.streaming.windows import SlidingTopContent, TrendingSpikes, WindowAudience
-from tests.support import assert_same_rows, at, catalog_of, event, events_of, message, messages_of, run_sql, tuples
+from tests.support import (
+    assert_same_rows,
+    at,
+    catalog_of,
+    envelope,
+    event,
+    events_of,
+    message,
+    messages_of,
+    run_sql,
+    tuples,
+)
 
 
 def drain_through_a_crash(new_job, topic, progress, writes_before_crash):
@@ -121,6 +132,14 @@ def test_late_events_withdraw_a_spike(spark, folder):
     assert (tuples(before), tuples(after)) == ([(at(minutes=10), 1, 10, 0)], [])
 
 
+def test_event_times_at_the_ends_of_the_calendar_do_not_stop_a_ranking(spark, folder):
+    times = ["0001-01-01T00:00:00Z", "9999-12-31T23:59:59Z"]
+    messages = [message(n, envelope(event(n), event_ts=text), at(seconds=n)) for n, text in enumerate(times)]
+    job = SlidingTopContent(folder)
+    job.replay(messages_of(spark, messages), "arrived_at", folder)
+    assert job.result().count() == 20
+
+
 def test_the_daily_table_leaves_days_without_new_events_untouched(spark, folder):
     job, topic = DailyRollup(folder, lambda: catalog_of(spark)), FolderTopic(folder / "topic")
     versions = []
