@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import os
+import threading
 import uuid
+from contextlib import closing, suppress
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# Keeps this process's own writers apart where a rename would overwrite its target.
+_MOVING = threading.Lock()
+
 
 class Folder:
     """A path with the small-file operations that the DataFrame API lacks."""
@@ -42,34 +47,32 @@ class Folder:
         return self._file_system.getContentSummary(self._location).getLength()
 
     def move_to(self, target: Folder) -> None:
-        if target.exists() or not self._file_system.rename(self._location, target._location):
-            raise OSError(f"Cannot move {self.path} to {target.path}.")
+        with _MOVING:
+            if not target.exists() and self._file_system.rename(self._location, target._location):
+                return
+        raise (FileExistsError if target.exists() else OSError)(f"Cannot move {self.path} to {target.path}.")
 
     def read_text(self, name: str) -> str:
-        stream = self._file_system.open((self / name)._location)
-        try:
+        with closing(self._file_system.open((self / name)._location)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, name: str, text: str) -> bool:
         """Make a file appear with its whole text, unless the name is taken. Tells whether it did."""
-        draft, target = self.new_child("_draft"), self / name
-        stream = self._file_system.create(draft._location, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        try:
-            if self._file_system.getUri().getScheme() != "file":
-                return not target.exists() and self._file_system.rename(draft._location, target._location)
-            # On a mounted file system a rename overwrites, but a hard link refuses a taken name.
-            os.link(draft._location.toUri().getPath(), target._location.toUri().getPath())
-            return True
-        except FileExistsError:
-            return False
-        finally:
-            draft.discard()
+        with self.new_child("_draft") as draft:
+            with closing(self._file_system.create(draft._location, False)) as stream:
+                stream.write(text.encode())
+            try:
+                draft._link_or_move_to(self / name)
+            except FileExistsError:
+                return False
+        return True
+
+    def _link_or_move_to(self, target: Folder) -> None:
+        # On a mounted file system a rename overwrites, but a hard link refuses a taken name.
+        if self._file_system.getUri().getScheme() == "file":
+            with suppress(OSError):
+                return os.link(self._location.toUri().getPath(), target._location.toUri().getPath())
+        self.move_to(target)
 
     @cached_property
     def _location(self):

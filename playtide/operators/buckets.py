@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtide.functions.arithmetic import sums
-from playtide.functions.clock import MINUTE, is_live, period_start, time_steps, within
+from playtide.functions.clock import MINUTE, is_live, period_index, period_start, time_steps, within
 from playtide.operators.spans import merge_spans
 from playtide.settings import BOARD_MINUTES, BUCKET_LIFETIME
 
@@ -46,10 +46,23 @@ def window_ends(minutes: int = BOARD_MINUTES) -> Column:
 def sliding_scores(buckets: DataFrame, minutes: int = BOARD_MINUTES) -> DataFrame:
     """Each content's events in the window that ends at every whole minute.
 
-    Buckets are copied into their windows, not events, so a busy title costs no more than a quiet one.
+    Windows are summed in blocks of `minutes`, one column each. A bucket reaches into only two blocks,
+    so it is shuffled twice rather than once for each of its windows.
     """
-    copies = buckets.select(window_ends(minutes), "content_id", "event_count")
-    return copies.groupBy("window_end", "content_id").agg(F.sum("event_count").alias("score"))
+    minute = F.col("minute")
+    own_block = minute - F.pmod(minute, F.lit(minutes))
+    into_block = minute - F.col("block")
+    scores = [F.sum(F.when(into_block.between(n - minutes + 1, n), F.col("event_count"))) for n in range(minutes)]
+    window_end = F.timestamp_seconds((F.col("block") + F.col("last_minute") + 1) * 60)
+    return (
+        buckets.withColumn("minute", period_index("bucket_start", MINUTE))
+        .withColumn("block", F.explode(F.array(own_block, own_block + minutes)))
+        .groupBy("content_id", "block")
+        .agg(F.array(*scores).alias("scores"))
+        .select("content_id", "block", F.posexplode("scores").alias("last_minute", "score"))
+        .where(F.col("score").isNotNull())
+        .select(window_end.alias("window_end"), "content_id", "score")
+    )
 
 
 # A row per life of a bucket and content. The two times are the life's first and last write.

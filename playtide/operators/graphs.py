@@ -37,7 +37,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _relabel(edges: DataFrame, end: str, merge: DataFrame) -> DataFrame:
-    return lookup_join(edges, merge.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("label", end)
+    return edges.join(merge.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("label", end)
 
 
 def _followed_by(later: DataFrame, earlier: DataFrame) -> DataFrame:

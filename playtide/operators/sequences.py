@@ -22,6 +22,9 @@ STRETCHES_PER_TASK = 4
 SAMPLES_PER_STRETCH = 16
 MIN_STRETCH_ROWS = 1000
 
+# Positions in the sort order, by the fingerprint of their group.
+Cuts = dict[int, list[list[int]]]
+
 
 @dataclass(frozen=True)
 class RunningTotal:
@@ -98,14 +101,7 @@ def scan_in_order(
         group = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: measure.within(group) for name, measure in measures.items()})
 
-    # Both broadcasts have about one entry per stretch, so the shuffle width bounds their size.
-    cut_table = rows.sparkSession.createDataFrame(pa.table({"_long_group": list(cuts), "_cuts": list(cuts.values())}))
-    stretch_number = _count_at_or_below(F.col("_cuts"), position, max(map(len, cuts.values())))
-    split = (
-        rows.join(F.broadcast(cut_table), fingerprint == F.col("_long_group"), "left")
-        .withColumn("_stretch", F.when(F.col("_cuts").isNull(), 0).otherwise(stretch_number))
-        .drop("_cuts")
-    )
+    split = _with_stretch(rows, fingerprint, position, cuts)
     stretches = Window.partitionBy("_long_group", *keys).orderBy("_stretch")
     carries = (
         split.where(F.col("_long_group").isNotNull())
@@ -118,6 +114,7 @@ def scan_in_order(
         )
     )
     stretch = Window.partitionBy(*keys, "_stretch").orderBy(*order)
+    # Cuts and carries have about one entry per stretch, so the shuffle width bounds both broadcasts.
     return (
         split.withColumns({name: measure.within(stretch) for name, measure in measures.items()})
         .join(F.broadcast(carries), [*keys, "_stretch"], "left")
@@ -128,7 +125,7 @@ def scan_in_order(
     )
 
 
-def _sample_cuts(positions: DataFrame) -> dict[int, list[list[int]]]:
+def _sample_cuts(positions: DataFrame) -> Cuts:
     """For each group that is longer than a stretch, the ascending positions at which to cut it."""
     stretch_rows = positions.count() // (STRETCHES_PER_TASK * shuffle_width(positions.sparkSession))
     fraction = min(1.0, SAMPLES_PER_STRETCH / max(stretch_rows, MIN_STRETCH_ROWS))
@@ -142,11 +139,14 @@ def _sample_cuts(positions: DataFrame) -> dict[int, list[list[int]]]:
     }
 
 
-def _count_at_or_below(ascending: Column, value: Column, longest: int) -> Column:
-    """Binary search in an array of at most `longest` elements."""
-    steps = F.lit([2**power for power in reversed(range(longest.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda found, step: F.when(F.get(ascending, found + step - 1) <= value, found + step).otherwise(found),
-    )
+def _with_stretch(rows: DataFrame, fingerprint: Column, position: Column, cuts: Cuts) -> DataFrame:
+    """Add `_long_group`, null outside the groups that are cut, and `_stretch`: the cuts up to the row."""
+    cut_table = rows.sparkSession.createDataFrame(pa.table({"_long_group": list(cuts), "_cuts": list(cuts.values())}))
+    searched = rows.join(F.broadcast(cut_table), fingerprint == F.col("_long_group"), "left")
+    searched = searched.withColumns({"_position": position, "_stretch": F.lit(0)})
+    # A binary search, unrolled so that it compiles into the join's loop and no row copies the cuts.
+    for power in reversed(range(max(map(len, cuts.values())).bit_length())):
+        further = f"_stretch + {2**power}"
+        step = F.expr(f"if(get(_cuts, {further} - 1) <= _position, {further}, _stretch)")
+        searched = searched.withColumn("_stretch", step)
+    return searched.drop("_cuts", "_position")

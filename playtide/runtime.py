@@ -6,7 +6,7 @@ import re
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
 
@@ -65,9 +65,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, before[name])
 
 
-def unset_among(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
-    """The defaults on which the session has made no choice of its own."""
-    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager[None]:
+    """`session_settings`, but only for those on which the session has made no choice of its own."""
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    return session_settings(spark, unset)
 
 
 def work_folder(spark: SparkSession, purpose: str) -> OwnFolder:

@@ -49,14 +49,14 @@ def as_backfilled(events: DataFrame, run_at: datetime) -> DataFrame:
 class AnalyticsTable(Table):
     """Enriched events, sharded by the UTC date of `event_ts`.
 
-    Events of unknown content have a shard of their own, so that repairing them rewrites nothing else.
+    Events of unknown content share the null shard instead, so that repairing them rewrites nothing else.
     """
 
-    UNMATCHED = "unmatched"
+    UNMATCHED = None
 
     def __init__(self, folder: Folder):
-        unmatched = F.when(F.col("origin") == UNKNOWN_CONTENT, self.UNMATCHED)
-        super().__init__(folder, STORED_EVENT, shard_by=unmatched.otherwise(utc_date("event_ts").cast("string")))
+        matched = F.col("origin") != UNKNOWN_CONTENT
+        super().__init__(folder, STORED_EVENT, shard_by=F.when(matched, utc_date("event_ts")))
 
     def events(self) -> DataFrame:
         """The eleven columns that analysts query."""

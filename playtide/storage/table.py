@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from playtide.folders import Folder, OwnFolder
 from playtide.functions.clock import epoch_micros
 from playtide.operators.joins import rows_matching
-from playtide.runtime import no_rows, session_settings, unset_among
+from playtide.runtime import no_rows, runs_locally, session_defaults
 
 # This many parts of similar size are rewritten as one, until they reach the size below.
 PARTS_PER_MERGE = 8
@@ -35,6 +35,9 @@ READER_GRACE_SECONDS = 6 * 3600
 # Spark's default timestamp encoding has no statistics, so time filters couldn't skip row groups.
 WRITE_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# One machine rarely writes enough to give every core a piece of the size that suits a cluster.
+LOCAL_WRITE_DEFAULTS = WRITE_DEFAULTS | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8MB"}
+
 
 class ConcurrentRewrite(RuntimeError):
     """Another writer replaced rows that this write meant to replace. Nothing was changed."""
@@ -48,7 +51,10 @@ class Batch(NamedTuple):
 
 
 class Part(NamedTuple):
-    """A folder of Parquet files. `newest` is the greatest value of the table's clock, in microseconds."""
+    """A folder of Parquet files.
+
+    `newest` is the greatest value of the table's clock, in microseconds. A `reserved` part awaits a rewrite.
+    """
 
     folder: str
     shard: str | None
@@ -94,7 +100,7 @@ class Table:
         self._clock = clock
         self._manifests = folder / "_manifests"
         self._known = Snapshot(0, (), {})
-        self._own_folders: dict[OwnFolder, float] = {}
+        self._unused_since: dict[OwnFolder, float | None] = {}
 
     def snapshot(self) -> Snapshot:
         """The newest version, found in doubling steps so that a long history is never listed."""
@@ -119,7 +125,7 @@ class Table:
     def has(self, batch: Batch | None) -> bool:
         return self.snapshot().receipt(batch) is not None
 
-    def parts(self, shards: Collection[str] | None = None) -> list[Part]:
+    def parts(self, shards: Collection[str | None] | None = None) -> list[Part]:
         return [part for part in self.snapshot().parts if shards is None or part.shard in shards]
 
     def parts_added(self, after: int, through: int) -> list[Part]:
@@ -169,7 +175,7 @@ class Table:
         self._discard_own_unused_folders()
         return receipt
 
-    def reserve(self, shards: Collection[str] | None = None) -> list[Part]:
+    def reserve(self, shards: Collection[str | None] | None = None) -> list[Part]:
         """The present parts, which other writers will no longer merge, so that a long rewrite can finish."""
         while True:
             parts = self.parts(shards)
@@ -195,21 +201,21 @@ class Table:
         shards = []
         if self._shard_by is not None:
             shards = ["shard"]
-            rows = rows.withColumn("shard", self._shard_by.cast("string")).hint("rebalance", "shard")
+            rows = rows.withColumn("shard", self._shard_by).hint("rebalance", "shard")
         newest = F.max(F.unix_micros(self._clock)) if self._clock else F.lit(None).cast("bigint")
         observation = Observation()
         rows = rows.observe(observation, F.count("*").alias("rows"), newest.alias("newest"))
-        with session_settings(rows.sparkSession, unset_among(rows.sparkSession, WRITE_DEFAULTS)):
+        with session_defaults(rows.sparkSession, LOCAL_WRITE_DEFAULTS if runs_locally(self.spark) else WRITE_DEFAULTS):
             rows.write.partitionBy(*shards).parquet(folder.path)
         seen = observation.get
         if not seen["rows"]:
             folder.discard()
             return 0, []
-        self._own_folders[folder] = time.monotonic()
+        self._unused_since[folder] = None
         if not shards:
             return seen["rows"], [Part(folder.name, None, folder.size(), seen["newest"])]
         return seen["rows"], [
-            Part(f"{folder.name}/{shard.name}", shard.name.partition("=")[2], shard.size(), seen["newest"])
+            Part(f"{folder.name}/{shard.name}", _shard_value(shard.name), shard.size(), seen["newest"])
             for shard in folder.subfolders()
         ]
 
@@ -231,17 +237,19 @@ class Table:
                 raise ConcurrentRewrite(self.folder.path)
             receipt = Receipt(batch.number if batch else None, rows, current.version + 1, based_on)
             receipts = {**current.receipts, batch.writer: receipt} if batch else current.receipts
+            parts = tuple(part for part in (*current.parts, *added) if part not in gone)
             manifest = {
-                "parts": [part._asdict() for part in (*current.parts, *added) if part not in gone],
+                "parts": [part._asdict() for part in parts],
                 "receipts": {writer: last._asdict() for writer, last in receipts.items()},
             }
             if self._manifests.create_text(_manifest_name(receipt.version), json.dumps(manifest)):
+                self._known = Snapshot(receipt.version, parts, receipts)
                 return receipt
 
     def _merge_small_parts(self) -> None:
         """Keep a table that gets a batch every second from filling up with tiny files."""
         similar = defaultdict(list)
-        for part in self.parts():
+        for part in self._known.parts:
             if part.size < SMALL_PART_BYTES and not part.reserved:
                 similar[part.shard, int(math.log(part.size, PARTS_PER_MERGE))].append(part)
         crowded = [part for group in similar.values() if len(group) >= PARTS_PER_MERGE for part in group]
@@ -254,14 +262,14 @@ class Table:
         """Free the files that this object wrote and that left the table a while ago."""
         now = time.monotonic()
         in_use = {part.folder.partition("/")[0] for part in self.parts()}
-        for folder, last_used in list(self._own_folders.items()):
+        for folder, since in list(self._unused_since.items()):
             if folder.name in in_use:
-                self._own_folders[folder] = math.inf
-            elif last_used == math.inf:
-                self._own_folders[folder] = now
-            elif now - last_used > READER_GRACE_SECONDS:
+                self._unused_since[folder] = None
+            elif since is None:
+                self._unused_since[folder] = now
+            elif now - since > READER_GRACE_SECONDS:
                 folder.discard()
-                self._own_folders.pop(folder, None)
+                self._unused_since.pop(folder, None)
 
 
 class KeyedTable(Table):
@@ -306,3 +314,8 @@ class KeyedTable(Table):
 
 def _manifest_name(version: int) -> str:
     return f"{version:012d}.json"
+
+
+def _shard_value(folder_name: str) -> str | None:
+    value = folder_name.partition("=")[2]
+    return None if value == "__HIVE_DEFAULT_PARTITION__" else value

@@ -9,18 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playtide.folders import Folder
-from playtide.runtime import cached, runs_locally, session_settings, transient_stages, unset_among
+from playtide.runtime import cached, runs_locally, session_defaults, session_settings, transient_stages
 from playtide.settings import LIVE_TRIGGER
 from playtide.sources.replay import even_cuts, release_slices
 from playtide.sources.topics import EARLIEST, FolderTopic, Topic
 from playtide.storage.table import Batch
 
-# State on disk, checkpointed by its changes, so that it isn't limited by the executors' heap.
-STATE_DEFAULTS = {
+# Used where the session has made no choice of its own.
+STREAM_DEFAULTS = {
+    # State on disk, checkpointed by its changes, so that it isn't limited by the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A batch is cached only for moments, which doesn't repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.streaming.pollingDelay": "50ms",
 }
 
 # Spark turns adaptive execution off for stateful plans. The work on their output is ordinary batch
@@ -60,7 +64,7 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(lambda rows, number: self._handle(rows, Batch(f"stream-{query_id.result()}", number)))
         )
-        with session_settings(stream.sparkSession, _stream_defaults(stream.sparkSession)):
+        with session_defaults(stream.sparkSession, _stream_defaults(stream.sparkSession)):
             query = writer.start()
         query_id.set_result(query.id)
         return query
@@ -104,8 +108,8 @@ class ViewJob(StreamJob):
 
 
 def _stream_defaults(spark: SparkSession) -> dict[str, str]:
-    defaults = {**STATE_DEFAULTS, "spark.sql.streaming.pollingDelay": "50ms"}
+    defaults = dict(STREAM_DEFAULTS)
     if runs_locally(spark):
         # Every shuffle partition opens a state store, and Spark's default of 200 swamps one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return unset_among(spark, defaults)
+    return defaults
