@@ -1,8 +1,11 @@
 """Recommending unseen content from what other users discovered around the same titles.
 
 Contents are related when users first meet them close together in their own order of discovery.
-That yields a fixed number of pairs per user and content, so training is linear in the history, and
-scoring needs no comparison of every user with every content.
+That yields a fixed number of pairs per user and content, so training is linear in the history.
+
+A content's score for a user is its popularity plus the advice of the contents that they have seen.
+Contents without advice rank by popularity alone, so the exact best of all unseen contents are found
+among the advised ones and the head of the top list, without comparing every user with every content.
 """
 
 from __future__ import annotations
@@ -13,7 +16,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtide.functions.arithmetic import sums
 from playtide.operators.joins import lookup_join
 from playtide.operators.ranking import top_per_group
 from playtide.operators.sequences import RunningTotal, scan_in_order
@@ -54,20 +56,22 @@ class Recommender:
         audiences = seen.groupBy("content_id").agg((-F.count("*")).alias("negated_users"))
         ranked = scan_in_order(audiences, [], ["negated_users", "content_id"], rank=RunningTotal(F.lit(1)))
         share = -F.col("negated_users") / max(memberships, 1)
-        popularity = ranked.select("rank", "content_id", (POPULARITY_WEIGHT * share).alias("score"))
-        return cls(seen, materialize(popularity), materialize(_related_contents(seen)))
+        popularity = materialize(ranked.select("rank", "content_id", (POPULARITY_WEIGHT * share).alias("prior")))
+        priors = popularity.select(F.col("content_id").alias("related_id"), "prior")
+        return cls(seen, popularity, materialize(_related_contents(seen).join(priors, "related_id")))
 
     def recommend(self, places: int = 10) -> DataFrame:
-        """Each known user's best unseen contents. Popular ones fill up a list that would be short."""
+        """Each known user's best unseen contents, or all of them if there are fewer than `places`."""
         advised = self.seen.join(self.related, "content_id").select(
-            "user_id", F.col("related_id").alias("content_id"), "score"
+            "user_id", F.col("related_id").alias("content_id"), "prior", "advice"
         )
-        scored = advised.unionByName(self._popular_candidates(places)).groupBy(*_PAIR).agg(*sums("score"))
+        candidates = advised.unionByName(self._popular_candidates(places).withColumn("advice", F.lit(0.0)))
+        scored = candidates.groupBy(*_PAIR).agg((F.max("prior") + F.sum("advice")).alias("score"))
         return self._best_unseen(scored, places)
 
     def most_popular(self, places: int = 10) -> DataFrame:
         """The baseline: each user's unseen contents with the largest audiences."""
-        return self._best_unseen(self._popular_candidates(places), places)
+        return self._best_unseen(self._popular_candidates(places).withColumnRenamed("prior", "score"), places)
 
     def evaluate(self, recommendations: DataFrame, later_events: DataFrame, places: int = 10) -> HitReport:
         known = later_events.select(*_PAIR).distinct().join(self.popularity, "content_id", "left_semi")
@@ -86,7 +90,7 @@ class Recommender:
         blocks = blocks.repartition(shuffle_width(blocks.sparkSession), "user_id", "first")
         ranks = F.sequence("first", F.least("depth", F.col("first") + _RANKS_PER_ROW - 1))
         wanted = blocks.select("user_id", F.explode(ranks).alias("rank"))
-        return wanted.join(self.popularity, "rank").select(*_PAIR, "score")
+        return wanted.join(self.popularity, "rank").select(*_PAIR, "prior")
 
     def _best_unseen(self, scored: DataFrame, places: int) -> DataFrame:
         unseen = scored.join(self.seen, _PAIR, "left_anti")
@@ -101,5 +105,5 @@ def _related_contents(seen: DataFrame) -> DataFrame:
     pairs = materialize(numbered.join(context, ["user_id", "step"]).groupBy("content_id", "related_id").count())
     totals = pairs.groupBy("content_id").agg(F.sum("count").alias("total"))
     strongest = top_per_group(pairs, ["content_id"], [F.desc("count"), "related_id"], RELATED_PER_CONTENT)
-    score = (F.col("count") / (F.col("total") + SHRINKAGE)).alias("score")
-    return lookup_join(strongest, totals, "content_id").select("content_id", "related_id", score)
+    advice = (F.col("count") / (F.col("total") + SHRINKAGE)).alias("advice")
+    return lookup_join(strongest, totals, "content_id").select("content_id", "related_id", advice)

@@ -76,6 +76,7 @@ class DailyRollup(NewEventsJob):
             }
         )
         with cached(_add_daily_totals(counted)) as additions:
+            # One value per calendar day, however large the batch.
             touched = additions.select(F.col("event_date").cast("string")).distinct()
             stored = self.days.parts(shards={day for (day,) in touched.collect()})
             self.days.write(_add_daily_totals(additions.unionByName(self.days.scan(stored))), batch, replacing=stored)

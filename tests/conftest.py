@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -46,3 +47,19 @@ def sample_data():
 def awkward_dir(sample_data, tmp_path_factory):
     """The smallest sample export, with rows added that sit on every boundary."""
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward.TABLES, base=sample_data / "sf0.001")
+
+
+@pytest.fixture(scope="module")
+def run_ahead(request):
+    """Start some work for the `name` of every selected test that uses a fixture, and return its futures.
+
+    Spark mostly waits between the stages of jobs this small, so running several at once saves minutes.
+    """
+    with ThreadPoolExecutor(4) as threads:
+
+        def start(fixture: str, work) -> dict:
+            selected = (test for test in request.session.items if fixture in test.fixturenames)
+            return {name: threads.submit(work, name) for name in (test.callspec.params["name"] for test in selected)}
+
+        yield start
+        threads.shutdown(cancel_futures=True)

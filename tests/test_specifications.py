@@ -13,9 +13,15 @@ SPECIFIED = sorted(
 )
 
 
+@pytest.fixture(scope="module")
+def plan_results(spark, awkward_dir, run_ahead):
+    return run_ahead("plan_results", lambda name: PLANS[name](spark.newSession(), awkward_dir).toArrow())
+
+
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_plan_matches_its_specification(spark, awkward_dir, name):
-    result, expected = PLANS[name](spark, awkward_dir), run_sql(awkward_dir, specification(name))
-    assert result.columns == expected.column_names
+def test_plan_matches_its_specification(plan_results, awkward_dir, name):
+    expected = run_sql(awkward_dir, specification(name))
+    result = plan_results[name].result()
+    assert result.column_names == expected.column_names
     assert expected.num_rows > 0
     assert_same_rows(result, expected)

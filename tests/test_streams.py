@@ -1,9 +1,12 @@
 """The stateful streams give their specified results whatever the batches, failures and restarts."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from playtide.folders import Folder
 from playtide.plans import specification
 from playtide.schemas import DELIVERY_ATTEMPTS
 from playtide.sources.dataset import Dataset
@@ -30,67 +33,66 @@ from tests.support import (
     tuples,
 )
 
-
-def drain_through_a_crash(new_job, topic, progress, writes_before_crash):
-    """Kill the job once a batch has made some of its writes, then let a new one take over."""
-    write, made = Table.write, []
-
-    def write_then_crash(*args, **kwargs):
-        made.append(write(*args, **kwargs))
-        if len(made) >= writes_before_crash:
-            raise OSError("simulated crash")
-        return made[-1]
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
-        patch.setattr(Table, "write", write_then_crash)
-        new_job().drain(topic, progress)
+# Each job, under the name of the specification that its result must match.
+JOBS = {
+    "stream_dedup_24h": ExpiringDedup,
+    "stream_minute_buckets": MinuteCounts,
+    "stream_expiring_buckets": ExpiringBuckets,
+    "stream_late_event_split": LateEventSplit,
+    "stream_sliding_top_content": SlidingTopContent,
+    "stream_content_running_state": ContentState,
+    "stream_daily_rollup_upsert": DailyRollup,
+    "stream_mirror_source_table": SourceMirror,
+    "stream_corrected_content_totals": CorrectedTotals,
+    "stream_user_sessions": UserSessions,
+    "stream_trending_spikes": TrendingSpikes,
+    "_exact_window_audience": WindowAudience,
+}
+
+
+def drain_through_a_crash(new_job, topic, progress):
+    """Kill the job just after a batch has reached one of its tables, then let a new one take over."""
+
+    def write_then_crash(table, *args, **kwargs):
+        Table.write(table, *args, **kwargs)
+        raise OSError("simulated crash")
+
+    doomed = new_job()
+    for table in vars(doomed).values():
+        if isinstance(table, Table):
+            table.write = partial(write_then_crash, table)
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        doomed.drain(topic, progress)
     new_job().drain(topic, progress)
 
 
-def run_with_restarts(new_job, archive, order, folder):
-    topic, progress = FolderTopic(folder / "topic", archive.schema.toDDL()), folder / "progress"
-    for number in release_slices(archive, order, even_cuts(archive, order, 3), topic):
-        if number == 1:
-            drain_through_a_crash(new_job, topic, progress, writes_before_crash=1)
-        else:
-            new_job().drain(topic, progress)
-    return new_job().result()
-
-
-@pytest.mark.parametrize(
-    ("name", "job_type"),
-    [
-        ("stream_dedup_24h", ExpiringDedup),
-        ("stream_minute_buckets", MinuteCounts),
-        ("stream_expiring_buckets", ExpiringBuckets),
-        ("stream_late_event_split", LateEventSplit),
-        ("stream_sliding_top_content", SlidingTopContent),
-        ("stream_content_running_state", ContentState),
-        ("stream_daily_rollup_upsert", DailyRollup),
-        ("stream_mirror_source_table", SourceMirror),
-        ("stream_corrected_content_totals", CorrectedTotals),
-    ],
-)
-def test_topic_jobs_survive_a_crash_inside_a_batch(spark, awkward_dir, folder, name, job_type):
-    data = Dataset(spark, awkward_dir)
-    options = {"catalog": data.catalog} if job_type in (ContentState, DailyRollup) else {}
-    result = run_with_restarts(lambda: job_type(folder, **options), data.messages(), "arrived_at", folder)
-    assert_same_rows(result, run_sql(awkward_dir, specification(name)))
+@pytest.fixture(scope="module")
+def interrupted_results(spark, awkward_dir, tmp_path_factory, run_ahead):
+    """Each job's result after three batches, a restart for each, and a crash inside the second."""
+    root = tmp_path_factory.mktemp("interrupted")
 
+    def run(name):
+        job_type, data = JOBS[name], Dataset(spark.newSession(), awkward_dir)
+        folder = Folder(data.spark, root / name)
+        new_job = partial(job_type, folder, *([data.catalog] if job_type in (ContentState, DailyRollup) else []))
+        if job_type in (UserSessions, TrendingSpikes):
+            archive, order = data.events().withColumn("random_turn", F.hash("event_id")), "random_turn"
+        else:
+            archive, order = data.messages(), "arrived_at"
+        topic, progress = FolderTopic(folder / "topic", archive.schema.toDDL()), folder / "progress"
+        for number in release_slices(archive, order, even_cuts(archive, order, 3), topic):
+            if number == 1:
+                drain_through_a_crash(new_job, topic, progress)
+            else:
+                new_job().drain(topic, progress)
+        return new_job().result().toArrow()
 
-@pytest.mark.parametrize(
-    ("name", "job_type"), [("stream_user_sessions", UserSessions), ("stream_trending_spikes", TrendingSpikes)]
-)
-def test_event_jobs_take_events_in_random_order(spark, awkward_dir, folder, name, job_type):
-    shuffled = Dataset(spark, awkward_dir).events().withColumn("turn", F.hash("event_id"))
-    result = run_with_restarts(lambda: job_type(folder), shuffled, "turn", folder)
-    assert_same_rows(result, run_sql(awkward_dir, specification(name)))
+    return run_ahead("interrupted_results", run)
 
 
-def test_window_audiences_survive_a_crash_and_are_exact_while_small(spark, awkward_dir, folder):
-    messages = Dataset(spark, awkward_dir).messages()
-    result = run_with_restarts(lambda: WindowAudience(folder), messages, "arrived_at", folder)
-    assert_same_rows(result, run_sql(awkward_dir, specification("_exact_window_audience")))
+@pytest.mark.parametrize("name", JOBS)
+def test_jobs_survive_restarts_and_a_crash_inside_a_batch(interrupted_results, awkward_dir, name):
+    assert_same_rows(interrupted_results[name].result(), run_sql(awkward_dir, specification(name)))
 
 
 @pytest.mark.parametrize("log_first", [True, False])
@@ -107,7 +109,7 @@ def test_confirmations_do_not_depend_on_which_stream_runs_ahead(spark, awkward_d
     ]
     for feed in reversed(feeds) if log_first else feeds:
         next(feed)
-        drain_through_a_crash(new_job, topic, progress, writes_before_crash=1)
+        drain_through_a_crash(new_job, topic, progress)
         next(feed)
         new_job().drain(topic, progress)
     assert_same_rows(new_job().result(), run_sql(awkward_dir, specification("stream_delivery_confirmation")))
