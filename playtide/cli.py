@@ -248,6 +248,8 @@ def compact(run: Run) -> None:
     maintenance.compact_analytics(run.warehouse.analytics)
     run.warehouse.ledger.shrink(run.as_of)
     run.warehouse.views.contents.compact()
+    for name, job in STREAMED_TABLES.items():
+        job(run.warehouse.folder / name, run.warehouse.catalog.read).compact()
 
 
 @command("destination", "--events", *_SOURCE, "--as-of")

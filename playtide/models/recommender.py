@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from playtide.operators.joins import lookup_join
 from playtide.operators.ranking import top_per_group
 from playtide.operators.sequences import RunningTotal, scan_in_order
-from playtide.runtime import materialize, materialize_measuring, shuffle_width
+from playtide.runtime import materialize, materialize_measuring, shuffle_width, side_by_side
 
 # How many discoveries apart two contents may be, and how many related contents the model keeps.
 CONTEXT = 6
@@ -53,12 +53,11 @@ class Recommender:
     def train(cls, events: DataFrame) -> Recommender:
         discoveries = events.groupBy(*_PAIR).agg(F.min("event_ts").alias("met_at"))
         seen, memberships = materialize_measuring(discoveries, F.count("*"))
-        audiences = seen.groupBy("content_id").agg((-F.count("*")).alias("negated_users"))
-        ranked = scan_in_order(audiences, [], ["negated_users", "content_id"], rank=RunningTotal(F.lit(1)))
-        share = -F.col("negated_users") / max(memberships, 1)
-        popularity = materialize(ranked.select("rank", "content_id", (POPULARITY_WEIGHT * share).alias("prior")))
+        popularity, related = side_by_side(
+            seen.sparkSession, lambda: materialize(_popularity(seen, memberships)), lambda: _related_contents(seen)
+        )
         priors = popularity.select(F.col("content_id").alias("related_id"), "prior")
-        return cls(seen, popularity, materialize(_related_contents(seen).join(priors, "related_id")))
+        return cls(seen, popularity, materialize(related.join(priors, "related_id")))
 
     def recommend(self, places: int = 10) -> DataFrame:
         """Each known user's best unseen contents, or all of them if there are fewer than `places`."""
@@ -98,6 +97,14 @@ class Recommender:
         return best.select("user_id", "place", "content_id", "score")
 
 
+def _popularity(seen: DataFrame, memberships: int) -> DataFrame:
+    """The top list: contents by falling audience, ties by lowest id, with their share as a prior score."""
+    audiences = materialize(seen.groupBy("content_id").agg((-F.count("*")).alias("negated_users")))
+    ranked = scan_in_order(audiences, [], ["negated_users", "content_id"], rank=RunningTotal(F.lit(1)))
+    share = -F.col("negated_users") / max(memberships, 1)
+    return ranked.select("rank", "content_id", (POPULARITY_WEIGHT * share).alias("prior"))
+
+
 def _related_contents(seen: DataFrame) -> DataFrame:
     numbered = scan_in_order(seen, ["user_id"], ["met_at", "content_id"], step=RunningTotal(F.lit(1)))
     nearby = F.array(*(F.col("step") + offset for offset in range(-CONTEXT, CONTEXT + 1) if offset))

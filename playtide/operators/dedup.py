@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playtide.functions.clock import is_live, shifted
 from playtide.operators.joins import lookup_join
-from playtide.runtime import materialize_measuring
+from playtide.runtime import materialize_measuring, scalars
 from playtide.schemas import ARRIVAL_ORDER, EVENT_VALUES
 
 
@@ -56,15 +56,14 @@ def unseen(events: DataFrame, markers: DataFrame, lifetime: timedelta | None) ->
     return _once_free(events.join(_suppressions(markers, lifetime), "event_id", "left"))
 
 
-def accepted_copies(copies: DataFrame, markers: DataFrame, lifetime: timedelta | None, span: timedelta) -> DataFrame:
-    """The copies that get through when markers and accepted copies each suppress their id for a lifetime.
-
-    `span` is the time over which the copies arrived. Within one lifetime, an id gets through at most once.
-    """
+def accepted_copies(copies: DataFrame, markers: DataFrame, lifetime: timedelta | None) -> DataFrame:
+    """The copies that get through when markers and accepted copies each suppress their id for a lifetime."""
     if lifetime is None:
         return unseen(first_copies(copies), markers, None)
     free = _once_free(lookup_join(copies, _suppressions(markers, lifetime), "event_id"))
-    return first_copies(free) if span < lifetime else _spaced_copies(free, lifetime)
+    # Only a batch that catches up on more than a lifetime can accept an id twice.
+    (can_recur,) = scalars(copies, F.max("arrived_at") >= shifted(F.min("arrived_at"), lifetime))
+    return _spaced_copies(free, lifetime) if can_recur else first_copies(free)
 
 
 def _suppressions(markers: DataFrame, lifetime: timedelta) -> DataFrame:

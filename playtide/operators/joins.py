@@ -1,8 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtide.runtime import fits_broadcast, scalars, shuffle_width
@@ -42,15 +40,21 @@ def _salted_join(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     )
 
 
-def rows_matching(stored: DataFrame, keys: DataFrame, leading_range: Sequence[int] | None = None) -> DataFrame:
+def rows_matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The stored rows that agree with some row of `keys` in all of its columns.
 
-    The range of the first key column, measured unless it is given, is pushed into the scan. Ids and
-    times rise with arrival, so a batch's lookup skips most older files by their statistics.
+    For a large table, the range of the first key column is pushed into the scan. Ids and times rise
+    with arrival, so a batch's lookup skips most older files by their statistics.
     """
+    if not fits_broadcast(stored):
+        stored = stored.where(_in_range_of(keys))
+    wanted = keys if fits_broadcast(keys) else keys.distinct()
+    return stored.join(wanted, keys.columns, "left_semi").select(*stored.columns)
+
+
+def _in_range_of(keys: DataFrame) -> Column:
     leading, kind = keys.dtypes[0]
     # A client's clock can lie outside the years that Python knows, so times travel as numbers.
     to_number, from_number = (F.unix_micros, F.timestamp_micros) if kind == "timestamp" else (F.col, F.lit)
-    bounds = leading_range or scalars(keys, F.min(to_number(leading)), F.max(to_number(leading)))
-    in_range = stored.where(F.col(leading).between(*(from_number(F.lit(bound).cast("bigint")) for bound in bounds)))
-    return in_range.join(keys.distinct(), keys.columns, "left_semi").select(*stored.columns)
+    bounds = scalars(keys, F.min(to_number(leading)), F.max(to_number(leading)))
+    return F.col(leading).between(*(from_number(F.lit(bound).cast("bigint")) for bound in bounds))

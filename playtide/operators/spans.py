@@ -27,14 +27,7 @@ def merge_spans(pieces: DataFrame, key: str, silence: timedelta, totals: Sequenc
     in_time = Window.partitionBy(key).orderBy("slot")
     quiet_from = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(quiet_from.isNull() | (F.col("first_at") >= shifted(quiet_from, silence)), F.col("first_at"))
-    spans = (
-        slots.withColumn("first_at", F.max(opening).over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("last_at", F.max("last_at").over(Window.partitionBy(key, "first_at")))
-    )
-    return (
-        slotted.groupBy(key, "slot", "content_id")
-        .agg(*sums(*totals))
-        .join(spans, [key, "slot"])
-        .groupBy(key, "content_id", "first_at", "last_at")
-        .agg(*sums(*totals))
-    )
+    opened = slots.withColumn("first_at", F.max(opening).over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+    spans = opened.withColumn("last_at", F.max("last_at").over(Window.partitionBy(key, "first_at")))
+    placed = slotted.drop("first_at", "last_at").join(spans, [key, "slot"])
+    return placed.groupBy(key, "content_id", "first_at", "last_at").agg(*sums(*totals))

@@ -13,7 +13,7 @@ from playtide.reports.delivery import hourly_health, unacknowledged_events
 from playtide.runtime import materialize, work_folder
 from playtide.schemas import DELIVERY_ATTEMPTS
 from playtide.sinks.http import BestEffortPoster, DeliveryFailed, IdempotentSender
-from playtide.sinks.stand_ins import FolderReceiver
+from playtide.sinks.stand_ins import FolderReceiver, received_calls, received_events
 from playtide.sources.dataset import Dataset
 from playtide.sources.replay import even_cuts, release_slices
 from playtide.sources.topics import FolderTopic
@@ -36,7 +36,7 @@ def http_post_best_effort(spark: SparkSession, data_dir: str) -> DataFrame:
 
     outcome = F.when(F.col("verdict") == SUCCESS, "sent").otherwise("failed").alias("outcome")
     outcomes = warehouse.calls.read().select("request_id", outcome).distinct()
-    received = receiver.events(spark).join(outcomes, "request_id")
+    received = received_events(spark, receiver).join(outcomes, "request_id")
     return received.select("event_id", "content_id", "engagement_pct", "request_key", "request_size", "outcome")
 
 
@@ -58,7 +58,7 @@ def http_send_idempotent(
                 raise
             log.warning("Run %d failed and is repeated: %s", run, failure)
 
-    calls = receiver.calls(spark).groupBy(F.col("request_key").alias("event_id")).count()
+    calls = received_calls(spark, receiver).groupBy(F.col("request_key").alias("event_id")).count()
     return events.join(calls, "event_id", "left").select(
         "event_id",
         F.when(F.col("count").isNull(), "skipped").otherwise("sent").alias("outcome"),

@@ -14,7 +14,7 @@ from playtide.plans import EXPORTED_AT
 from playtide.runtime import cached, scalars, use_all_cores, work_folder
 from playtide.settings import BOARD_MINUTES, BOARD_PLACES, COUNTER_PREFIX, LATEST_PREFIX
 from playtide.sinks.key_value import publish
-from playtide.sinks.stand_ins import PAYLOAD
+from playtide.sinks.stand_ins import PAYLOAD, received_events, stored_entries
 from playtide.sources.dataset import Dataset
 from playtide.sources.replay import slice_number
 from playtide.sources.topics import FolderTopic
@@ -31,10 +31,10 @@ def fanout_changes_to_sinks(spark: SparkSession, data_dir: str, read_at: datetim
     job.replay(data.messages(), "arrived_at", warehouse.folder)
 
     in_table = warehouse.analytics.read().groupBy("content_id").agg(F.count("*").alias("table_rows"))
-    posted = job.poster.receiver.events(spark).groupBy("content_id").agg(F.count("*").alias("posted_events"))
+    posted = received_events(spark, job.poster.receiver).groupBy("content_id").agg(F.count("*").alias("posted_events"))
     is_counter, is_latest = (F.col("entry_key").startswith(prefix) for prefix in (COUNTER_PREFIX, LATEST_PREFIX))
     in_store = (
-        job.store.entries(spark, read_at)
+        stored_entries(spark, job.store, read_at)
         .where(is_counter | is_latest)
         .groupBy(F.substring_index("entry_key", ":", -1).cast("bigint").alias("content_id"))
         .agg(
@@ -88,7 +88,7 @@ def publish_serving_keys(spark: SparkSession, data_dir: str, read_at: datetime =
     publish(warehouse.views.entries(), store)
     is_latest = F.col("entry_key").startswith(LATEST_PREFIX)
     number = F.when(is_latest, _stored_payload()["event_id"]).otherwise(F.col("entry_value").cast("bigint"))
-    return store.entries(spark, read_at).withColumn("entry_value", number)
+    return stored_entries(spark, store, read_at).withColumn("entry_value", number)
 
 
 def leaderboard_rebuild(

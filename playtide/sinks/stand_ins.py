@@ -1,15 +1,14 @@
 """A store and a receiver that record to a shared folder, for dry runs and tests without a server."""
 
-import os
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from urllib.parse import urlparse
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyarrow.parquet import ParquetWriter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,37 +30,17 @@ _REQUESTS_PER_WRITE = 512
 
 @dataclass(frozen=True)
 class FolderStore:
-    """Keeps every entry it is sent, and answers reads as a real store would."""
+    """Keeps every entry it is sent. `stored_entries` answers reads as a real store would."""
 
     path: str
 
-    @contextmanager
-    def connect(self) -> Iterator[Put]:
-        with _recording(self.path) as record:
-            yield record
-
-    def entries(self, spark: SparkSession, as_of: datetime) -> DataFrame:
-        """The values that the store holds after all writes, without the keys that expired by `as_of`."""
-        sent = _recorded(spark, self.path, ENTRY)
-        has_value = F.col("entry_value") != ""
-        keys = sent.groupBy("entry_key").agg(
-            F.max("oldest_revision").alias("oldest_revision"),
-            F.max_by("expires_at", F.when(has_value, F.col("revision"))).alias("expires_at"),
-        )
-        live_keys = keys.where(F.col("expires_at").isNull() | (F.col("expires_at") > instant(as_of)))
-        precedence = F.struct(F.col("entry_value").try_cast("bigint"), "revision")
-        return (
-            lookup_join(sent.drop("oldest_revision", "expires_at"), live_keys, "entry_key")
-            .where(has_value & (F.col("revision") >= F.col("oldest_revision")))
-            .groupBy("entry_key", "member", "expires_at")
-            .agg(F.max_by("entry_value", precedence).alias("entry_value"))
-            .select("entry_key", "member", "entry_value", "expires_at")
-        )
+    def connect(self) -> AbstractContextManager[Put]:
+        return _recording(self.path)
 
 
 @dataclass(frozen=True)
 class FolderReceiver:
-    """Keeps every request it is sent and acknowledges it.
+    """Keeps every request it is sent, for `received_calls`, and acknowledges it.
 
     To rehearse failures, set `refuse_every`: the first attempt at a request whose smallest event id
     is a multiple of it gets an error inside a 200 answer.
@@ -90,26 +69,48 @@ class FolderReceiver:
             yield post
             flush()
 
-    def calls(self, spark: SparkSession) -> DataFrame:
-        """The calls received. One that a rerun repeated under the same key and attempt counts once."""
-        recorded = _recorded(spark, self.path, "request_id string, request_key bigint, attempt int, body string")
-        return recorded.dropDuplicates(["request_id", "request_key", "attempt"])
-
-    def events(self, spark: SparkSession) -> DataFrame:
-        """The events in those calls, as they were parsed from the bodies."""
-        parsed = self.calls(spark).withColumn("events", F.from_json("body", f"array<struct<{PAYLOAD}>>"))
-        return parsed.select("request_id", "request_key", F.size("events").alias("request_size"), "events").select(
-            "request_id", "request_key", "request_size", F.inline_outer("events")
-        )
-
     def _refuses(self, request: Request) -> bool:
         return bool(self.refuse_every) and request.attempt == 1 and request.request_key % self.refuse_every == 0
 
 
+def stored_entries(spark: SparkSession, store: FolderStore, as_of: datetime) -> DataFrame:
+    """The values that a store holds after all writes, without the keys that expired by `as_of`."""
+    sent = _recorded(spark, store.path, ENTRY)
+    has_value = F.col("entry_value") != ""
+    keys = sent.groupBy("entry_key").agg(
+        F.max("oldest_revision").alias("oldest_revision"),
+        F.max_by("expires_at", F.when(has_value, F.col("revision"))).alias("expires_at"),
+    )
+    live_keys = keys.where(F.col("expires_at").isNull() | (F.col("expires_at") > instant(as_of)))
+    precedence = F.struct(F.col("entry_value").try_cast("bigint"), "revision")
+    return (
+        lookup_join(sent.drop("oldest_revision", "expires_at"), live_keys, "entry_key")
+        .where(has_value & (F.col("revision") >= F.col("oldest_revision")))
+        .groupBy("entry_key", "member", "expires_at")
+        .agg(F.max_by("entry_value", precedence).alias("entry_value"))
+        .select("entry_key", "member", "entry_value", "expires_at")
+    )
+
+
+def received_calls(spark: SparkSession, receiver: FolderReceiver) -> DataFrame:
+    """The calls that a receiver got. One that a rerun repeated under the same key and attempt counts once."""
+    recorded = _recorded(spark, receiver.path, "request_id string, request_key bigint, attempt int, body string")
+    return recorded.dropDuplicates(["request_id", "request_key", "attempt"])
+
+
+def received_events(spark: SparkSession, receiver: FolderReceiver) -> DataFrame:
+    """The events in those calls, as they were parsed from the bodies."""
+    parsed = received_calls(spark, receiver).withColumn("events", F.from_json("body", f"array<struct<{PAYLOAD}>>"))
+    sized = parsed.withColumn("request_size", F.size("events"))
+    return sized.select("request_id", "request_key", "request_size", F.inline_outer("events"))
+
+
 @contextmanager
 def _recording(path: str) -> Iterator[Put]:
     """Write one task's batches to a file that appears only when it is complete."""
-    file_system, folder = FileSystem.from_uri(path if urlparse(path).scheme else os.path.abspath(path))
+    address = urlparse(path)
+    mounted = address.scheme in ("", "file")
+    file_system, folder = (LocalFileSystem(), address.path) if mounted else FileSystem.from_uri(path)
     name = f"{uuid.uuid4().hex}.parquet"
     writer = None
     with ExitStack() as open_files:

@@ -12,6 +12,9 @@ BatchMapper = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def in_tasks(rows: DataFrame, mapper: BatchMapper, schema: str) -> DataFrame:
-    """`mapInArrow`, with the sinks' code sent along so that executors needn't have it installed."""
+    """`mapInArrow`, with the sinks' code sent along so that executors needn't have it installed.
+
+    A client's class travels whole, so none of its methods may use the rest of this library.
+    """
     cloudpickle.register_pickle_by_value(playtide.sinks)
     return rows.mapInArrow(mapper, schema)

@@ -12,7 +12,7 @@ from playtide.functions.clock import shifted
 from playtide.operators.dedup import accepted_copies, live_markers, unseen
 from playtide.operators.enrich import enrich
 from playtide.operators.joins import rows_matching
-from playtide.runtime import no_rows, scalars
+from playtide.runtime import no_rows
 from playtide.storage.analytics import STORED_EVENT
 from playtide.storage.table import Batch, Part, Receipt, Table
 
@@ -57,10 +57,7 @@ class SeenLedger:
         """
 
         def accept(markers: DataFrame) -> DataFrame:
-            arrival = F.unix_micros("arrived_at")
-            *id_range, span = scalars(copies, F.min("event_id"), F.max("event_id"), F.max(arrival) - F.min(arrival))
-            relevant = rows_matching(markers, copies.select("event_id"), id_range)
-            accepted = accepted_copies(copies, relevant, self.lifetime, timedelta(microseconds=span or 0))
+            accepted = accepted_copies(copies, rows_matching(markers, copies.select("event_id")), self.lifetime)
             return accepted if catalog is None else enrich(accepted, catalog)
 
         return self._claim(batch, accept)

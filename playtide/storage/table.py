@@ -305,8 +305,8 @@ class KeyedTable(Table):
 
     def compact(self) -> None:
         """Combine all parts, however large."""
-        parts = self.reserve()
-        self.write(self._condense(self.scan(parts)), replacing=parts)
+        if parts := self.reserve():
+            self.write(self._condense(self.scan(parts)), replacing=parts)
 
     def _condense(self, rows: DataFrame) -> DataFrame:
         return self._combine(rows).select(*self.schema.names)

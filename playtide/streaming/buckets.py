@@ -17,7 +17,7 @@ from playtide.operators.buckets import (
     minute_buckets,
 )
 from playtide.operators.changes import topic_time
-from playtide.runtime import cached
+from playtide.runtime import cached, side_by_side
 from playtide.schemas import ARRIVAL, EVENT, MINUTE_BUCKETS
 from playtide.settings import BUCKET_LIFETIME
 from playtide.storage.table import Batch, KeyedTable, Table
@@ -81,8 +81,11 @@ class LateEventSplit(NewEventsJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         is_late = F.col("arrived_at") >= shifted(bucket_start(), MINUTE + self.grace)
-        self.on_time.merge(minute_buckets(rows.where(~is_late)), batch)
-        self.late.append(rows.where(is_late), batch)
+        side_by_side(
+            rows.sparkSession,
+            lambda: self.on_time.merge(minute_buckets(rows.where(~is_late)), batch),
+            lambda: self.late.append(rows.where(is_late), batch),
+        )
 
     def result(self) -> DataFrame:
         """For each minute, what was counted in time and what awaits correction."""

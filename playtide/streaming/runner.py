@@ -13,7 +13,7 @@ from playtide.runtime import cached, runs_locally, session_defaults, session_set
 from playtide.settings import LIVE_TRIGGER
 from playtide.sources.replay import even_cuts, release_slices
 from playtide.sources.topics import EARLIEST, FolderTopic, Topic
-from playtide.storage.table import Batch
+from playtide.storage.table import Batch, KeyedTable
 
 # Used where the session has made no choice of its own.
 STREAM_DEFAULTS = {
@@ -106,6 +106,12 @@ class ViewJob(StreamJob):
     def result(self) -> DataFrame:
         """The result as of the last finished batch. It can be read while the job runs."""
 
+    def compact(self) -> None:
+        """Combine also the large parts of the job's keyed tables. The stream may keep running."""
+        for table in vars(self).values():
+            if isinstance(table, KeyedTable):
+                table.compact()
+
 
 def _stream_defaults(spark: SparkSession) -> dict[str, str]:
     defaults = dict(STREAM_DEFAULTS)

@@ -13,12 +13,16 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session whose time zone is far from UTC and changes by half an hour, which no result may show."""
+    """A session whose time zone is far from UTC and changes by half an hour, which no result may show.
+
+    Its Python workers can't import from the working directory, just like those of a cluster.
+    """
     session = (
         SparkSession.builder.master("local[*]")
         .config(map=SESSION_SETTINGS)
         .config("spark.sql.session.timeZone", "Australia/Lord_Howe")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.executorEnv.PYTHONSAFEPATH", "1")
         .config("spark.default.parallelism", "2")
         .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.streaming.checkpoint.fileChecksum.enabled", "false")

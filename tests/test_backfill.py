@@ -6,6 +6,7 @@ from playtide.jobs.backfill import Backfill
 from playtide.plans import specification
 from playtide.plans.backfills import backfill_during_stream
 from playtide.schemas import CARRIED_COUNTERS
+from playtide.sinks.stand_ins import stored_entries
 from playtide.storage.destinations import Destinations
 from playtide.storage.warehouse import Warehouse
 from tests.support import assert_same_rows, at, catalog_of, event, events_of, frame, run_sql, tuples
@@ -30,7 +31,7 @@ def assert_backfilled_once(spark, warehouse):
     assert tuples(warehouse.views.contents.read().select("counter", "latest.event_id")) == [(2, 3)]
     buckets = warehouse.views.buckets.read().select("bucket_start", "event_count")
     assert_same_rows(buckets, [(at(), 1), (at(hours=0.5), 1)])
-    assert ("content:count:1", "", "2", None) in tuples(warehouse.stand_in_store.entries(spark, RUN_AT))
+    assert ("content:count:1", "", "2", None) in tuples(stored_entries(spark, warehouse.stand_in_store, RUN_AT))
 
 
 def test_a_range_includes_its_start_and_a_second_run_writes_nothing(spark, folder):

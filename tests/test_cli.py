@@ -4,6 +4,7 @@ import pytest
 
 from playtide.cli import main
 from playtide.folders import Folder
+from playtide.sinks.stand_ins import received_events, stored_entries
 from playtide.storage.warehouse import Warehouse
 from playtide.streaming.buckets import MinuteCounts
 from tests.support import TITLES, assert_same_rows, at, event, tuples, write_tables
@@ -36,7 +37,7 @@ def test_capture_fan_out_backfill_rank_and_repair(spark, tmp_path, run):
     run(f"fanout {where} {catalog} --topic @topic --progress @progress --starting earliest --once")
     backfill = f"backfill {where} {catalog} {now} --events @all/engagement_events.parquet"
     assert run(f"{backfill} --start 2026-01-08T09:00:00 --end 2026-01-08T10:00:00") == "1 rows inserted\n"
-    assert_same_rows(warehouse.stand_in_receiver.events(spark).select("event_id"), [(1,), (2,)])
+    assert_same_rows(received_events(spark, warehouse.stand_in_receiver).select("event_id"), [(1,), (2,)])
     assert run(f"resend {where} {now}") == "0 events sent\n"
 
     assert "|    1|         5|    2|" in run(f"leaderboard {where} {now}")
@@ -45,10 +46,10 @@ def test_capture_fan_out_backfill_rank_and_repair(spark, tmp_path, run):
     assert run(f"repair {where}") == "2 rows repaired\n"
     assert run(f"recover {where}") == "0 events recovered\n"
 
-    entries = tuples(warehouse.stand_in_store.entries(spark, at(minutes=6)))
+    entries = tuples(stored_entries(spark, warehouse.stand_in_store, at(minutes=6)))
     run(f"compact {where} {now}")
     run(f"republish {where}")
-    assert_same_rows(warehouse.stand_in_store.entries(spark, at(minutes=6)), entries)
+    assert_same_rows(stored_entries(spark, warehouse.stand_in_store, at(minutes=6)), entries)
     assert_same_rows(warehouse.analytics.events().select("event_id", "engagement_pct"), [(1, 0.02), (2, 0.1), (3, 0.1)])
     assert "lesson" in run(f"recent {where}")
 
@@ -59,6 +60,7 @@ def test_ingest_maintain_export_and_plan(spark, tmp_path, run):
     assert Warehouse(Folder(spark, tmp_path / "warehouse")).analytics.events().count() == 3
 
     run("maintain minute-counts --warehouse @warehouse --topic @topic --progress @counted --once")
+    run("compact --warehouse @warehouse")
     counts = MinuteCounts(Folder(spark, tmp_path / "warehouse" / "minute-counts")).result()
     assert_same_rows(counts.select("content_id", "event_count"), [(1, 1), (5, 2)])
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playtide.functions.clock import HOUR, minute_text, parse_instant, period_start, utc_date, utc_text
 from playtide.operators.enrich import enrich, with_metrics
-from playtide.operators.joins import lookup_join
+from playtide.operators.joins import lookup_join, rows_matching
 from playtide.runtime import materialize
 from playtide.schemas import EVENT
 from playtide.sources.topics import FolderTopic
@@ -90,6 +90,18 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_shuffled_lookup(spark):
     assert len({task for key, task in tuples(tasks) if key == 4}) >= 4
 
 
+@pytest.mark.parametrize("kind", ["bigint", "timestamp"])
+def test_a_lookup_in_a_large_table_pushes_its_key_range_into_the_scan(spark, kind):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # As seconds, these reach far beyond the years 1 and 9999.
+    stored = materialize(session.range(-9, 10).select((F.col("id") * 10**11).cast(kind).alias("key"), "id"))
+    found = rows_matching(stored, stored.where("id IN (-4, 3)").select("key"))
+    assert_same_rows(found.select("id"), [(-4,), (3,)])
+    assert "GreaterThanOrEqual(key," in found._jdf.queryExecution().executedPlan().toString()
+    assert rows_matching(stored, stored.where("id > 99").select("key")).isEmpty()
+
+
 def test_a_stream_can_be_enriched_directly(spark, folder):
     topic = FolderTopic(folder / "topic", EVENT)
     topic.publish(events_of(spark, [event(1, 1), event(2, 99)]))

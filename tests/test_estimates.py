@@ -18,8 +18,8 @@ from playtide.plans.reports import (
     content_flow_rank,
 )
 from playtide.reports.estimates import daily_reach_summaries, heavy_contents, weekly_reach
+from tests.brute_force import page_rank_by_loops
 from tests.support import START, assert_same_rows, run_sql, tuples
-from tests.test_skewed_operators import page_rank_by_loops
 
 
 def test_small_weekly_audiences_are_exact(spark, awkward_dir):

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from playtide.sinks.http import BestEffortPoster
-from playtide.sinks.stand_ins import FolderReceiver, FolderStore
+from playtide.sinks.stand_ins import FolderReceiver, FolderStore, received_calls, received_events, stored_entries
 from playtide.sources.topics import EARLIEST, LATEST, FolderTopic, KafkaTopic, from_kafka_records
 from playtide.storage.warehouse import Warehouse
 from playtide.streaming.fanout import FanOut
@@ -58,9 +58,9 @@ def setup(folder):
 def assert_delivered_once(spark, warehouse):
     assert_same_rows(warehouse.analytics.events().select("event_id", "content_id"), [(1, 1), (1, 2), (1, 1), (2, 1)])
     assert tuples(warehouse.quarantine.read(), "topic_offset", "reason") == [(3, "not_object")]
-    assert_same_rows(warehouse.stand_in_receiver.events(spark).select("event_id"), [(1,), (2,)])
+    assert_same_rows(received_events(spark, warehouse.stand_in_receiver).select("event_id"), [(1,), (2,)])
 
-    entries = {key: rest for key, *rest in tuples(warehouse.stand_in_store.entries(spark, at(minutes=8)))}
+    entries = {key: rest for key, *rest in tuples(stored_entries(spark, warehouse.stand_in_store, at(minutes=8)))}
     _, payload, expires_at = entries.pop("content:last:1")
     assert expires_at == at(minutes=67)
     assert json.loads(payload) == {
@@ -109,7 +109,7 @@ def test_a_restart_after_a_failure_between_destinations_loses_and_repeats_nothin
 def test_a_store_error_stops_the_job_before_anything_is_posted(spark, setup):
     with pytest.raises(StreamingQueryException):
         setup.run(setup.job(store=FolderStore("unreachable://store")), FIRST_BATCH + SECOND_BATCH)
-    assert setup.warehouse.stand_in_receiver.calls(spark).isEmpty()
+    assert received_calls(spark, setup.warehouse.stand_in_receiver).isEmpty()
     setup.run(setup.job())
     assert_delivered_once(spark, setup.warehouse)
 
@@ -120,7 +120,7 @@ def test_receiver_errors_are_logged_and_a_batch_of_repeats_makes_no_call(spark,
     setup.run(job, FIRST_BATCH)
     setup.run(job, SECOND_BATCH[:1])
     assert tuples(setup.warehouse.calls.read(), "event_id", "verdict") == [(1, "error_body")]
-    assert receiver.calls(spark).count() == 1
+    assert received_calls(spark, receiver).count() == 1
 
 
 def test_the_monitor_sees_the_backlog_drain(spark, setup, folder):

@@ -14,7 +14,7 @@ from playtide.operators.enrich import enrich
 from playtide.plans import specification
 from playtide.plans.delivery import http_post_best_effort
 from playtide.sinks.http import BestEffortPoster, DeliveryFailed, HttpReceiver, IdempotentSender, Reply, Request
-from playtide.sinks.stand_ins import FolderReceiver
+from playtide.sinks.stand_ins import FolderReceiver, received_calls
 from playtide.storage.analytics import as_backfilled
 from playtide.storage.table import Batch
 from playtide.storage.warehouse import Warehouse
@@ -55,7 +55,7 @@ def test_nothing_is_posted_without_events_or_for_a_finished_batch(spark, folder)
     warehouse = Warehouse(folder)
     poster = BestEffortPoster(warehouse.stand_in_receiver, warehouse.calls)
     poster.post(enriched_events(spark, []), Batch("test", 0))
-    assert warehouse.stand_in_receiver.calls(spark).isEmpty()
+    assert received_calls(spark, warehouse.stand_in_receiver).isEmpty()
     for _ in range(2):
         poster.post(enriched_events(spark, [1, 2]), Batch("test", 1))
         assert warehouse.calls.read().count() == 2

@@ -9,7 +9,7 @@ from playtide.operators.buckets import minute_buckets
 from playtide.operators.enrich import enrich
 from playtide.schemas import BOARD_SCORES
 from playtide.sinks.key_value import ENTRY, RedisStore
-from playtide.sinks.stand_ins import FolderStore
+from playtide.sinks.stand_ins import FolderStore, stored_entries
 from playtide.storage.analytics import as_backfilled
 from playtide.storage.table import Batch
 from playtide.storage.warehouse import Warehouse
@@ -31,7 +31,7 @@ def write(warehouse, row, written_at):
 
 
 def members(warehouse, key, as_of):
-    entries = tuples(warehouse.stand_in_store.entries(warehouse.folder.spark, as_of))
+    entries = tuples(stored_entries(warehouse.folder.spark, warehouse.stand_in_store, as_of))
     return {member: value for entry_key, member, value, _ in entries if entry_key == key}
 
 
@@ -71,7 +71,7 @@ def test_the_store_ends_the_same_for_any_order_and_repetition_of_writes(spark, f
             with store.connect() as put:
                 put(arrow_table(rows, ENTRY).to_batches()[0])
         expected = [("text", "", "new", None), ("set", "a", "10", later), ("set", "b", "1", later)]
-        assert_same_rows(store.entries(spark, at()), expected)
+        assert_same_rows(stored_entries(spark, store, at()), expected)
 
 
 def test_redis_gets_one_pipelined_script_call_per_entry(monkeypatch):

@@ -13,6 +13,7 @@ from playtide.operators.graphs import connected_components, page_rank
 from playtide.operators.overlap import linked_audiences, nearest_audiences
 from playtide.operators.quantiles import exact_percentiles
 from playtide.operators.sequences import Next, Previous, RunningTotal, scan_in_order
+from tests.brute_force import components_by_search, page_rank_by_loops
 from tests.support import assert_same_rows, at, frame, tuples
 
 
@@ -91,14 +92,6 @@ def memberships(spark, audiences):
     return frame(spark, rows * 2, "user_id bigint, content_id bigint")
 
 
-def components_by_search(nodes, edges):
-    component = {node: {node} for node in nodes}
-    for a, b in edges:
-        merged = component[a] | component[b]
-        component.update(dict.fromkeys(merged, merged))
-    return [(node, min(members), len(members)) for node, members in component.items()]
-
-
 @pytest.mark.parametrize("max_breadth", [0, 4, 30, 1000])
 def test_nearest_audiences_are_exact_whoever_counts_as_broad(spark, max_breadth):
     audiences = crawled_audiences(max_breadth)
@@ -139,18 +132,6 @@ def test_components_of_a_long_chain_a_star_and_loners(spark):
     assert_same_rows(found, components_by_search(nodes, edges))
 
 
-def page_rank_by_loops(edges, iterations):
-    nodes = {node for source, target, _ in edges for node in (source, target)}
-    dead_ends = nodes - {source for source, *_ in edges}
-    scores = dict.fromkeys(nodes, 1 / len(nodes))
-    for _ in range(iterations):
-        received = dict.fromkeys(nodes, sum(scores[node] for node in dead_ends) / len(nodes))
-        for source, target, share in edges:
-            received[target] += share * scores[source]
-        scores = {node: 0.15 / len(nodes) + 0.85 * amount for node, amount in received.items()}
-    return scores
-
-
 @pytest.mark.parametrize(
     "edges",
     [[(1, 2, 1.0), (2, 1, 0.25), (2, 3, 0.75), (3, 1, 1.0)], [(1, 2, 0.5), (1, 3, 0.5), (2, 3, 1.0), (4, 5, 1.0)]],
