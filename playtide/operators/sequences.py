@@ -149,4 +149,5 @@ def _with_stretch(rows: DataFrame, fingerprint: Column, position: Column, cuts:
         further = f"_stretch + {2**power}"
         step = F.expr(f"if(get(_cuts, {further} - 1) <= _position, {further}, _stretch)")
         searched = searched.withColumn("_stretch", step)
-    return searched.drop("_cuts", "_position")
+    # The generator keeps the optimizer from expanding the steps into each other, which takes exponential time.
+    return searched.drop("_cuts", "_position").withColumn("_stretch", F.explode(F.array("_stretch")))

@@ -1,6 +1,7 @@
 """The operators that split hot groups, against plain Python on data with such groups."""
 
 import random
+import time
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import permutations
@@ -57,6 +58,15 @@ def test_a_scan_spreads_one_long_group_over_many_tasks(spark, short_stretches):
     assert max(rows_per_task.values()) < 20_000 / 3
 
 
+def test_a_scan_with_thousands_of_stretches_is_planned_quickly(spark, short_stretches):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "5000")
+    scanned = scan_in_order(session.range(280_000), [], ["id"], number=RunningTotal(F.lit(1)))
+    began = time.monotonic()
+    scanned._jdf.queryExecution().executedPlan()
+    assert time.monotonic() - began < 30
+
+
 def test_percentiles_are_exact_in_groups_far_larger_than_the_sketch(spark):
     rng = random.Random(2)
     groups = {
