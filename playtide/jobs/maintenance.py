@@ -57,7 +57,7 @@ def repair_unmatched(analytics: AnalyticsTable, titles: DataFrame) -> int:
     """
 
     def retried(parts: list[Part]) -> DataFrame:
-        return enrich(analytics.scan(parts).drop("content_type", "length_seconds"), titles, origin=FROM_LOAD)
+        return enrich(analytics.scan(parts), titles, origin=FROM_LOAD)
 
     shards = [AnalyticsTable.UNMATCHED]
     if repaired := retried(analytics.parts(shards)).where(F.col("origin") != UNKNOWN_CONTENT).count():

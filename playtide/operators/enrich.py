@@ -12,7 +12,8 @@ FROM_CATALOG, FROM_LOAD, UNKNOWN_CONTENT = "catalog", "load", "none"
 
 
 def with_content(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add `content_type` and `length_seconds`, null where the catalog lacks the content."""
+    """Add or refresh `content_type` and `length_seconds`, null where the catalog lacks the content."""
+    rows = rows.drop("content_type", "length_seconds")
     joined = lookup_join(rows, catalog_columns(catalog), "content_id")
     return joined.select(*rows.columns, "content_type", "length_seconds")
 

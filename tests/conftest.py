@@ -15,10 +15,10 @@ from tests.support import write_tables
 def spark():
     """A session whose time zone is far from UTC and changes by half an hour, which no result may show.
 
-    Its Python workers can't import from the working directory, just like those of a cluster.
+    As on a cluster, a failed task is tried again and Python workers can't import from the working directory.
     """
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config(map=SESSION_SETTINGS)
         .config("spark.sql.session.timeZone", "Australia/Lord_Howe")
         .config("spark.sql.shuffle.partitions", "8")

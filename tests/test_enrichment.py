@@ -37,6 +37,12 @@ def test_metrics_of_known_cases(spark):
     assert_same_rows(enriched.select("content_id", "duration_ms", "engagement_seconds", "engagement_pct"), cases)
 
 
+def test_enriched_events_can_be_enriched_again(spark):
+    stored = enrich(events_of(spark, [event(1)]), catalog_of(spark))
+    refreshed = enrich(stored, catalog_of(spark, [(1, "clip", 14)]))
+    assert tuples(refreshed, "content_type", "engagement_pct") == [("clip", 0.5)]
+
+
 @FEW_EXAMPLES
 @given(st.lists(st.tuples(INTS, INTS.filter(bool) | st.sampled_from([-200, -1, 1, 8, 200])), min_size=50))
 def test_the_share_is_the_exact_quotient_rounded_away_from_zero(spark, pairs):

@@ -4,17 +4,17 @@ import sys
 import time
 import urllib.error
 from collections import defaultdict
-from contextlib import nullcontext
+from contextlib import contextmanager, nullcontext
 from http.client import BadStatusLine
 
 import pytest
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 from playtide.operators.enrich import enrich
 from playtide.plans import specification
 from playtide.plans.delivery import http_post_best_effort
 from playtide.sinks.http import BestEffortPoster, DeliveryFailed, HttpReceiver, IdempotentSender, Reply, Request
-from playtide.sinks.stand_ins import FolderReceiver, received_calls
+from playtide.sinks.stand_ins import FolderReceiver, received_calls, received_events
 from playtide.storage.analytics import as_backfilled
 from playtide.storage.table import Batch
 from playtide.storage.warehouse import Warehouse
@@ -39,6 +39,16 @@ class MoodyReceiver:
         return answers.get(request.request_key, Reply(200, '{"queued": true, "status": "ok"}'))
 
 
+class ReceiverOfLostTasks(FolderReceiver):
+    """Each task dies once, after the receiver has got all of its requests."""
+
+    @contextmanager
+    def connect(self):
+        with super().connect() as post:
+            yield post
+        assert TaskContext.get().attemptNumber() > 0
+
+
 def enriched_events(spark, ids):
     return as_backfilled(enrich(events_of(spark, map(event, ids)), catalog_of(spark)), at())
 
@@ -62,6 +72,14 @@ def test_nothing_is_posted_without_events_or_for_a_finished_batch(spark, folder)
     assert spark.read.parquet(warehouse.stand_in_receiver.path).count() == 1
 
 
+def test_a_rerun_task_repeats_its_requests_under_the_same_keys(spark, folder):
+    receiver, log = ReceiverOfLostTasks((folder / "receiver").path), Warehouse(folder).calls
+    BestEffortPoster(receiver, log, events_per_request=3).post(enriched_events(spark, range(200)), Batch("test", 0))
+    assert spark.read.parquet(receiver.path).count() == 2 * received_calls(spark, receiver).count()
+    for rows in (received_events(spark, receiver), log.read()):
+        assert_same_rows(rows.select("event_id"), list(zip(range(200))))
+
+
 def test_best_effort_posting_sends_each_streamed_event_once_in_bounded_arrays(spark, awkward_dir):
     rows = tuples(http_post_best_effort(spark, awkward_dir))
     expected = run_sql(awkward_dir, specification("backfill_gaps_after_stream"))
