@@ -24,10 +24,20 @@ def lookup_join(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     if fits_broadcast(facts):
         needed = dimension.join(F.broadcast(facts.select(key).distinct()), key, "left_semi")
         return facts.join(F.broadcast(needed), key, "left")
-    return _salted_join(facts, dimension, key)
+    return _salted_join(facts, dimension, key, "left")
 
 
-def _salted_join(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+def spread_join(facts: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+    """Inner-join facts with hot keys to a table that has a few rows per key.
+
+    That table is broadcast if it is within the session's limit. Otherwise hot keys are salted, as in `lookup_join`.
+    """
+    if fits_broadcast(partners):
+        return facts.join(F.broadcast(partners), key)
+    return _salted_join(facts, partners, key, "inner")
+
+
+def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str) -> DataFrame:
     salts = shuffle_width(facts.sparkSession)
     is_hot = F.col(key).isin(facts.stat.freqItems([key], HOT_KEY_SHARE).first()[0])
     # The salt depends only on the row, so a recomputed task sends each row where it went before.
@@ -35,7 +45,7 @@ def _salted_join(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
         facts.withColumn("_salt", salt)
-        .join(dimension.withColumn("_salt", every_salt), [key, "_salt"], "left")
+        .join(dimension.withColumn("_salt", every_salt), [key, "_salt"], how)
         .drop("_salt")
     )
 

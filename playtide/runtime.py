@@ -71,6 +71,11 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Abstra
     return session_settings(spark, unset)
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free the shuffle files of a block's actions as each ends, not at some later garbage collection."""
+    return session_defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def work_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new folder that all executors can reach, under the one named in `spark.checkpoint.dir`."""
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
