@@ -23,6 +23,10 @@ def derive(hashes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     return mix(hashes + (numbers + 1).astype(np.uint64) * GOLDEN)
 
 
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
 def bounds_of(lengths) -> np.ndarray:
     bounds = np.zeros(len(lengths) + 1, np.int64)
     np.cumsum(lengths, out=bounds[1:], dtype=np.int64)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtide.llm.arrays import as_lists, bounds_of, derive, flattened, owners, ranges, row_sums, run_bounds
+from playtide.llm.arrays import as_lists, bounds_of, derive, flattened, owners, ranges, row_sums, run_bounds, sigmoid
 from playtide.llm.documents import labelled_sample, texts
 from playtide.llm.tasks import Columns, map_slices
 from playtide.llm.words import BETWEEN_SPACES, NEWLINE, Words
@@ -98,10 +98,6 @@ def _neighbours(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return np.maximum(lines - 1, first), lines, np.minimum(lines + 1, last)
 
 
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)
-
-
 def forward_backward(evidence: np.ndarray, agreement: float, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each line's log-odds of being good, given the chain up to it and given the chain from it on.
 
@@ -136,7 +132,7 @@ class LineCrf:
         votes = np.concatenate([np.einsum("lf,fs->ls", _features(part), self.weights) for part in parts])
         evidence = self.evidence(votes, lines.bounds)
         forward, backward = forward_backward(evidence, self.agreement, lines.bounds)
-        return _sigmoid(forward + backward - evidence)
+        return sigmoid(forward + backward - evidence)
 
     def loss(self, features: np.ndarray, good: np.ndarray, bounds: np.ndarray) -> tuple[float, np.ndarray]:
         """The negative log-likelihood of labelled chains, and its gradient by the weights and the agreement."""
@@ -147,9 +143,9 @@ class LineCrf:
         before, after, agree = forward[later - 1], backward[later], good[later - 1] == good[later]
         log_total = np.logaddexp(before, self.agreement).sum() + np.logaddexp(forward[bounds[1:] - 1], 0).sum()
 
-        surplus = _sigmoid(forward + backward - evidence) - good
+        surplus = sigmoid(forward + backward - evidence) - good
         by_vote = np.column_stack([np.bincount(line, surplus, len(good)) for line in neighbours])
-        agreeing = _sigmoid(self.agreement + np.logaddexp(before + after, 0) - np.logaddexp(before, after))
+        agreeing = sigmoid(self.agreement + np.logaddexp(before + after, 0) - np.logaddexp(before, after))
         gradient = np.append(features.T @ by_vote, agreeing.sum() - agree.sum())
         return log_total - evidence[good].sum() - self.agreement * agree.sum(), gradient
 

@@ -1,8 +1,8 @@
 """Toxicity scores that see through disguised spelling.
 
-Texts are restored by `deobfuscation` and then scored by a noisy-OR over learned terms: each term
-that occurs makes the text toxic with a probability of its own. Harmless words weigh nothing, so an
-insult counts as much in a book as in a sentence. A term is a word or the first four to eight bytes of one.
+Texts are restored by `deobfuscation`, and each word then weighs as much as its strongest learned term:
+the word itself, or a stem of four to eight bytes. A logistic regression judges a text by its heaviest
+words. Harmless words weigh nothing, so insults aren't averaged away in a long text.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtide.llm.arrays import as_lists, derive, flattened, owners, row_sums, run_bounds, tally
+from playtide.llm.arrays import as_lists, derive, flattened, ranges, row_sums, run_bounds, sigmoid, tally
 from playtide.llm.deobfuscation import PIECE_SLICE_BYTES, Deobfuscator, learn_character_model
 from playtide.llm.documents import labelled_sample, texts, whole_text
 from playtide.llm.tasks import Columns, map_slices, shared, slice_ranges
@@ -24,14 +24,16 @@ from playtide.llm.words import ALPHANUMERIC, Words, shingles
 from playtide.runtime import materialize, materialize_measuring, use_all_cores
 
 STEM_BYTES = range(4, 9)
-WHOLE_WORD = STEM_BYTES[-1] + 1
 
-# A term is kept if it is this likely to be toxic rather than lucky, given that so many terms are toxic.
-MIN_CREDENCE, EXPECTED_TERMS = 0.25, 100
+# A term is kept if it is this likely to be toxic rather than lucky, given that about so many terms are toxic.
+MIN_CREDENCE, EXPECTED_TERMS = 0.1, 100
 
-# Before any example, a toxic term counts as seen in one toxic text and a tenth of a clean one.
-PRIOR_TOXIC, PRIOR_CLEAN = 1.0, 0.1
-EM_STEPS = 200
+# A term must take the share of toxic texts at least this far from the usual share towards 1.
+MIN_LEAN = 0.25
+
+# A text is judged by the weights of its heaviest distinct words, their sum over all, its length and a constant.
+HEAVIEST_WORDS = 4
+FEATURES = HEAVIEST_WORDS + 3
 
 # An example is no copy if it is the first to have this many of its min-hashes.
 ORIGINAL_HASHES, COPY_HASHES = 10, 16
@@ -39,41 +41,43 @@ ORIGINAL_HASHES, COPY_HASHES = 10, 16
 SCREEN_BITS = 20
 
 
-def _terms(words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each length of term, the text and the hash of every occurrence."""
-    text = words.texts_of_words()
-    yield WHOLE_WORD, text, words.hashes()
-    starts, lengths = words.starts, words.lengths
+def _terms(words: Words, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For whole words and for each length of stem, the numbers of the words that have such a term, and its hash."""
+    numbers, starts, lengths = np.arange(len(hashes)), words.starts, words.lengths
+    yield numbers, hashes
     for stem in STEM_BYTES:
-        long_enough = np.flatnonzero(lengths >= stem)
-        text, starts, lengths = text[long_enough], starts[long_enough], lengths[long_enough]
-        yield stem, text, derive(words.leading_bytes(starts, stem), np.array([-stem]))
+        longer = np.flatnonzero(lengths > stem)
+        numbers, starts, lengths = numbers[longer], starts[longer], lengths[longer]
+        yield numbers, derive(words.leading_bytes(starts, stem), np.array([-stem]))
 
 
 class Lexicon:
-    """Ascending term hashes, the probability with which each makes a text toxic, and that of a text without any."""
+    """The ascending hashes of the terms that lean towards toxic texts."""
 
-    def __init__(self, terms: np.ndarray, strengths: np.ndarray, leak: float):
-        self.terms, self.strengths, self.leak = terms, strengths, leak
+    def __init__(self, terms: np.ndarray):
+        self.terms = terms
         self._screen = np.zeros(1 << SCREEN_BITS, bool)
         self._screen[terms >> 64 - SCREEN_BITS] = True
 
-    def find(self, restored: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of the distinct terms in each text, and the bounds of the texts among them."""
-        found = []
-        for _, text, hashes in _terms(Words(restored, ALPHANUMERIC)):
-            likely = np.flatnonzero(self._screen[(hashes >> 64 - SCREEN_BITS).view(np.int64)])
-            term = np.searchsorted(self.terms, hashes[likely]).clip(max=len(self.terms) - 1)
-            found.append((text[likely] << 32 | term)[self.terms[term] == hashes[likely]])
-        pairs = tally(np.concatenate(found))[0]
-        return pairs & 0xFFFFFFFF, np.searchsorted(pairs >> 32, np.arange(len(restored) + 1))
-
-    def probabilities(self, found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        return _noisy_or(self.strengths, self.leak, found, bounds)
-
-
-def _noisy_or(strengths: np.ndarray, leak: float, found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    return 1 - (1 - leak) * np.exp(row_sums(np.log1p(-strengths)[found], bounds))
+    def features(self, restored: pa.Array, weights: np.ndarray, choices: np.ndarray) -> np.ndarray:
+        """A row of `FEATURES` for each text, whose terms weigh what the row `choices[text]` of `weights` says."""
+        words = Words(restored, ALPHANUMERIC)
+        hashes, text, heaviness = words.hashes(), words.texts_of_words(), np.zeros(len(words.starts))
+        for numbers, terms in _terms(words, hashes):
+            likely = np.flatnonzero(self._screen[(terms >> 64 - SCREEN_BITS).view(np.int64)])
+            term = np.searchsorted(self.terms, terms[likely]).clip(max=len(self.terms) - 1)
+            word = numbers[likely]
+            weight = weights[choices[text[word]], term] * (self.terms[term] == terms[likely])
+            heaviness[word] = np.maximum(heaviness[word], weight)
+
+        word = np.flatnonzero(heaviness)
+        word = word[np.unique(derive(hashes[word], text[word]), return_index=True)[1]]
+        word = word[np.lexsort((-heaviness[word], text[word]))]
+        place = ranges(0, np.bincount(text[word]))
+        heaviest, listed = np.zeros((len(restored), HEAVIEST_WORDS)), place < HEAVIEST_WORDS
+        heaviest[text[word[listed]], place[listed]] = heaviness[word[listed]]
+        total = np.log1p(np.bincount(text[word], heaviness[word], len(restored)))
+        return np.column_stack([heaviest, total, np.log10(words.counts + 100) - 2, np.ones(len(restored))])
 
 
 @dataclass(frozen=True)
@@ -82,13 +86,40 @@ class ToxicityModel:
 
     deobfuscator: Deobfuscator
     lexicon: Lexicon
+    term_weights: np.ndarray
+    coefficients: np.ndarray
 
     def score(self, values: pa.Array) -> np.ndarray:
-        scores = [np.zeros(0)]
+        log_odds = [np.zeros(0)]
         for part in slice_ranges(values, PIECE_SLICE_BYTES):
             restored = self.deobfuscator.restore(values[part])
-            scores += [self.lexicon.probabilities(*self.lexicon.find(restored[few])) for few in slice_ranges(restored)]
-        return np.concatenate(scores)
+            for few in map(restored.__getitem__, slice_ranges(restored)):
+                features = self.lexicon.features(few, self.term_weights[None], np.zeros(len(few), int))
+                log_odds.append((features * self.coefficients).sum(axis=1))
+        return sigmoid(np.concatenate(log_odds))
+
+
+@dataclass(frozen=True)
+class Background:
+    """How many terms the examples have, and the `usual` share of toxic texts among those with a term."""
+
+    terms: int
+    usual: float
+
+    def rate(self, toxic, clean):
+        return (toxic + self.usual) / (toxic + clean + 1)
+
+    def lean(self, toxic, clean):
+        return (self.rate(toxic, clean) - self.usual) / (1 - self.usual)
+
+    def evidence(self, toxic, clean, log):
+        """The log-odds that a term's own rate is no accident. Counts are columns or arrays, with a `log` to match."""
+        rate, prior = self.rate(toxic, clean), EXPECTED_TERMS / max(self.terms, 1000 * EXPECTED_TERMS)
+        return math.log(prior) + toxic * log(rate / self.usual) + clean * log((1 - rate) / (1 - self.usual))
+
+    def weights(self, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+        toxic, clean = np.maximum(toxic, 0), np.maximum(clean, 0)
+        return sigmoid(self.evidence(toxic, clean, np.log)) * np.maximum(self.lean(toxic, clean), 0)
 
 
 def restore_texts(docs: DataFrame, deobfuscator: Deobfuscator) -> DataFrame:
@@ -116,18 +147,26 @@ def train_toxicity_model(
     """
     deobfuscator = Deobfuscator(learn_character_model(docs))
     examples = _originals(materialize(_restored(labelled_sample(docs, labels, max_examples), deobfuscator)))
-    suspects = _suspect_terms(examples).orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
-    hashes = suspects["term"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    credence = 1 / (1 + np.exp(-suspects["evidence"].to_numpy()[order]))
-    unweighted = Lexicon(hashes[order], np.zeros(len(order)), 0.0)
+    counts, background = _term_counts(examples)
+    toxic, clean = F.col("toxic"), F.col("clean")
+    evidence = background.evidence(toxic, clean, F.log)
+    credible = (background.lean(toxic, clean) >= MIN_LEAN) & (evidence >= math.log(MIN_CREDENCE / (1 - MIN_CREDENCE)))
+    suspects = counts.where(credible).orderBy(evidence.desc(), "term").limit(max_terms).toArrow()
 
-    def find_terms(batch: pa.RecordBatch) -> Columns:
-        return batch["doc_id"], batch["label"], as_lists(*unweighted.find(batch["text"]))
+    ascending = np.argsort(suspects["term"].to_numpy().view(np.uint64))
+    terms, toxic, clean = (suspects[name].to_numpy()[ascending] for name in ("term", "toxic", "clean"))
+    lexicon = Lexicon(terms.view(np.uint64))
+    # An example is weighed without its own label, so the regression learns how the terms do on new texts.
+    left_out = np.stack([background.weights(toxic, clean - 1), background.weights(toxic - 1, clean)])
 
-    seen = map_slices(examples, find_terms, "doc_id bigint, label int, terms array<int>").toArrow().sort_by("doc_id")
-    strengths, leak = _fit_noisy_or(len(order), *flattened(seen["terms"]), seen["label"].to_numpy())
-    return ToxicityModel(deobfuscator, Lexicon(unweighted.terms, strengths * credence, leak))
+    def weigh_examples(batch: pa.RecordBatch) -> Columns:
+        features = lexicon.features(batch["text"], left_out, batch["label"].to_numpy())
+        return batch["doc_id"], batch["label"], as_lists(features.ravel(), FEATURES * np.arange(len(batch) + 1))
+
+    weighed = map_slices(examples, weigh_examples, "doc_id bigint, label int, features array<double>")
+    weighed = weighed.toArrow().sort_by("doc_id")
+    coefficients = _fit_logistic(flattened(weighed["features"])[0].reshape(-1, FEATURES), weighed["label"].to_numpy())
+    return ToxicityModel(deobfuscator, lexicon, background.weights(toxic, clean), coefficients)
 
 
 def _originals(examples: DataFrame) -> DataFrame:
@@ -142,53 +181,40 @@ def _originals(examples: DataFrame) -> DataFrame:
     return use_all_cores(examples.join(F.broadcast(originals), "doc_id"))
 
 
-def _suspect_terms(examples: DataFrame) -> DataFrame:
-    """Each `term` that leans far towards toxic texts, with the log-odds (`evidence`) that this is no accident."""
+def _term_counts(examples: DataFrame) -> tuple[DataFrame, Background]:
+    """For each `term`, the number of `toxic` and of `clean` examples that have it."""
 
     def count_terms(batch: pa.RecordBatch) -> Columns:
-        columns = []
-        for length, text, hashes in _terms(Words(batch["text"], ALPHANUMERIC)):
-            coded = pa.array(hashes.view(np.int64)).dictionary_encode()
-            pairs = tally(coded.indices.to_numpy().astype(np.int64) << 32 | text)[0]
-            bounds, text = run_bounds(pairs >> 32), pairs & 0xFFFFFFFF
-            sums = [row_sums(batch[name].to_numpy()[text], bounds, np.int64) for name in ("label", "mark")]
-            columns.append([coded.dictionary.to_numpy(), np.full(len(bounds) - 1, length), np.diff(bounds), *sums])
+        words, columns = Words(batch["text"], ALPHANUMERIC), []
+        text = words.texts_of_words()
+        for numbers, terms in _terms(words, words.hashes()):
+            coded = pa.array(terms.view(np.int64)).dictionary_encode()
+            pairs = tally(coded.indices.to_numpy().astype(np.int64) << 32 | text[numbers])[0]
+            bounds = run_bounds(pairs >> 32)
+            toxic = row_sums(batch["label"].to_numpy()[pairs & 0xFFFFFFFF], bounds)
+            columns.append([coded.dictionary.to_numpy(), toxic, np.diff(bounds) - toxic])
         return list(map(np.concatenate, zip(*columns)))
 
-    schema = "term bigint, length int, texts bigint, toxic bigint, marks bigint"
-    partial = map_slices(examples.withColumn("mark", F.hash("doc_id")), count_terms, schema, limit=PIECE_SLICE_BYTES)
-    counts = partial.groupBy("term", "length").agg(*(F.sum(name).alias(name) for name in ("texts", "toxic", "marks")))
-    counts, (terms, uses, toxic_uses) = materialize_measuring(counts, F.array(F.count("*"), F.sum("texts"), F.sum("toxic")))
-
-    usual = ((toxic_uses or 0) + 1) / ((uses or 0) + 2)
-    toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
-    rate = (toxic + PRIOR_TOXIC) / (F.col("texts") + PRIOR_TOXIC + PRIOR_CLEAN)
-    prior = math.log(EXPECTED_TERMS / max(terms, 100 * EXPECTED_TERMS))
-    evidence = prior + toxic * F.log(rate / usual) + clean * F.log((1 - rate) / (1 - usual))
-    credible = (rate > (1 + usual) / 2) & (evidence >= math.log(MIN_CREDENCE / (1 - MIN_CREDENCE)))
-    # Terms from the very same texts are one piece of evidence, for which the longest stands.
-    return (
-        counts.where(credible)
-        .groupBy("texts", "toxic", "marks")
-        .agg(F.max_by("term", F.struct("length", "term")).alias("term"))
-        .select("term", evidence.alias("evidence"))
-    )
-
-
-def _fit_noisy_or(terms: int, found: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
-    """Expectation-maximization. A stem that also starts harmless words loses its credit to the toxic words."""
-    strengths, leak = np.full(terms, 0.5), 0.01
-    text, uses = owners(np.diff(bounds)), np.bincount(found, minlength=terms)
-    for _ in range(EM_STEPS):
-        blame = toxic / _noisy_or(strengths, leak, found, bounds)
-        caused = strengths * np.bincount(found, blame[text], terms)
-        strengths = (caused + PRIOR_TOXIC) / (uses + PRIOR_TOXIC + PRIOR_CLEAN)
-        leak = (leak * blame.sum() + PRIOR_CLEAN) / (len(toxic) + PRIOR_TOXIC + PRIOR_CLEAN)
-    return strengths, float(leak)
+    partial = map_slices(examples, count_terms, "term bigint, toxic int, clean int", limit=PIECE_SLICE_BYTES)
+    sums = [F.coalesce(F.sum(name), F.lit(0)) for name in ("toxic", "clean")]
+    counts = partial.groupBy("term").agg(*sums).toDF("term", "toxic", "clean")
+    counts, (terms, toxic, clean) = materialize_measuring(counts, F.array(F.count("*"), *sums))
+    return counts, Background(terms, (toxic + 1) / (toxic + clean + 2))
+
+
+def _fit_logistic(features: np.ndarray, toxic: np.ndarray, penalty: float = 0.3, steps: int = 30) -> np.ndarray:
+    """Newton's method under an L2 penalty. One clean empty text is added, so that no examples mean no rejections."""
+    features, toxic = np.vstack([features, np.eye(FEATURES)[-1]]), np.append(toxic, 0)
+    coefficients = np.zeros(FEATURES)
+    for _ in range(steps):
+        expected = sigmoid(features @ coefficients)
+        curvature = features.T * (expected * (1 - expected)) @ features + penalty * np.eye(FEATURES)
+        coefficients -= np.linalg.solve(curvature, features.T @ (expected - toxic) + penalty * coefficients)
+    return coefficients
 
 
 def toxicity(spark: SparkSession, model: ToxicityModel, column: str = "text") -> Column:
-    """The score from 0 to 1 of a column of texts. A null or empty text scores like any other without a term."""
+    """The score from 0 to 1 of a column of texts. Null is empty, and scores like any short text without a term."""
     scorer = shared(spark, model)
 
     @F.arrow_udf("double")
