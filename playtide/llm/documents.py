@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtide.runtime import materialize, materialize_measuring, use_all_cores
+from playtide.runtime import materialize, use_all_cores
 
 
 def whole_text(column: str = "text") -> Column:
@@ -32,10 +32,14 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return _join_ids(named, shared_ids, "left_anti").union(chosen)
 
 
+def beside_texts(docs: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join documents to narrow rows about them by `doc_id`. These grow with the corpus, so they are hashed per task."""
+    return docs.join(notes.hint("shuffle_hash"), "doc_id", how)
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose `doc_id` is not among the rejected."""
-    ids, count = materialize_measuring(rejected.select("doc_id"), F.count("*"))
-    return _join_ids(docs, ids, "left_anti") if count else docs
+    """The documents, with all their columns, whose `doc_id` is not among the rejected. The texts aren't sorted."""
+    return _join_ids(docs, materialize(rejected.select("doc_id")).hint("shuffle_hash"), "left_anti")
 
 
 def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:

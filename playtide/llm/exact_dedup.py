@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtide.llm.arrays import as_binaries, owners, ranges
-from playtide.llm.documents import one_row_per_id, texts, without
-from playtide.llm.groups import beside_texts, in_shared_groups
+from playtide.llm.documents import beside_texts, one_row_per_id, texts, without
+from playtide.llm.groups import in_shared_groups
 from playtide.llm.tasks import Columns, map_slices
 from playtide.llm.words import end_to_end, text_bytes
 from playtide.runtime import materialize, materialize_measuring, shuffle_width

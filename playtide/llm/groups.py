@@ -29,8 +29,3 @@ def in_shared_groups(rows: DataFrame, key: str, **aggregates: Column) -> DataFra
     salted = rows.join(F.broadcast(hot), key, "left").select(*rows.columns, salt.alias("_salt"))
     replicas = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(replicas, [key, "_salt"]).drop("_salt")
-
-
-def beside_texts(docs: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
-    """Join documents to narrow rows about them by `doc_id`, without sorting the texts."""
-    return docs.join(F.broadcast(notes) if fits_broadcast(notes) else notes.hint("shuffle_hash"), "doc_id", how)

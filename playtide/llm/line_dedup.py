@@ -10,9 +10,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtide.llm.documents import one_row_per_id
+from playtide.llm.documents import beside_texts, one_row_per_id
 from playtide.llm.expressions import let
-from playtide.llm.groups import beside_texts, in_shared_groups
+from playtide.llm.groups import in_shared_groups
 from playtide.runtime import materialize, releasing_shuffles, use_all_cores
 
 

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from playtide.llm.arrays import as_lists, bounds_of, mix, owners, row_sums, tally_rows
 from playtide.llm.darts import dart_minhash
-from playtide.llm.documents import one_row_per_id, texts, without
-from playtide.llm.groups import beside_texts, in_shared_groups
+from playtide.llm.documents import beside_texts, one_row_per_id, texts, without
+from playtide.llm.groups import in_shared_groups
 from playtide.llm.tasks import Columns, map_slices
 from playtide.llm.words import BETWEEN_SPACES, Words, shingles
 from playtide.operators.graphs import connected_components
@@ -120,12 +120,12 @@ def find_near_duplicates(
         neighbours = in_shared_groups(neighbours, "pivot", cells=F.ceil(F.sum("load"))).drop("group_size")
         neighbours, crowded = materialize_measuring(neighbours, F.count_if(F.col("cells") > 1))
 
-        links = _verify(rows, _overlapping_cells(neighbours), similarity)
-        classes = _classes(links, limits)
+        candidates = materialize(beside_texts(rows, neighbours.select("doc_id"), "left_semi"))
+        classes = _classes(_verify(candidates, _overlapping_cells(neighbours), similarity), limits)
         if crowded:
-            doubtful = _doubtful(rows, neighbours.where("cells > 1"), classes, similarity)
+            doubtful = _doubtful(candidates, neighbours.where("cells > 1"), classes, similarity)
             stars = classes.where("doc_id != class_id").select("class_id", "doc_id")
-            classes = _classes(_verify(rows, _block_pairs(doubtful), similarity).union(stars), limits)
+            classes = _classes(_verify(candidates, _block_pairs(doubtful), similarity).union(stars), limits)
 
     labelled = _with_classes(sketches.select("doc_id"), classes)
     return labelled.withColumn("kept", F.col("doc_id") == F.col("class_id"))
