@@ -1,25 +1,26 @@
 """Forecasting each content's events for the next day.
 
-One linear regression for all contents predicts the logarithm of a day's count from the content's
-recent rates. Its examples come from pretending that each of the last days was still to come.
+The logarithm of a day's count is predicted as last week's daily rate plus a correction. One ridge
+regression for all contents learns that correction, with every earlier day of every content as an
+example. The fewer examples there are, the closer the penalty keeps the correction to zero.
 """
 
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtide.functions.clock import utc_date
-from playtide.runtime import materialize, materialize_measuring
+from playtide.runtime import materialize, scalars
 
-TRAINING_DAYS = 7
 LOOKBACK_DAYS = (1, 3, 7, 28)
+FEATURES = [f"{kind}_{days}" for kind in ("log_rate", "mean_log") for days in LOOKBACK_DAYS]
 
-# With fewer examples than this, the forecast is simply last week's daily rate.
-MIN_EXAMPLES = 50
+# An example weighs half as much for every so many days of its age.
+HALF_LIFE_DAYS = 7
+RIDGE_PENALTY = 5.0
 
 
 class ErrorReport(NamedTuple):
@@ -37,18 +38,12 @@ def forecast_day(events: DataFrame, day: date) -> DataFrame:
     `actual_events` counts whatever the events hold for that day, for judging the forecast later.
     """
     ago = F.datediff(F.lit(day), utc_date("event_ts"))
-    daily = materialize(events.where(ago >= 0).groupBy("content_id", ago.alias("days_ago")).count())
-    is_example = F.col("origin") > 0
-    cases, examples = materialize_measuring(_cases(daily), F.count_if(is_example))
-
-    log_forecast = F.col("log_rate_7")
-    if examples >= MIN_EXAMPLES:
-        features = [f"{kind}_{days}" for kind in ("log_rate", "mean_log") for days in LOOKBACK_DAYS]
-        training = cases.where(is_example).select(
-            array_to_vector(F.array(*features)).alias("features"), F.log1p("actual_events").alias("label")
-        )
-        fit = LinearRegression(solver="normal", regParam=1e-3).fit(training)
-        log_forecast = fit.intercept + sum(F.col(name) * float(w) for name, w in zip(features, fit.coefficients))
+    cases = materialize(_cases(events.where(ago >= 0).groupBy("content_id", ago.alias("days_ago")).count()))
+    is_example, baseline = F.col("days_ago") > 0, F.col("log_rate_7")
+    inputs = [F.lit(1.0), *map(F.col, FEATURES)]
+    recency = F.pow(0.5, F.col("days_ago") / HALF_LIFE_DAYS)
+    weights = _ridge(cases.where(is_example), inputs, F.log1p("actual_events") - baseline, recency)
+    log_forecast = baseline + sum(value * weight for value, weight in zip(inputs, weights))
     forecast = F.expm1(F.greatest(log_forecast, F.lit(0.0))).alias("forecast_events")
     return cases.where(~is_example).select("content_id", "previous_day_events", "actual_events", forecast)
 
@@ -62,26 +57,34 @@ def evaluate(forecasts: DataFrame) -> ErrorReport:
 
 
 def _cases(daily: DataFrame) -> DataFrame:
-    """A row per content and `origin`: the days between the day to predict and the real forecast day."""
-    origins = F.explode(F.sequence(F.lit(0), F.least("days_ago", F.lit(TRAINING_DAYS))))
-    lag, count = F.col("days_ago") - F.col("origin"), F.col("count")
-
-    def total(value: Column, first: int, last: int) -> Column:
-        return F.sum(F.when(lag.between(first, last), value).otherwise(0))
+    """A row per content and day after its first, with that day's count and the rates before it."""
+    counts = daily.groupBy("content_id").agg(
+        F.max("days_ago").alias("age"), F.map_from_entries(F.collect_list(F.struct("days_ago", "count"))).alias("counts")
+    )
+    calendar = counts.select("*", F.explode(F.sequence(F.lit(0), "age")).alias("days_ago"))
+    count = F.col("actual_events")
+    in_time = Window.partitionBy("content_id").orderBy(F.desc("days_ago"))
 
     def daily_mean(value: Column, days: int) -> Column:
         """A young content's mean covers only the days since its first event."""
-        return total(value, 1, days) / F.least(F.greatest(F.max(lag), F.lit(1)), F.lit(days))
+        return F.avg(value).over(in_time.rowsBetween(-days, -1))
 
     return (
-        daily.withColumn("origin", origins)
-        .groupBy("content_id", "origin")
-        .agg(
-            F.max(lag).alias("age"),
-            total(count, 0, 0).alias("actual_events"),
-            total(count, 1, 1).alias("previous_day_events"),
+        calendar.withColumn("actual_events", F.coalesce(F.try_element_at("counts", "days_ago"), F.lit(0)))
+        .select(
+            "content_id",
+            "days_ago",
+            count,
+            F.lag(count).over(in_time).alias("previous_day_events"),
             *(F.log1p(daily_mean(count, days)).alias(f"log_rate_{days}") for days in LOOKBACK_DAYS),
             *(daily_mean(F.log1p(count), days).alias(f"mean_log_{days}") for days in LOOKBACK_DAYS),
         )
-        .where(F.col("age") > 0)
+        .where(F.col("previous_day_events").isNotNull())
     )
+
+
+def _ridge(examples: DataFrame, inputs: list[Column], target: Column, weight: Column) -> list[float]:
+    """Weighted ridge regression. Spark sums the normal equations, whose size depends on the inputs alone."""
+    rows = (F.array(*(F.sum(weight * left * right) for right in (*inputs, target))) for left in inputs)
+    equations = np.nan_to_num(np.array(scalars(examples, *rows), dtype=float))
+    return np.linalg.solve(equations[:, :-1] + RIDGE_PENALTY * np.eye(len(inputs)), equations[:, -1]).tolist()

@@ -1,11 +1,11 @@
-"""Recommending unseen content from what other users discovered around the same titles.
+"""Recommending unseen content from the communities of taste that a user's history belongs to.
 
-Contents are related when users first meet them close together in their own order of discovery.
-That yields a fixed number of pairs per user and content, so training is linear in the history.
+Label propagation over every pair of a user and a content that they met sorts the contents into
+communities. It needs no pairs of contents, so training is linear in the history.
 
-A content's score for a user is its popularity plus the advice of the contents that they have seen.
-Contents without advice rank by popularity alone, so the exact best of all unseen contents are found
-among the advised ones and the head of the top list, without comparing every user with every content.
+Each content that a user has seen casts one vote, which its community shares out by audience. Some
+further votes go to all contents in the same way. Every list is thus ranked alike for all users, and
+the exact best of all unseen contents lie at the heads of the top list and of the user's communities.
 """
 
 from __future__ import annotations
@@ -13,25 +13,22 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtide.functions.arithmetic import quotient
 from playtide.operators.joins import lookup_join
 from playtide.operators.ranking import top_per_group
 from playtide.operators.sequences import RunningTotal, scan_in_order
-from playtide.runtime import materialize, materialize_measuring, shuffle_width, side_by_side
+from playtide.runtime import materialize, materialize_measuring
 
-# How many discoveries apart two contents may be, and how many related contents the model keeps.
-CONTEXT = 6
-RELATED_PER_CONTENT = 30
+PROPAGATION_STEPS = 4
 
-# Added to a content's number of pairs, so that a thinly observed content gives weaker advice.
-SHRINKAGE = 10
+# The votes for overall popularity, against one for each content that the user has seen.
+POPULARITY_VOTES = 10
 
-# The weight of overall popularity, against 1 for everything related to one seen content.
-POPULARITY_WEIGHT = 0.5
-
-_RANKS_PER_ROW = 1000
+_TOP_LIST = "all"
+_RANKS_PER_PAGE = 32
 _PAIR = ["user_id", "content_id"]
 
 
@@ -45,35 +42,35 @@ class HitReport(NamedTuple):
 
 @dataclass(frozen=True)
 class Recommender:
+    """`contents` have their audience (`degree`) and `community`; `pages` hold the ranked lists."""
+
     seen: DataFrame
-    popularity: DataFrame
-    related: DataFrame
+    contents: DataFrame
+    pages: DataFrame
 
     @classmethod
     def train(cls, events: DataFrame) -> Recommender:
-        discoveries = events.groupBy(*_PAIR).agg(F.min("event_ts").alias("met_at"))
-        seen, memberships = materialize_measuring(discoveries, F.count("*"))
-        popularity, related = side_by_side(
-            seen.sparkSession, lambda: materialize(_popularity(seen, memberships)), lambda: _related_contents(seen)
-        )
-        priors = popularity.select(F.col("content_id").alias("related_id"), "prior")
-        return cls(seen, popularity, materialize(related.join(priors, "related_id")))
+        seen, memberships = materialize_measuring(events.select(*_PAIR).distinct(), F.greatest(F.count("*"), F.lit(1)))
+        histories, audiences = (materialize(seen.groupBy(side).agg(F.count("*").alias("degree"))) for side in _PAIR)
+        contents = audiences.withColumn("community", F.col("content_id"))
+        for _ in range(PROPAGATION_STEPS):
+            users = _join_communities(seen, contents, histories, memberships)
+            contents = _join_communities(seen, users, audiences, memberships)
+        return cls(seen, contents, materialize(_ranked_pages(contents, memberships)))
 
     def recommend(self, places: int = 10) -> DataFrame:
         """Each known user's best unseen contents, or all of them if there are fewer than `places`."""
-        advised = self.seen.join(self.related, "content_id").select(
-            "user_id", F.col("related_id").alias("content_id"), "prior", "advice"
-        )
-        candidates = advised.unionByName(self._popular_candidates(places).withColumn("advice", F.lit(0.0)))
-        scored = candidates.groupBy(*_PAIR).agg((F.max("prior") + F.sum("advice")).alias("score"))
-        return self._best_unseen(scored, places)
+        tastes = lookup_join(self.seen, self.contents, "content_id").groupBy("user_id", "community").count()
+        tastes = tastes.withColumn("community", F.col("community").cast("string"))
+        candidates = self._heads(tastes.union(self._whole_histories()), places)
+        return self._best_unseen(candidates.groupBy(*_PAIR).agg(F.max("score").alias("score")), places)
 
     def most_popular(self, places: int = 10) -> DataFrame:
         """The baseline: each user's unseen contents with the largest audiences."""
-        return self._best_unseen(self._popular_candidates(places).withColumnRenamed("prior", "score"), places)
+        return self._best_unseen(self._heads(self._whole_histories(), places), places)
 
     def evaluate(self, recommendations: DataFrame, later_events: DataFrame, places: int = 10) -> HitReport:
-        known = later_events.select(*_PAIR).distinct().join(self.popularity, "content_id", "left_semi")
+        known = later_events.select(*_PAIR).distinct().join(self.contents, "content_id", "left_semi")
         met = known.join(self.seen, _PAIR, "left_anti")
         for name, lists in (("hit", recommendations), ("baseline_hit", self.most_popular(places))):
             met = met.join(lists.select(*_PAIR, F.lit(1).alias(name)), _PAIR, "left")
@@ -81,15 +78,22 @@ class Recommender:
         judged = users.join(self.seen.select("user_id").distinct(), "user_id")
         return HitReport(*judged.agg(F.count("*"), F.avg("hit"), F.avg("base")).first())
 
-    def _popular_candidates(self, places: int) -> DataFrame:
-        """For each user, enough of the top list that `places` remain once their seen contents are out."""
-        depths = self.seen.groupBy("user_id").agg((F.count("*") + places).alias("depth"))
-        # A user who has seen millions of contents needs as many ranks; blocks spread them over tasks.
-        blocks = depths.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW))))
-        blocks = blocks.repartition(shuffle_width(blocks.sparkSession), "user_id", "first")
-        ranks = F.sequence("first", F.least("depth", F.col("first") + _RANKS_PER_ROW - 1))
-        wanted = blocks.select("user_id", F.explode(ranks).alias("rank"))
-        return wanted.join(self.popularity, "rank").select(*_PAIR, "prior")
+    def _whole_histories(self) -> DataFrame:
+        return self.seen.groupBy("user_id", F.lit(_TOP_LIST).alias("community")).count()
+
+    def _heads(self, tastes: DataFrame, places: int) -> DataFrame:
+        """Enough of each list that `places` remain once the `count` that the user has seen of it is out."""
+        depth = F.col("count") + places
+        numbered = tastes.withColumn("number", F.explode(F.sequence(F.lit(0), quotient(depth - 1, _RANKS_PER_PAGE))))
+        on_page = F.least(depth - F.col("number") * _RANKS_PER_PAGE, F.lit(_RANKS_PER_PAGE)).cast("int")
+        votes = F.when(F.col("community") == _TOP_LIST, 0).otherwise(F.col("count"))
+        wanted = numbered.select("user_id", _page(F.col("number")), on_page.alias("on_page"), votes.alias("votes"))
+        score = F.col("votes") * F.col("share") + POPULARITY_VOTES * F.col("overall_share")
+        return (
+            lookup_join(materialize(wanted), self.pages, "page")
+            .select("user_id", "votes", F.inline(F.slice("entries", 1, F.col("on_page"))))
+            .select(*_PAIR, score.alias("score"))
+        )
 
     def _best_unseen(self, scored: DataFrame, places: int) -> DataFrame:
         unseen = scored.join(self.seen, _PAIR, "left_anti")
@@ -97,20 +101,29 @@ class Recommender:
         return best.select("user_id", "place", "content_id", "score")
 
 
-def _popularity(seen: DataFrame, memberships: int) -> DataFrame:
-    """The top list: contents by falling audience, ties by lowest id, with their share as a prior score."""
-    audiences = materialize(seen.groupBy("content_id").agg((-F.count("*")).alias("negated_users")))
-    ranked = scan_in_order(audiences, [], ["negated_users", "content_id"], rank=RunningTotal(F.lit(1)))
-    share = -F.col("negated_users") / max(memberships, 1)
-    return ranked.select("rank", "content_id", (POPULARITY_WEIGHT * share).alias("prior"))
+def _join_communities(seen: DataFrame, voters: DataFrame, joiners: DataFrame, memberships: int) -> DataFrame:
+    """Each user or content joins the community of the other side with which it has the most ties beyond chance."""
+    voter, joiner = voters.columns[0], joiners.columns[0]
+    ties = lookup_join(seen, _with_volumes(voters), voter).groupBy(joiner, "community", "volume").count()
+    surplus = F.col("count") - F.col("degree") * (F.col("volume") / memberships)
+    choice = F.max_by("community", F.struct(surplus, "community")).alias("community")
+    return materialize(lookup_join(ties, joiners, joiner).groupBy(joiner, "degree").agg(choice))
+
+
+def _with_volumes(members: DataFrame) -> DataFrame:
+    return lookup_join(members, members.groupBy("community").agg(F.sum("degree").alias("volume")), "community")
+
+
+def _ranked_pages(contents: DataFrame, memberships: int) -> DataFrame:
+    """The contents of each community, and of the top list, by falling audience and with ties by lowest id."""
+    in_communities = _with_volumes(contents).withColumn("community", F.col("community").cast("string"))
+    in_top_list = contents.withColumns({"community": F.lit(_TOP_LIST), "volume": F.lit(memberships)})
+    listed = materialize(in_communities.unionByName(in_top_list).withColumn("negated_degree", -F.col("degree")))
+    ranked = scan_in_order(listed, ["community"], ["negated_degree", "content_id"], rank=RunningTotal(F.lit(1)))
+    shares = (F.col("degree") / F.col("volume")).alias("share"), (F.col("degree") / memberships).alias("overall_share")
+    entries = F.sort_array(F.collect_list(F.struct("rank", "content_id", *shares))).alias("entries")
+    return ranked.groupBy(_page(quotient(F.col("rank") - 1, _RANKS_PER_PAGE))).agg(entries)
 
 
-def _related_contents(seen: DataFrame) -> DataFrame:
-    numbered = scan_in_order(seen, ["user_id"], ["met_at", "content_id"], step=RunningTotal(F.lit(1)))
-    nearby = F.array(*(F.col("step") + offset for offset in range(-CONTEXT, CONTEXT + 1) if offset))
-    context = numbered.select("user_id", F.explode(nearby).alias("step"), F.col("content_id").alias("related_id"))
-    pairs = materialize(numbered.join(context, ["user_id", "step"]).groupBy("content_id", "related_id").count())
-    totals = pairs.groupBy("content_id").agg(F.sum("count").alias("total"))
-    strongest = top_per_group(pairs, ["content_id"], [F.desc("count"), "related_id"], RELATED_PER_CONTENT)
-    advice = (F.col("count") / (F.col("total") + SHRINKAGE)).alias("advice")
-    return lookup_join(strongest, totals, "content_id").select("content_id", "related_id", advice)
+def _page(number: Column) -> Column:
+    return F.concat_ws("/", "community", number).alias("page")

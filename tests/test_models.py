@@ -117,6 +117,14 @@ def test_later_events_do_not_influence_the_forecast(spark, contents):
     assert np.allclose(sorted(tuples(without)), sorted(tuples(with_future)))
 
 
+def test_even_the_oldest_days_are_examples_for_the_forecast(spark):
+    def forecast(old_events):
+        rows = [event(0, 1, event_ts=at(days=-day)) for day in (1, 2, 60, *[50] * old_events)]
+        return tuples(demand.forecast_day(events_of(spark, rows), date(2026, 1, 8)), "forecast_events")
+
+    assert forecast(1) != forecast(30)
+
+
 def test_a_script_is_flagged_and_an_avid_viewer_is_not(spark):
     rng = random.Random(3)
 
