@@ -6,8 +6,11 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtide.operators.joins import lookup_join
-from playtide.runtime import materialize, materialize_measuring
+from playtide.operators.joins import lookup_join, spread_join
+from playtide.runtime import materialize, materialize_measuring, shuffle_width
+
+# A node's edges are split into lanes once they make up this share of an average task's.
+HOT_SHARE_OF_TASK = 0.125
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -30,50 +33,47 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges = _relabel(_relabel(edges, "source", merges[-1]), "target", merges[-1])
 
     # Later passes have fewer nodes, so they are folded into the earlier ones from the back.
-    labels = reduce(_followed_by, reversed([nodes.withColumn("label", F.col("node")), *merges]))
-    labelled = materialize(labels)
+    labelled = reduce(_followed_by, reversed([materialize(nodes.withColumn("label", F.col("node"))), *merges]))
     components = labelled.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup_join(labelled, components, "label").select("node", "component", "size")
 
 
 def _relabel(edges: DataFrame, end: str, merge: DataFrame) -> DataFrame:
-    return edges.join(merge.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("label", end)
+    return spread_join(edges, merge.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("label", end)
 
 
 def _followed_by(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    chained = earlier.join(later.toDF("label", "later_label"), "label", "left")
-    return chained.select("node", F.coalesce("later_label", "label").alias("label"))
+    chained = lookup_join(earlier, later.toDF("label", "later_label"), "label")
+    return materialize(chained.select("node", F.coalesce("later_label", "label").alias("label")))
 
 
-def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85, iterations_per_plan: int = 5) -> DataFrame:
+def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The `score` of each `node` after a fixed number of steps over edges (`source`, `target`, `share`).
 
-    A source's shares add up to 1. Dead ends give their score to all nodes alike. Their total is
-    carried by one extra node, the pool, which receives a copy of whatever flows into a dead end. So
-    an iteration is one join and one aggregate, with no global sum to wait for.
+    A source's shares add up to 1. Dead ends give their score to all nodes alike, so it is carried from
+    step to step as one number. The edges of a hub are split into lanes that each get a copy of its score.
     """
-    edges = materialize(edges)
-    ends = F.array(*(F.struct(F.col(end).alias("node"), F.lit(end).alias("end")) for end in ("source", "target")))
-    nodes = edges.select(F.inline(ends)).groupBy("node").agg(F.bool_and(F.col("end") == "target").alias("dead_end"))
-    nodes, (total, dead_ends) = materialize_measuring(nodes, F.array(F.count("*"), F.count_if("dead_end")))
+    edges, edge_count = materialize_measuring(edges, F.count("*"))
+    ends = edges.select(F.posexplode(F.array("target", "source")).alias("is_source", "node"))
+    lane_edges = max(HOT_SHARE_OF_TASK * edge_count / shuffle_width(edges.sparkSession), 1.0)
+    nodes = ends.groupBy("node").agg(F.ceil(F.sum("is_source") / lane_edges).alias("lanes"))
+    is_dead_end = F.col("lanes") == 0
+    nodes, (total, dead_ends) = materialize_measuring(nodes, F.array(F.count("*"), F.count_if(is_dead_end)))
+    scores = nodes.withColumn("score", F.lit(1 / max(total, 1)))
     if not total:
-        return nodes.select("node", F.lit(0.0).alias("score"))
-
-    # The pool is the node with a null id. Its edge to each node also delivers the constant term.
-    pool = F.lit(None).cast("bigint")
-    links = edges.select("source", "target", (damping * F.col("share")).alias("weight"), F.lit(0.0).alias("constant"))
-    links = links.union(nodes.select(pool, "node", F.lit(damping / total), F.lit((1 - damping) / total)))
-    into_dead_ends = lookup_join(links, nodes.withColumnRenamed("node", "target"), "target").where("dead_end")
-    links = links.unionByName(into_dead_ends.withColumn("target", pool).drop("dead_end"))
-    # A weightless loop keeps the pool in existence in a graph without dead ends.
-    one_row = edges.sparkSession.range(1, numPartitions=1)
-    links = materialize(links.union(one_row.select(pool, pool, F.lit(0.0), F.lit(0.0))))
-
-    scores = nodes.select("node", F.lit(1 / total).alias("score")).union(one_row.select(pool, F.lit(dead_ends / total)))
-    inflow = F.sum(F.col("weight") * F.col("score") + F.col("constant"))
-    for done in range(1, iterations + 1):
-        flows = links.join(scores, F.col("source").eqNullSafe(F.col("node")))
-        scores = flows.groupBy(F.col("target").alias("node")).agg(inflow.alias("score"))
-        if done % iterations_per_plan == 0:
-            scores = materialize(scores)
-    return scores.where(F.col("node").isNotNull())
+        return scores.drop("lanes")
+
+    lane = F.pmod(F.xxhash64("target"), F.col("lanes")).alias("lane")
+    links = materialize(lookup_join(edges, nodes.toDF("source", "lanes"), "source").select(*edges.columns, lane))
+    stranded = dead_ends / total
+    for _ in range(iterations):
+        every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
+        offers = scores.where(~is_dead_end).select(F.col("node").alias("source"), "score", every_lane)
+        flows = links.join(offers, ["source", "lane"]).select("target", F.lit(0), F.col("share") * F.col("score"))
+        score = (1 - damping + damping * stranded) / total + damping * F.sum("inflow")
+        arrivals = nodes.withColumn("inflow", F.lit(0.0)).union(flows).groupBy("node")
+        scores, stranded = materialize_measuring(
+            arrivals.agg(F.max("lanes").alias("lanes"), score.alias("score")),
+            F.sum(F.when(is_dead_end, F.col("score")).otherwise(0.0)),
+        )
+    return scores.drop("lanes")

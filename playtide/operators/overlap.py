@@ -4,6 +4,10 @@ A user with d contents is shared by d * d pairs. Up to a fixed breadth, users ar
 which is linear in the data. *Broad* users, such as a crawler that touches the whole catalog, are
 never expanded into their pairs. They are looked up for the candidates that could still qualify, and
 the pairs that share no one else are found through a few representatives per user.
+
+Where broad users differ, there are many representatives. A bit mask of each content's broadest users
+then bounds an overlap from both sides. Contents with neighbouring masks show cheaply how similar a
+partner must at least be, and a pair whose bound is lower is dropped in the task that looks at it.
 """
 
 from fractions import Fraction
@@ -11,13 +15,22 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtide.operators.joins import lookup_join
-from playtide.operators.ranking import top_per_group
+from playtide.functions.arithmetic import quotient
+from playtide.operators.graphs import connected_components
+from playtide.operators.joins import lookup_join, spread_join
+from playtide.operators.ranking import top_overall, top_per_group
 from playtide.operators.sequences import RunningTotal, scan_in_order
-from playtide.runtime import materialize, materialize_measuring, shuffle_width
+from playtide.runtime import materialize, materialize_measuring, scalars, shuffle_width
 
 MAX_DIRECT_BREADTH = 256
 
+# The users that have a bit in the masks, and the contents of neighbouring masks that are compared first.
+MASKED_USERS = 63
+NEIGHBOURS = 64
+
+# A broad user's contents look for partners in blocks of this many, until every task has a few blocks.
+SEEKERS_PER_BLOCK, BLOCKS_PER_TASK = 64, 4
+
 # Bounds are compared as doubles, and loosened by this factor so that rounding never prunes a pair.
 _ROUNDING = 1 - 1e-9
 
@@ -40,8 +53,9 @@ def nearest_audiences(
     pairs = _both_directions(audiences.direct_pairs())
     if audiences.any_broad:
         pairs = materialize(pairs)
-        floors = closest(pairs).where(F.col("place") == places).select("content_id", F.col("similarity").alias("floor"))
-        pairs = audiences.completed(pairs, materialize(floors), representatives=places + 1)
+        at_least = _greatest_overlaps(pairs.unionByName(audiences.neighbour_pairs().select(*pairs.columns)))
+        floors = closest(at_least).where(F.col("place") == places).select("content_id", F.col("similarity").alias("floor"))
+        pairs = audiences.completed(pairs, materialize(floors.withColumn("settled", F.lit(False))), places + 1)
     return closest(pairs).select(
         "content_id", "place", F.col("partner_id").alias("similar_content_id"), "shared_users", "similarity"
     )
@@ -51,14 +65,25 @@ def linked_audiences(
     events: DataFrame, min_shared: int, min_similarity: Fraction, max_breadth: int = MAX_DIRECT_BREADTH
 ) -> DataFrame:
     """Links (`content_id`, `partner_id`) that connect the same contents as all similar pairs would."""
-    audiences = _Audiences(events, min_shared, max_breadth)
-    pairs = audiences.direct_pairs(min_size_ratio=float(min_similarity))
-    if audiences.any_broad:
-        floors = audiences.sizes.select("content_id", F.lit(float(min_similarity)).alias("floor"))
-        pairs = audiences.completed(_both_directions(pairs), floors, representatives=1)
     shared = F.col("shared_users")
     similar = shared * min_similarity.denominator >= _in_either(shared) * min_similarity.numerator
-    return pairs.where((shared >= min_shared) & similar).select("content_id", "partner_id")
+
+    def links(pairs: DataFrame) -> DataFrame:
+        return pairs.where((shared >= min_shared) & similar).select("content_id", "partner_id")
+
+    audiences = _Audiences(events, min_shared, max_breadth)
+    pairs = audiences.direct_pairs(min_size_ratio=float(min_similarity))
+    if not audiences.any_broad:
+        return links(pairs)
+    # The largest cluster that neighbours already form needs no further links within it.
+    earlier = links(audiences.neighbour_pairs().where("partner_is_earlier"))
+    seeds = materialize(earlier.groupBy("content_id").agg(F.min("partner_id").alias("partner_id")))
+    contents = audiences.sizes.select(F.col("content_id").alias("node"))
+    clusters = materialize(connected_components(contents, seeds.toDF("source", "target")))
+    (largest,) = scalars(clusters, F.max(F.struct("size", "component"))["component"])
+    settled = (F.col("component") == largest).alias("settled")
+    floors = clusters.select(F.col("node").alias("content_id"), F.lit(float(min_similarity)).alias("floor"), settled)
+    return links(audiences.completed(_both_directions(pairs), floors, representatives=1)).union(seeds)
 
 
 class _Audiences:
@@ -72,6 +97,29 @@ class _Audiences:
         sizes = members.groupBy("content_id").agg(F.count("*").alias("users"), F.count("breadth").alias("broad_users"))
         self.sizes = materialize(sizes)
         self.members = lookup_join(members, self.sizes, "content_id").where(F.col("users") >= min_shared)
+        if self.any_broad:
+            broadest = top_overall(broad, [F.col("breadth"), F.bitwise_not("user_id")], MASKED_USERS)
+            bits = broadest.select("user_id", F.expr(f"shiftleft(1L, {MASKED_USERS} - place)").alias("bit"))
+            of_broad_users = self.members.where(F.col("breadth").isNotNull())
+            self.broad = materialize(of_broad_users.join(F.broadcast(bits), "user_id", "left").fillna(0, ["bit"]))
+
+    def neighbour_pairs(self) -> DataFrame:
+        """Pairs that lie close in the order of their masks, with the masked users they share: a lower bound."""
+        masks = materialize(self.broad.groupBy(*_SIDE).agg(F.sum("bit").alias("mask")))
+        ordered = scan_in_order(masks, [], ["mask", "users", "content_id"], position=RunningTotal(F.lit(1)))
+        # Each content is in two overlapping runs, so that none is cut off from its nearest neighbours.
+        run = F.explode(F.array(*(quotient(F.col("position"), NEIGHBOURS // 2) + shift for shift in (0, 1))))
+        contents = F.collect_list(F.struct(*_SIDE, "mask", "position")).alias("contents")
+        runs = ordered.withColumn("run", run).groupBy("run").agg(contents)
+        is_earlier = (F.col("other.position") < F.col("own.position")).alias("partner_is_earlier")
+        shared = F.bit_count(F.col("own.mask").bitwiseAND(F.col("other.mask"))).cast("bigint").alias("shared_users")
+        partner = (F.col("other")[name].alias(alias) for name, alias in zip(_SIDE, _PARTNER))
+        return (
+            runs.select("contents", F.explode("contents").alias("own"))
+            .select("own", F.explode("contents").alias("other"))
+            .select(*(f"own.{name}" for name in _SIDE), *partner, shared, is_earlier)
+            .where(F.col("content_id") != F.col("partner_id"))
+        )
 
     def direct_pairs(self, min_size_ratio: float = 0.0) -> DataFrame:
         """Pairs in one direction, with the number of users they share who aren't broad.
@@ -94,19 +142,20 @@ class _Audiences:
         )
 
     def completed(self, direct: DataFrame, floors: DataFrame, representatives: int) -> DataFrame:
-        """Whole overlaps of the pairs whose similarity can reach their content's floor, 0 if it has none."""
-        broad = materialize(self.members.where(F.col("breadth").isNotNull()))
-        found = self._pairs_through_broad_users(broad, floors, representatives).withColumn("shared_users", F.lit(0))
-        pairs = direct.unionByName(found).groupBy(*_SIDE, *_PARTNER).agg(F.max("shared_users").alias("shared_users"))
+        """Whole overlaps of the pairs whose similarity can reach their content's `floor`, 0 if it has none.
+
+        Contents that are `settled` look for no partners, though others still find them.
+        """
+        found = self._pairs_through_broad_users(floors, representatives).withColumn("shared_users", F.lit(0))
+        pairs = _greatest_overlaps(direct.unionByName(found))
 
         at_best = F.col("shared_users") + F.least("broad_users", "partner_broad_users")
         can_qualify = (at_best >= self.min_shared) & (_similarity(at_best) >= _floor())
-        candidates = materialize(pairs.join(floors, "content_id", "left").where(can_qualify).drop("floor"))
-        return candidates.join(_shared_broad_users(candidates, broad), ["content_id", "partner_id"], "left").withColumn(
-            "shared_users", F.col("shared_users") + F.coalesce("shared_broad_users", F.lit(0))
-        )
+        candidates = materialize(pairs.join(floors, "content_id", "left").where(can_qualify).drop("floor", "settled"))
+        counted = candidates.join(_shared_broad_users(candidates, self.broad), ["content_id", "partner_id"], "left")
+        return counted.withColumn("shared_users", F.col("shared_users") + F.coalesce("shared_broad_users", F.lit(0)))
 
-    def _pairs_through_broad_users(self, broad: DataFrame, floors: DataFrame, representatives: int) -> DataFrame:
+    def _pairs_through_broad_users(self, floors: DataFrame, representatives: int) -> DataFrame:
         """Candidates among the pairs that share only broad users.
 
         Take the narrowest user that such a pair shares. The overlap then depends only on which even
@@ -117,19 +166,39 @@ class _Audiences:
         # A sum of 100-bit hashes stands for the set of users so far.
         high, low = F.xxhash64("user_id"), F.shiftrightunsigned(F.xxhash64("user_id", F.lit(1)), 28)
         ranked = scan_in_order(
-            broad.withColumn("narrowness", -F.col("breadth")),
+            self.broad.withColumn("narrowness", -F.col("breadth")),
             ["content_id"],
             ["narrowness", "user_id"],
             users_so_far=RunningTotal(F.lit(1)),
+            mask=RunningTotal(F.col("bit")),
             high_hash=RunningTotal(high.cast("decimal(28,0)")),
             low_hash=RunningTotal(low.cast("decimal(28,0)")),
         )
         ranked = materialize(ranked.where(F.col("users_so_far") >= self.min_shared))
-        offered = top_per_group(ranked, ["user_id", "high_hash", "low_hash"], ["users", "content_id"], representatives)
-        partners = offered.select("user_id", *(F.col(name).alias(alias) for name, alias in zip(_SIDE, _PARTNER)))
-        seeking = ranked.join(floors, "content_id", "left").where(F.col("users_so_far") >= F.col("users") * _floor())
-        pairs = seeking.join(partners, "user_id").where(F.col("content_id") != F.col("partner_id"))
-        return pairs.select(*_SIDE, *_PARTNER)
+        unmasked = (F.col("users_so_far") - F.bit_count("mask")).alias("unmasked")
+        ranked = lookup_join(ranked, floors, "content_id").fillna(False, ["settled"]).select("*", unmasked)
+
+        alike = ["user_id", "high_hash", "low_hash", "settled"]
+        offered = top_per_group(ranked, alike, ["users", "content_id"], representatives)
+        seeking = ranked.where(~F.col("settled") & (F.col("users_so_far") >= F.col("users") * _floor()))
+        most_blocks = BLOCKS_PER_TASK * shuffle_width(ranked.sparkSession)
+        blocks = F.least(F.ceil(F.col("breadth") / SEEKERS_PER_BLOCK), F.lit(most_blocks))
+        seeking = seeking.withColumn("block", F.pmod(F.xxhash64("content_id"), blocks))
+        partners = offered.select(
+            "user_id",
+            F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
+            *(F.col(name).alias(alias) for name, alias in zip(_SIDE, _PARTNER)),
+            *(F.col(name).alias(f"partner_{name}") for name in ("mask", "unmasked")),
+        )
+        # This bound is below both sides' users so far, so it also filters by prefix and by length.
+        at_best = F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask"))) + F.least("unmasked", "partner_unmasked")
+        promising = (at_best >= self.min_shared) & (_similarity(at_best) >= _floor())
+        pairs = seeking.repartition(shuffle_width(ranked.sparkSession), "user_id", "block").join(partners, ["user_id", "block"])
+        return pairs.where((F.col("content_id") != F.col("partner_id")) & promising).select(*_SIDE, *_PARTNER)
+
+
+def _greatest_overlaps(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(*_SIDE, *_PARTNER).agg(F.max("shared_users").alias("shared_users"))
 
 
 def _shared_broad_users(pairs: DataFrame, broad: DataFrame) -> DataFrame:
@@ -142,7 +211,7 @@ def _shared_broad_users(pairs: DataFrame, broad: DataFrame) -> DataFrame:
         F.when(fewer_here, F.col("partner_id")).otherwise(F.col("content_id")).alias("probed"),
     )
     return (
-        sides.join(broad.select(F.col("content_id").alias("walked"), "user_id"), "walked")
+        spread_join(sides, broad.select(F.col("content_id").alias("walked"), "user_id"), "walked")
         .join(broad.select(F.col("content_id").alias("probed"), "user_id"), ["probed", "user_id"], "left_semi")
         .groupBy("content_id", "partner_id")
         .agg(F.count("*").alias("shared_broad_users"))

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from playtide.functions.arithmetic import sums
 from playtide.functions.clock import period_index, shifted
+from playtide.runtime import shuffle_width
+
+LANES_PER_TASK = 4
 
 
 def merge_spans(pieces: DataFrame, key: str, silence: timedelta, totals: Sequence[str]) -> DataFrame:
@@ -19,15 +22,19 @@ def merge_spans(pieces: DataFrame, key: str, silence: timedelta, totals: Sequenc
     pieces, in any order, which is what lets a stream keep it as state.
 
     Pieces that begin in the same slot of the length of `silence` always share a span. So only one
-    row per key and slot is sorted, however many events the key has.
+    row per key, slot and lane is sorted, however many events the key has. The lanes spread the
+    contents of a busy slot, such as the current minute, over all tasks.
     """
-    slotted = pieces.withColumn("slot", period_index("first_at", silence))
-    slots = slotted.groupBy(key, "slot").agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+    lane = F.pmod(F.xxhash64("content_id"), F.lit(LANES_PER_TASK * shuffle_width(pieces.sparkSession)))
+    slotted = pieces.withColumns({"slot": period_index("first_at", silence), "lane": lane})
+    place = [key, "slot", "lane"]
+    slots = slotted.groupBy(*place).agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
 
-    in_time = Window.partitionBy(key).orderBy("slot")
+    in_time = Window.partitionBy(key).orderBy("first_at", "lane")
     quiet_from = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(quiet_from.isNull() | (F.col("first_at") >= shifted(quiet_from, silence)), F.col("first_at"))
-    opened = slots.withColumn("first_at", F.max(opening).over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+    opened_at = F.max(opening).over(in_time.rowsBetween(Window.unboundedPreceding, 0))
+    opened = slots.select(*place, opened_at.alias("first_at"), "last_at")
     spans = opened.withColumn("last_at", F.max("last_at").over(Window.partitionBy(key, "first_at")))
-    placed = slotted.drop("first_at", "last_at").join(spans, [key, "slot"])
+    placed = slotted.drop("first_at", "last_at").join(spans, place)
     return placed.groupBy(key, "content_id", "first_at", "last_at").agg(*sums(*totals))

@@ -6,10 +6,12 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from playtide.operators import sequences
+from playtide.operators import overlap, sequences
+from playtide.operators.buckets import bucket_lives, bucket_writes
 from playtide.operators.graphs import connected_components, page_rank
 from playtide.operators.overlap import linked_audiences, nearest_audiences
 from playtide.operators.quantiles import exact_percentiles
@@ -134,6 +136,40 @@ def test_crawlers_of_a_large_catalog_yield_only_a_linear_number_of_links(spark):
     assert linked_audiences(crawled, 3, Fraction(1, 5)).count() == 20_000 - 1
 
 
+def test_many_different_broad_users_yield_few_candidates_and_exact_neighbours(spark, monkeypatch):
+    seen = np.random.default_rng(1).random((1200, 24)) < 0.5
+    events = frame(spark, np.argwhere(seen).tolist(), "content_id bigint, user_id bigint")
+    shared = seen.astype(int) @ seen.T
+    similarity = shared / (seen.sum(axis=1)[:, None] + seen.sum(axis=1) - shared) - 2 * np.eye(len(seen))
+    nearest = np.argsort(-similarity, axis=1, kind="stable")[:, :10]
+
+    candidates, verify = [], overlap._shared_broad_users
+    monkeypatch.setattr(overlap, "_shared_broad_users", lambda *sides: candidates.append(sides[0].count()) or verify(*sides))
+    found = nearest_audiences(events).select("content_id", "place", "similar_content_id")
+    assert_same_rows(found, [(content, place + 1, other) for (content, place), other in np.ndenumerate(nearest)])
+    links = tuples(linked_audiences(events, 3, Fraction(1, 5)))
+    assert {size for *_, size in components_by_search(range(1200), links)} == {1200}
+    assert candidates[0] < 0.1 * 1200**2 and candidates[1] < 5 * 1200
+
+
+def test_the_members_of_one_busy_minute_join_in_many_tasks(spark):
+    rows = [(content_id, at(), at()) for content_id in range(5000)]
+    events = frame(spark, rows, "content_id bigint, event_ts timestamp, arrived_at timestamp")
+    plan = bucket_lives(bucket_writes(events))._jdf.queryExecution().optimizedPlan().toString()
+    assert "lane" in next(line for line in plan.splitlines() if "Join" in line)
+    assert set(tuples(bucket_lives(bucket_writes(events)), "first_at", "last_at", "event_count")) == {(at(), at(), 1)}
+
+
+def test_components_and_ranks_of_a_hub_are_right_when_its_edges_are_split(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    edges = [(0, n, 1 / 400) for n in range(1, 401)] + [(n, 0, 1.0) for n in range(1, 50)] + [(500, 501, 1.0)]
+    table = frame(session, edges, "source bigint, target bigint, share double")
+    assert dict(tuples(page_rank(table, iterations=3))) == pytest.approx(page_rank_by_loops(edges, 3), rel=1e-12)
+    found = connected_components(frame(session, zip(range(502)), "node bigint"), table.drop("share"))
+    assert_same_rows(found, components_by_search(range(502), [edge[:2] for edge in edges]))
+
+
 def test_components_of_a_long_chain_a_star_and_loners(spark):
     nodes = range(-5, 600)
     edges = [(n, n + 1) for n in range(300)] + [(500, n) for n in range(400, 520)] + [(-2, -1), (-1, -2)]
