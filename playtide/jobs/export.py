@@ -1,31 +1,51 @@
 """Exporting the history for consumers that replay it event by event."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtide.operators.sequences import Next, RunningTotal, scan_in_order
-from playtide.runtime import shuffle_width
+from playtide.runtime import materialize, shuffle_width
 
 # Spark pads the number in a file's name to five digits, so more files than this wouldn't sort by name.
 MAX_FILES = 100_000
 
 
-def replay_order(events: DataFrame) -> DataFrame:
-    """Number the events by ascending id, overall in `seq` and per content in `counter_after`.
+def export_in_order(events: DataFrame, path: str) -> DataFrame:
+    """Write Parquet files to a new folder that, read in name order, give ascending ids.
 
-    `ends_as_latest` marks the event that a replay leaves as its content's latest.
+    Events are numbered overall in `seq` and per content in `counter_after`. `ends_as_latest` marks the
+    event that a replay leaves as its content's latest. The events are shuffled twice: into ranges of
+    ids, and then to one task per range, along with the counts of what lies before it.
     """
-    one = F.lit(1)
-    counted = scan_in_order(events, ["content_id"], ["event_id"], counter_after=RunningTotal(one), followed=Next(one))
-    numbered = scan_in_order(counted, [], ["event_id"], seq=RunningTotal(one))
-    ends_as_latest = F.col("followed").isNull().alias("ends_as_latest")
-    return numbered.select(*events.columns, "seq", "counter_after", ends_as_latest)
-
-
-def export_in_order(events: DataFrame, path: str) -> DataFrame:
-    """Write Parquet files to a new folder that, read in name order, give ascending `seq`."""
     spark = events.sparkSession
-    ordered = replay_order(events)
-    ranges = ordered.repartitionByRange(min(shuffle_width(spark), MAX_FILES), "seq")
-    ranges.sortWithinPartitions("seq").write.option("maxRecordsPerFile", 0).parquet(path)
-    return spark.read.schema(ordered.schema).parquet(path)
+    files = min(shuffle_width(spark), MAX_FILES)
+    ranged = materialize(events.repartitionByRange(files, "event_id").withColumn("file", F.spark_partition_id()))
+
+    # The counts come as rows without an id, which sort first. Those without a content count all events.
+    rows = ranged.withColumns({"overall_step": F.lit(1), "content_step": F.lit(1)})
+    rows = rows.unionByName(_counts_before(ranged), allowMissingColumns=True).repartitionById(files, "file")
+    so_far = Window.orderBy("event_id").rowsBetween(Window.unboundedPreceding, 0)
+    of_content = so_far.partitionBy("file", "content_id")
+    numbered = (
+        rows.withColumn("counter_after", F.sum("content_step").over(of_content))
+        .withColumn("ends_as_latest", F.col("counter_after") == F.max("content_total").over(of_content))
+        .withColumn("seq", F.sum("overall_step").over(so_far.partitionBy("file")))
+        .where(F.col("event_id").isNotNull())
+        .sortWithinPartitions("file", "event_id")
+        .select(*events.columns, "seq", "counter_after", "ends_as_latest")
+    )
+    numbered.write.option("maxRecordsPerFile", 0).parquet(path)
+    return spark.read.schema(numbered.schema).parquet(path)
+
+
+def _counts_before(ranged: DataFrame) -> DataFrame:
+    """For each file, the events in earlier files: of each of its contents, and of all together."""
+    counts = ranged.groupingSets([("file", "content_id"), ("file",)], "file", "content_id").count()
+    by_file = Window.partitionBy("content_id").orderBy("file")
+    earlier = F.sum("count").over(by_file.rowsBetween(Window.unboundedPreceding, -1))
+    return counts.select(
+        "file",
+        "content_id",
+        F.when(F.col("content_id").isNull(), earlier).alias("overall_step"),
+        earlier.alias("content_step"),
+        F.sum("count").over(Window.partitionBy("content_id")).alias("content_total"),
+    )

@@ -57,3 +57,11 @@ def test_the_newest_events_need_no_sort(physical_plans):
 def test_nothing_runs_in_one_task_or_joins_everything_with_everything(physical_plans, name):
     plans = physical_plans(name)
     assert not any(step in plans for step in ("SinglePartition", "CartesianProduct", "NestedLoopJoin"))
+
+
+def test_the_export_reads_the_source_once_and_shuffles_its_events_twice(physical_plans):
+    plans = physical_plans("ordered_replay_export").splitlines()
+    assert sum("FileScan" in line and "engagement_events" in line for line in plans) == 1
+    of_counts = ("hashpartitioning(content_id", "hashpartitioning(file#")
+    shuffles = [line for line in plans if "Exchange" in line]
+    assert len(shuffles) == 4 and sum(not any(keys in line for keys in of_counts) for line in shuffles) == 2
