@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playtide.functions.clock import is_live, shifted
 from playtide.operators.joins import lookup_join
-from playtide.runtime import materialize_measuring, scalars
+from playtide.runtime import materialize, materialize_measuring, scalars
 from playtide.schemas import ARRIVAL_ORDER, EVENT_VALUES
 
 
@@ -92,4 +92,5 @@ def _spaced_copies(copies: DataFrame, lifetime: timedelta) -> DataFrame:
         if not unfinished:
             return reduce(DataFrame.unionByName, accepted).select(*copies.columns)
         open_ids = firsts.where(F.col("free_at").isNotNull()).select("event_id", "free_at")
-        remaining = lookup_join(copies, open_ids, "event_id").where(F.col("arrived_at") >= F.col("free_at"))
+        later = lookup_join(remaining, open_ids, "event_id").where(F.col("arrived_at") >= F.col("free_at"))
+        remaining = materialize(later.drop("free_at"))

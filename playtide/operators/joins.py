@@ -1,5 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +11,9 @@ from playtide.runtime import fits_broadcast, scalars, shuffle_width
 # Keys with at least this share of the rows are salted, so there are at most 1 / share of them.
 HOT_KEY_SHARE = 0.002
 
+# The range of a lookup's keys is cut into at most about this many cells, and the empty ones aren't read.
+KEY_CELLS = 64
+
 
 def lookup_join(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Left-join facts to a dimension that has at most one row per key.
@@ -53,18 +59,25 @@ def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str) ->
 def rows_matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The stored rows that agree with some row of `keys` in all of its columns.
 
-    For a large table, the range of the first key column is pushed into the scan. Ids and times rise
-    with arrival, so a batch's lookup skips most older files by their statistics.
+    For a large table, the stretches that the first key column covers are pushed into the scan. Ids and
+    times rise with arrival, so a lookup skips, by their statistics, the files and pages that lie before a
+    batch or between it and a straggler.
     """
     if not fits_broadcast(stored):
-        stored = stored.where(_in_range_of(keys))
+        stored = stored.where(_in_stretches_of(keys))
     wanted = keys if fits_broadcast(keys) else keys.distinct()
     return stored.join(wanted, keys.columns, "left_semi").select(*stored.columns)
 
 
-def _in_range_of(keys: DataFrame) -> Column:
+def _in_stretches_of(keys: DataFrame) -> Column:
     leading, kind = keys.dtypes[0]
     # A client's clock can lie outside the years that Python knows, so times travel as numbers.
     to_number, from_number = (F.unix_micros, F.timestamp_micros) if kind == "timestamp" else (F.col, F.lit)
-    bounds = scalars(keys, F.min(to_number(leading)), F.max(to_number(leading)))
-    return F.col(leading).between(*(from_number(F.lit(bound).cast("bigint")) for bound in bounds))
+    number = to_number(leading)
+    lowest, highest = scalars(keys, F.min(number), F.max(number))
+    if lowest is None:
+        return F.lit(False)
+    cell = F.shiftright(number, ((highest - lowest) // KEY_CELLS).bit_length())
+    stretches = keys.where(number.isNotNull()).groupBy(cell).agg(F.min(number), F.max(number)).collect()
+    inside = (F.col(leading).between(*(from_number(F.lit(end).cast("bigint")) for end in ends)) for _, *ends in stretches)
+    return reduce(operator.or_, inside)

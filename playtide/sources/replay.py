@@ -17,22 +17,26 @@ Cuts = Sequence[datetime | int]
 # A slice becomes one micro-batch, which is cached, so it is sized to the cluster. Beyond that, a
 # complete archive gains nothing from many small batches.
 SLICE_BYTES_PER_CORE = 128 * 2**20
-MIN_SLICES, MAX_SLICES = 2, 256
+MIN_SLICES = 2
 
 
 def even_cuts(rows: DataFrame, order: str, slices: int | None = None) -> Cuts:
     """The values that divide rows into slices of about equal size."""
     if slices is None:
         slice_bytes = SLICE_BYTES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-        slices = min(max(estimated_bytes(rows) // slice_bytes + 1, MIN_SLICES), MAX_SLICES)
+        slices = max(estimated_bytes(rows) // slice_bytes + 1, MIN_SLICES)
     if slices < 2:
         return []
     return scalars(rows, F.percentile_approx(order, [n / slices for n in range(1, slices)], 100 * slices))[0] or []
 
 
-def slice_number(order: str, cuts: Cuts) -> Column:
-    """The slice that a row belongs to, from 0. A row that equals a cut comes after it."""
-    return F.coalesce(*(F.when(F.col(order) < cut, number) for number, cut in enumerate(cuts)), F.lit(len(cuts)))
+def slice_number(order: str, cuts: Cuts, first: int = 0) -> Column:
+    """The slice that a row belongs to, by binary search. A row that equals a cut comes after it."""
+    if not cuts:
+        return F.lit(first)
+    middle = len(cuts) // 2
+    later = slice_number(order, cuts[middle + 1 :], first + middle + 1)
+    return F.when(F.col(order) < cuts[middle], slice_number(order, cuts[:middle], first)).otherwise(later)
 
 
 def release_slices(rows: DataFrame, order: str, cuts: Cuts, topic: FolderTopic) -> Iterator[int]:

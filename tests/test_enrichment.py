@@ -108,6 +108,17 @@ def test_a_lookup_in_a_large_table_pushes_its_key_range_into_the_scan(spark, kin
     assert rows_matching(stored, stored.where("id > 99").select("key")).isEmpty()
 
 
+def test_a_straggler_does_not_make_a_lookup_read_what_lies_between(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.range(20_000, numPartitions=20).write.parquet(str(tmp_path / "stored"))
+    found = rows_matching(session.read.parquet(str(tmp_path / "stored")), frame(session, [(3,), (19_990,)], "id bigint"))
+    assert sorted(found.collect()) == [(3,), (19_990,)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 2_000
+
+
 def test_a_stream_can_be_enriched_directly(spark, folder):
     topic = FolderTopic(folder / "topic", EVENT)
     topic.publish(events_of(spark, [event(1, 1), event(2, 99)]))
