@@ -46,7 +46,9 @@ class Grams:
 class BackoffAutomaton:
     """Tokens are numbered from 0, which ends a text and is also the history of the next one's first token."""
 
-    def __init__(self, token_counts: np.ndarray, token_probabilities: np.ndarray, longer: Iterable[Grams], smoothing: Smoothing):
+    def __init__(
+        self, token_counts: np.ndarray, token_probabilities: np.ndarray, longer: Iterable[Grams], smoothing: Smoothing
+    ):
         self.tokens, self.order = len(token_counts), 1
         counts, probabilities, first_state = token_counts, token_probabilities, 1
         labels, targets, weights = [np.arange(self.tokens)], [1 + np.arange(self.tokens)], [np.log10(probabilities)]

@@ -21,7 +21,7 @@ _DARTS_IN_CELL = np.searchsorted(
 
 
 def dart_minhash(elements: np.ndarray, weights: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
-    """For each set of distinct 64-bit elements, the ranks of its `size` earliest darts. Without weight they are infinite.
+    """For each set of distinct 64-bit elements, the earliest rank in `size` coordinates; infinite for an empty set.
 
     Only darts up to a rank that usually fills all coordinates are thrown, and a set that is left with a
     gap is tried again with twice the rank. The result doesn't depend on that limit.

@@ -59,7 +59,7 @@ def _screen(members: DataFrame, count: int, widths: list[int]) -> Broadcast:
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, shingle_words: int = 3, min_containment: float = 1.0
 ) -> DataFrame:
-    """Each `doc_id` with its `n_words`, the `spans` where windows occur, the words in them (`n_hit`) and their `item_ids`.
+    """Each `doc_id` with its `n_words`, the `spans` where windows occur, their `item_ids` and their words (`n_hit`).
 
     Words are runs of letters, digits and characters beyond ASCII, with A-Z lower-cased. A window is
     `window_words` consecutive words of an item (`item_id`, `text`), or all words of a shorter one. It

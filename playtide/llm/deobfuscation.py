@@ -152,10 +152,11 @@ def _readings(run: str) -> Slot:
     if symbol.isalpha():
         return [(run, 0.0)] + [(symbol * meant, cost) for meant, cost in shortenings]
     lengths = shortenings + [(length, 0.0)] * (length <= 2)
+    letters = LEETSPEAK.get(symbol, "")
     return (
         [(run, 0.0 if symbol in SPACERS else SYMBOL_COST)]
         + [("", SPACER_COST)] * (symbol in SPACERS)
-        + [(letter * meant, SUBSTITUTION_COST + cost) for letter in LEETSPEAK.get(symbol, "") for meant, cost in lengths]
+        + [(letter * times, SUBSTITUTION_COST + cost) for letter in letters for times, cost in lengths]
     )
 
 

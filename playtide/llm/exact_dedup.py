@@ -111,7 +111,8 @@ def fingerprints(
         hashes = [known or hasher.hash(chunk).tolist() for known, chunk in pairs]
         return batch["doc_id"], batch["length"], hashes, list(map(hasher.shift, batch["offset"].to_pylist()))
 
-    chunks = map_slices(rows, cut_chunks, "doc_id bigint, offset bigint, length int, hashes array<bigint>, chunk binary")
+    schema = "doc_id bigint, offset bigint, length int, hashes array<bigint>, chunk binary"
+    chunks = map_slices(rows, cut_chunks, schema)
     schema = "doc_id bigint, length int, hashes array<bigint>, shifts array<bigint>"
     hashed = map_slices(chunks.repartition("doc_id", "offset"), hash_chunks, schema, by="chunk")
     residues = [

@@ -121,7 +121,7 @@ def score_with_language_model(
 
 
 def _corpus_totals(blocks: DataFrame, order: int, shards: int) -> tuple[DataFrame, list[int]]:
-    """The training counts of each block's n-grams of one length, and the numbers of distinct and of all such n-grams."""
+    """The training counts of each block's n-grams of one length, and how many there are: distinct, and in all."""
     schema = arrow_schema(ANSWER_SCHEMA)
 
     def ask_shards(row: pa.RecordBatch) -> Columns:

@@ -59,7 +59,8 @@ def remove_repeated_chunks(
 
     def hashed_chunks(lines: Column) -> Column:
         def is_substantial(span: Column) -> Column:
-            return F.size(F.filter(_lines_of(lines, span), lambda line: F.btrim(line, F.lit(" \t\r")) != "")) >= min_lines
+            filled = F.filter(_lines_of(lines, span), lambda line: F.btrim(line, F.lit(" \t\r")) != "")
+            return F.size(filled) >= min_lines
 
         def hashed(span: Column) -> Column:
             digest = F.shiftrightunsigned(F.xxhash64(_lines_of(lines, span)), 64 - hash_bits)

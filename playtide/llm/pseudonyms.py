@@ -133,8 +133,9 @@ def _ip_address(value: Column, permute: Permutation) -> Column:
             for table in (OCTET_FLOORS, OCTET_RADICES)
         )
         ranks = F.zip_with(octets, floors, lambda octet, floor: octet.cast("bigint") - floor)
-        valid = F.forall(F.zip_with(ranks, radices, lambda rank, radix: (rank >= 0) & (rank < radix)), lambda fits: fits)
-        return F.when(valid, F.concat_ws(".", F.zip_with(permute(ranks, radices), floors, lambda rank, floor: rank + floor)))
+        valid = F.array_min(F.zip_with(ranks, radices, lambda rank, radix: (rank >= 0) & (rank < radix)))
+        new = F.zip_with(permute(ranks, radices), floors, lambda rank, floor: rank + floor)
+        return F.when(valid, F.concat_ws(".", new))
 
     return let(F.split(value, r"\."), replaced)
 
@@ -184,7 +185,8 @@ FORMATS = (
     Format("email", r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
     Format("card", r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}| \d{6} \d{5}|-\d{6}-\d{5})", _card),
     Format("ssn", r"\d{3}-\d{2}-\d{4}", _social_security_number),
-    Format("phone", r"\+1[2-9]\d{9}|(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}", _north_american_phone),
+    Format("phone", r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}", _north_american_phone),
+    Format("phone", r"\+1[2-9]\d{9}", _north_american_phone),
     Format("phone", r"\+[2-9](?:[ -]?\d){7,14}", _international_phone),
     Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
     Format("date", r"\d{4}-\d\d-\d\d", _date_in("yyyy-MM-dd")),
@@ -194,7 +196,7 @@ FORMATS = (
 
 
 def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS, inverse: bool = False) -> DataFrame:
-    """The `doc_id` and `text` of every row with pseudonyms, and the `kind`, `start` (from 1) and `length` of its `spans`.
+    """Each row's `doc_id`, its `text` with pseudonyms, and their `spans` with `kind`, `start` (from 1) and `length`.
 
     With `inverse`, the same key restores the originals. A value glued to letters or further digits, or
     one that fails validation, stays. Null and empty texts are returned as they are, without spans, and
@@ -220,14 +222,16 @@ def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS,
 
     def rewritten(values: Column) -> Column:
         parts = F.struct(F.split(text, candidate).alias("gaps"), F.transform(values, examined).alias("outcomes"))
-        return F.when(F.size(values) > 0, let(parts, lambda parts: _assembled(parts["gaps"], values, parts["outcomes"])))
+        edit = let(parts, lambda parts: _assembled(parts["gaps"], values, parts["outcomes"]))
+        return F.when(F.size(values) > 0, edit)
 
     # A generator keeps the optimizer from repeating the search for each column that is read.
     edit = F.explode(F.array(let(F.regexp_extract_all(text, F.lit(candidate), 0), rewritten)))
     return (
         use_all_cores(docs.select("doc_id", "text"))
         .select("doc_id", "text", edit.alias("edit"))
-        .select("doc_id", F.coalesce("edit.text", text).alias("text"), F.coalesce("edit.spans", F.array()).alias("spans"))
+        .select("doc_id", F.coalesce("edit.text", text), F.coalesce("edit.spans", F.array()))
+        .toDF("doc_id", "text", "spans")
     )
 
 
@@ -239,7 +243,8 @@ def _assembled(gaps: Column, values: Column, outcomes: Column) -> Column:
     def spans(ends: Column) -> Column:
         def span(outcome: Column, index: Column) -> Column:
             length = F.length(outcome["pseudonym"])
-            return F.struct(outcome["kind"].alias("kind"), (ends[index] - length + 1).alias("start"), length.alias("length"))
+            start = ends[index] - length + 1
+            return F.struct(outcome["kind"].alias("kind"), start.alias("start"), length.alias("length"))
 
         return F.filter(F.transform(outcomes, span), lambda found: found["length"].isNotNull())
 
@@ -257,4 +262,7 @@ def _running_totals(numbers: Column) -> Column:
         reach = F.pow(F.lit(2), level).cast("int")
         return F.transform(totals, lambda total, index: total + F.coalesce(F.get(totals, index - reach), F.lit(0)))
 
-    return let(numbers, lambda numbers: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(numbers)))), numbers, one_pass))
+    def all_passes(numbers: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(numbers)))), numbers, one_pass)
+
+    return let(numbers, all_passes)

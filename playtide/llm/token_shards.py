@@ -77,7 +77,7 @@ class TokenShards:
         return self.spark.read.schema(INDEX_SCHEMA).parquet(f"{self.path}/index")
 
     def documents(self) -> DataFrame:
-        """Each `doc_id` with its `start`, `n_tokens` and `tokens`: its ids as little-endian unsigned 32-bit integers."""
+        """Each `doc_id` with its `start`, `n_tokens` and `tokens`: its ids as little-endian 32-bit integers."""
 
         def read_documents(shard: Shard) -> Columns:
             tokens = as_binaries(shard.matrix.all_ids().astype("<u4"), 4 * shard.bounds)

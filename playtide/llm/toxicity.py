@@ -226,7 +226,8 @@ def toxicity(spark: SparkSession, model: ToxicityModel, column: str = "text") ->
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The `doc_id` and the `toxicity` (as `score`) of every row, repeated or not."""
-    return use_all_cores(docs.select("doc_id", "text")).select("doc_id", toxicity(docs.sparkSession, model).alias("score"))
+    rows = use_all_cores(docs.select("doc_id", "text"))
+    return rows.select("doc_id", toxicity(docs.sparkSession, model).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

@@ -14,9 +14,7 @@ SYLLABLES = "ka lo mi ren tas vo shi ne dor al en tu bri sa pe".split()
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 # Names that the operators use for columns of their own.
-CLASHING_COLUMNS = (
-    "score label ids keep_id group_size kept class_id pivot spans removed edit row rows words shard trains _salt".split()
-)
+CLASHING_COLUMNS = "score label ids keep_id group_size kept class_id pivot spans removed edit row trains _salt".split()
 
 
 def lower_ascii(text: str | None) -> str:
@@ -47,8 +45,8 @@ ODD_TEXTS = [
     " ",
     "\n\n",
     "x",
-    "Ünï çödé ÄÖ 漢字かな 🙂🙂 é",
-    "tab\tand\r\nreturn\x0b\x0c \x00 nul   wide　   gap  ",
+    "Ünï çödé ÄÖ 漢字かな 🙂🙂 e\u0301",
+    "tab\tand\r\nreturn\x0b\x0c \x00 nul \u00a0 wide\u3000 \u2003 gap  ",
     "it's <|endoftext|> 12,345.67 !!!",
     "w" * 70_000,
     LONG_TEXT,

@@ -16,7 +16,7 @@ from tests.support import assert_same_rows, tuples
 # The standard byte-level split pattern.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-AWKWARD = st.sampled_from([*"  \n\n\t\r\x1c\x85\xa0   　'sltaé1.漢🙂", "'ll", "the"])
+AWKWARD = st.sampled_from([*"  \n\n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u3000'sltaé1.漢🙂", "'ll", "the"])
 TEXTS = st.lists(st.text() | st.lists(AWKWARD, max_size=40).map("".join), max_size=5)
 
 
@@ -55,9 +55,10 @@ def test_the_plan_digests_what_tiktoken_encodes(spark, corpus_dir, corpus, ranke
 def test_split_characters_are_joined_and_broken_ones_replaced(spark, vocabulary, ranked):
     ids = ranked.encode_ordinary("a𓀀")
     assert len(ids) > 2
-    rows = spark.createDataFrame(list(enumerate([ids, ids[:-1], [None, 10**6], [], None])), "doc_id int, ids array<int>")
+    sequences = [ids, ids[:-1], [None, 10**6], [], None]
+    rows = spark.createDataFrame(list(enumerate(sequences)), "doc_id int, ids array<int>")
     texts = [text for _, text in sorted(tuples(decode_ids(rows, vocabulary), "doc_id", "text"))]
-    assert texts == ["a𓀀", "a�", "��", "", ""]
+    assert texts == ["a𓀀", "a\ufffd", "\ufffd\ufffd", "", ""]
 
 
 def test_a_tokenizer_that_alters_text_is_refused(tokenizer_dir):

@@ -24,7 +24,7 @@ DISGUISES = {
     "niiiiitwittt": "nitwit",
     "buffffooooon": "buffoon",
     "d 0 l 7": "dolt",
-    "do​lt": "dolt",
+    "do\u200blt": "dolt",
 }
 
 
@@ -71,5 +71,5 @@ def test_held_out_documents_are_classified_well(spark, sample_data):
     data_dir = sample_data / "sf0.1"
     truth = dict(tuples(run_sql(data_dir, "SELECT doc_id, toxic FROM labels")))
     rows = tuples(toxicity_scores(spark, str(data_dir)), "doc_id", "held_out", "predicted")
-    outcomes = Counter((truth[doc_id], predicted) for doc_id, held_out, predicted in rows if held_out and doc_id in truth)
+    outcomes = Counter((truth.get(doc_id), predicted) for doc_id, held_out, predicted in rows if held_out)
     assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + max(outcomes[1, 0], outcomes[0, 1])), outcomes

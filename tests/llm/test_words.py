@@ -36,14 +36,15 @@ def test_shingles_are_equal_just_when_their_words_are(texts):
 
 
 def test_rows_that_share_an_id_give_way_to_the_greatest_text(spark):
-    rows = [("x", 1, "a"), ("y", 1, "b"), ("z", 1, None), ("x", 2, None), ("x", 2, None), ("x", None, "c"), ("x", 3, "")]
+    rows = [("x", 1, "a"), ("y", 1, "b"), ("z", 1, None), ("x", None, "c"), ("x", 3, "")] + [("x", 2, None)] * 2
     reduced = one_row_per_id(frame(spark, rows, "row string, doc_id bigint, text string"))
     assert_same_rows(reduced, [("y", 1, "b"), ("x", 2, None), ("x", 3, "")])
 
 
 def test_a_group_with_most_rows_is_spread_over_the_tasks(without_broadcasts):
     without_broadcasts.conf.set("spark.sql.adaptive.enabled", "false")
-    rows = without_broadcasts.range(9_000).selectExpr("id", "CASE WHEN id < 6000 THEN 0 WHEN id < 8000 THEN id DIV 2 ELSE id END AS key")
+    key = "CASE WHEN id < 6000 THEN 0 WHEN id < 8000 THEN id DIV 2 ELSE id END AS key"
+    rows = without_broadcasts.range(9_000).selectExpr("id", key)
     told = tuples(in_shared_groups(rows, "key", first=F.min("id")).withColumn("task", F.spark_partition_id()))
     assert Counter(size for *_, size, _, _ in told) == {6000: 6000, 2: 2000}
     assert max(Counter(task for *_, task in told).values()) < 8_000 / 3
