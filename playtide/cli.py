@@ -9,29 +9,29 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playtide import schemas, settings
 from playtide.folders import Folder
-from playtide.functions.clock import is_live, parse_instant
+from playtide.functions.clock import parse_instant
 from playtide.jobs import maintenance
-from playtide.jobs.backfill import Backfill
+from playtide.jobs.backfill import Backfill, ExactlyOnceBackfill
 from playtide.jobs.catalog_load import create_catalog, load_titles
 from playtide.jobs.export import export_in_order
 from playtide.jobs.extract import extract_snapshot
 from playtide.jobs.leaderboard import rebuild_leaderboard
+from playtide.jobs.purge import purge_users
 from playtide.operators.changes import encode_inserts
-from playtide.operators.dedup import first_copies
 from playtide.operators.ranking import newest_events
 from playtide.plans import all_plans
 from playtide.runtime import create_session, transient_stages
 from playtide.sinks.database import DatabaseTable
-from playtide.sinks.http import HttpReceiver, IdempotentSender, Receiver
+from playtide.sinks.http import IdempotentSender
 from playtide.sinks.key_value import KeyValueStore, RedisStore, publish
+from playtide.sinks.receivers import HttpReceiver, Receiver
 from playtide.sources.database import Database
 from playtide.sources.dataset import as_events
 from playtide.sources.topics import EARLIEST, LATEST, STARTING_POSITIONS, FolderTopic, KafkaTopic, Topic
-from playtide.storage.analytics import STREAM, EventSink
+from playtide.storage.analytics import EventSink
 from playtide.storage.destinations import Destinations
 from playtide.storage.warehouse import Warehouse
 from playtide.streaming.buckets import ExpiringBuckets, LateEventSplit, MinuteCounts
@@ -65,7 +65,9 @@ OPTIONS = {
     "--progress": dict(required=True, help="folder in which this stream saves its position"),
     "--starting": dict(choices=STARTING_POSITIONS, help="where to begin without saved progress"),
     "--once": dict(action="store_true", help="stop when the topic's present messages are consumed"),
-    "--exactly-once": dict(action="store_true", help="skip every id that a job with this flag has ever stored"),
+    "--exactly-once": dict(action="store_true", help="never store an id a second time, however much later"),
+    "--retry": dict(action="store_true", help="post unacknowledged events again once the receiver answers"),
+    "--users": dict(required=True, help="Parquet table with the user_id of everyone to remove"),
     "--source": dict(help="JDBC URL of the source database; --events and --catalog are then its tables"),
     "--source-options": dict(help="JSON file with JDBC options for the source, such as user and password"),
     "--events": dict(required=True, help="the source events, as Parquet or as a table of --source"),
@@ -139,7 +141,7 @@ class Run:
 
     def stream(self, job: StreamJob, starting: str) -> None:
         every = None if self.args.once else settings.LIVE_TRIGGER
-        job.start(self.topic(), Folder(self.spark, self.args.progress), starting, every).awaitTermination()
+        job.run(self.topic(), Folder(self.spark, self.args.progress), starting, every)
 
 
 COMMANDS: dict[str, tuple[Callable[[Run], None], tuple[str, ...]]] = {}
@@ -164,11 +166,11 @@ def ingest(run: Run) -> None:
     run.stream(job, run.args.starting or EARLIEST)
 
 
-@command("--warehouse", *_STREAM, "--starting", *_CATALOG, *_ANALYTICS, "--store", "--receiver")
+@command("--warehouse", *_STREAM, "--starting", *_CATALOG, *_ANALYTICS, "--store", "--receiver", "--retry")
 def fanout(run: Run) -> None:
     """Stream inserts to the analytics table, the store and the receiver. Starts from the latest message."""
     monitor = ServingMonitor(run.warehouse.folder / "latency", run.topic())
-    job = FanOut.into(run.warehouse, run.catalog, run.store(), run.receiver(), monitor, run.analytics())
+    job = FanOut.into(run.warehouse, run.catalog, run.store(), run.receiver(), monitor, run.analytics(), run.args.retry)
     run.stream(job, run.args.starting or LATEST)
 
 
@@ -181,8 +183,12 @@ def maintain(run: Run) -> None:
 @command("--warehouse", "--start", "--end", "--events", *_CATALOG, *_ANALYTICS, "--store", "--as-of", "--exactly-once")
 def backfill(run: Run) -> None:
     """Replay a time range of the source into the analytics table and the store, skipping seen events."""
-    ledger = run.warehouse.stored_ids if run.args.exactly_once else run.warehouse.ledger
-    job = Backfill(ledger, Destinations(run.analytics(), run.warehouse.views, run.store()))
+    warehouse = run.warehouse
+    destinations = Destinations(run.analytics(), warehouse.views, run.store())
+    if run.args.exactly_once:
+        job = ExactlyOnceBackfill(warehouse.stored_ids, destinations, warehouse.ledger)
+    else:
+        job = Backfill(warehouse.ledger, destinations)
     inserted = job.run_range(as_events(run.source_rows()), run.catalog(), run.args.start, run.args.end, run.as_of)
     print(f"{inserted} rows inserted")
 
@@ -215,10 +221,15 @@ def republish(run: Run) -> None:
 
 @command("--warehouse", "--receiver", "--as-of")
 def resend(run: Run) -> None:
-    """Send singly the last day's streamed events that the receiver hasn't acknowledged."""
-    recently_streamed = is_live("arrived_at", settings.DELIVERY_LIFETIME, run.as_of) & (F.col("writer") == STREAM)
-    events = first_copies(run.warehouse.analytics.read().where(recently_streamed))
-    print(f"{IdempotentSender(run.receiver(), run.warehouse.calls).send(events, run.as_of)} events sent")
+    """Send singly the streamed events that the receiver hasn't acknowledged, however old."""
+    sender = IdempotentSender(run.receiver(), run.warehouse.calls)
+    print(f"{run.warehouse.outbox(run.receiver()).resend(sender, run.as_of)} events sent")
+
+
+@command("--warehouse", "--users")
+def purge(run: Run) -> None:
+    """Remove some users' events from the analytics table, the counters, the buckets and the latest events."""
+    print(f"{purge_users(run.warehouse, run.spark.read.parquet(run.args.users))} rows removed")
 
 
 @command("--warehouse", "--lines", *_CATALOG)

@@ -28,6 +28,11 @@ class Folder:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system, which means the same place on every machine."""
+        return self._file_system.makeQualified(self._location).toString()
+
     def new_child(self, prefix: str) -> OwnFolder:
         """A child with a name that nothing else has."""
         return OwnFolder(self, prefix)

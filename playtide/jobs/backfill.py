@@ -7,10 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from playtide.functions.clock import parse_instant, within
-from playtide.operators.enrich import enrich
+from playtide.operators.dedup import unseen
 from playtide.storage.analytics import as_backfilled
 from playtide.storage.destinations import Destinations
-from playtide.storage.ledger import SeenLedger
+from playtide.storage.ledger import Claim, SeenLedger
 
 log = logging.getLogger(__name__)
 
@@ -38,9 +38,34 @@ class Backfill:
         return self._run("backfill all", events, catalog, run_at)
 
     def _run(self, writer: str, events: DataFrame, catalog: DataFrame, run_at: datetime) -> int:
-        inserted = self.destinations.deliver(self.ledger.last_claim(writer))
-        offered = as_backfilled(enrich(events, catalog), run_at)
-        claim = self.ledger.claim_events(offered, self.ledger.next_batch(writer))
-        inserted += self.destinations.deliver(claim)
+        offered = as_backfilled(events, run_at)
+        inserted = self._deliver(self.ledger.last_claim(writer), offered, catalog)
+        claim = self.ledger.claim_events(self._candidates(offered), self.ledger.table.next_batch(writer))
+        inserted += self._deliver(claim, offered, catalog)
         log.info("%s inserted %d rows.", writer, inserted)
         return inserted
+
+    def _candidates(self, offered: DataFrame) -> DataFrame:
+        return offered
+
+    def _deliver(self, claim: Claim | None, offered: DataFrame, catalog: DataFrame) -> int:
+        return self.destinations.deliver(claim and claim.filled_from(offered), catalog)
+
+
+@dataclass
+class ExactlyOnceBackfill(Backfill):
+    """Adds only the events that were never stored. Its `ledger` is the permanent one.
+
+    It also claims them in `recent`, the 24-hour ledger, so it and the fan-out suppress each other.
+    """
+
+    recent: SeenLedger
+
+    def _run(self, writer: str, events: DataFrame, catalog: DataFrame, run_at: datetime) -> int:
+        return super()._run(f"{writer} exactly once", events, catalog, run_at)
+
+    def _candidates(self, offered: DataFrame) -> DataFrame:
+        return unseen(offered, self.destinations.analytics.event_ids(), None)
+
+    def _deliver(self, claim: Claim | None, offered: DataFrame, catalog: DataFrame) -> int:
+        return super()._deliver(claim and self.recent.claim_events(claim.events, claim.batch), offered, catalog)

@@ -70,15 +70,17 @@ def repair_unmatched(analytics: AnalyticsTable, titles: DataFrame) -> int:
 def recover_wrapped(quarantine: Table, analytics: AnalyticsTable, catalog: DataFrame) -> DataFrame:
     """Move the inserts that came inside a schema wrapper from the quarantine into the table.
 
-    An id that the table already has is not added again. Returns the rows that were.
+    An id that the table already has is not added again, and its message stays in the quarantine.
+    Returns the rows that were added.
     """
-    parts = quarantine.reserve()
+    parts, message = quarantine.reserve(), ["topic_partition", "topic_offset"]
     held = quarantine.scan(parts)
     with cached(valid_inserts(decode_messages(held.select(*column_names(MESSAGES)), wrapped=True))) as unwrapped:
-        stored = rows_matching(analytics.read().select("event_id"), unwrapped.select("event_id")).distinct()
+        stored = rows_matching(analytics.event_ids(), unwrapped.select("event_id")).distinct()
         missing = first_copies(unwrapped).join(stored, "event_id", "left_anti")
         receipt = analytics.write(as_streamed(enrich(missing, catalog)))
         if not unwrapped.isEmpty():
-            quarantine.write(held.join(unwrapped, ["topic_partition", "topic_offset"], "left_anti"), replacing=parts)
+            moved = rows_matching(analytics.read().select("event_id", *message), unwrapped.select("event_id", *message))
+            quarantine.write(held.join(moved, message, "left_anti"), replacing=parts)
     log.info("Recovered %d events.", receipt.rows)
     return analytics.written_by(receipt)

@@ -59,7 +59,8 @@ def evaluate(forecasts: DataFrame) -> ErrorReport:
 def _cases(daily: DataFrame) -> DataFrame:
     """A row per content and day after its first, with that day's count and the rates before it."""
     counts = daily.groupBy("content_id").agg(
-        F.max("days_ago").alias("age"), F.map_from_entries(F.collect_list(F.struct("days_ago", "count"))).alias("counts")
+        F.max("days_ago").alias("age"),
+        F.map_from_entries(F.collect_list(F.struct("days_ago", "count"))).alias("counts"),
     )
     calendar = counts.select("*", F.explode(F.sequence(F.lit(0), "age")).alias("days_ago"))
     count = F.col("actual_events")

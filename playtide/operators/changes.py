@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from playtide.functions.clock import instant, parse_event_time, utc_text
 from playtide.functions.json_values import json_text, with_json
 from playtide.functions.reuse import built_once
-from playtide.runtime import scalars
 from playtide.schemas import ARRIVAL_ORDER, EVENT_COLUMNS, EVENT_VALUES, SOURCE_EVENTS, column_names
 
 # The values of a message's op member.
@@ -108,12 +107,6 @@ def rejected_messages(decoded: DataFrame) -> DataFrame:
     )
 
 
-def topic_time(messages: DataFrame) -> datetime | None:
-    """How far a batch has brought the broker's clock: the newest arrival of its slowest partition."""
-    reached = messages.groupBy("topic_partition").agg(F.max("arrived_at").alias("reached"))
-    return scalars(reached, F.min("reached"))[0]
-
-
 def encode_inserts(source_rows: DataFrame, captured_at: datetime, partitions: int = 16) -> DataFrame:
     """One insert message per row of the source table, which decodes back to exactly that row.
 

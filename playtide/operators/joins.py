@@ -79,5 +79,6 @@ def _in_stretches_of(keys: DataFrame) -> Column:
         return F.lit(False)
     cell = F.shiftright(number, ((highest - lowest) // KEY_CELLS).bit_length())
     stretches = keys.where(number.isNotNull()).groupBy(cell).agg(F.min(number), F.max(number)).collect()
-    inside = (F.col(leading).between(*(from_number(F.lit(end).cast("bigint")) for end in ends)) for _, *ends in stretches)
+    bounds = ([from_number(F.lit(end).cast("bigint")) for end in ends] for _, *ends in stretches)
+    inside = (F.col(leading).between(first, last) for first, last in bounds)
     return reduce(operator.or_, inside)

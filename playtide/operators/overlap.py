@@ -54,7 +54,8 @@ def nearest_audiences(
     if audiences.any_broad:
         pairs = materialize(pairs)
         at_least = _greatest_overlaps(pairs.unionByName(audiences.neighbour_pairs().select(*pairs.columns)))
-        floors = closest(at_least).where(F.col("place") == places).select("content_id", F.col("similarity").alias("floor"))
+        last_places = closest(at_least).where(F.col("place") == places)
+        floors = last_places.select("content_id", F.col("similarity").alias("floor"))
         pairs = audiences.completed(pairs, materialize(floors.withColumn("settled", F.lit(False))), places + 1)
     return closest(pairs).select(
         "content_id", "place", F.col("partner_id").alias("similar_content_id"), "shared_users", "similarity"
@@ -193,7 +194,8 @@ class _Audiences:
         # This bound is below both sides' users so far, so it also filters by prefix and by length.
         at_best = F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask"))) + F.least("unmasked", "partner_unmasked")
         promising = (at_best >= self.min_shared) & (_similarity(at_best) >= _floor())
-        pairs = seeking.repartition(shuffle_width(ranked.sparkSession), "user_id", "block").join(partners, ["user_id", "block"])
+        tile = ["user_id", "block"]
+        pairs = seeking.repartition(shuffle_width(ranked.sparkSession), *tile).join(partners, tile)
         return pairs.where((F.col("content_id") != F.col("partner_id")) & promising).select(*_SIDE, *_PARTNER)
 
 

@@ -11,7 +11,7 @@ from playtide.operators.catalog import winning_lines
 from playtide.operators.enrich import FROM_CATALOG, FROM_LOAD, enrich
 from playtide.operators.ranking import newest_events
 from playtide.plans import EXPORTED_AT
-from playtide.runtime import cached, work_folder
+from playtide.runtime import cached, materialize, work_folder
 from playtide.schemas import ENRICHED_COLUMNS
 from playtide.sources.dataset import Dataset
 from playtide.storage.table import Batch
@@ -73,7 +73,9 @@ def compact_analytics_table(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Dataset(spark, data_dir), Warehouse(work_folder(spark, "compaction"))
     job = Ingest(data.catalog, warehouse.analytics, warehouse.quarantine)
     job.replay(data.messages(), "arrived_at", warehouse.folder)
-    return compact_analytics(warehouse.analytics)
+    report = materialize(compact_analytics(warehouse.analytics))
+    warehouse.analytics.free_replaced_files(grace_seconds=0)
+    return report
 
 
 def replay_wrapped_messages(spark: SparkSession, data_dir: str) -> DataFrame:

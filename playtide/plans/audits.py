@@ -1,10 +1,13 @@
 """Checks on the topic and the source table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playtide.plans import EXPORTED_AT
+from playtide.reports.leaderboards import live_board_audit
 from playtide.reports.source import daily_faults, disagreements
 from playtide.reports.topic import event_versions, hourly_arrival_lag, hourly_message_counts, row_fields
-from playtide.runtime import use_all_cores
+from playtide.runtime import scalars, use_all_cores
 from playtide.sources.dataset import Dataset
 
 
@@ -38,3 +41,12 @@ def reconcile_source_with_stream(spark: SparkSession, data_dir: str) -> DataFram
     """The events that the stream lost, kept after their deletion, or holds in an outdated form."""
     data = Dataset(spark, data_dir)
     return disagreements(data.events(), data.streamed_events())
+
+
+def audit_live_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each minute of the topic, how far late, lost and corrected events took the live board from the source's."""
+    data = Dataset(spark, data_dir)
+    first, last = scalars(data.messages(), F.min("arrived_at"), F.max("arrived_at"))
+    events = data.events() if first else data.events().limit(0)
+    streamed = data.streamed_events(values=("content_id", "event_ts"))
+    return live_board_audit(streamed, events, first or EXPORTED_AT, last or EXPORTED_AT)

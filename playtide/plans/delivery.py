@@ -30,7 +30,7 @@ REFUSE_EVERY = 10
 def http_post_best_effort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post all streamed events in arrays to a flaky stand-in, and show what it got and how each call ended."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(work_folder(spark, "post"))
-    receiver = FolderReceiver((warehouse.folder / "receiver").path, REFUSE_EVERY)
+    receiver = FolderReceiver((warehouse.folder / "receiver").uri, REFUSE_EVERY)
     events = enrich(materialize(data.streamed_events()), data.catalog())
     BestEffortPoster(receiver, warehouse.calls).post(events, Batch("archive", 0))
 
@@ -45,7 +45,7 @@ def http_send_idempotent(
 ) -> DataFrame:
     """Send the undelivered events singly to a flaky stand-in, rerun until a run passes, and count the calls."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(work_folder(spark, "send"))
-    receiver = FolderReceiver((warehouse.folder / "receiver").path, REFUSE_EVERY)
+    receiver = FolderReceiver((warehouse.folder / "receiver").uri, REFUSE_EVERY)
     sender = IdempotentSender(receiver, warehouse.calls)
     sender.adopt(data.delivery_attempts(), run_at)
     events = enrich(materialize(data.streamed_events()), data.catalog())

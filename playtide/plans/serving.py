@@ -11,12 +11,12 @@ from playtide.operators.buckets import minute_buckets, trailing_range, trailing_
 from playtide.operators.enrich import enrich
 from playtide.operators.latest import answer_lookups
 from playtide.plans import EXPORTED_AT
-from playtide.runtime import cached, scalars, use_all_cores, work_folder
+from playtide.runtime import cached, scalars, work_folder
 from playtide.settings import BOARD_MINUTES, BOARD_PLACES, COUNTER_PREFIX, LATEST_PREFIX
 from playtide.sinks.key_value import publish
 from playtide.sinks.stand_ins import PAYLOAD, received_events, stored_entries
 from playtide.sources.dataset import Dataset
-from playtide.sources.replay import slice_number
+from playtide.sources.replay import even_cuts, release_slices, slice_number
 from playtide.sources.topics import FolderTopic
 from playtide.storage.table import Batch
 from playtide.storage.warehouse import Warehouse
@@ -31,7 +31,8 @@ def fanout_changes_to_sinks(spark: SparkSession, data_dir: str, read_at: datetim
     job.replay(data.messages(), "arrived_at", warehouse.folder)
 
     in_table = warehouse.analytics.read().groupBy("content_id").agg(F.count("*").alias("table_rows"))
-    posted = received_events(spark, job.poster.receiver).groupBy("content_id").agg(F.count("*").alias("posted_events"))
+    received = received_events(spark, warehouse.stand_in_receiver)
+    posted = received.groupBy("content_id").agg(F.count("*").alias("posted_events"))
     is_counter, is_latest = (F.col("entry_key").startswith(prefix) for prefix in (COUNTER_PREFIX, LATEST_PREFIX))
     in_store = (
         stored_entries(spark, job.store, read_at)
@@ -60,20 +61,22 @@ def fanout_changes_to_sinks(spark: SparkSession, data_dir: str, read_at: datetim
 def stream_serving_latency(spark: SparkSession, data_dir: str, instalment: timedelta = 10 * SECOND) -> DataFrame:
     """Watch a fan-out job catch up with the whole archive and then follow it live; one reading per batch.
 
-    The archive's last moments come in two instalments: one piles up as backlog during the catching
-    up, and the other finds the job idle and shows the delay of normal operation.
+    The archive is caught up with in slices. Its last moments come in two instalments: one piles up as
+    backlog behind the last slice, and the other finds the job idle and shows the delay of normal operation.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(work_folder(spark, "latency"))
     (newest,) = scalars(data.messages(), F.max("arrived_at"))
-    number = slice_number("arrived_at", [newest - 2 * instalment, newest - instalment] if newest else [])
-    history, backlog, live = (data.messages().where(number == n) for n in range(3))
+    phase = slice_number("arrived_at", [newest - 2 * instalment, newest - instalment] if newest else [])
+    history, backlog, live = (data.messages().where(phase == n) for n in range(3))
     with warehouse.folder.new_child("topic") as topic_folder:
         topic = FolderTopic(topic_folder)
         monitor = ServingMonitor(warehouse.folder / "readings", topic)
         with _fan_out_to_stand_ins(data, warehouse, monitor).running(topic, warehouse.folder / "progress") as query:
-            topic.publish(use_all_cores(history))
-            topic.publish(backlog)
-            query.processAllAvailable()
+            cuts = even_cuts(history, "arrived_at")
+            for number in release_slices(history, "arrived_at", cuts, topic):
+                if number == len(cuts):
+                    topic.publish(backlog)
+                query.processAllAvailable()
             topic.publish(live)
     return monitor.readings.read()
 

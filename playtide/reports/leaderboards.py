@@ -1,14 +1,16 @@
 """The ten-minute leaderboard replayed over the whole history."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtide.functions.clock import MINUTE, micros, period_index, period_start
-from playtide.operators.buckets import minute_buckets, sliding_scores
+from playtide.functions.clock import MINUTE, instant, micros, period_index, period_start, shifted
+from playtide.functions.metrics import is_play
+from playtide.operators.buckets import bucket_lives, bucket_writes, minute_buckets, sliding_scores, window_ends
 from playtide.operators.ranking import top_content_per, top_per_group
-from playtide.settings import BOARD_MINUTES
+from playtide.runtime import materialize
+from playtide.settings import BOARD_MINUTES, BUCKET_LIFETIME
 
 
 def board_tenure(events: DataFrame) -> DataFrame:
@@ -63,3 +65,59 @@ def boards_without_bursts(events: DataFrame, width: timedelta = BOARD_MINUTES *
     boards = top_content_per(scores(outside_bursts(events), "score"), ["window_start"])
     with_raw = boards.join(scores(events, "raw_score"), ["window_start", "content_id"])
     return with_raw.select("window_start", "place", "content_id", "score", "raw_score")
+
+
+def rapid_players(events: DataFrame, plays: int = 21, span: timedelta = MINUTE) -> DataFrame:
+    """The `user_id` of everyone who ever started so many plays within less than `span`.
+
+    A slot of that length with so many plays proves it, so no more are kept of any slot. Every other
+    such run lies within two neighbouring slots.
+    """
+    slotted = events.where(is_play()).select("user_id", "event_ts", period_index("event_ts", span).alias("slot"))
+    kept = top_per_group(slotted, ["user_id", "slot"], ["event_ts"], plays)
+    paired = kept.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
+    first_of_run = F.lag("event_ts", plays - 1).over(Window.partitionBy("user_id", "slot").orderBy("event_ts"))
+    rapid = paired.withColumn("rapid", F.col("event_ts") < shifted(first_of_run, span))
+    return rapid.where("rapid").select("user_id").distinct()
+
+
+def live_board_audit(streamed: DataFrame, events: DataFrame, first: datetime, last: datetime) -> DataFrame:
+    """For the minutes from `first` to `last`, the board that readers saw at their end beside the source's.
+
+    `streamed` has each event once, with its `arrived_at`.
+    """
+    window_end = F.col("window_end")
+    in_range = (window_end > instant(first)) & (window_end <= instant(last + MINUTE))
+    live, source = (
+        top_content_per(scores.where(in_range), ["window_end"]).drop("score").withColumnRenamed("place", name)
+        for name, scores in (("live", _live_scores(streamed)), ("source", sliding_scores(minute_buckets(events))))
+    )
+    counts = {
+        "live_members": F.count("live"),
+        "source_members": F.count("source"),
+        "shared_members": F.count(F.col("live") + F.col("source")),
+        "same_places": F.count_if(F.col("live") == F.col("source")),
+    }
+    leaders = (
+        F.max(F.when(F.col(name) == 1, F.col("content_id"))).alias(f"{name}_leader") for name in ("live", "source")
+    )
+    return (
+        live.join(source, ["window_end", "content_id"], "full")
+        .groupBy(shifted("window_end", -MINUTE).alias("minute_start"))
+        .agg(*(count.cast("int").alias(name) for name, count in counts.items()), *leaders)
+    )
+
+
+def _live_scores(streamed: DataFrame) -> DataFrame:
+    """Window scores as the store held them: a write counts from its arrival until its bucket's life ends."""
+    # Writes are told apart by the minute of their arrival as well as by their content.
+    writer = F.struct("content_id", period_start("arrived_at", MINUTE).alias("arrived_in"))
+    lives = bucket_lives(materialize(bucket_writes(streamed.withColumn("content_id", writer))))
+    window_end = F.col("window_end")
+    visible = (window_end > F.col("content_id.arrived_in")) & (window_end <= shifted("last_at", BUCKET_LIFETIME))
+    return (
+        lives.select("*", window_ends())
+        .where(visible)
+        .groupBy("window_end", F.col("content_id.content_id").alias("content_id"))
+        .agg(F.sum("event_count").alias("score"))
+    )

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, ExitStack, contextmanager
@@ -30,6 +32,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_DEFAULTS_LOCK = threading.Lock()
+_default_users: Counter[tuple[str, str]] = Counter()
 _open_stages: ContextVar[ExitStack | None] = ContextVar("open_stages", default=None)
 
 
@@ -65,10 +69,28 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, before[name])
 
 
-def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager[None]:
-    """`session_settings`, but only for those on which the session has made no choice of its own."""
-    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    return session_settings(spark, unset)
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply for a block the settings on which the session has made no choice of its own.
+
+    Threads share a session, so a default stays until the last block that needs it has ended.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _DEFAULTS_LOCK:
+        ours = [name for name in defaults if _default_users[session, name] or spark.conf.get(name, None) is None]
+        for name in ours:
+            if not _default_users[session, name]:
+                spark.conf.set(name, defaults[name])
+            _default_users[session, name] += 1
+    try:
+        yield
+    finally:
+        with _DEFAULTS_LOCK:
+            for name in ours:
+                _default_users[session, name] -= 1
+                if not _default_users[session, name]:
+                    del _default_users[session, name]
+                    spark.conf.unset(name)
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:

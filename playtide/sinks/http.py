@@ -1,103 +1,55 @@
 """Posting enriched events to an outside HTTP receiver from the executors.
 
-Spark builds the request bodies and judges the answers; Python only makes the calls. A task that is
-lost after calling is run again, so each request has an idempotency key that the rerun repeats.
+Spark builds the request bodies and judges the answers; Python only makes the calls. Requests go out
+in lanes, and a task notes each lane's answers in a journal as soon as it has them. A rerun of the task
+or of the whole job skips those lanes. Only calls in flight repeat, under the same idempotency keys.
 """
 
 import math
-import time
-import urllib.error
-import urllib.request
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import AbstractContextManager, nullcontext
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from http.client import HTTPException
-from typing import NamedTuple, Protocol
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from playtide import settings
+from playtide.folders import Folder, OwnFolder
 from playtide.functions.arithmetic import quotient
 from playtide.functions.clock import instant, is_live
 from playtide.functions.payloads import event_payload
 from playtide.operators.deliveries import SUCCESS, successes, with_verdict
-from playtide.runtime import shuffle_width
+from playtide.runtime import cached, shuffle_width
+from playtide.sinks.receivers import Outcome, Receiver, Request, call_all
+from playtide.sinks.task_files import is_recorded, recording
 from playtide.sinks.tasks import in_tasks
 from playtide.storage.table import Batch, Table
 
 # One row per event and call. `request_key` is the smallest event id in the request.
 CALL_LOG = (
-    "event_id bigint, request_id string, request_key bigint, attempt int, attempted_at timestamp, "
-    "http_status int, latency_ms int, verdict string"
+    "event_id bigint, arrived_at timestamp, request_id string, request_key bigint, attempt int, "
+    "attempted_at timestamp, http_status int, latency_ms int, verdict string"
 )
 
-# Array requests are formed within lanes of about this many, and each lane is sent by one task.
-REQUESTS_PER_LANE = 16
-
-
-class Request(NamedTuple):
-    request_id: str
-    request_key: int
-    attempt: int
-    body: str
-
-
-class Reply(NamedTuple):
-    http_status: int | None
-    response_body: str | None
-
-
-NO_REPLY = Reply(None, None)
-
-Post = Callable[[Request, float], Reply]
-
-
-class Receiver(Protocol):
-    def connect(self) -> AbstractContextManager[Post]:
-        """Open one task's connection, as a function of a request and a time limit in seconds.
+# One row per call, with times in microseconds.
+_JOURNAL = (
+    "request_id string, request_key bigint, attempt int, attempted bigint, event_ids array<bigint>, "
+    "arrivals array<bigint>, http_status int, response_body string, latency_ms int"
+)
 
-        The function raises `OSError`, of which `TimeoutError` is a kind, if no answer comes in time.
-        """
+# A lane has about this many array requests or single events, and a task makes this many calls at once.
+REQUESTS_PER_LANE, SINGLES_PER_LANE = 16, 512
+CALLS_AT_ONCE = 8
 
 
 class DeliveryFailed(RuntimeError):
     """Some events weren't acknowledged. Those that were are recorded, so a rerun sends the rest."""
 
 
-@dataclass(frozen=True)
-class HttpReceiver:
-    """A real endpoint that takes JSON by POST."""
-
-    url: str
-
-    def connect(self) -> AbstractContextManager[Post]:
-        return nullcontext(self._post)
-
-    def _post(self, request: Request, timeout: float) -> Reply:
-        headers = {
-            "Content-Type": "application/json",
-            "Idempotency-Key": request.request_id,
-            "Delivery-Attempt": str(request.attempt),
-        }
-        call = urllib.request.Request(self.url, request.body.encode(), headers, method="POST")
-        deadline, body = time.monotonic() + timeout, bytearray()
-        try:
-            with urllib.request.urlopen(call, timeout=timeout) as answer:
-                # The socket's timeout covers one silence, so an answer that trickles in is cut off here.
-                while piece := answer.read1():
-                    if time.monotonic() > deadline:
-                        raise TimeoutError(f"No complete answer within {timeout} seconds.")
-                    body += piece
-                return Reply(answer.status, body.decode(errors="replace"))
-        except urllib.error.HTTPError as refusal:
-            return Reply(refusal.code, None)
-        except HTTPException as garbled:
-            raise ConnectionError(garbled) from garbled
-
-
 @dataclass(frozen=True)
 class BestEffortPoster:
     """Posts events in JSON arrays. Failures are logged, but never retried and never raised."""
@@ -107,32 +59,36 @@ class BestEffortPoster:
     events_per_request: int = settings.EVENTS_PER_REQUEST
     timeout: timedelta = settings.ARRAY_TIMEOUT
 
-    def post(self, events: DataFrame, batch: Batch) -> None:
-        """Post enriched events with their `arrived_at`, unless the batch is already in the log."""
+    def post(self, events: DataFrame, batch: Batch, persevere: bool = True) -> None:
+        """Post enriched events with their `arrived_at`, unless the batch is already in the log.
+
+        Events may have a count of earlier `attempts`. Without `persevere`, a task stops once a whole
+        wave of its calls gets no answer, and its other events stay out of the log.
+        """
         if self.log.has(batch) or not (count := events.count()):
             return
         requests = self._array_requests(events, math.ceil(count / (self.events_per_request * REQUESTS_PER_LANE)))
-        calls = _call_log(requests, self.receiver, self.timeout, F.current_timestamp())
-        self.log.append(calls, batch)
+        _call_and_log(requests, self.receiver, self.timeout, F.current_timestamp(), self.log, batch, persevere)
 
     def _array_requests(self, events: DataFrame, lanes: int) -> DataFrame:
         """Requests that depend only on the events, so that a rerun forms the same ones."""
-        item = F.struct("event_id", "arrived_at", event_payload().alias("payload"))
-        index = F.row_number().over(Window.partitionBy("lane").orderBy("item.event_id", "item.arrived_at")) - 1
+        item = F.struct("event_id", F.unix_micros("arrived_at").alias("arrival"), event_payload().alias("payload"))
+        attempts = (F.col("attempts") if "attempts" in events.columns else F.lit(0)).alias("attempts")
+        index = F.row_number().over(Window.partitionBy("lane").orderBy("item.event_id", "item.arrival")) - 1
         chunks = (
-            events.select(F.pmod(F.xxhash64("event_id"), F.lit(lanes)).alias("lane"), item.alias("item"))
-            .repartition(min(2 * lanes, shuffle_width(events.sparkSession)), "lane")
+            _in_lanes(events.select("event_id", item.alias("item"), attempts), lanes)
             .withColumn("chunk", quotient(index, self.events_per_request))
             .groupBy("lane", "chunk")
-            .agg(F.sort_array(F.collect_list("item")).alias("items"))
+            .agg(F.sort_array(F.collect_list("item")).alias("items"), (F.max("attempts") + 1).alias("attempt"))
         )
-        first = F.col("items")[0]
         return chunks.select(
-            F.concat_ws("@", first["event_id"], F.unix_micros(first["arrived_at"])).alias("request_id"),
-            first["event_id"].alias("request_key"),
-            F.lit(1).alias("attempt"),
+            "lane",
+            F.sha1(F.concat("items.event_id", "items.arrival").cast("string")).alias("request_id"),
+            F.col("items")[0]["event_id"].alias("request_key"),
+            "attempt",
             F.concat(F.lit("["), F.array_join("items.payload", ","), F.lit("]")).alias("body"),
             F.col("items.event_id").alias("event_ids"),
+            F.col("items.arrival").alias("arrivals"),
         )
 
 
@@ -150,61 +106,101 @@ class IdempotentSender:
         rows = live.withColumn("verdict", F.lit(SUCCESS))
         self.log.append(rows.unionByName(self.log.scan([]), allowMissingColumns=True))
 
-    def send(self, events: DataFrame, run_at: datetime) -> int:
-        """Send distinct enriched events and return the number of calls; raise if any call failed."""
-        self.log.expire(run_at - settings.DELIVERY_LIFETIME)
-        history = (
+    def history(self, as_of: datetime) -> DataFrame:
+        """For the events of the last 24 hours' calls, whether they were `delivered` and their `attempts`."""
+        return (
             self.log.read()
-            .where(is_live("attempted_at", settings.DELIVERY_LIFETIME, run_at))
+            .where(is_live("attempted_at", settings.DELIVERY_LIFETIME, as_of))
             .groupBy("event_id")
             .agg(F.bool_or(F.col("verdict") == SUCCESS).alias("delivered"), F.max("attempt").alias("attempts"))
         )
-        requests = (
-            events.join(history, "event_id", "left")
-            .where(~F.coalesce("delivered", F.lit(False)))
-            .repartition(shuffle_width(events.sparkSession), "event_id")
-            .select(
+
+    def send(self, events: DataFrame, run_at: datetime) -> int:
+        """Send distinct enriched events and return the number of calls; raise if any call failed."""
+        self.log.expire(run_at - settings.DELIVERY_LIFETIME)
+        log_interrupted_calls(self.log, self.log.next_batch("sender"))
+        missing = events.join(self.history(run_at), "event_id", "left").where(~F.coalesce("delivered", F.lit(False)))
+        batch = self.log.next_batch("sender")
+        with cached(missing.select("event_id", "attempts", event_payload().alias("body"))) as missing:
+            if not (count := missing.count()):
+                return 0
+            requests = _in_lanes(missing, math.ceil(count / SINGLES_PER_LANE)).select(
+                "lane",
                 F.col("event_id").cast("string").alias("request_id"),
                 F.col("event_id").alias("request_key"),
                 (F.coalesce("attempts", F.lit(0)) + 1).alias("attempt"),
-                event_payload().alias("body"),
+                "body",
                 F.array("event_id").alias("event_ids"),
+                F.array().cast("array<bigint>").alias("arrivals"),
             )
-        )
-        receipt = self.log.write(_call_log(requests, self.receiver, self.timeout, instant(run_at)))
-        if failed := self.log.written_by(receipt).where(F.col("verdict") != SUCCESS).count():
-            raise DeliveryFailed(f"{failed} of {receipt.rows} events were not acknowledged.")
-        return receipt.rows
+            _call_and_log(requests, self.receiver, self.timeout, instant(run_at), self.log, batch, persevere=True)
+        if failed := self.log.written_by(self.log.snapshot().receipt(batch)).where(F.col("verdict") != SUCCESS).count():
+            raise DeliveryFailed(f"{failed} of {count} events were not acknowledged.")
+        return count
+
+
+def log_interrupted_calls(log: Table, batch: Batch) -> None:
+    """If a batch was interrupted, close it with the answers that its tasks had noted."""
+    if not log.has(batch) and (journal := _earlier_journal(log, batch)):
+        _log_journal(journal, log, batch)
+
+
+def _in_lanes(events: DataFrame, lanes: int) -> DataFrame:
+    laned = events.withColumn("lane", F.pmod(F.xxhash64("event_id"), F.lit(lanes)))
+    return laned.repartition(min(2 * lanes - 1, shuffle_width(events.sparkSession)), "lane")
+
+
+def _call_and_log(
+    requests: DataFrame,
+    receiver: Receiver,
+    timeout: timedelta,
+    attempted_at: Column,
+    log: Table,
+    batch: Batch,
+    persevere: bool,
+) -> None:
+    journal = _earlier_journal(log, batch) or _journals(log, batch).new_child(str(batch.number))
+    journal.create()
+    uri, limit, schema = journal.uri, timeout.total_seconds(), to_arrow_schema(StructType.fromDDL(_JOURNAL))
+
+    def send_lane(name: str, rows: list[dict]) -> bool:
+        outcomes: list[Outcome] = []
+        with receiver.connect() as post:
+            calls = [Request(*(row[field] for field in Request._fields)) for row in rows]
+            for wave in call_all(post, calls, limit, CALLS_AT_ONCE):
+                outcomes += wave
+                if not (going_on := persevere or any(outcome.http_status for outcome in wave)):
+                    break
+        with recording(uri, name) as record:
+            record(pa.RecordBatch.from_pylist([row | end._asdict() for row, end in zip(rows, outcomes)], schema))
+        return going_on
 
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for few in pa.table(batch).to_batches(64) for row in few.to_pylist())
+        going_on = True
+        for lane, members in groupby(rows, lambda row: row["lane"]):
+            if going_on and not is_recorded(uri, f"lane-{lane}"):
+                going_on = send_lane(f"lane-{lane}", list(members))
+            yield pa.record_batch({"lane": [lane]})
 
-def _call_log(requests: DataFrame, receiver: Receiver, timeout: timedelta, attempted_at: Column) -> DataFrame:
-    """Rows for the call log. Computing them makes the calls, so they must go straight into one write."""
-    limit = timeout.total_seconds()
+    timed = requests.withColumn("attempted", F.unix_micros(attempted_at)).sortWithinPartitions("lane", "request_key")
+    in_tasks(timed, send, "lane bigint").write.format("noop").mode("append").save()
+    _log_journal(journal, log, batch)
+    if isinstance(journal, OwnFolder):
+        journal.discard()
 
-    def call(post: Post, request: Request) -> tuple[int | None, str | None, int]:
-        began = time.monotonic()
-        try:
-            reply = post(request, limit)
-        except OSError:
-            reply = NO_REPLY
-        return *reply, round((time.monotonic() - began) * 1000)
 
-    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with receiver.connect() as post:
-            for batch in filter(len, batches):
-                fields = (batch[name].to_pylist() for name in Request._fields)
-                statuses, bodies, latencies = zip(*(call(post, request) for request in map(Request, *fields)))
-                yield (
-                    batch.drop_columns("body")
-                    .append_column("http_status", pa.array(statuses, pa.int32()))
-                    .append_column("response_body", pa.array(bodies, pa.string()))
-                    .append_column("latency_ms", pa.array(latencies, pa.int32()))
-                )
-
-    answered = in_tasks(
-        requests.select(*Request._fields, "event_ids"),
-        send,
-        "request_id string, request_key bigint, attempt int, event_ids array<bigint>, "
-        "http_status int, response_body string, latency_ms int",
-    )
-    return with_verdict(answered).withColumns({"event_id": F.explode("event_ids"), "attempted_at": attempted_at})
+def _journals(log: Table, batch: Batch) -> Folder:
+    return log.folder / "_journals" / batch.writer
+
+
+def _earlier_journal(log: Table, batch: Batch) -> Folder | None:
+    journals = _journals(log, batch).subfolders() if _journals(log, batch).exists() else []
+    return next((journal for journal in journals if journal.name.startswith(f"{batch.number}-")), None)
+
+
+def _log_journal(journal: Folder, log: Table, batch: Batch) -> None:
+    calls = with_verdict(log.spark.read.schema(_JOURNAL).parquet(journal.path))
+    events = calls.select("*", F.inline(F.arrays_zip("event_ids", "arrivals")).alias("event_id", "arrival"))
+    times = {"arrived_at": F.timestamp_micros("arrival"), "attempted_at": F.timestamp_micros("attempted")}
+    log.append(events.withColumns(times), batch)

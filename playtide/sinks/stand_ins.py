@@ -1,15 +1,12 @@
-"""A store and a receiver that record to a shared folder, for dry runs and tests without a server."""
+"""A store and a receiver that record to a shared folder (a `Folder.uri`), for dry runs and tests without a server."""
 
-import uuid
+import time
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, ExitStack, contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import datetime
-from urllib.parse import urlparse
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
-from pyarrow.parquet import ParquetWriter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,14 +16,13 @@ from playtide.functions.clock import instant
 from playtide.operators.joins import lookup_join
 from playtide.runtime import no_rows
 from playtide.schemas import ENRICHED
-from playtide.sinks.http import Post, Reply, Request
 from playtide.sinks.key_value import ENTRY, Put
+from playtide.sinks.receivers import Post, Reply, Request
+from playtide.sinks.task_files import recording
 
 # A payload's members as JSON holds them, with the event time as text.
 PAYLOAD = ENRICHED.replace("event_ts timestamp", "event_ts string")
 
-_REQUESTS_PER_WRITE = 512
-
 
 @dataclass(frozen=True)
 class FolderStore:
@@ -35,7 +31,7 @@ class FolderStore:
     path: str
 
     def connect(self) -> AbstractContextManager[Put]:
-        return _recording(self.path)
+        return recording(self.path)
 
 
 @dataclass(frozen=True)
@@ -43,31 +39,31 @@ class FolderReceiver:
     """Keeps every request it is sent, for `received_calls`, and acknowledges it.
 
     To rehearse failures, set `refuse_every`: the first attempt at a request whose smallest event id
-    is a multiple of it gets an error inside a 200 answer.
+    is a multiple of it gets an error inside a 200 answer. One that `hangs` answers nothing in time.
     """
 
     path: str
     refuse_every: int | None = None
+    hangs: bool = False
 
     @contextmanager
     def connect(self) -> Iterator[Post]:
         schema = pa.schema(zip(Request._fields, (pa.string(), pa.int64(), pa.int32(), pa.string())))
-        pending: list[Request] = []
-        with _recording(self.path) as record:
-
-            def flush() -> None:
-                if pending:
-                    record(pa.record_batch(list(zip(*pending)), schema=schema))
-                    pending.clear()
+        requests: list[Request] = []
 
-            def post(request: Request, timeout: float) -> Reply:
-                pending.append(request)
-                if len(pending) >= _REQUESTS_PER_WRITE:
-                    flush()
-                return Reply(200, '{"status":"error"}' if self._refuses(request) else '{"status":"ok"}')
+        def post(request: Request, timeout: float) -> Reply:
+            requests.append(request)
+            if self.hangs:
+                time.sleep(2 * timeout)
+                raise TimeoutError
+            return Reply(200, '{"status":"error"}' if self._refuses(request) else '{"status":"ok"}')
 
+        try:
             yield post
-            flush()
+        finally:
+            if requests:
+                with recording(self.path) as record:
+                    record(pa.record_batch(list(zip(*requests)), schema=schema))
 
     def _refuses(self, request: Request) -> bool:
         return bool(self.refuse_every) and request.attempt == 1 and request.request_key % self.refuse_every == 0
@@ -93,9 +89,8 @@ def stored_entries(spark: SparkSession, store: FolderStore, as_of: datetime) ->
 
 
 def received_calls(spark: SparkSession, receiver: FolderReceiver) -> DataFrame:
-    """The calls that a receiver got. One that a rerun repeated under the same key and attempt counts once."""
-    recorded = _recorded(spark, receiver.path, "request_id string, request_key bigint, attempt int, body string")
-    return recorded.dropDuplicates(["request_id", "request_key", "attempt"])
+    """Every call that a receiver got, repeats included."""
+    return _recorded(spark, receiver.path, "request_id string, request_key bigint, attempt int, body string")
 
 
 def received_events(spark: SparkSession, receiver: FolderReceiver) -> DataFrame:
@@ -105,29 +100,6 @@ def received_events(spark: SparkSession, receiver: FolderReceiver) -> DataFrame:
     return sized.select("request_id", "request_key", "request_size", F.inline_outer("events"))
 
 
-@contextmanager
-def _recording(path: str) -> Iterator[Put]:
-    """Write one task's batches to a file that appears only when it is complete."""
-    address = urlparse(path)
-    mounted = address.scheme in ("", "file")
-    file_system, folder = (LocalFileSystem(), address.path) if mounted else FileSystem.from_uri(path)
-    name = f"{uuid.uuid4().hex}.parquet"
-    writer = None
-    with ExitStack() as open_files:
-
-        def record(batch: pa.RecordBatch) -> None:
-            nonlocal writer
-            if writer is None:
-                file_system.create_dir(folder)
-                hidden = ParquetWriter(f"{folder}/.{name}", batch.schema, filesystem=file_system)
-                writer = open_files.enter_context(hidden)
-            writer.write_batch(batch)
-
-        yield record
-    if writer is not None:
-        file_system.move(f"{folder}/.{name}", f"{folder}/{name}")
-
-
 def _recorded(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not Folder(spark, path).exists():
         return no_rows(spark, StructType.fromDDL(schema))

@@ -30,6 +30,9 @@ class EventSink(Protocol):
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add rows, unless the batch is already there. Returns how many were added."""
 
+    def event_ids(self) -> DataFrame:
+        """The `event_id` of every row."""
+
 
 def as_streamed(enriched: DataFrame) -> DataFrame:
     return enriched.withColumn("writer", F.lit(STREAM))
@@ -62,6 +65,9 @@ class AnalyticsTable(Table):
         """The eleven columns that analysts query."""
         return self.read().select(*ENRICHED_COLUMNS)
 
+    def event_ids(self) -> DataFrame:
+        return self.read().select("event_id")
+
     def events_between(self, start: datetime, end: datetime) -> DataFrame:
         """The events of a range of UTC times, end excluded, read from its dates' files alone."""
         first, last = start.date().isoformat(), end.date().isoformat()

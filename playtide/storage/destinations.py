@@ -2,6 +2,10 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
+from playtide.operators.enrich import enrich
+from playtide.runtime import cached
 from playtide.sinks.key_value import KeyValueStore
 from playtide.storage.analytics import EventSink
 from playtide.storage.ledger import Claim
@@ -16,11 +20,13 @@ class Destinations:
     views: ServingViews | None = None
     store: KeyValueStore | None = None
 
-    def deliver(self, claim: Claim | None) -> int:
-        """Finish a claim's delivery, however far it had got, and return the number of rows inserted."""
+    def deliver(self, claim: Claim | None, catalog: DataFrame) -> int:
+        """Enrich a claim's events, finish their delivery however far it had got, and return the rows inserted."""
         # The analytics table comes last, so having the batch there means that all is done.
         if claim is None or (self.analytics and self.analytics.has(claim.batch)):
             return 0
-        if self.views:
-            self.views.apply(claim.events, claim.batch, self.store)
-        return self.analytics.append(claim.events, claim.batch) if self.analytics else 0
+        with cached(claim.events) as events:
+            enriched = enrich(events, catalog)
+            if self.views:
+                self.views.apply(enriched, claim.batch, self.store)
+            return self.analytics.append(enriched, claim.batch) if self.analytics else 0

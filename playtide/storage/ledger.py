@@ -16,6 +16,8 @@ from playtide.runtime import no_rows
 from playtide.storage.analytics import STORED_EVENT
 from playtide.storage.table import Batch, Part, Receipt, Table
 
+_MARKER = ("event_id", "arrived_at")
+
 
 class Claim(NamedTuple):
     """The events that one batch won and must now deliver."""
@@ -23,21 +25,30 @@ class Claim(NamedTuple):
     batch: Batch
     events: DataFrame
 
+    def filled_from(self, events: DataFrame) -> "Claim":
+        """A claim of bare ids, with the other columns of the distinct events for which it was made."""
+        return self._replace(events=events.drop("arrived_at").join(self.events.select(*_MARKER), "event_id"))
+
+
+class _ClaimTable(Table):
+    def _condense(self, rows: DataFrame) -> DataFrame:
+        return _padded(super()._condense(rows.select(*_MARKER)), self)
+
 
 class SeenLedger:
     """Decides which writer gets each event id.
 
-    A claim stores the accepted events whole, so one write both marks and saves them: a writer that
-    fails afterwards reads its claim back and finishes the delivery. Writers take no lock. If two
-    claim an id at the same time, the claim that entered the table first wins, and the other writer
-    sees this from the table's history, also on a rerun.
+    A writer that fails after a claim reads it back and finishes the delivery. A live stream claims its
+    events whole, which saves it a join; other writers claim bare ids, and merged files keep only those.
+    Writers take no lock. If two claim an id at the same time, the claim that entered the table first
+    wins, and the other writer sees this from the table's history, also on a rerun.
 
     A marker suppresses its id for `lifetime`, or for good if that is None.
     """
 
     def __init__(self, folder: Folder, lifetime: timedelta | None):
         self.lifetime = lifetime
-        self.table = Table(folder, STORED_EVENT, clock="arrived_at")
+        self.table = _ClaimTable(folder, STORED_EVENT, clock="arrived_at")
 
     def markers(self) -> DataFrame:
         return self._markers_in(self.table.parts())
@@ -47,8 +58,8 @@ class SeenLedger:
         self.table.append(self._as_rows(markers))
 
     def claim_events(self, events: DataFrame, batch: Batch) -> Claim | None:
-        """Claim those of some distinct events that no marker suppresses."""
-        return self._claim(batch, lambda markers: unseen(events, markers, self.lifetime))
+        """Claim the bare ids of those of some distinct events that no marker suppresses."""
+        return self._claim(batch, lambda markers: unseen(events.select(*_MARKER), markers, self.lifetime))
 
     def claim_copies(self, copies: DataFrame, batch: Batch, catalog: DataFrame | None = None) -> Claim | None:
         """Claim from a micro-batch, in which an id may come any number of times.
@@ -67,10 +78,6 @@ class SeenLedger:
         receipt = self.table.snapshot().receipts.get(writer)
         return self._winnings(Batch(writer, receipt.batch_number), receipt) if receipt else None
 
-    def next_batch(self, writer: str) -> Batch:
-        receipt = self.table.snapshot().receipts.get(writer)
-        return Batch(writer, receipt.batch_number + 1 if receipt else 0)
-
     def release_expired(self, as_of: datetime) -> None:
         """Drop the files whose markers have all expired. Nothing is read or rewritten."""
         if self.lifetime is not None:
@@ -94,7 +101,7 @@ class SeenLedger:
         receipt = snapshot.receipt(batch)
         if receipt is None:
             accepted = accept(self._markers_in(snapshot.parts))
-            receipt = self.table.write(self._padded(accepted), batch, based_on=snapshot)
+            receipt = self.table.write(_padded(accepted, self.table), batch, based_on=snapshot)
         return self._winnings(batch, receipt)
 
     def _winnings(self, batch: Batch, receipt: Receipt) -> Claim | None:
@@ -110,8 +117,9 @@ class SeenLedger:
         return self.table.scan(parts).select("event_id", F.col("arrived_at").alias("claimed_at"))
 
     def _as_rows(self, markers: DataFrame) -> DataFrame:
-        return self._padded(markers.select("event_id", F.col("claimed_at").alias("arrived_at")))
+        return _padded(markers.select("event_id", F.col("claimed_at").alias("arrived_at")), self.table)
+
 
-    def _padded(self, rows: DataFrame) -> DataFrame:
-        """Rows with nulls for the ledger's columns that they lack."""
-        return rows.unionByName(no_rows(rows.sparkSession, self.table.schema), allowMissingColumns=True)
+def _padded(rows: DataFrame, table: Table) -> DataFrame:
+    """Rows with nulls for the table's columns that they lack."""
+    return rows.unionByName(no_rows(rows.sparkSession, table.schema), allowMissingColumns=True)

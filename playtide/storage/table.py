@@ -11,7 +11,7 @@ import json
 import math
 import time
 from collections import defaultdict
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from contextlib import suppress
 from datetime import datetime
 from typing import NamedTuple
@@ -22,7 +22,6 @@ from pyspark.sql.types import StructType
 
 from playtide.folders import Folder, OwnFolder
 from playtide.functions.clock import epoch_micros
-from playtide.operators.joins import rows_matching
 from playtide.runtime import no_rows, runs_locally, session_defaults
 
 # This many parts of similar size are rewritten as one, until they reach the size below.
@@ -125,6 +124,10 @@ class Table:
     def has(self, batch: Batch | None) -> bool:
         return self.snapshot().receipt(batch) is not None
 
+    def next_batch(self, writer: str) -> Batch:
+        receipt = self.snapshot().receipts.get(writer)
+        return Batch(writer, receipt.batch_number + 1 if receipt else 0)
+
     def parts(self, shards: Collection[str | None] | None = None) -> list[Part]:
         return [part for part in self.snapshot().parts if shards is None or part.shard in shards]
 
@@ -172,7 +175,7 @@ class Table:
             return Receipt(None, 0, based_on.version, based_on.version)
         receipt = self._commit(parts, replacing, batch, count, based_on.version)
         self._merge_small_parts()
-        self._discard_own_unused_folders()
+        self.free_replaced_files(READER_GRACE_SECONDS)
         return receipt
 
     def reserve(self, shards: Collection[str | None] | None = None) -> list[Part]:
@@ -191,9 +194,18 @@ class Table:
             with suppress(ConcurrentRewrite):
                 self._commit([], expired)
 
+    def free_replaced_files(self, grace_seconds: float) -> None:
+        """Remove the files that this object wrote and that left the table at least so long ago."""
+        now, in_use = time.monotonic(), {part.folder.partition("/")[0] for part in self.parts()}
+        for folder, since in list(self._unused_since.items()):
+            self._unused_since[folder] = since = None if folder.name in in_use else since or now
+            if since and now - since >= grace_seconds:
+                folder.discard()
+                self._unused_since.pop(folder, None)
+
     def _condense(self, rows: DataFrame) -> DataFrame:
-        """What is written when several parts become one."""
-        return rows.hint("rebalance")
+        """What is written when several parts become one. Sorted rows let lookups skip pages."""
+        return rows.hint("rebalance").sortWithinPartitions(self.schema.names[0])
 
     def _store(self, rows: DataFrame) -> tuple[int, list[Part]]:
         folder = self.folder.new_child("rows")
@@ -258,59 +270,6 @@ class Table:
             with suppress(ConcurrentRewrite):
                 self._commit(merged, crowded)
 
-    def _discard_own_unused_folders(self) -> None:
-        """Free the files that this object wrote and that left the table a while ago."""
-        now = time.monotonic()
-        in_use = {part.folder.partition("/")[0] for part in self.parts()}
-        for folder, since in list(self._unused_since.items()):
-            if folder.name in in_use:
-                self._unused_since[folder] = None
-            elif since is None:
-                self._unused_since[folder] = now
-            elif now - since > READER_GRACE_SECONDS:
-                folder.discard()
-                self._unused_since.pop(folder, None)
-
-
-class KeyedTable(Table):
-    """A table with one row per key, into which batches of partial rows are merged.
-
-    `combine` reduces any rows of a key to one, in any order and grouping: sums of counts, the
-    greatest of some struct. A merge stores only the batch's partials, so its cost doesn't grow
-    with the table and concurrent writers never conflict. Partials are combined with older rows
-    as small parts are rewritten, and readers combine whatever is still apart.
-    """
-
-    def __init__(
-        self,
-        folder: Folder,
-        schema: str,
-        combine: Callable[[DataFrame], DataFrame],
-        clock: str | None = None,
-    ):
-        super().__init__(folder, schema, clock=clock)
-        self._combine = combine
-
-    def merge(self, partials: DataFrame, batch: Batch | None = None) -> Receipt:
-        """Merge partial rows into the table, unless the batch is already in it."""
-        return self.write(partials, batch)
-
-    def read(self) -> DataFrame:
-        return self._condense(super().read())
-
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The rows for some keys, without combining those of any other key."""
-        parts = self.parts()
-        return self._condense(rows_matching(self.scan(parts), keys)) if parts else self.scan(parts)
-
-    def compact(self) -> None:
-        """Combine all parts, however large."""
-        if parts := self.reserve():
-            self.write(self._condense(self.scan(parts)), replacing=parts)
-
-    def _condense(self, rows: DataFrame) -> DataFrame:
-        return self._combine(rows).select(*self.schema.names)
-
 
 def _manifest_name(version: int) -> str:
     return f"{version:012d}.json"

@@ -15,7 +15,6 @@ from playtide.operators.buckets import (
     BUCKET_LIVES,
     bucket_is_live,
     bucket_lives,
-    bucket_start,
     bucket_writes,
     newest_lives,
 )
@@ -23,7 +22,8 @@ from playtide.runtime import side_by_side
 from playtide.schemas import ARRIVAL, ARRIVAL_ORDER, ENRICHED, ENRICHED_COLUMNS
 from playtide.settings import BUCKET_LIFETIME, LATEST_LIFETIME
 from playtide.sinks.key_value import KeyValueStore, member_entry, publish, text_entry
-from playtide.storage.table import Batch, ConcurrentRewrite, KeyedTable
+from playtide.storage.keyed import KeyedTable
+from playtide.storage.table import Batch, ConcurrentRewrite
 
 
 class ServingViews:
@@ -50,19 +50,46 @@ class ServingViews:
         """Count enriched events, each written at its `arrived_at`, and publish the keys they touch."""
 
         def update_contents() -> None:
-            latest = F.struct(*ARRIVAL_ORDER, *ENRICHED_COLUMNS).alias("latest")
-            singles = accepted.select("content_id", F.lit(1).alias("counter"), latest)
-            self.contents.merge(_combine_contents(singles), batch)
+            singles = accepted.select("content_id", F.lit(1).alias("counter"), _as_latest())
+            receipt = self.contents.merge(_combine_contents(singles), batch)
             if store:
-                publish(self.contents.lookup(accepted.select("content_id")).select(_content_entries()), store)
+                touched = self.contents.written_by(receipt).select("content_id")
+                publish(self.contents.lookup(touched).select(_content_entries()), store)
 
         def update_buckets() -> None:
-            self.buckets.merge(bucket_writes(accepted), batch)
+            receipt = self.buckets.merge(bucket_writes(accepted), batch)
             if store:
-                publish(self.buckets.lookup(accepted.select(bucket_start())).select(_bucket_entries()), store)
+                publish(self._changed_members(self.buckets.written_by(receipt)).select(_bucket_entries()), store)
 
         side_by_side(accepted.sparkSession, update_contents, update_buckets)
 
+    def take_back_contents(self, counted: DataFrame, staying: DataFrame, batch: Batch) -> None:
+        """Lower the counters by some counted events. Where one was the latest, the last of `staying` takes over."""
+        if self.contents.has(batch):
+            return
+        parts = self.contents.reserve()
+        stored = _combine_contents(self.contents.scan(parts))
+        gone = counted.select("content_id", F.col("event_id").alias("latest_id"), F.lit(True).alias("gone")).distinct()
+        judged = stored.withColumn("latest_id", F.col("latest.event_id")).join(gone, gone.columns[:2], "left")
+        losses = counted.groupBy("content_id").agg(F.count("*").alias("lost"))
+        successors = staying.groupBy("content_id").agg(F.max(_as_latest()).alias("successor"))
+        corrected = judged.join(losses, "content_id", "left").join(successors, "content_id", "left").select(
+            "content_id",
+            (F.col("counter") - F.coalesce("lost", F.lit(0))).alias("counter"),
+            F.when(F.col("gone"), F.col("successor")).otherwise(F.col("latest")).alias("latest"),
+        )
+        self.contents.write(corrected, batch, replacing=parts)
+
+    def take_back_buckets(self, counted: DataFrame, batch: Batch) -> None:
+        """Subtract some counted events from the buckets that still hold them, and drop the emptied members."""
+        if self.buckets.has(batch):
+            return
+        parts = self.buckets.reserve()
+        # An event lies within the life that it was written to, so as a negative write it finds that life again.
+        withdrawals = bucket_writes(counted).withColumn("event_count", -F.col("event_count"))
+        lives = bucket_lives(self.buckets.scan(parts).unionByName(withdrawals))
+        self.buckets.write(lives.where(F.col("event_count") > 0), batch, replacing=parts)
+
     def latest_events(self, content_ids: DataFrame, as_of: datetime) -> DataFrame:
         """The latest event of each content asked for; no row where it is absent or has expired."""
         stored = self.contents.lookup(content_ids.select("content_id")).select("latest.*")
@@ -84,6 +111,20 @@ class ServingViews:
             with suppress(ConcurrentRewrite):
                 self.buckets.write(live, replacing=parts)
 
+    def _changed_members(self, writes: DataFrame) -> DataFrame:
+        """The bucket members whose value in the store a batch of writes has changed.
+
+        A late write can join two lives, the earlier of which the store has dropped. Only a life longer
+        than the lifetime can have come about so, and it is sent whole.
+        """
+        written = writes.select("bucket_start", "content_id", F.lit(True).alias("written")).distinct()
+        lives = self.buckets.lookup(writes.select("bucket_start")).join(written, ["bucket_start", "content_id"], "left")
+        return lives.where(F.col("written") | (F.col("last_at") >= shifted("first_at", BUCKET_LIFETIME)))
+
+
+def _as_latest() -> Column:
+    return F.struct(*ARRIVAL_ORDER, *ENRICHED_COLUMNS).alias("latest")
+
 
 def _combine_contents(rows: DataFrame) -> DataFrame:
     return rows.groupBy("content_id").agg(*sums("counter"), F.max("latest").alias("latest"))

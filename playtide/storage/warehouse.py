@@ -5,11 +5,13 @@ from functools import cached_property
 from playtide.folders import Folder
 from playtide.schemas import CATALOG, CONTENT_LOADS, MINUTE_BUCKETS
 from playtide.settings import SEEN_LIFETIME
-from playtide.sinks.http import CALL_LOG
+from playtide.sinks.http import CALL_LOG, BestEffortPoster
+from playtide.sinks.receivers import Receiver
 from playtide.sinks.stand_ins import FolderReceiver, FolderStore
 from playtide.storage.analytics import QUARANTINED_MESSAGE, AnalyticsTable
 from playtide.storage.board import Leaderboard
 from playtide.storage.ledger import SeenLedger
+from playtide.storage.outbox import Outbox
 from playtide.storage.table import Table
 from playtide.storage.views import ServingViews
 
@@ -62,10 +64,17 @@ class Warehouse:
     def rejected_lines(self) -> Table:
         return Table(self.folder / "rejected_lines", f"{CONTENT_LOADS}, reason string")
 
+    @cached_property
+    def purge_requests(self) -> Table:
+        return Table(self.folder / "purge_requests", "user_id bigint")
+
+    def outbox(self, receiver: Receiver, retrying: bool = False) -> Outbox:
+        return Outbox(self.folder / "outbox", BestEffortPoster(receiver, self.calls), retrying)
+
     @property
     def stand_in_store(self) -> FolderStore:
-        return FolderStore((self.folder / "stand_in_store").path)
+        return FolderStore((self.folder / "stand_in_store").uri)
 
     @property
     def stand_in_receiver(self) -> FolderReceiver:
-        return FolderReceiver((self.folder / "stand_in_receiver").path)
+        return FolderReceiver((self.folder / "stand_in_receiver").uri)

@@ -16,11 +16,12 @@ from playtide.operators.buckets import (
     bucket_writes,
     minute_buckets,
 )
-from playtide.operators.changes import topic_time
 from playtide.runtime import cached, side_by_side
 from playtide.schemas import ARRIVAL, EVENT, MINUTE_BUCKETS
 from playtide.settings import BUCKET_LIFETIME
-from playtide.storage.table import Batch, KeyedTable, Table
+from playtide.storage.keyed import KeyedTable
+from playtide.storage.table import Batch, Table
+from playtide.streaming.clock import TopicClock
 from playtide.streaming.dedup import NewEventsJob
 
 
@@ -41,28 +42,25 @@ class MinuteCounts(NewEventsJob):
 
 
 class ExpiringBuckets(NewEventsJob):
-    """Holds only the buckets written in the last 15 minutes, and logs a summary of each that expires."""
+    """Holds only the buckets written in the last 15 minutes, and moves each that expires to a log."""
 
     values = ("content_id", "event_ts")
 
     def __init__(self, folder: Folder):
         self.live = Table(folder / "live", BUCKET_LIVES)
-        self.expired = Table(
-            folder / "expired",
-            "bucket_start timestamp, opened_at timestamp, expires_at timestamp, "
-            "members bigint, event_count bigint, top_score bigint",
-        )
+        self.expired = Table(folder / "expired", BUCKET_LIVES)
+        self.clock = TopicClock(folder / "clock")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        still_live = bucket_is_live(topic_time(rows))
+        still_live = bucket_is_live(self.clock.advance(rows))
         with cached(bucket_lives(bucket_writes(rows).unionByName(self.live.read()))) as lives:
             # The live table changes last, so that a replayed batch starts from the same state.
-            self.expired.append(_summarize_lives(lives.where(~still_live)), batch)
+            self.expired.append(lives.where(~still_live), batch)
             self.live.replace(lives.where(still_live), batch)
 
     def result(self) -> DataFrame:
-        """Every life of every bucket, expired or still open."""
-        lives = self.expired.read().unionByName(_summarize_lives(self.live.read()))
+        """Every life of every bucket, expired or still open. A partition that turned up late may have joined some."""
+        lives = _summarize_lives(bucket_lives(self.expired.read().union(self.live.read())))
         number = F.row_number().over(Window.partitionBy("bucket_start").orderBy("opened_at"))
         return lives.select("bucket_start", number.alias("life"), *lives.columns[1:])
 

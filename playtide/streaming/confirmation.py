@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from playtide.folders import Folder
 from playtide.functions.clock import shifted
-from playtide.operators.changes import topic_time
 from playtide.operators.deliveries import successes
 from playtide.operators.joins import lookup_join
-from playtide.storage.table import Batch, KeyedTable, Table
+from playtide.storage.keyed import KeyedTable
+from playtide.storage.table import Batch, Table
+from playtide.streaming.clock import TopicClock
 from playtide.streaming.dedup import new_events
 from playtide.streaming.runner import ViewJob
 
@@ -28,6 +29,7 @@ class DeliveryConfirmation(ViewJob):
         """`attempts` is the delivery log as a stream; the job is started on the change topic."""
         self.attempts = attempts
         self.deadline = deadline
+        self.clock = TopicClock(folder / "clock")
         self.outcomes = KeyedTable(
             folder / "outcomes", "event_id bigint, arrived_at timestamp, confirmed_at timestamp", _first_confirmations
         )
@@ -51,7 +53,7 @@ class DeliveryConfirmation(ViewJob):
         self.outcomes.merge(_first_confirmations(updates.withColumnRenamed("attempted_at", "confirmed_at")), batch)
 
         self.early_successes.append(acknowledged, batch)
-        if reached := topic_time(events):
+        if reached := self.clock.advance(events):
             self.early_successes.expire(reached - self.deadline)
 
     def result(self) -> DataFrame:

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtide.folders import Folder
-from playtide.operators.changes import decode_messages, topic_time, valid_inserts
+from playtide.operators.changes import decode_messages, valid_inserts
 from playtide.operators.dedup import earliest_copy
 from playtide.schemas import ARRIVAL, EVENT_VALUES
 from playtide.settings import SEEN_LIFETIME
 from playtide.storage.ledger import SeenLedger
 from playtide.storage.table import Batch, Table
+from playtide.streaming.clock import TopicClock
 from playtide.streaming.runner import ViewJob
 
 
@@ -44,6 +45,7 @@ class ExpiringDedup(ViewJob):
 
     def __init__(self, folder: Folder):
         self.ledger = SeenLedger(folder / "seen", SEEN_LIFETIME)
+        self.clock = TopicClock(folder / "clock")
         self.accepted = Table(folder / "accepted", f"event_id bigint, content_id bigint, {ARRIVAL}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -52,7 +54,7 @@ class ExpiringDedup(ViewJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         if claim := self.ledger.claim_copies(rows, batch):
             self.accepted.append(claim.events, batch)
-        self.ledger.release_expired(topic_time(rows))
+        self.ledger.release_expired(self.clock.advance(rows))
 
     def result(self) -> DataFrame:
         """The accepted copies, numbered per id. An id has at most one for each day."""

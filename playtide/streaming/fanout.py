@@ -1,25 +1,32 @@
 """From the change topic to the analytics table, the serving store and an outside receiver."""
 
+import logging
+import time
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from playtide.operators.changes import decode_messages, rejected_messages, topic_time, valid_inserts
+from playtide.operators.changes import decode_messages, rejected_messages, valid_inserts
 from playtide.operators.enrich import enrich
 from playtide.runtime import side_by_side
-from playtide.sinks.http import BestEffortPoster, Receiver
 from playtide.sinks.key_value import KeyValueStore
+from playtide.sinks.receivers import Receiver
 from playtide.storage.analytics import EventSink, as_streamed
 from playtide.storage.ledger import Claim, SeenLedger
+from playtide.storage.outbox import Outbox
 from playtide.storage.table import Batch, Table
 from playtide.storage.views import ServingViews
 from playtide.storage.warehouse import Warehouse
+from playtide.streaming.clock import TopicClock
 from playtide.streaming.ingest import Reader
 from playtide.streaming.monitor import ServingMonitor
 from playtide.streaming.runner import StreamJob
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class FanOut(StreamJob):
@@ -27,7 +34,8 @@ class FanOut(StreamJob):
 
     The analytics table gets every valid insert. Only the copies that the ledger accepts are counted,
     published and posted. An error of a table or the store stops the job, and the restart carries
-    on with whichever destinations still lack the batch. The receiver's errors are only logged.
+    on with whichever destinations still lack the batch. The receiver is served from an outbox, so
+    neither its errors nor its slowness reach the stream.
     """
 
     catalog: Reader
@@ -36,7 +44,8 @@ class FanOut(StreamJob):
     ledger: SeenLedger
     views: ServingViews
     store: KeyValueStore
-    poster: BestEffortPoster
+    outbox: Outbox
+    clock: TopicClock
     monitor: ServingMonitor | None = None
 
     @classmethod
@@ -48,10 +57,19 @@ class FanOut(StreamJob):
         receiver: Receiver,
         monitor: ServingMonitor | None = None,
         analytics: EventSink | None = None,
+        retrying: bool = False,
     ) -> Self:
         """The job with all its tables in one warehouse, unless `analytics` is elsewhere."""
         tables = analytics or warehouse.analytics, warehouse.quarantine, warehouse.ledger, warehouse.views
-        return cls(catalog, *tables, store, BestEffortPoster(receiver, warehouse.calls), monitor)
+        clock = TopicClock(warehouse.folder / "topic_clock")
+        return cls(catalog, *tables, store, warehouse.outbox(receiver, retrying), clock, monitor)
+
+    def start(self, *args, **kwargs) -> StreamingQuery:
+        self.outbox.wake()
+        return super().start(*args, **kwargs)
+
+    def finish(self) -> None:
+        self.outbox.wait()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return decode_messages(stream)
@@ -59,19 +77,23 @@ class FanOut(StreamJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         spark = rows.sparkSession
         copies, catalog = as_streamed(valid_inserts(rows)), self.catalog()
-        (claim, served_at), *_ = side_by_side(
+        (claim, served_at), now, *_ = side_by_side(
             spark,
             lambda: self._serve(copies, catalog, batch),
+            lambda: self.clock.advance(rows),
             lambda: self.analytics.append(enrich(copies, catalog), batch),
             lambda: self.quarantine.append(rejected_messages(rows), batch),
         )
         # The receiver hears of an event only once the table and the store have it.
-        afterwards = [lambda: self._release_expired(topic_time(rows))]
+        afterwards = [lambda: self._release_expired(now)]
         if claim:
-            afterwards.append(lambda: self.poster.post(claim.events, batch))
+            afterwards.append(lambda: self.outbox.put(claim.events, batch))
         if self.monitor:
             afterwards.append(lambda: self.monitor.record(rows, batch, served_at))
         side_by_side(spark, *afterwards)
+        began = time.monotonic()
+        self.outbox.wake()
+        log.info("Batch %d waited %.3f s for the receiver.", batch.number, time.monotonic() - began)
 
     def _serve(self, copies: DataFrame, catalog: DataFrame, batch: Batch) -> tuple[Claim | None, datetime]:
         if claim := self.ledger.claim_copies(copies, batch, catalog):

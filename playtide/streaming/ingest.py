@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtide.operators.changes import INSERT, decode_messages, rejected_messages, valid_inserts
+from playtide.operators.dedup import first_copies
 from playtide.operators.enrich import enrich, enrich_as_of_arrival
 from playtide.runtime import side_by_side
+from playtide.schemas import ARRIVAL_ORDER
 from playtide.storage.analytics import EventSink, as_streamed
 from playtide.storage.destinations import Destinations
 from playtide.storage.ledger import SeenLedger
@@ -54,7 +56,7 @@ class Ingest(StreamJob):
 
 @dataclass
 class ClaimingIngest(StreamJob):
-    """Stores and counts only the events that it wins in a ledger, which backfills may share."""
+    """Stores and counts only the events that it wins in a permanent ledger, which backfills may share."""
 
     catalog: Reader
     ledger: SeenLedger
@@ -66,11 +68,12 @@ class ClaimingIngest(StreamJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         copies = as_streamed(valid_inserts(rows))
-        side_by_side(
-            rows.sparkSession,
-            lambda: self.destinations.deliver(self.ledger.claim_copies(copies, batch, self.catalog())),
-            lambda: self.quarantine.append(rejected_messages(rows), batch),
-        )
+
+        def deliver() -> None:
+            claim = self.ledger.claim_copies(copies.select("event_id", *ARRIVAL_ORDER), batch)
+            self.destinations.deliver(claim and claim.filled_from(first_copies(copies)), self.catalog())
+
+        side_by_side(rows.sparkSession, deliver, lambda: self.quarantine.append(rejected_messages(rows), batch))
 
 
 def _consumed(decoded: DataFrame) -> DataFrame:

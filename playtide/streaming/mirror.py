@@ -8,7 +8,8 @@ from playtide.functions.arithmetic import sums
 from playtide.operators.changes import DELETE, INSERT, decode_messages, sequenced_changes
 from playtide.runtime import cached
 from playtide.schemas import ARRIVAL, ARRIVAL_ORDER, EVENT, EVENT_COLUMNS, EVENT_VALUES
-from playtide.storage.table import Batch, KeyedTable
+from playtide.storage.keyed import KeyedTable
+from playtide.storage.table import Batch
 from playtide.streaming.runner import ViewJob
 
 _TOTALS = ("inserted_events", "current_events", "current_duration_ms")

@@ -13,7 +13,8 @@ from playtide.runtime import cached, runs_locally, session_defaults, session_set
 from playtide.settings import LIVE_TRIGGER
 from playtide.sources.replay import even_cuts, release_slices
 from playtide.sources.topics import EARLIEST, FolderTopic, Topic
-from playtide.storage.table import Batch, KeyedTable
+from playtide.storage.keyed import KeyedTable
+from playtide.storage.table import Batch
 
 # Used where the session has made no choice of its own.
 STREAM_DEFAULTS = {
@@ -47,6 +48,9 @@ class StreamJob(ABC):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         """Apply one batch of the plan's output. The rows are cached and never empty."""
 
+    def finish(self) -> None:
+        """Wait for any work that the job does beside its batches. Called once the query has ended."""
+
     def start(
         self, topic: Topic, progress: Folder, starting: str = EARLIEST, every: str | None = LIVE_TRIGGER
     ) -> StreamingQuery:
@@ -69,9 +73,16 @@ class StreamJob(ABC):
         query_id.set_result(query.id)
         return query
 
+    def run(self, topic: Topic, progress: Folder, starting: str = EARLIEST, every: str | None = LIVE_TRIGGER) -> None:
+        """`start`, and wait for the end."""
+        try:
+            self.start(topic, progress, starting, every).awaitTermination()
+        finally:
+            self.finish()
+
     def drain(self, topic: Topic, progress: Folder, starting: str = EARLIEST) -> None:
         """Consume what the topic holds now, then stop."""
-        self.start(topic, progress, starting, every=None).awaitTermination()
+        self.run(topic, progress, starting, every=None)
 
     @contextmanager
     def running(self, topic: Topic, progress: Folder, starting: str = EARLIEST) -> Iterator[StreamingQuery]:
@@ -82,6 +93,7 @@ class StreamJob(ABC):
             query.processAllAvailable()
         finally:
             query.stop()
+            self.finish()
 
     def replay(self, archive: DataFrame, order: str, folder: Folder, batches: int | None = None) -> None:
         """Stream an archived table through the job by ascending `order`, in batches of about equal size."""

@@ -12,7 +12,8 @@ from playtide.functions.metrics import engagement_seconds
 from playtide.operators.joins import lookup_join
 from playtide.operators.spans import merge_spans
 from playtide.runtime import cached, scalars
-from playtide.storage.table import Batch, KeyedTable
+from playtide.storage.keyed import KeyedTable
+from playtide.storage.table import Batch
 from playtide.streaming.runner import ViewJob
 
 _TOTALS = ("event_count", "duration_ms")

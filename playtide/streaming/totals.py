@@ -10,7 +10,8 @@ from playtide.functions.metrics import engagement_seconds
 from playtide.operators.enrich import enrich, with_content
 from playtide.runtime import cached
 from playtide.schemas import ARRIVAL, ARRIVAL_ORDER
-from playtide.storage.table import Batch, KeyedTable, Table
+from playtide.storage.keyed import KeyedTable
+from playtide.storage.table import Batch, Table
 from playtide.streaming.dedup import NewEventsJob
 from playtide.streaming.ingest import Reader
 

@@ -19,7 +19,8 @@ from playtide.operators.ranking import top_content_per
 from playtide.operators.sketches import user_sketch
 from playtide.schemas import MINUTE_BUCKETS
 from playtide.settings import BOARD_MINUTES, BOARD_PLACES
-from playtide.storage.table import Batch, KeyedTable
+from playtide.storage.keyed import KeyedTable
+from playtide.storage.table import Batch
 from playtide.streaming.dedup import NewEventsJob
 from playtide.streaming.runner import ViewJob
 

@@ -68,6 +68,12 @@ def test_overlapping_ranges_add_to_carried_counters_once(spark, folder):
     assert tuples(warehouse.views.contents.read(), "counter") == [(2**40 + 4,)]
 
 
+def test_the_ledger_keeps_only_the_ids_of_a_backfill(folder):
+    warehouse = Warehouse(folder)
+    backfill(warehouse)
+    assert_same_rows(warehouse.ledger.table.read().select("event_id", "content_id"), [(2, None), (3, None)])
+
+
 def test_a_reversed_range_is_refused(folder):
     with pytest.raises(ValueError):
         backfill(Warehouse(folder), start="2026-01-09", end="2026-01-08")

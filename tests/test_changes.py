@@ -13,7 +13,6 @@ from playtide.operators.changes import (
     decode_messages,
     encode_inserts,
     rejected_messages,
-    topic_time,
     valid_changes,
 )
 from tests.awkward import HOSTILE_TEXT, LONG_MAX
@@ -141,9 +140,3 @@ def test_captured_rows_decode_back_exactly(spark):
     ]
     messages = encode_inserts(frame(spark, rows, schemas.SOURCE_EVENTS), START)
     assert tuples(valid_changes(decode_messages(messages)), *schemas.EVENT_COLUMNS) == [row[:7] for row in rows]
-
-
-def test_topic_time_waits_for_the_slowest_partition(spark):
-    arrivals = [(0, at(hours=5)), (1, at(hours=1)), (1, at(hours=2))]
-    messages = messages_of(spark, [message(n, None, time, partition) for n, (partition, time) in enumerate(arrivals)])
-    assert topic_time(messages) == at(hours=2)

@@ -77,6 +77,19 @@ def test_exactly_once_jobs_never_forget_an_id(run):
     assert run(f"{backfill} --start 2026-01-01 --end 2026-02-01 --as-of 2026-06-01") == "1 rows inserted\n"
 
 
+def test_an_exactly_once_backfill_and_the_fan_out_suppress_each_other(spark, tmp_path, run):
+    fanout = "fanout --warehouse @warehouse --topic @topic --progress @progress --starting earliest --once"
+    backfill = "backfill --exactly-once --warehouse @warehouse --start 2026-01-01 --end 2026-02-01 --as-of 2026-06-01"
+    run("capture @topic --events @early/engagement_events.parquet --as-of 2026-01-08")
+    run(fanout)
+    assert run(f"{backfill} --events @early/engagement_events.parquet") == "0 rows inserted\n"
+    assert run(f"{backfill} --events @all/engagement_events.parquet") == "1 rows inserted\n"
+    run("capture @topic --events @all/engagement_events.parquet --as-of 2026-06-01T01:00:00")
+    run(fanout)
+    receiver = Warehouse(Folder(spark, tmp_path / "warehouse")).stand_in_receiver
+    assert (3,) not in tuples(received_events(spark, receiver), "event_id")
+
+
 @pytest.mark.parametrize("line", ["backfill --warehouse @w --events @e --start 2026-01-08", "plan nothing --data @all"])
 def test_incomplete_commands_are_refused(run, line):
     with pytest.raises(SystemExit):

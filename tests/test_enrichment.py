@@ -113,7 +113,8 @@ def test_a_straggler_does_not_make_a_lookup_read_what_lies_between(spark, tmp_pa
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.range(20_000, numPartitions=20).write.parquet(str(tmp_path / "stored"))
-    found = rows_matching(session.read.parquet(str(tmp_path / "stored")), frame(session, [(3,), (19_990,)], "id bigint"))
+    keys = frame(session, [(3,), (19_990,)], "id bigint")
+    found = rows_matching(session.read.parquet(str(tmp_path / "stored")), keys)
     assert sorted(found.collect()) == [(3,), (19_990,)]
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() <= 2_000

@@ -1,10 +1,12 @@
 import json
+import threading
 from dataclasses import dataclass
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from playtide.sinks.http import BestEffortPoster
+from playtide.plans.serving import stream_serving_latency
+from playtide.sinks.http import IdempotentSender
 from playtide.sinks.stand_ins import FolderReceiver, FolderStore, received_calls, received_events, stored_entries
 from playtide.sources.topics import EARLIEST, LATEST, FolderTopic, KafkaTopic, from_kafka_records
 from playtide.storage.warehouse import Warehouse
@@ -31,18 +33,10 @@ class Setup:
     warehouse: Warehouse
     topic: FolderTopic
 
-    def job(self, **replaced) -> FanOut:
+    def job(self, store=None, receiver=None, **options) -> FanOut:
         warehouse = Warehouse(self.warehouse.folder)
-        parts = dict(
-            catalog=lambda: catalog_of(warehouse.folder.spark),
-            analytics=warehouse.analytics,
-            quarantine=warehouse.quarantine,
-            ledger=warehouse.ledger,
-            views=warehouse.views,
-            store=warehouse.stand_in_store,
-            poster=BestEffortPoster(warehouse.stand_in_receiver, warehouse.calls),
-        )
-        return FanOut(**parts | replaced)
+        store, receiver = store or warehouse.stand_in_store, receiver or warehouse.stand_in_receiver
+        return FanOut.into(warehouse, lambda: catalog_of(warehouse.folder.spark), store, receiver, **options)
 
     def run(self, job, rows=(), starting=EARLIEST):
         if rows:
@@ -89,9 +83,10 @@ def assert_delivered_once(spark, warehouse):
         lambda job: job.analytics,
         lambda job: job.ledger.table,
         lambda job: job.views.buckets,
-        lambda job: job.poster.log,
+        lambda job: job.outbox.poster.log,
+        lambda job: job.outbox.held,
     ],
-    ids=["analytics", "ledger", "buckets", "call log"],
+    ids=["analytics", "ledger", "buckets", "call log", "outbox"],
 )
 def test_a_restart_after_a_failure_between_destinations_loses_and_repeats_nothing(spark, setup, failing_table):
     def crash(*args, **kwargs):
@@ -100,7 +95,7 @@ def test_a_restart_after_a_failure_between_destinations_loses_and_repeats_nothin
     setup.run(setup.job(), FIRST_BATCH)
     doomed = setup.job()
     failing_table(doomed)._commit = crash
-    with pytest.raises(StreamingQueryException, match="simulated crash"):
+    with pytest.raises((StreamingQueryException, OSError), match="simulated crash"):
         setup.run(doomed, SECOND_BATCH)
     setup.run(setup.job())
     assert_delivered_once(spark, setup.warehouse)
@@ -116,12 +111,54 @@ def test_a_store_error_stops_the_job_before_anything_is_posted(spark, setup):
 
 def test_receiver_errors_are_logged_and_a_batch_of_repeats_makes_no_call(spark, setup):
     receiver = FolderReceiver(setup.warehouse.stand_in_receiver.path, refuse_every=1)
-    job = setup.job(poster=BestEffortPoster(receiver, setup.warehouse.calls))
+    job = setup.job(receiver=receiver)
     setup.run(job, FIRST_BATCH)
     setup.run(job, SECOND_BATCH[:1])
     assert tuples(setup.warehouse.calls.read(), "event_id", "verdict") == [(1, "error_body")]
     assert received_calls(spark, receiver).count() == 1
 
+    sender = IdempotentSender(setup.warehouse.stand_in_receiver, setup.warehouse.calls)
+    assert [job.outbox.resend(sender, at(hours=25)) for _ in range(2)] == [1, 0]
+    assert job.outbox.pending().isEmpty()
+
+
+def test_batches_go_on_while_a_delivery_is_stuck(spark, setup):
+    job, released = setup.job(), threading.Event()
+    deliver = job.outbox.deliver
+    job.outbox.deliver = lambda: released.wait(300) and deliver()
+    with job.running(setup.topic, setup.warehouse.folder / "progress") as query:
+        for rows in (FIRST_BATCH, SECOND_BATCH):
+            setup.topic.publish(messages_of(spark, rows))
+            query.processAllAvailable()
+        pending = tuples(job.outbox.pending(), "event_id")
+        released.set()
+    assert sorted(pending) == [(1,), (2,)]
+    assert_delivered_once(spark, setup.warehouse)
+
+
+def test_held_events_are_delivered_after_an_outage_and_then_no_call_is_made(spark, setup, folder):
+    hanging = FolderReceiver((folder / "hanging").uri, hangs=True)
+    setup.run(setup.job(receiver=hanging, retrying=True), FIRST_BATCH + SECOND_BATCH)
+    assert received_calls(spark, hanging).count() == 1
+    for _ in range(2):
+        setup.run(setup.job(retrying=True))
+    assert_delivered_once(spark, setup.warehouse)
+
+
+def test_a_lagging_partition_keeps_its_markers(spark, setup):
+    for number, (event_id, hours) in enumerate([(1, 0), (2, 25), (1, 23)]):
+        setup.run(setup.job(), [message(number, event(event_id), at(hours=hours), partition=event_id)])
+    assert tuples(setup.warehouse.views.contents.read(), "counter") == [(2,)]
+
+
+def test_the_latency_plan_reads_every_message_in_several_batches(spark, sample_data):
+    data_dir = sample_data / "sf0.001"
+    readings = stream_serving_latency(spark, str(data_dir))
+    readings = sorted(tuples(readings, "batch_number", "messages", "backlog_messages"))
+    total = spark.read.parquet(str(data_dir / "change_messages.parquet")).count()
+    assert sum(row[1] for row in readings) == total and max(row[1] for row in readings) < 0.6 * total
+    assert readings[-1][2] == 0
+
 
 def test_the_monitor_sees_the_backlog_drain(spark, setup, folder):
     setup.topic = FolderTopic(setup.topic.folder, options={"maxFilesPerTrigger": "1"})

@@ -2,18 +2,20 @@ import io
 import json
 import sys
 import time
-import urllib.error
 from collections import defaultdict
-from contextlib import contextmanager, nullcontext
+from contextlib import nullcontext
 from http.client import BadStatusLine
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark import TaskContext, cloudpickle
 
+from playtide.folders import Folder
 from playtide.operators.enrich import enrich
 from playtide.plans import specification
 from playtide.plans.delivery import http_post_best_effort
-from playtide.sinks.http import BestEffortPoster, DeliveryFailed, HttpReceiver, IdempotentSender, Reply, Request
+from playtide.sinks.http import BestEffortPoster, DeliveryFailed, IdempotentSender
+from playtide.sinks.receivers import HttpReceiver, Reply, Request, call_all
 from playtide.sinks.stand_ins import FolderReceiver, received_calls, received_events
 from playtide.storage.analytics import as_backfilled
 from playtide.storage.table import Batch
@@ -39,14 +41,16 @@ class MoodyReceiver:
         return answers.get(request.request_key, Reply(200, '{"queued": true, "status": "ok"}'))
 
 
-class ReceiverOfLostTasks(FolderReceiver):
-    """Each task dies once, after the receiver has got all of its requests."""
+class ReceiverOfLostTasks:
+    """The first attempts of each task die when they come to their second lane."""
+
+    def __init__(self, receiver, doomed_attempts):
+        self.receiver, self.doomed_attempts, self.lanes = receiver, doomed_attempts, 0
 
-    @contextmanager
     def connect(self):
-        with super().connect() as post:
-            yield post
-        assert TaskContext.get().attemptNumber() > 0
+        self.lanes += 1
+        assert self.lanes == 1 or TaskContext.get().attemptNumber() >= self.doomed_attempts, "simulated loss"
+        return self.receiver.connect()
 
 
 def enriched_events(spark, ids):
@@ -72,12 +76,34 @@ def test_nothing_is_posted_without_events_or_for_a_finished_batch(spark, folder)
     assert spark.read.parquet(warehouse.stand_in_receiver.path).count() == 1
 
 
-def test_a_rerun_task_repeats_its_requests_under_the_same_keys(spark, folder):
-    receiver, log = ReceiverOfLostTasks((folder / "receiver").path), Warehouse(folder).calls
-    BestEffortPoster(receiver, log, events_per_request=3).post(enriched_events(spark, range(200)), Batch("test", 0))
-    assert spark.read.parquet(receiver.path).count() == 2 * received_calls(spark, receiver).count()
-    for rows in (received_events(spark, receiver), log.read()):
-        assert_same_rows(rows.select("event_id"), list(zip(range(200))))
+def test_a_rerun_task_skips_the_lanes_that_were_answered(spark, folder):
+    warehouse = Warehouse(folder)
+    receiver = ReceiverOfLostTasks(warehouse.stand_in_receiver, doomed_attempts=1)
+    poster = BestEffortPoster(receiver, warehouse.calls, events_per_request=1)
+    poster.post(enriched_events(spark, range(400)), Batch("test", 0))
+    for rows in (received_events(spark, warehouse.stand_in_receiver), warehouse.calls.read()):
+        assert_same_rows(rows.select("event_id"), list(zip(range(400))))
+
+
+def test_a_crashed_run_keeps_its_successes(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    warehouse, events = Warehouse(Folder(session, tmp_path)), enriched_events(session, range(2000))
+    with pytest.raises(Exception, match="simulated loss"):
+        IdempotentSender(ReceiverOfLostTasks(warehouse.stand_in_receiver, 99), warehouse.calls).send(events, at())
+    assert 0 < IdempotentSender(warehouse.stand_in_receiver, warehouse.calls).send(events, at()) < 2000
+    assert_same_rows(received_calls(session, warehouse.stand_in_receiver).select("request_key"), list(zip(range(2000))))
+
+
+def test_a_late_answer_is_a_timeout_and_a_hanging_call_holds_nothing_up():
+    def post(request, timeout):
+        time.sleep(float(request.body))
+        return Reply(200, "")
+
+    began = time.monotonic()
+    waves = list(call_all(post, [Request("", 0, 1, seconds) for seconds in ("0", "0.7", "6", "0")], 0.5, at_once=3))
+    assert [[outcome.http_status for outcome in wave] for wave in waves] == [[200, None, None], [200]]
+    assert time.monotonic() - began < 3
 
 
 def test_best_effort_posting_sends_each_streamed_event_once_in_bounded_arrays(spark, awkward_dir):
@@ -96,7 +122,7 @@ def test_best_effort_posting_sends_each_streamed_event_once_in_bounded_arrays(sp
 
 
 def test_a_failed_run_keeps_its_successes_and_a_rerun_sends_only_the_rest(spark, folder):
-    receiver = FolderReceiver((folder / "receiver").path, refuse_every=10)
+    receiver = FolderReceiver((folder / "receiver").uri, refuse_every=10)
     sender, events = IdempotentSender(receiver, Warehouse(folder).calls), enriched_events(spark, [9, 10, 11])
     with pytest.raises(DeliveryFailed, match="1 of 3"):
         sender.send(events, at())
@@ -113,36 +139,40 @@ def test_a_delivery_is_forgotten_after_a_day(spark, folder):
     assert tuples(warehouse.calls.read(), "attempted_at") == [(at(hours=24),)]
 
 
-def test_the_http_receiver_posts_json_with_its_key_and_time_limit(monkeypatch):
-    answer = io.BytesIO(b'{"status":"ok"}')
-    answer.status = 200
-    outcomes = [answer, urllib.error.HTTPError("", 429, "slow down", None, None), BadStatusLine("?")]
-    calls = []
+@pytest.fixture
+def connections(monkeypatch):
+    """Stands in for the class of HTTP connections."""
+    monkeypatch.setattr("playtide.sinks.receivers.HTTPConnection", fake := MagicMock())
+    return fake
+
+
+def answer(status, body):
+    stream = io.BytesIO(body)
+    stream.status = status
+    return stream
 
-    def urlopen(call, timeout):
-        calls.append((call.method, call.full_url, call.data, call.headers, timeout))
-        if isinstance(outcome := outcomes.pop(0), Exception):
-            raise outcome
-        return outcome
 
-    monkeypatch.setattr("urllib.request.urlopen", urlopen)
+def test_the_http_receiver_posts_json_with_its_key_over_one_connection(connections):
+    connections().getresponse.side_effect = [answer(200, b'{"status":"ok"}'), answer(429, b"slow"), BadStatusLine("?")]
+    connections.reset_mock()
     request = Request("5", 5, 2, '{"device":"é"}')
-    with HttpReceiver("http://receiver.invalid/in").connect() as post:
+    with HttpReceiver("http://receiver.invalid/in?v=1").connect() as post:
         assert post(request, 3.0) == Reply(200, '{"status":"ok"}')
-        assert post(request, 3.0) == Reply(429, None)
+        assert post(request, 3.0) == Reply(429, "slow")
         with pytest.raises(OSError):
             post(request, 3.0)
-    headers = {"Content-type": "application/json", "Idempotency-key": "5", "Delivery-attempt": "2"}
-    assert calls[0] == ("POST", "http://receiver.invalid/in", request.body.encode(), headers, 3.0)
+    connections.assert_called_once_with("receiver.invalid", timeout=3.0)
+    headers = {"Content-Type": "application/json", "Idempotency-Key": "5", "Delivery-Attempt": "2"}
+    connections().request.assert_called_with("POST", "/in?v=1", request.body.encode(), headers)
 
 
-def test_an_answer_that_trickles_in_times_out(monkeypatch):
+def test_an_answer_that_trickles_in_times_out(connections):
     class Endless(io.BytesIO):
         def read1(self):
             time.sleep(0.02)
             return b" "
 
-    monkeypatch.setattr("urllib.request.urlopen", lambda call, timeout: Endless())
+    connections().getresponse.return_value = Endless()
     with HttpReceiver("http://receiver.invalid/in").connect() as post, pytest.raises(TimeoutError):
         post(Request("5", 5, 1, "{}"), 0.1)
 

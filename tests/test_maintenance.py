@@ -105,7 +105,7 @@ def test_only_new_singly_wrapped_inserts_are_recovered(spark, warehouse):
     assert tuples(recovered, "event_id", "content_id", "engagement_pct", "topic_offset") == [(1, 1, 0.02, 0)]
     assert recover_wrapped(warehouse.quarantine, warehouse.analytics, catalog_of(spark)).isEmpty()
     assert_same_rows(warehouse.analytics.events().select("event_id"), [(1,), (2,)])
-    assert_same_rows(warehouse.quarantine.read().select("topic_offset"), [(4,), (5,), (6,), (7,), (9,)])
+    assert_same_rows(warehouse.quarantine.read().select("topic_offset"), [(1,), (2,), (4,), (5,), (6,), (7,), (9,)])
 
 
 def test_recovery_of_an_export_matches_unwrapping_by_hand(spark, awkward_dir):

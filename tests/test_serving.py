@@ -50,6 +50,23 @@ def test_a_bucket_expires_as_a_whole_and_restarts_empty(warehouse):
     assert warehouse.views.buckets.parts() == []
 
 
+def test_only_changed_members_are_sent_unless_a_late_write_joins_two_lives(spark, warehouse):
+    key = "top:content:bucket:202601080900"
+    write(warehouse, event(1, 1), at())
+    write(warehouse, event(2, 2), at(minutes=1))
+    assert spark.read.parquet(warehouse.stand_in_store.path).where(f"entry_key = '{key}'").count() == 2
+    write(warehouse, event(3, 3), at(minutes=20))
+    assert members(warehouse, key, at(minutes=21)) == {"3": "1"}
+    write(warehouse, event(4, 4), at(minutes=10))
+    assert members(warehouse, key, at(minutes=21)) == dict.fromkeys("1234", "1")
+
+
+def test_a_stand_in_refuses_a_path_that_would_mean_each_executors_own_disk(warehouse, tmp_path):
+    assert warehouse.stand_in_store.path.startswith("file:/")
+    with pytest.raises(ValueError, match="names no file system"), FolderStore(str(tmp_path)).connect():
+        pass
+
+
 def test_the_latest_event_is_the_last_written_and_lives_an_hour(spark, warehouse):
     write(warehouse, event(1, event_ts=at(minutes=5)), at(minutes=5))
     write(warehouse, event(2, event_ts=at(minutes=1)), at(minutes=6))
@@ -66,7 +83,7 @@ def test_the_store_ends_the_same_for_any_order_and_repetition_of_writes(spark, f
         [("set", "a", "10", 6, 5, later), ("set", "b", "1", 6, 5, later)],
     ]
     for number, order in enumerate(permutations(writes)):
-        store = FolderStore((folder / str(number)).path)
+        store = FolderStore((folder / str(number)).uri)
         for rows in (*order, order[0]):
             with store.connect() as put:
                 put(arrow_table(rows, ENTRY).to_batches()[0])

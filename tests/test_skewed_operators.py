@@ -144,7 +144,12 @@ def test_many_different_broad_users_yield_few_candidates_and_exact_neighbours(sp
     nearest = np.argsort(-similarity, axis=1, kind="stable")[:, :10]
 
     candidates, verify = [], overlap._shared_broad_users
-    monkeypatch.setattr(overlap, "_shared_broad_users", lambda *sides: candidates.append(sides[0].count()) or verify(*sides))
+
+    def counting(pairs, broad):
+        candidates.append(pairs.count())
+        return verify(pairs, broad)
+
+    monkeypatch.setattr(overlap, "_shared_broad_users", counting)
     found = nearest_audiences(events).select("content_id", "place", "similar_content_id")
     assert_same_rows(found, [(content, place + 1, other) for (content, place), other in np.ndenumerate(nearest)])
     links = tuples(linked_audiences(events, 3, Fraction(1, 5)))

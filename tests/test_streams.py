@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from playtide.folders import Folder
 from playtide.plans import specification
+from playtide.plans.streams import stream_approx_window_audience
 from playtide.schemas import DELIVERY_ATTEMPTS
 from playtide.sources.dataset import Dataset
 from playtide.sources.replay import even_cuts, release_slices
 from playtide.sources.topics import FolderTopic
 from playtide.storage.table import Batch, Table
 from playtide.streaming.buckets import ExpiringBuckets, LateEventSplit, MinuteCounts
+from playtide.streaming.clock import TopicClock
 from playtide.streaming.confirmation import DeliveryConfirmation
 from playtide.streaming.dedup import ExpiringDedup
 from playtide.streaming.mirror import CorrectedTotals, SourceMirror
@@ -27,10 +29,12 @@ from tests.support import (
     envelope,
     event,
     events_of,
+    frame,
     message,
     messages_of,
     run_sql,
     tuples,
+    write_tables,
 )
 
 # Each job, under the name of the specification that its result must match.
@@ -161,3 +165,54 @@ def test_expired_buckets_and_markers_leave_the_live_state(spark, folder):
         job.replay(messages, "arrived_at", folder)
     assert tuples(buckets.live.read(), "bucket_start") == [(at(days=4),)]
     assert (0,) not in tuples(dedup.ledger.markers(), "event_id")
+
+
+def test_the_clock_waits_for_every_partition_it_has_known_even_after_a_restart(spark, folder):
+    def advance(*arrivals):
+        messages = [message(0, None, at(hours=hours), partition) for partition, hours in arrivals]
+        return TopicClock(folder).advance(messages_of(spark, messages))
+
+    assert advance() is None
+    assert advance((0, 5), (1, 1), (1, 2)) == advance((0, 9)) == at(hours=2)
+    assert advance((1, 4)) == at(hours=4)
+
+
+def one_by_one(spark, new_job, folder, messages):
+    topic = FolderTopic(folder / "topic")
+    for row in messages:
+        topic.publish(messages_of(spark, [row]))
+        new_job().drain(topic, folder / "progress")
+    return new_job().result()
+
+
+def test_a_lagging_partition_has_no_repeat_accepted(spark, folder):
+    arrivals = enumerate([(1, 0), (2, 25), (1, 23)])
+    messages = [message(n, event(event_id), at(hours=hours), partition=event_id) for n, (event_id, hours) in arrivals]
+    accepted = one_by_one(spark, lambda: ExpiringDedup(folder), folder, messages)
+    assert_same_rows(accepted.select("event_id"), [(1,), (2,)])
+
+
+@pytest.mark.parametrize("last_partition", [0, 2], ids=["known", "new"])
+def test_a_lagging_partition_splits_no_life_of_a_bucket(spark, folder, last_partition):
+    messages = [
+        message(0, event(1), at()),
+        message(1, event(2, event_ts=at(minutes=20)), at(minutes=20), partition=1),
+        message(2, event(3), at(minutes=5), last_partition),
+    ]
+    lives = one_by_one(spark, lambda: ExpiringBuckets(folder), folder, messages)
+    assert_same_rows(lives.select("bucket_start", "life", "event_count"), [(at(), 1, 2), (at(minutes=20), 1, 1)])
+
+
+def test_a_lagging_partition_still_finds_its_confirmations(spark, folder):
+    log = FolderTopic(folder / "log", DELIVERY_ATTEMPTS)
+    log.publish(frame(spark, [(1, 3, at(minutes=6), 200, '{"status":"ok"}', 1)], DELIVERY_ATTEMPTS))
+    messages = [message(n, event(n), at(minutes=minutes), n % 2) for n, minutes in enumerate([0, 60, 5], 1)]
+    result = one_by_one(spark, lambda: DeliveryConfirmation(folder, log.stream(folder / "progress")), folder, messages)
+    assert_same_rows(result.select("event_id", "overdue"), [(1, True), (2, True), (3, False)])
+
+
+def test_the_audience_of_a_crowded_window_is_estimated_closely(spark, tmp_path):
+    messages = [message(n, event(n, user_id=n % 40_000), at(microseconds=n)) for n in range(50_000)]
+    rows = tuples(stream_approx_window_audience(spark, write_tables(tmp_path, {"change_messages": messages})))
+    assert len(rows) == 10
+    assert all(inserts == 50_000 and users == pytest.approx(40_000, rel=0.03) for _, inserts, users in rows)

@@ -1,12 +1,14 @@
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from playtide.functions.arithmetic import sums
-from playtide.runtime import materialize, side_by_side, transient_stages, work_folder
+from playtide.runtime import materialize, session_defaults, side_by_side, transient_stages, work_folder
 from playtide.storage import table as table_module
-from playtide.storage.table import Batch, ConcurrentRewrite, KeyedTable, Table
+from playtide.storage.keyed import KeyedTable
+from playtide.storage.table import Batch, ConcurrentRewrite, Table
 from tests.support import assert_same_rows, at, frame, tuples
 
 PAIRS = "key bigint, value bigint"
@@ -104,7 +106,25 @@ def test_only_a_writers_own_replaced_files_are_removed(spark, folder, monkeypatc
     for value in range(3):
         table.replace(pairs(spark, (1, value)))
         written += table.parts()
-    assert [(folder / part.folder).exists() for part in written] == [True, False, True, True]
+    assert [(folder / part.folder).exists() for part in written] == [True, False, False, True]
+
+
+def test_replaced_files_stay_for_readers_until_they_are_freed(spark, folder, tmp_path):
+    table = Table(folder, PAIRS)
+    for value in range(3):
+        table.replace(pairs(spark, (1, value)).coalesce(1))
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3
+    table.free_replaced_files(grace_seconds=0)
+    assert len(list(tmp_path.rglob("*.parquet"))) == 1 and tuples(table.read()) == [(1, 2)]
+
+
+def test_a_default_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    first, second = (session_defaults(spark, {"spark.playtide.probe": "on"}) for _ in range(2))
+    with ExitStack() as later:
+        with first:
+            later.enter_context(second)
+        assert spark.conf.get("spark.playtide.probe") == "on"
+    assert spark.conf.get("spark.playtide.probe", None) is None
 
 
 def test_scratch_space_is_in_the_shared_folder_and_transient_stages_leave_none(spark):
