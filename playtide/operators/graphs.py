@@ -30,7 +30,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         lower_end = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in edges.columns))
         offers = edges.select(F.explode(F.array("source", "target")).alias("node"), lower_end.alias("offer"))
         merges.append(materialize(offers.groupBy("node").agg(F.min("offer")["id"].alias("label"))))
-        edges = _relabel(_relabel(edges, "source", merges[-1]), "target", merges[-1])
+        # Many edges of a hub become the same, and equal rows can't be salted apart.
+        edges = _relabel(_relabel(edges, "source", merges[-1]).distinct(), "target", merges[-1])
 
     # Later passes have fewer nodes, so they are folded into the earlier ones from the back.
     labelled = reduce(_followed_by, reversed([materialize(nodes.withColumn("label", F.col("node"))), *merges]))

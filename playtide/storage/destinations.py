@@ -1,5 +1,6 @@
 """Delivering the events that a writer has claimed."""
 
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -25,7 +26,7 @@ class Destinations:
         # The analytics table comes last, so having the batch there means that all is done.
         if claim is None or (self.analytics and self.analytics.has(claim.batch)):
             return 0
-        with cached(claim.events) as events:
+        with (cached if self.views else nullcontext)(claim.events) as events:
             enriched = enrich(events, catalog)
             if self.views:
                 self.views.apply(enriched, claim.batch, self.store)

@@ -23,8 +23,8 @@ class Outbox:
     """Keeps each event until it is acknowledged, however long that takes.
 
     A stream only stores its events as `fresh`. A thread of their own posts them, so no batch waits for
-    the receiver. What isn't acknowledged is `held`. With `retrying`, held events are posted again at a
-    start and whenever the receiver has just acknowledged everything; otherwise they wait for `resend`.
+    the receiver. What isn't acknowledged is `held`. With `retrying`, held events are posted again after
+    each delivery in which no fresh event failed; otherwise they wait for `resend`.
     Only one process at a time may deliver from an outbox.
     """
 
@@ -90,7 +90,9 @@ class Outbox:
         left = judged.where(~F.col("verdict").eqNullSafe(SUCCESS))
         if source is self.held:
             return source.write(left, batch, replacing=parts).rows
-        had_its_turn = F.lit(all_tried) | F.col("verdict").isNotNull()
-        moved = self.held.write(left.where(had_its_turn), batch)
-        source.write(left.where(~had_its_turn).join(self.held.written_by(moved), _COPY, "left_anti"), batch, parts)
+        moved = self.held.write(left if all_tried else left.where(F.col("verdict").isNotNull()), batch)
+        if all_tried:
+            source.drop(parts, batch)
+        else:
+            source.write(left.join(self.held.written_by(moved), _COPY, "left_anti"), batch, replacing=parts)
         return moved.rows

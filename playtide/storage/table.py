@@ -187,12 +187,15 @@ class Table:
                     self._commit([part._replace(reserved=True) for part in free], free)
                 return [part._replace(reserved=True) for part in parts]
 
+    def drop(self, parts: Sequence[Part], batch: Batch | None = None) -> None:
+        self._commit([], parts, batch)
+
     def expire(self, through: datetime) -> None:
         """Drop the parts in which no row's clock is later than `through`."""
         limit = epoch_micros(through)
         if expired := [part for part in self.parts() if part.newest is not None and part.newest <= limit]:
             with suppress(ConcurrentRewrite):
-                self._commit([], expired)
+                self.drop(expired)
 
     def free_replaced_files(self, grace_seconds: float) -> None:
         """Remove the files that this object wrote and that left the table at least so long ago."""

@@ -11,11 +11,14 @@ from playtide.functions.clock import MICROSECOND, period_index, shifted
 from playtide.functions.metrics import engagement_seconds
 from playtide.operators.joins import lookup_join
 from playtide.operators.spans import merge_spans
-from playtide.runtime import cached, scalars
+from playtide.runtime import cached
 from playtide.storage.keyed import KeyedTable
 from playtide.storage.table import Batch
 from playtide.streaming.runner import ViewJob
 
+# The number of users in a batch whose late events are looked up one by one.
+STRAGGLERS = 256
+
 _TOTALS = ("event_count", "duration_ms")
 
 
@@ -74,9 +77,15 @@ class UserSessions(ViewJob):
 
 
 def _reaching(stored: DataFrame, end: str, limits: DataFrame) -> DataFrame:
-    """The stored rows that end at or after their user's `since`. Older files are skipped unread."""
-    (earliest,) = scalars(limits, F.min(F.unix_micros("since")))
-    recent = stored.where(F.col(end) >= F.timestamp_micros(F.lit(earliest)))
+    """The stored rows that end at or after their user's `since`.
+
+    Older files are skipped unread, except for the pages of the few users who reach back furthest.
+    """
+    since = F.unix_micros("since").alias("since")
+    furthest = limits.select("user_id", since).orderBy("since").limit(STRAGGLERS).collect()
+    earliest, usual = (F.timestamp_micros(F.lit(furthest[place].since)) for place in (0, -1))
+    is_straggler = F.col("user_id").isin([user.user_id for user in furthest])
+    recent = stored.where((F.col(end) >= usual) | (is_straggler & (F.col(end) >= earliest)))
     return lookup_join(recent, limits, "user_id").where(F.col(end) >= F.col("since")).drop("since")
 
 

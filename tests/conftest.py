@@ -36,6 +36,14 @@ def spark():
     return session
 
 
+@pytest.fixture
+def without_broadcasts(spark):
+    """A session that joins as it would on large tables."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     return Folder(spark, tmp_path)

@@ -3,13 +3,18 @@
 import random
 import time
 from collections import Counter, defaultdict
+from contextlib import contextmanager
 from fractions import Fraction
+from functools import reduce
 from itertools import permutations
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
+from playtide.models import recommender
 from playtide.operators import overlap, sequences
 from playtide.operators.buckets import bucket_lives, bucket_writes
 from playtide.operators.graphs import connected_components, page_rank
@@ -157,24 +162,47 @@ def test_many_different_broad_users_yield_few_candidates_and_exact_neighbours(sp
     assert candidates[0] < 0.1 * 1200**2 and candidates[1] < 5 * 1200
 
 
-def test_the_members_of_one_busy_minute_join_in_many_tasks(spark):
+@contextmanager
+def join_keys_hold_at_most(rows_per_key):
+    """Fail if more rows than that share a key on either side of any join that a block makes."""
+    join, sides = DataFrame.join, []
+
+    def noting_join(left, right, on, *how):
+        sides.extend(side.groupBy(on).count().select("count") for side in (left, right))
+        return join(left, right, on, *how)
+
+    with mock.patch.object(DataFrame, "join", noting_join):
+        yield
+    assert reduce(DataFrame.union, sides).agg(F.max("count")).first()[0] <= rows_per_key
+
+
+def test_the_members_of_one_busy_minute_are_joined_in_many_tasks(without_broadcasts):
     rows = [(content_id, at(), at()) for content_id in range(5000)]
-    events = frame(spark, rows, "content_id bigint, event_ts timestamp, arrived_at timestamp")
-    plan = bucket_lives(bucket_writes(events))._jdf.queryExecution().optimizedPlan().toString()
-    assert "lane" in next(line for line in plan.splitlines() if "Join" in line)
-    assert set(tuples(bucket_lives(bucket_writes(events)), "first_at", "last_at", "event_count")) == {(at(), at(), 1)}
+    events = frame(without_broadcasts, rows, "content_id bigint, event_ts timestamp, arrived_at timestamp")
+    with join_keys_hold_at_most(5000 / 16):
+        lives = bucket_lives(bucket_writes(events))
+    assert set(tuples(lives, "first_at", "last_at", "event_count")) == {(at(), at(), 1)}
 
 
-def test_components_and_ranks_of_a_hub_are_right_when_its_edges_are_split(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_the_edges_of_a_hub_are_joined_in_many_tasks(without_broadcasts):
     edges = [(0, n, 1 / 400) for n in range(1, 401)] + [(n, 0, 1.0) for n in range(1, 50)] + [(500, 501, 1.0)]
-    table = frame(session, edges, "source bigint, target bigint, share double")
-    assert dict(tuples(page_rank(table, iterations=3))) == pytest.approx(page_rank_by_loops(edges, 3), rel=1e-12)
-    found = connected_components(frame(session, zip(range(502)), "node bigint"), table.drop("share"))
+    table = frame(without_broadcasts, edges, "source bigint, target bigint, share double")
+    with join_keys_hold_at_most(400 / 4):
+        scores = page_rank(table, iterations=2)
+        found = connected_components(frame(without_broadcasts, zip(range(502)), "node bigint"), table.drop("share"))
+    assert dict(tuples(scores)) == pytest.approx(page_rank_by_loops(edges, 2), rel=1e-12)
     assert_same_rows(found, components_by_search(range(502), [edge[:2] for edge in edges]))
 
 
+def test_the_head_of_the_top_list_is_joined_in_many_tasks(without_broadcasts, monkeypatch):
+    monkeypatch.setattr(recommender, "PROPAGATION_STEPS", 0)
+    events = without_broadcasts.range(2000).selectExpr("id DIV 2 AS user_id", "id % 2 * (id % 100) AS content_id")
+    model = recommender.Recommender.train(events)
+    with join_keys_hold_at_most(1000 / 4):
+        recommendations = model.recommend()
+    assert recommendations.count() == 1000 * 10
+
+
 def test_components_of_a_long_chain_a_star_and_loners(spark):
     nodes = range(-5, 600)
     edges = [(n, n + 1) for n in range(300)] + [(500, n) for n in range(400, 520)] + [(-2, -1), (-1, -2)]
