@@ -69,19 +69,17 @@ def remove_repeated_chunks(
         return F.transform(F.filter(chunk_spans(lines, window, mean_lines), is_substantial), hashed)
 
     chunks = materialize(rows.select("doc_id", F.inline(let(lines, hashed_chunks))))
-    suspects = in_shared_groups(chunks, "digest").groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
-    suspects = materialize(suspects)
+    suspects = materialize(in_shared_groups(chunks, "digest").select("doc_id", "span"))
 
     def spelled(lines: Column) -> Column:
         return F.transform("spans", lambda span: F.struct(span.alias("span"), _lines_of(lines, span).alias("lines")))
 
     # Grouping by the lines themselves is the byte comparison. Each task sends a chunk only once.
-    occurrences = beside_texts(rows, suspects).select("doc_id", F.inline(let(lines, spelled)))
+    occurrences = beside_texts(rows, _per_document(suspects, "spans")).select("doc_id", F.inline(let(lines, spelled)))
     originals = occurrences.groupBy(F.array_join("lines", "\n")).agg(F.min(F.struct("doc_id", "span")).alias("first"))
-    originals = originals.groupBy("first.doc_id").agg(F.collect_list("first.span").alias("originals"))
-    repeats = F.array_sort(F.array_except("spans", F.coalesce("originals", F.array())))
+    repeats = suspects.join(originals.select("first.*"), ["doc_id", "span"], "left_anti")
     with releasing_shuffles(docs.sparkSession):
-        removals = materialize(suspects.join(originals, "doc_id", "left").select("doc_id", repeats.alias("removed")))
+        removals = materialize(_per_document(repeats, "removed"))
 
     edited = beside_texts(rows, removals, "left").withColumn("removed", F.coalesce("removed", F.array()))
     remainder = F.when(F.size("removed") > 0, let(lines, lambda lines: _without_spans(lines, F.col("removed"))))
@@ -93,6 +91,10 @@ def remove_repeated_chunks(
     )
 
 
+def _per_document(spans: DataFrame, name: str) -> DataFrame:
+    return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias(name))
+
+
 def _lines_of(lines: Column, span: Column) -> Column:
     return F.slice(lines, span["first"], span["count"])
 

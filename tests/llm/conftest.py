@@ -40,11 +40,3 @@ def corpus(corpus_dir):
     """The texts of `corpus_dir` by ascending id, with null as empty."""
     table = pq.read_table(f"{corpus_dir}/documents.parquet").sort_by("doc_id")
     return {doc_id: text or "" for doc_id, text in zip(table["doc_id"].to_pylist(), table["text"].to_pylist())}
-
-
-@pytest.fixture
-def without_broadcasts(spark):
-    """A session that joins as it would on large tables."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return session

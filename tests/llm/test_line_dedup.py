@@ -42,3 +42,9 @@ def test_removal_matches_a_pass_through_all_chunks_in_order(without_broadcasts,
     result = remove_repeated_chunks(documents(without_broadcasts, texts), hash_bits=hash_bits)
     assert sorted(tuples(result, "doc_id", "text", "n_removed_lines")) == expected
     assert sum(removed for *_, removed in expected) > 500
+
+
+def test_a_text_that_repeats_itself_for_half_a_million_lines_shrinks_to_a_few(spark):
+    text = "\n".join(map(str, list(range(50)) * 10_000))
+    [(remainder, removed)] = tuples(remove_repeated_chunks(documents(spark, [text]), min_lines=1), "text", "removed")
+    assert text.startswith(remainder[:100]) and remainder.count("\n") < 100 and len(removed) > 100_000
