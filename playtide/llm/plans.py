@@ -109,7 +109,7 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_shard_contents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents to token shards, then read back each one's place, length and checksum."""
     vocabulary = ByteBpe.from_tokenizer_file(_vocabulary_file(tokenizer_dir, ENGLISH_TOKENIZER))
-    shards = TokenShards(spark, work_folder(spark, "tokens").path)
+    shards = TokenShards(work_folder(spark, "tokens"))
     shards.write(read_table(spark, sf_dir, "documents"), vocabulary, END_OF_DOCUMENT)
     return shards.documents().select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
 

@@ -1,41 +1,44 @@
 """Tokenized documents stored as wavelet matrices, one compressed file for each shard.
 
-A shard holds a run of whole documents in ascending id order. Its file is a Zstandard Parquet file
+A shard holds whole documents in ascending id order. Its file is a Zstandard Parquet file
 with a single row (`SHARD_SCHEMA`), so Spark commits it on any file system even when tasks are rerun.
 One file alone answers which token is at a position, how often a token occurs, and where.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtide.folders import Folder
 from playtide.llm.arrays import as_binaries, bounds_of, flattened
 from playtide.llm.byte_bpe import ENCODING_SLICE_BYTES, ByteBpe
 from playtide.llm.documents import one_row_per_id, whole_text
 from playtide.llm.tasks import Columns, arrow_schema, record_batch, shared, slice_ranges
 from playtide.llm.wavelet import BitPlane, WaveletMatrix
-from playtide.operators.sequences import RunningTotal, scan_in_order
-from playtide.runtime import fits_broadcast, materialize, shuffle_width
+from playtide.runtime import shuffle_width
 
-# A shard is named by its first document. `lengths` are the token counts of its documents.
+# Each task writes one `run` of consecutive shards. `offset` counts the tokens before a shard in its run,
+# and `lengths` those of each of its documents.
 SHARD_SCHEMA = (
-    "shard bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>,"
+    "run int, offset bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>,"
     " planes array<binary>, directories array<binary>"
 )
-INDEX_SCHEMA = "shard bigint, shard_start bigint, n_tokens bigint"
+RUNS_FILE = "runs.json"
 
 
 class Shard:
-    """One file, opened inside a task."""
+    """One file, opened inside a task. `start` is the position of its first token."""
 
-    def __init__(self, row: pa.RecordBatch):
-        self.start = row["shard_start"][0].as_py()
+    def __init__(self, row: pa.RecordBatch, run_bounds: np.ndarray):
+        self.start = int(run_bounds[row["run"][0].as_py()]) + row["offset"][0].as_py()
         self.doc_ids = flattened(row["doc_ids"])[0]
         self.bounds = bounds_of(flattened(row["lengths"])[0])
         planes = map(BitPlane, row["planes"][0].as_py(), row["directories"][0].as_py())
@@ -44,10 +47,9 @@ class Shard:
 
 @dataclass(frozen=True)
 class TokenShards:
-    """A folder with `shards` and their `index`. Positions count the tokens of all documents in id order."""
+    """A folder with `shards` and the sizes of their runs. Positions count the tokens of all documents in id order."""
 
-    spark: SparkSession
-    path: str
+    folder: Folder
 
     def write(self, docs: DataFrame, vocabulary: ByteBpe, end_id: int, shard_tokens: int = 1 << 22) -> TokenShards:
         """Encode each document, append `end_id` and store it. The folder must not hold shards yet.
@@ -55,26 +57,28 @@ class TokenShards:
         A shard closes with the document that brings it to `shard_tokens`, so no text is ever cut. A null
         or empty text is just the end id, rows are reduced by `one_row_per_id`, and no rows give no shards.
         """
-        codec, schema = shared(self.spark, vocabulary), arrow_schema(SHARD_SCHEMA)
+        spark = self.folder.spark
+        codec, schema, runs = shared(spark, vocabulary), arrow_schema(SHARD_SCHEMA), shuffle_width(spark)
 
         def build_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            run, offset = TaskContext.get().partitionId(), 0
             for members in _fill_shards(_encoded(batches, codec.value, end_id), shard_tokens):
-                yield record_batch([[value] for value in _shard_row(members)], schema)
+                n_tokens, *contents = _shard_row(members)
+                yield record_batch([[value] for value in (run, offset, n_tokens, *contents)], schema)
+                offset += n_tokens
 
         rows = one_row_per_id(docs).select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-        ordered = rows.repartitionByRange(shuffle_width(self.spark), "doc_id").sortWithinPartitions("doc_id")
+        ordered = rows.repartitionByRange(runs, "doc_id").sortWithinPartitions("doc_id")
         options = {"compression": "zstd", "maxRecordsPerFile": 1, "parquet.enable.dictionary": False}
-        ordered.mapInArrow(build_shards, SHARD_SCHEMA).write.options(**options).parquet(f"{self.path}/shards")
+        ordered.mapInArrow(build_shards, SHARD_SCHEMA).write.options(**options).parquet((self.folder / "shards").path)
 
-        sizes = materialize(self._files().select("shard", "n_tokens"))
-        totals = scan_in_order(sizes, [], ["shard"], shard_end=RunningTotal(F.col("n_tokens")))
-        index = totals.select("shard", (F.col("shard_end") - F.col("n_tokens")).alias("shard_start"), "n_tokens")
-        index.write.parquet(f"{self.path}/index")
+        sizes = dict(self.files().groupBy("run").sum("n_tokens").collect())
+        self.folder.create_text(RUNS_FILE, json.dumps([sizes.get(run, 0) for run in range(runs)]))
         return self
 
-    def index(self) -> DataFrame:
-        """Each `shard` with the position of its first token (`shard_start`) and its `n_tokens`."""
-        return self.spark.read.schema(INDEX_SCHEMA).parquet(f"{self.path}/index")
+    def files(self) -> DataFrame:
+        """One row of `SHARD_SCHEMA` for each file."""
+        return self.folder.spark.read.schema(SHARD_SCHEMA).parquet((self.folder / "shards").path)
 
     def documents(self) -> DataFrame:
         """Each `doc_id` with its `start`, `n_tokens` and `tokens`: its ids as little-endian 32-bit integers."""
@@ -83,7 +87,7 @@ class TokenShards:
             tokens = as_binaries(shard.matrix.all_ids().astype("<u4"), 4 * shard.bounds)
             return shard.doc_ids, shard.start + shard.bounds[:-1], np.diff(shard.bounds), tokens
 
-        return self._map(self.index(), read_documents, "doc_id bigint, start bigint, n_tokens bigint, tokens binary")
+        return self._map(self.files(), read_documents, "doc_id bigint, start bigint, n_tokens bigint, tokens binary")
 
     def tokens_between(self, start: int, stop: int) -> DataFrame:
         """The `token` at each `position` of a half-open range, without unpacking the rest of any shard."""
@@ -93,8 +97,11 @@ class TokenShards:
             parts = np.array_split(positions, len(positions) // 65_536 + 1)
             return shard.start + positions, np.concatenate([shard.matrix.access(part) for part in parts])
 
-        overlaps = (F.col("shard_start") < stop) & (F.col("shard_start") + F.col("n_tokens") > start)
-        return self._map(self.index().where(overlaps), access, "position bigint, token int")
+        run_bounds = self._run_bounds()
+        first, last = (np.searchsorted(run_bounds, [start, stop - 1], side="right") - 1).tolist()
+        shard_start = F.lit(run_bounds)[F.col("run")] + F.col("offset")
+        overlaps = F.col("run").between(first, last) & (shard_start < stop) & (shard_start + F.col("n_tokens") > start)
+        return self._map(self.files().where(overlaps), access, "position bigint, token int")
 
     def count(self, tokens: Sequence[int]) -> DataFrame:
         """The `occurrences` of each `token`, from two ranks in each plane of each shard."""
@@ -103,7 +110,7 @@ class TokenShards:
         def count_tokens(shard: Shard) -> Columns:
             return wanted, shard.matrix.rank(wanted, np.full(len(wanted), shard.matrix.length))
 
-        counts = self._map(self.index(), count_tokens, "token int, occurrences bigint")
+        counts = self._map(self.files(), count_tokens, "token int, occurrences bigint")
         return counts.groupBy("token").agg(F.sum("occurrences").alias("occurrences"))
 
     def find(self, token: int) -> DataFrame:
@@ -114,22 +121,20 @@ class TokenShards:
             owner = np.searchsorted(shard.bounds, positions, side="right") - 1
             return shard.doc_ids[owner], positions - shard.bounds[owner], shard.start + positions
 
-        return self._map(self.index(), find_token, "doc_id bigint, offset bigint, position bigint")
+        return self._map(self.files(), find_token, "doc_id bigint, offset bigint, position bigint")
 
-    def _files(self) -> DataFrame:
-        return self.spark.read.schema(SHARD_SCHEMA).parquet(f"{self.path}/shards")
+    def _run_bounds(self) -> np.ndarray:
+        return bounds_of(json.loads(self.folder.read_text(RUNS_FILE)))
 
-    def _map(self, index: DataFrame, work: Callable[[Shard], Columns], schema: str) -> DataFrame:
-        target = arrow_schema(schema)
+    def _map(self, files: DataFrame, work: Callable[[Shard], Columns], schema: str) -> DataFrame:
+        target, run_bounds = arrow_schema(schema), self._run_bounds()
 
         def open_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in range(batch.num_rows):
-                    yield record_batch(work(Shard(batch.slice(row, 1))), target)
+                    yield record_batch(work(Shard(batch.slice(row, 1), run_bounds)), target)
 
-        starts = index.select("shard", "shard_start")
-        starts = F.broadcast(starts) if fits_broadcast(starts) else starts.hint("shuffle_hash")
-        return self._files().join(starts, "shard").mapInArrow(open_shards, schema)
+        return files.mapInArrow(open_shards, schema)
 
 
 Encoded = tuple[int, np.ndarray]
@@ -162,4 +167,4 @@ def _shard_row(members: list[Encoded]) -> tuple:
     doc_ids, ids = zip(*members)
     matrix = WaveletMatrix.of(np.concatenate(ids))
     planes, directories = [plane.bits for plane in matrix.planes], [plane.directory for plane in matrix.planes]
-    return doc_ids[0], matrix.length, doc_ids, list(map(len, ids)), planes, directories
+    return matrix.length, doc_ids, list(map(len, ids)), planes, directories

@@ -1,4 +1,4 @@
-"""The wavelet matrix (Claude, Navarro and Ordóñez, 2015): a sequence of ids that is its own index."""
+"""The wavelet matrix (Information Systems 47, 2015): a sequence of ids that is its own index."""
 
 from __future__ import annotations
 

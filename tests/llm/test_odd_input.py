@@ -29,7 +29,7 @@ def labels(docs):
 
 
 def shards(spark, docs, _):
-    return TokenShards(spark, work_folder(spark, "tokens").path).write(docs, multilingual_vocabulary(), 0).documents()
+    return TokenShards(work_folder(spark, "tokens")).write(docs, multilingual_vocabulary(), 0).documents()
 
 
 # For each, the ids of its result and some values for the null text, which has the id 0.

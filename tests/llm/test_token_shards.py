@@ -42,16 +42,16 @@ def test_the_files_give_back_what_the_library_encodes(spark, corpus_dir, corpus,
     assert_same_rows(token_shard_contents(spark, corpus_dir), expected)
 
 
-def test_access_counts_and_lookups_reach_across_shards(spark, tmp_path, tokenizer_dir, encode):
+def test_access_counts_and_lookups_reach_across_shards(spark, folder, tokenizer_dir, encode):
     rng = random.Random(1)
     rows = [(doc_id, prose(rng)) for doc_id in rng.sample(range(-500, 500), 120)]
     vocabulary = ByteBpe.from_tokenizer_file(tokenizer_dir / ENGLISH_TOKENIZER)
-    shards = TokenShards(spark, str(tmp_path)).write(frame(spark, rows, DOCUMENT), vocabulary, 0, shard_tokens=900)
+    shards = TokenShards(folder).write(frame(spark, rows, DOCUMENT), vocabulary, 0, shard_tokens=900)
     stream = [(doc_id, offset, token) for doc_id, text in sorted(rows) for offset, token in enumerate(encode(text))]
     counts = Counter(token for *_, token in stream)
     [(common, _)] = counts.most_common(1)
 
-    assert len(list(Path(tmp_path, "shards").glob("*.zstd.parquet"))) == shards.index().count() > 10
+    assert len(list(Path(folder.path, "shards").glob("*.zstd.parquet"))) == shards.files().count() > 10
     assert sorted(tuples(shards.tokens_between(850, 4000))) == [(n, stream[n][2]) for n in range(850, 4000)]
     assert_same_rows(shards.count([0, common, 50_000]), [(token, counts[token]) for token in (0, common, 50_000)])
     assert_same_rows(shards.find(common), [(*place, n) for n, (*place, token) in enumerate(stream) if token == common])
