@@ -28,8 +28,9 @@ from playtide.llm.words import BETWEEN_SPACES, Words, shingles
 from playtide.operators.graphs import connected_components
 from playtide.runtime import materialize, materialize_measuring, releasing_shuffles
 
-# About this many documents of each cell also join a second cell, which ties a large family together.
-BRIDGES_PER_CELL = 16
+# The work in a cell can grow with the square of its size, so a neighbourhood that must be cut anyway is cut
+# this much finer. About so many documents of each cell also join a second, which ties a large family together.
+FINER_CUT, BRIDGES_PER_CELL = 4, 8
 
 CLASS_SCHEMA = "doc_id bigint, class_id bigint, class_size bigint"
 
@@ -113,19 +114,21 @@ def find_near_duplicates(
     with releasing_shuffles(docs.sparkSession):
         sketches = materialize(map_slices(rows, similarity.sketch, "doc_id bigint, weight bigint, bands array<bigint>"))
         bands = sketches.select("doc_id", "weight", F.explode("bands").alias("band"))
-        neighbours = in_shared_groups(bands, "band", pivot=F.min("doc_id")).select("pivot", "doc_id", "weight").distinct()
+        buckets = in_shared_groups(bands, "band", pivot=F.min("doc_id"))
+        neighbours = buckets.select("pivot", "doc_id", "weight").distinct()
         # The share of a cell that a document fills. Any two fit in one.
         load = F.least(F.greatest(F.col("weight") / limits.shingles, F.lit(1 / limits.documents)), F.lit(0.5))
         neighbours = materialize(neighbours.withColumn("load", load))
         neighbours = in_shared_groups(neighbours, "pivot", cells=F.ceil(F.sum("load"))).drop("group_size")
-        neighbours, crowded = materialize_measuring(neighbours, F.count_if(F.col("cells") > 1))
+        neighbours, any_crowded = materialize_measuring(beside_texts(rows, neighbours), F.max("cells") > 1)
 
-        candidates = materialize(beside_texts(rows, neighbours.select("doc_id"), "left_semi"))
-        classes = _classes(_verify(candidates, _overlapping_cells(neighbours), similarity), limits)
-        if crowded:
-            doubtful = _doubtful(candidates, neighbours.where("cells > 1"), classes, similarity)
+        classes = _classes(_verify(_overlapping_cells(neighbours), similarity), limits)
+        if any_crowded:
+            crowded = neighbours.where("cells > 1")
+            their_texts = materialize(crowded.select("doc_id", "text").distinct())
+            cells = _block_pairs(_doubtful(their_texts, crowded.drop("text"), classes, similarity))
             stars = classes.where("doc_id != class_id").select("class_id", "doc_id")
-            classes = _classes(_verify(candidates, _block_pairs(doubtful), similarity).union(stars), limits)
+            classes = _classes(_verify(beside_texts(their_texts, cells), similarity).union(stars), limits)
 
     labelled = _with_classes(sketches.select("doc_id"), classes)
     return labelled.withColumn("kept", F.col("doc_id") == F.col("class_id"))
@@ -141,14 +144,15 @@ def _drawn(count: Column, seed: int) -> Column:
 
 
 def _overlapping_cells(neighbours: DataFrame) -> DataFrame:
-    own, other = _drawn(F.col("cells"), 0), _drawn(F.col("cells"), 1)
-    is_bridge = _drawn(F.lit(1 << 30), 2) < F.col("load") * (BRIDGES_PER_CELL << 30)
+    cells = F.when(F.col("cells") > 1, FINER_CUT * F.col("cells")).otherwise(1)
+    own, other = _drawn(cells, 0), _drawn(cells, 1)
+    is_bridge = _drawn(F.lit(1 << 30), 2) / (1 << 30) < FINER_CUT * BRIDGES_PER_CELL * F.col("load")
     cell = F.explode(F.array_distinct(F.array(own, F.when(is_bridge, other).otherwise(own))))
-    return neighbours.select("doc_id", "pivot", cell.alias("cell"), F.col("doc_id").alias("known"))
+    return neighbours.select("doc_id", "pivot", cell.alias("cell"), F.col("doc_id").alias("known"), "text")
 
 
 def _doubtful(rows: DataFrame, crowded: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of neighbourhoods with several classes that may have a link left, and if they are `inside` its largest.
+    """The members of mixed neighbourhoods that may have a link left, and whether they are `inside` its largest class.
 
     A document is similar to another class only if other classes have the threshold's share of its
     shingles. That rules out the many documents that merely have a passage in common.
@@ -191,11 +195,11 @@ def _block_pairs(doubtful: DataFrame) -> DataFrame:
     )
 
 
-def _verify(rows: DataFrame, cells: DataFrame, similarity: Similarity) -> DataFrame:
+def _verify(cells: DataFrame, similarity: Similarity) -> DataFrame:
     def link_cell(cell: pa.Table) -> pa.Table:
         return similarity.spanning_links(cell)
 
-    return beside_texts(rows, cells).groupBy("pivot", "cell").applyInArrow(link_cell, "source bigint, target bigint")
+    return cells.groupBy("pivot", "cell").applyInArrow(link_cell, "source bigint, target bigint")
 
 
 def _with_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -204,7 +208,7 @@ def _with_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _classes(links: DataFrame, limits: TaskLimits) -> DataFrame:
-    """The connected components of the linked documents. Links that fit one task need no rounds of joins."""
+    """The connected components of the linked documents. Links that fit one task need no series of joins."""
     links, count = materialize_measuring(links, F.count("*"))
     if count <= limits.links:
         return materialize(links.coalesce(1).mapInArrow(_components_in_task, CLASS_SCHEMA))
