@@ -1,5 +1,6 @@
 """Running vectorised Python over Arrow data inside Spark tasks, in bounded memory."""
 
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
@@ -60,12 +61,15 @@ def map_slices(
 
 def shared(spark: SparkSession, value: Any) -> Broadcast:
     """Broadcast an object of bounded size with its code. Each Python worker loads it once, for all its tasks."""
-    return spark.sparkContext.broadcast(_WithCode(value))
+    packed = zlib.compress(cloudpickle.dumps(value), level=1)
+    return spark.sparkContext.broadcast(_OnLoading(cloudpickle.loads, _OnLoading(zlib.decompress, packed)))
 
 
-class _WithCode:
-    def __init__(self, value: Any):
-        self.value = value
+class _OnLoading:
+    """Turns into the result of a call when it is unpickled."""
+
+    def __init__(self, function: Callable, argument: Any):
+        self.function, self.argument = function, argument
 
     def __reduce__(self):
-        return cloudpickle.loads, (cloudpickle.dumps(self.value),)
+        return self.function, (self.argument,)
