@@ -104,12 +104,13 @@ def _social_security_number(value: Column, permute: Permutation) -> Column:
 
 
 def _north_american_phone(value: Column, permute: Permutation) -> Column:
-    """The country code stays, and the area code starts with 2 to 9."""
-    floors = F.lit([2] + [0] * 9)
+    """The country code stays. An area code starts with 2 to 9, and a mistyped one that doesn't still won't."""
 
     def replaced(digits: Column) -> Column:
-        ranks = F.zip_with(F.slice(digits, -10, 10), floors, lambda digit, floor: digit - floor)
-        new = F.zip_with(permute(ranks, F.lit([8] + [10] * 9)), floors, lambda rank, floor: rank + floor)
+        first = F.element_at(digits, -10)
+        floor, radix = F.when(first < 2, 0).otherwise(2), F.when(first < 2, 2).otherwise(8)
+        ranks = permute(F.array_prepend(F.slice(digits, -9, 9), first - floor), F.array_prepend(F.lit([10] * 9), radix))
+        new = F.transform(ranks, lambda rank, place: rank + F.when(place == 0, floor).otherwise(0))
         return _in_layout(value, F.concat(F.slice(digits, 1, F.size(digits) - 10), new))
 
     return let(_numbers(value), replaced)
@@ -185,8 +186,8 @@ FORMATS = (
     Format("email", r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
     Format("card", r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}| \d{6} \d{5}|-\d{6}-\d{5})", _card),
     Format("ssn", r"\d{3}-\d{2}-\d{4}", _social_security_number),
-    Format("phone", r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}", _north_american_phone),
-    Format("phone", r"\+1[2-9]\d{9}", _north_american_phone),
+    Format("phone", r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}", _north_american_phone),
+    Format("phone", r"(?:1[ .-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}", _north_american_phone),
     Format("phone", r"\+[2-9](?:[ -]?\d){7,14}", _international_phone),
     Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
     Format("date", r"\d{4}-\d\d-\d\d", _date_in("yyyy-MM-dd")),

@@ -18,6 +18,7 @@ VALUES = {
     "219-09-9999": "ssn",
     "+1 (415) 555-0132": "phone",
     "415.555.0132": "phone",
+    "+10155550132": "phone",
     "+44 20 7946 0958": "phone",
     "192.0.2.255": "ip",
     "1984-02-29": "date",
