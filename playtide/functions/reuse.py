@@ -2,14 +2,15 @@
 
 from collections.abc import Callable
 from functools import lru_cache, wraps
-from typing import ParamSpec
+from typing import ParamSpec, TypeVar
 
 from pyspark.sql import Column
 
 P = ParamSpec("P")
+Built = TypeVar("Built")
 
 
-def built_once(builder: Callable[P, Column]) -> Callable[P, Column]:
+def built_once(builder: Callable[P, Built]) -> Callable[P, Built]:
     """Remember the expression for arguments that are names and constants rather than columns.
 
     Every operator in an expression is several calls into the JVM, which add up to seconds in a job
@@ -18,7 +19,7 @@ def built_once(builder: Callable[P, Column]) -> Callable[P, Column]:
     remembered = lru_cache(maxsize=256)(builder)
 
     @wraps(builder)
-    def build(*args: P.args, **kwargs: P.kwargs) -> Column:
+    def build(*args: P.args, **kwargs: P.kwargs) -> Built:
         takes_column = any(isinstance(value, Column) for value in (*args, *kwargs.values()))
         return (builder if takes_column else remembered)(*args, **kwargs)
 

@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtide.functions.arithmetic import sums
 from playtide.functions.clock import period_index, shifted
+from playtide.functions.reuse import built_once
 from playtide.runtime import shuffle_width
 
 LANES_PER_TASK = 4
@@ -25,16 +26,24 @@ def merge_spans(pieces: DataFrame, key: str, silence: timedelta, totals: Sequenc
     row per key, slot and lane is sorted, however many events the key has. The lanes spread the
     contents of a busy slot, such as the current minute, over all tasks.
     """
-    lane = F.pmod(F.xxhash64("content_id"), F.lit(LANES_PER_TASK * shuffle_width(pieces.sparkSession)))
-    slotted = pieces.withColumns({"slot": period_index("first_at", silence), "lane": lane})
     place = [key, "slot", "lane"]
+    slot, lane, opened_at, closed_at = _expressions(key, silence, LANES_PER_TASK * shuffle_width(pieces.sparkSession))
+    slotted = pieces.withColumns({"slot": slot, "lane": lane})
     slots = slotted.groupBy(*place).agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+    spans = slots.withColumn("first_at", opened_at).withColumn("last_at", closed_at)
+    placed = slotted.drop("first_at", "last_at").join(spans, place)
+    return placed.groupBy(key, "content_id", "first_at", "last_at").agg(*sums(*totals))
+
 
+@built_once
+def _expressions(key: str, silence: timedelta, lanes: int) -> tuple[Column, Column, Column, Column]:
+    """A piece's slot and lane; then, over a key's slots, when each one's span began and when it ended."""
     in_time = Window.partitionBy(key).orderBy("first_at", "lane")
     quiet_from = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(quiet_from.isNull() | (F.col("first_at") >= shifted(quiet_from, silence)), F.col("first_at"))
-    opened_at = F.max(opening).over(in_time.rowsBetween(Window.unboundedPreceding, 0))
-    opened = slots.select(*place, opened_at.alias("first_at"), "last_at")
-    spans = opened.withColumn("last_at", F.max("last_at").over(Window.partitionBy(key, "first_at")))
-    placed = slotted.drop("first_at", "last_at").join(spans, place)
-    return placed.groupBy(key, "content_id", "first_at", "last_at").agg(*sums(*totals))
+    return (
+        period_index("first_at", silence),
+        F.pmod(F.xxhash64("content_id"), F.lit(lanes)),
+        F.max(opening).over(in_time.rowsBetween(Window.unboundedPreceding, 0)),
+        F.max("last_at").over(Window.partitionBy(key, "first_at")),
+    )

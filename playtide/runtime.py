@@ -35,6 +35,7 @@ SESSION_SETTINGS = {
 _DEFAULTS_LOCK = threading.Lock()
 _default_users: Counter[tuple[str, str]] = Counter()
 _open_stages: ContextVar[ExitStack | None] = ContextVar("open_stages", default=None)
+_chores: ContextVar[list[Callable[[], None]] | None] = ContextVar("chores", default=None)
 
 
 def create_session(app_name: str) -> SparkSession:
@@ -157,6 +158,24 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     return [step.result() for step in running]
 
 
+@contextmanager
+def postponing_chores() -> Iterator[list[Callable[[], None]]]:
+    """Collect the housekeeping that falls due during urgent work, for the caller to run afterwards."""
+    token = _chores.set(chores := [])
+    try:
+        yield chores
+    finally:
+        _chores.reset(token)
+
+
+def do_chore(chore: Callable[[], None]) -> None:
+    """Run some housekeeping now, unless it is being postponed."""
+    if (chores := _chores.get()) is None:
+        chore()
+    else:
+        chores.append(chore)
+
+
 def scalars(rows: DataFrame, *aggregates: Column) -> tuple:
     """The values of whole-table aggregates. Timestamps come back zone-aware."""
     named = [aggregate.alias(f"value_{index}") for index, aggregate in enumerate(aggregates)]

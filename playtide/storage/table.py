@@ -22,12 +22,15 @@ from pyspark.sql.types import StructType
 
 from playtide.folders import Folder, OwnFolder
 from playtide.functions.clock import epoch_micros
-from playtide.runtime import no_rows, runs_locally, session_defaults
+from playtide.runtime import do_chore, no_rows, runs_locally, session_defaults
 
 # This many parts of similar size are rewritten as one, until they reach the size below.
 PARTS_PER_MERGE = 8
 SMALL_PART_BYTES = 256 * 2**20
 
+# Parts this small in all are read as one partition, which spares every aggregate its shuffle.
+ONE_TASK_BYTES = 2**19
+
 # How long replaced files stay for readers that began before the replacement.
 READER_GRACE_SECONDS = 6 * 3600
 
@@ -141,7 +144,8 @@ class Table:
         if not parts:
             return no_rows(self.spark, self.schema)
         paths = [(self.folder / part.folder).path for part in parts]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        return rows.coalesce(1) if sum(part.size for part in parts) <= ONE_TASK_BYTES else rows
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't change the returned rows."""
@@ -174,7 +178,7 @@ class Table:
         if not (parts or replacing or batch):
             return Receipt(None, 0, based_on.version, based_on.version)
         receipt = self._commit(parts, replacing, batch, count, based_on.version)
-        self._merge_small_parts()
+        do_chore(self._merge_small_parts)
         self.free_replaced_files(READER_GRACE_SECONDS)
         return receipt
 

@@ -18,6 +18,8 @@ from playtide.operators.buckets import (
     bucket_writes,
     newest_lives,
 )
+from playtide.operators.joins import rows_matching
+from playtide.operators.spans import merge_spans
 from playtide.runtime import side_by_side
 from playtide.schemas import ARRIVAL, ARRIVAL_ORDER, ENRICHED, ENRICHED_COLUMNS
 from playtide.settings import BUCKET_LIFETIME, LATEST_LIFETIME
@@ -117,9 +119,11 @@ class ServingViews:
         A late write can join two lives, the earlier of which the store has dropped. Only a life longer
         than the lifetime can have come about so, and it is sent whole.
         """
-        written = writes.select("bucket_start", "content_id", F.lit(True).alias("written")).distinct()
-        lives = self.buckets.lookup(writes.select("bucket_start")).join(written, ["bucket_start", "content_id"], "left")
-        return lives.where(F.col("written") | (F.col("last_at") >= shifted("first_at", BUCKET_LIFETIME)))
+        stored = rows_matching(self.buckets.scan(self.buckets.parts()), writes.select("bucket_start"))
+        marks = writes.withColumns({"event_count": F.lit(0), "written": F.lit(1)})
+        pieces = stored.withColumn("written", F.lit(0)).union(marks)
+        lives = merge_spans(pieces, "bucket_start", BUCKET_LIFETIME, ["event_count", "written"])
+        return lives.where((F.col("written") > 0) | (F.col("last_at") >= shifted("first_at", BUCKET_LIFETIME)))
 
 
 def _as_latest() -> Column:

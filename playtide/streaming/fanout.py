@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playtide.operators.changes import decode_messages, rejected_messages, valid_inserts
 from playtide.operators.enrich import enrich
-from playtide.runtime import side_by_side
+from playtide.runtime import postponing_chores, side_by_side
 from playtide.sinks.key_value import KeyValueStore
 from playtide.sinks.receivers import Receiver
 from playtide.storage.analytics import EventSink, as_streamed
@@ -77,15 +77,16 @@ class FanOut(StreamJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         spark = rows.sparkSession
         copies, catalog = as_streamed(valid_inserts(rows)), self.catalog()
-        (claim, served_at), now, *_ = side_by_side(
-            spark,
-            lambda: self._serve(copies, catalog, batch),
-            lambda: self.clock.advance(rows),
-            lambda: self.analytics.append(enrich(copies, catalog), batch),
-            lambda: self.quarantine.append(rejected_messages(rows), batch),
-        )
+        with postponing_chores() as merges:
+            (claim, served_at), now, *_ = side_by_side(
+                spark,
+                lambda: self._serve(copies, catalog, batch),
+                lambda: self.clock.advance(rows),
+                lambda: self.analytics.append(enrich(copies, catalog), batch),
+                lambda: self.quarantine.append(rejected_messages(rows), batch),
+            )
         # The receiver hears of an event only once the table and the store have it.
-        afterwards = [lambda: self._release_expired(now)]
+        afterwards = [*merges, lambda: self._release_expired(now)]
         if claim:
             afterwards.append(lambda: self.outbox.put(claim.events, batch))
         if self.monitor:

@@ -32,6 +32,9 @@ STREAM_DEFAULTS = {
 # work, which needs it to size shuffles and to split skewed joins.
 BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
+# A batch this small is handled as one partition, which spares every aggregate its shuffle.
+ONE_TASK_ROWS = 5_000
+
 
 class StreamJob(ABC):
     """A streaming plan, and what to do with each micro-batch that comes out of it.
@@ -106,9 +109,9 @@ class StreamJob(ABC):
     def _handle(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows), transient_stages():
             # Counting runs the plan exactly once, as its state stores require even on a replay.
-            if rows.count():
+            if count := rows.count():
                 with session_settings(rows.sparkSession, BATCH_SETTINGS):
-                    self.process(rows, batch)
+                    self.process(rows.coalesce(1) if count <= ONE_TASK_ROWS else rows, batch)
 
 
 class ViewJob(StreamJob):
