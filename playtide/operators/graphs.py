@@ -3,7 +3,7 @@
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtide.operators.joins import lookup_join, spread_join
@@ -12,12 +12,15 @@ from playtide.runtime import materialize, materialize_measuring, shuffle_width
 # A node's edges are split into lanes once they make up this share of an average task's.
 HOT_SHARE_OF_TASK = 0.125
 
+# So many passes rank nodes by id. Two of them collapse a star of any size, which a pass by hash only halves.
+PASSES_BY_ID = 3
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Give each `node` the lowest node (`component`) and the `size` of its component.
 
-    Edges (`source`, `target`) are undirected. In each pass every node merges into the neighbour
-    with the lowest hash, which shrinks even a long chain by a constant share. This is randomised
+    Edges (`source`, `target`) are undirected. In each pass every node merges into its lowest neighbour:
+    at first by id, and then by hash, which shrinks even a long chain by a constant share. This is randomised
     contraction (Bögeholz, Brand and Todor, 2020); it runs until no edge is left.
     """
     merges = []
@@ -27,7 +30,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges, remaining = materialize_measuring(proper, F.count("*"))
         if not remaining:
             break
-        lower_end = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in edges.columns))
+        lower_end = F.least(_ranked("source", seed), _ranked("target", seed))
         offers = edges.select(F.explode(F.array("source", "target")).alias("node"), lower_end.alias("offer"))
         merges.append(materialize(offers.groupBy("node").agg(F.min("offer")["id"].alias("label"))))
         # Many edges of a hub become the same, and equal rows can't be salted apart.
@@ -39,6 +42,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return lookup_join(labelled, components, "label").select("node", "component", "size")
 
 
+def _ranked(end: str, seed: int) -> Column:
+    rank = F.lit(0) if seed < PASSES_BY_ID else F.xxhash64(end, F.lit(seed))
+    return F.struct(rank.alias("rank"), F.col(end).alias("id"))
+
+
 def _relabel(edges: DataFrame, end: str, merge: DataFrame) -> DataFrame:
     return spread_join(edges, merge.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("label", end)
 
