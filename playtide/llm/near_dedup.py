@@ -11,7 +11,6 @@ to another class are compared block against block, so no candidate is ever passe
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,8 +31,6 @@ from playtide.runtime import materialize, materialize_measuring, releasing_shuff
 # this much finer. About so many documents of each cell also join a second, which ties a large family together.
 FINER_CUT, BRIDGES_PER_CELL = 4, 8
 
-CLASS_SCHEMA = "doc_id bigint, class_id bigint, class_size bigint"
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -99,7 +96,6 @@ class TaskLimits:
 
     documents: int = 1_000
     shingles: int = 1_000_000
-    links: int = 1_000_000
 
 
 def find_near_duplicates(
@@ -122,13 +118,12 @@ def find_near_duplicates(
         neighbours = in_shared_groups(neighbours, "pivot", cells=F.ceil(F.sum("load"))).drop("group_size")
         neighbours, any_crowded = materialize_measuring(beside_texts(rows, neighbours), F.max("cells") > 1)
 
-        classes = _classes(_verify(_overlapping_cells(neighbours), similarity), limits)
+        classes = _classes(_verify(_overlapping_cells(neighbours), similarity))
         if any_crowded:
             crowded = neighbours.where("cells > 1")
             their_texts = materialize(crowded.select("doc_id", "text").distinct())
             cells = _block_pairs(_doubtful(their_texts, crowded.drop("text"), classes, similarity))
-            stars = classes.where("doc_id != class_id").select("class_id", "doc_id")
-            classes = _classes(_verify(beside_texts(their_texts, cells), similarity).union(stars), limits)
+            classes = _merged(classes, _verify(beside_texts(their_texts, cells), similarity))
 
     labelled = _with_classes(sketches.select("doc_id"), classes)
     return labelled.withColumn("kept", F.col("doc_id") == F.col("class_id"))
@@ -207,24 +202,16 @@ def _with_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return rows.join(classes, "doc_id", "left").withColumns(alone)
 
 
-def _classes(links: DataFrame, limits: TaskLimits) -> DataFrame:
-    """The connected components of the linked documents. Links that fit one task need no series of joins."""
-    links, count = materialize_measuring(links, F.count("*"))
-    if count <= limits.links:
-        return materialize(links.coalesce(1).mapInArrow(_components_in_task, CLASS_SCHEMA))
+def _classes(links: DataFrame) -> DataFrame:
+    """The `class_id` and `class_size` of each linked `doc_id`."""
+    links = materialize(links)
     nodes = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     return materialize(connected_components(nodes, links).toDF("doc_id", "class_id", "class_size"))
 
 
-def _components_in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    links = [np.stack([batch["source"].to_numpy(), batch["target"].to_numpy()]) for batch in batches]
-    if not links:
-        return
-    doc_ids, ends = np.unique(np.hstack(links), return_inverse=True)
-    roots, ends = np.arange(len(doc_ids)), ends.reshape(2, -1)
-    while (ends[0] != ends[1]).any():
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-        ends = roots[ends]
-    yield pa.record_batch({"doc_id": doc_ids, "class_id": doc_ids[roots], "class_size": np.bincount(roots)[roots]})
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes after further links."""
+    links, count = materialize_measuring(links, F.count("*"))
+    if not count:
+        return classes
+    return _classes(links.union(classes.where("doc_id != class_id").select("class_id", "doc_id")))

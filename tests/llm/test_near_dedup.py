@@ -58,7 +58,7 @@ def tangled_texts():
     return texts
 
 
-@pytest.mark.parametrize("limits", [TaskLimits(), TaskLimits(documents=8, links=20)], ids=["whole", "split"])
+@pytest.mark.parametrize("limits", [TaskLimits(), TaskLimits(documents=8)], ids=["whole", "split"])
 def test_classes_equal_those_of_comparing_all_pairs(without_broadcasts, limits):
     texts = tangled_texts()
     sets = [Counter(tuple(w[n : n + 5]) for n in range(max(len(w) - 4, 1))) for w in map(spaced_words, texts)]
