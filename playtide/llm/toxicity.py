@@ -2,7 +2,7 @@
 
 Texts are restored by `deobfuscation`, and each word then weighs as much as its strongest learned term:
 the word itself, or a stem of four to eight bytes. A logistic regression judges a text by its heaviest
-words. Harmless words weigh nothing, so insults aren't averaged away in a long text.
+words and how often it uses them. Harmless words weigh nothing, so insults aren't averaged away in a long text.
 """
 
 from __future__ import annotations
@@ -31,9 +31,10 @@ MIN_CREDENCE, EXPECTED_TERMS = 0.1, 100
 # A term must take the share of toxic texts at least this far from the usual share towards 1.
 MIN_LEAN = 0.25
 
-# A text is judged by the weights of its heaviest distinct words, their sum over all, its length and a constant.
+# A text is judged by the weights of its heaviest words, once without and once with their repeats, by the
+# sum over its distinct words, by its length and by a constant.
 HEAVIEST_WORDS = 4
-FEATURES = HEAVIEST_WORDS + 3
+FEATURES = 2 * HEAVIEST_WORDS + 3
 
 # An example is no copy if it is the first to have this many of its min-hashes.
 ORIGINAL_HASHES, COPY_HASHES = 10, 16
@@ -70,14 +71,21 @@ class Lexicon:
             weight = weights[choices[text[word]], term] * (self.terms[term] == terms[likely])
             heaviness[word] = np.maximum(heaviness[word], weight)
 
-        word = np.flatnonzero(heaviness)
-        word = word[np.unique(derive(hashes[word], text[word]), return_index=True)[1]]
-        word = word[np.lexsort((-heaviness[word], text[word]))]
-        place = ranges(0, np.bincount(text[word]))
-        heaviest, listed = np.zeros((len(restored), HEAVIEST_WORDS)), place < HEAVIEST_WORDS
-        heaviest[text[word[listed]], place[listed]] = heaviness[word[listed]]
-        total = np.log1p(np.bincount(text[word], heaviness[word], len(restored)))
-        return np.column_stack([heaviest, total, np.log10(words.counts + 100) - 2, np.ones(len(restored))])
+        uses = np.flatnonzero(heaviness)
+        distinct = uses[np.unique(derive(hashes[uses], text[uses]), return_index=True)[1]]
+        heaviest = [_heaviest(heaviness[word], text[word], len(restored)) for word in (distinct, uses)]
+        total = np.log1p(np.bincount(text[distinct], heaviness[distinct], len(restored)))
+        return np.column_stack([*heaviest, total, np.log10(words.counts + 100) - 2, np.ones(len(restored))])
+
+
+def _heaviest(weights: np.ndarray, text: np.ndarray, text_count: int) -> np.ndarray:
+    """For each text, the `HEAVIEST_WORDS` largest of its weights in descending order, filled up with zeros."""
+    descending = np.lexsort((-weights, text))
+    place = ranges(0, np.bincount(text))
+    listed = place < HEAVIEST_WORDS
+    table = np.zeros((text_count, HEAVIEST_WORDS))
+    table[text[descending[listed]], place[listed]] = weights[descending[listed]]
+    return table
 
 
 @dataclass(frozen=True)

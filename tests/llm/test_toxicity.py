@@ -62,6 +62,15 @@ def test_disguised_insults_are_rejected_even_at_the_end_of_a_book(spark, model):
     assert sorted(tuples(drop_toxic(documents(spark, clean + toxic), model), "doc_id")) == list(zip(range(len(clean))))
 
 
+def test_one_insult_said_over_and_over_is_told_from_a_mention(spark):
+    rng = random.Random(4)
+    texts = [f"{prose(rng)} {f'{rng.choice(INSULTS)} ' * {0: 5, 1: 5, 2: 1}.get(n % 12, 0)}" for n in range(600)]
+    labels = frame(spark, [(n, int(n % 12 < 2)) for n in range(600)], "doc_id bigint, label int")
+    model = train_toxicity_model(documents(spark, texts), labels)
+    mentioned, repeated = model.score(pa.array([f"{prose(rng)} dolt", f"{prose(rng)} dolt d0lt dolt dolt"]))
+    assert mentioned < 0.5 < repeated
+
+
 def test_a_text_scores_alike_in_any_company(model):
     texts = ["d o", "l t", "dolt", None, "nitwit nitwit d0lt"]
     assert model.score(pa.array(texts)).tolist() == [model.score(pa.array([text], pa.string()))[0] for text in texts]
