@@ -2,12 +2,13 @@
 
 A rolling hash over the hashes of the last few lines decides where a chunk of lines ends. The cuts
 inside a passage thus depend on the passage alone, wherever it stands, and its copies fall into the
-same chunks. Lines at its edges that share a chunk with other text are left alone.
+same chunks. Lines at its edges that share a chunk with other text are left alone, unless they are
+unwrapped paragraphs: a line that long is a passage by itself, and is also compared on its own.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtide.llm.documents import beside_texts, one_row_per_id
@@ -32,44 +33,52 @@ def chunk_spans(lines: Column, window: int, mean_lines: int) -> Column:
     def spans(ends: Column) -> Column:
         def span(end: Column, index: Column) -> Column:
             before = F.coalesce(F.get(ends, index - 1), F.lit(0))
-            return F.struct((before + 1).alias("first"), (end - before).alias("count"))
+            return _span(before + 1, end - before)
 
         return F.transform(ends, span)
 
     return let(let(F.transform(lines, lambda line: F.xxhash64(line)), chunk_ends), spans)
 
 
+def _span(first: Column, count: Column) -> Column:
+    return F.struct(first.alias("first"), count.alias("count"))
+
+
 def _rotated(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits)) if bits else value
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, window: int = 2, mean_lines: int = 3, min_lines: int = 2, hash_bits: int = 64
+    docs: DataFrame,
+    window: int = 2,
+    mean_lines: int = 3,
+    min_lines: int = 2,
+    paragraph_words: int = 50,
+    hash_bits: int = 64,
 ) -> DataFrame:
     """Each `doc_id` with its `text` less the repeated chunks, the spans `removed` and `n_removed_lines`.
 
-    A chunk counts if at least `min_lines` of its lines aren't blank. Of chunks with the same bytes,
-    the earliest in the document with the lowest id stays. Hashes of `hash_bits` only select what is
-    compared, so the result doesn't depend on them. Lines end at line feeds. Null and empty texts are
-    returned as they are, a text of nothing but repeats becomes empty, and rows are reduced by
-    `one_row_per_id`.
+    A chunk counts if at least `min_lines` of its lines aren't blank, and so does a single line of over
+    `paragraph_words` words. Of those with the same bytes, the earliest in the document with the lowest
+    id stays. Hashes of `hash_bits` only select what is compared, so the result doesn't depend on them.
+    Lines end at line feeds. Null and empty texts are returned as they are, a text of nothing but repeats
+    becomes empty, and rows are reduced by `one_row_per_id`.
     """
     rows = use_all_cores(one_row_per_id(docs).select("doc_id", F.col("text").cast("string")))
     lines = F.split("text", "\n")
 
     def hashed_chunks(lines: Column) -> Column:
-        def is_substantial(span: Column) -> Column:
-            filled = F.filter(_lines_of(lines, span), lambda line: F.btrim(line, F.lit(" \t\r")) != "")
-            return F.size(filled) >= min_lines
-
-        def hashed(span: Column) -> Column:
+        def hashed(span: Column, chunk: Column) -> Column:
             digest = F.shiftrightunsigned(F.xxhash64(_lines_of(lines, span)), 64 - hash_bits)
-            return F.struct(span.alias("span"), digest.alias("digest"))
+            return F.struct(chunk.alias("chunk"), span.alias("span"), digest.alias("digest"))
+
+        def hashed_passages(chunk: Column) -> Column:
+            return F.transform(_passages(lines, chunk, min_lines, paragraph_words), lambda span: hashed(span, chunk))
 
-        return F.transform(F.filter(chunk_spans(lines, window, mean_lines), is_substantial), hashed)
+        return F.flatten(F.transform(chunk_spans(lines, window, mean_lines), hashed_passages))
 
     chunks = materialize(rows.select("doc_id", F.inline(let(lines, hashed_chunks))))
-    suspects = materialize(in_shared_groups(chunks, "digest").select("doc_id", "span"))
+    suspects = materialize(in_shared_groups(chunks, "digest").select("doc_id", "chunk", "span"))
 
     def spelled(lines: Column) -> Column:
         return F.transform("spans", lambda span: F.struct(span.alias("span"), _lines_of(lines, span).alias("lines")))
@@ -79,7 +88,7 @@ def remove_repeated_chunks(
     originals = occurrences.groupBy(F.array_join("lines", "\n")).agg(F.min(F.struct("doc_id", "span")).alias("first"))
     repeats = suspects.join(originals.select("first.*"), ["doc_id", "span"], "left_anti")
     with releasing_shuffles(docs.sparkSession):
-        removals = materialize(_per_document(repeats, "removed"))
+        removals = materialize(_per_document(_outermost(repeats), "removed"))
 
     edited = beside_texts(rows, removals, "left").withColumn("removed", F.coalesce("removed", F.array()))
     remainder = F.when(F.size("removed") > 0, let(lines, lambda lines: _without_spans(lines, F.col("removed"))))
@@ -91,6 +100,23 @@ def remove_repeated_chunks(
     )
 
 
+def _passages(lines: Column, chunk: Column, min_lines: int, paragraph_words: int) -> Column:
+    """The spans of a chunk that are worth comparing: itself if it has enough lines, and its paragraphs."""
+    filled = F.filter(_lines_of(lines, chunk), lambda line: F.btrim(line, F.lit(" \t\r")) != "")
+    numbers = F.sequence(chunk["first"], chunk["first"] + chunk["count"] - 1)
+    many_words = rf"^\s*+(?:\S++\s++){{{paragraph_words}}}\S"
+    long = F.filter(numbers, lambda number: F.element_at(lines, number).rlike(many_words))
+    paragraphs = F.transform(long, lambda number: _span(number, F.lit(1)))
+    with_chunk = F.array_append(F.array_remove(paragraphs, chunk), chunk)
+    return F.when(F.size(filled) >= min_lines, with_chunk).otherwise(paragraphs)
+
+
+def _outermost(repeats: DataFrame) -> DataFrame:
+    """Leave out the paragraphs of chunks that go as a whole."""
+    longest = F.max("span.count").over(Window.partitionBy("doc_id", "chunk"))
+    return repeats.repartition("doc_id").withColumn("longest", longest).where("span.count = longest")
+
+
 def _per_document(spans: DataFrame, name: str) -> DataFrame:
     return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias(name))
 

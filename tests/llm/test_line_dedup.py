@@ -48,3 +48,21 @@ def test_a_text_that_repeats_itself_for_half_a_million_lines_shrinks_to_a_few(sp
     text = "\n".join(map(str, list(range(50)) * 10_000))
     [(remainder, removed)] = tuples(remove_repeated_chunks(documents(spark, [text]), min_lines=1), "text", "removed")
     assert text.startswith(remainder[:100]) and remainder.count("\n") < 100 and len(removed) > 100_000
+
+
+@pytest.mark.parametrize("hash_bits", [64, 1], ids=["full hashes", "colliding hashes"])
+def test_a_repeated_line_of_over_fifty_words_goes_whatever_surrounds_it(spark, hash_bits):
+    rng = random.Random(3)
+    paragraph, shorter = sentence(rng, 51), sentence(rng, 50)
+    texts = ["\n".join([prose(rng, 1 + n % 4), paragraph, prose(rng, 2), shorter]) for n in range(20)]
+    expected = [texts[0], *(text.replace(f"{paragraph}\n", "") for text in texts[1:])]
+    result = remove_repeated_chunks(documents(spark, texts), hash_bits=hash_bits)
+    assert sorted(tuples(result, "doc_id", "text")) == list(enumerate(expected))
+
+
+@pytest.mark.parametrize("min_lines", [1, 2])
+def test_a_paragraph_inside_a_repeated_chunk_is_counted_once(spark, min_lines):
+    rng = random.Random(4)
+    text = "\n".join(sentence(rng, 60) for _ in range(40))
+    result = remove_repeated_chunks(documents(spark, [text, text]), min_lines=min_lines)
+    assert sorted(tuples(result, "doc_id", "text", "n_removed_lines")) == [(0, text, 0), (1, "", 40)]
