@@ -11,6 +11,7 @@ dates give way to someone who knows many pairs of original and pseudonym.
 
 from __future__ import annotations
 
+import calendar
 import hashlib
 import operator
 from collections.abc import Callable, Sequence
@@ -26,7 +27,16 @@ from playtide.runtime import use_all_cores
 ROUNDS = 10
 
 # The 73,049 days from 1900 to 2099 are 17 times 4,297, so two digits cover them exactly.
-FIRST_DAY, DAY_RADICES = "1900-01-01", (17, 4297)
+FIRST_YEAR, YEARS, DAY_RADICES = 1900, 200, (17, 4297)
+
+# The days of a common year, as dd/MM, that can't be read with the month first.
+LATE_DAYS = [f"{day}/{month:02}" for month in range(1, 13) for day in range(13, calendar.mdays[month] + 1)]
+
+# The length of an international bank account number, by country.
+IBAN_LENGTHS = {
+    "AT": 20, "BE": 16, "CH": 21, "DE": 22, "DK": 18, "ES": 24, "FI": 18, "FR": 27, "GB": 22,
+    "IE": 22, "IT": 27, "LU": 20, "NL": 18, "NO": 15, "PL": 28, "PT": 25, "SE": 24,
+}
 
 # The lowest octet with one, two and three figures, and how many there are of each.
 OCTET_FLOORS, OCTET_RADICES = (0, 10, 100), (10, 90, 156)
@@ -143,7 +153,7 @@ def _ip_address(value: Column, permute: Permutation) -> Column:
 
 def _date_in(layout: str) -> Callable[[Column, Permutation], Column]:
     def date(value: Column, permute: Permutation) -> Column:
-        first_day, (low, high) = F.lit(FIRST_DAY).cast("date"), DAY_RADICES
+        first_day, (low, high) = F.lit(f"{FIRST_YEAR}-01-01").cast("date"), DAY_RADICES
         year, month, day = (F.substring(value, layout.index(field) + 1, len(field)) for field in ("yyyy", "MM", "dd"))
         days = F.datediff(F.concat_ws("-", year, month, day).try_cast("date"), first_day)
 
@@ -156,9 +166,48 @@ def _date_in(layout: str) -> Callable[[Column, Permutation], Column]:
     return date
 
 
+def _day_first_date(value: Column, permute: Permutation) -> Column:
+    """The day stays above 12, so that no pseudonym collides with that of a month-first date. Leap days stay so."""
+    day, year = F.substring(value, 1, 5), F.substring(value, 7, 4).cast("bigint") - FIRST_YEAR
+    late_days, leap_year = F.lit(LATE_DAYS), F.floor(year / 4) - 1
+    place = F.array_position(late_days, day) - 1
+
+    def common(new: Column) -> Column:
+        return F.concat_ws("/", late_days[new[0]], FIRST_YEAR + new[1])
+
+    def leap(new: Column) -> Column:
+        return F.concat_ws("/", day, FIRST_YEAR + 4 * (1 + new[0] + 7 * new[1]))
+
+    new_day = permute(F.array(place, year), F.lit([len(LATE_DAYS), YEARS]))
+    # There are 7 times 7 leap years.
+    new_leap_year = permute(F.array(leap_year % 7, F.floor(leap_year / 7)), F.lit([7, 7]))
+    is_leap_day = (day == "29/02") & (year % 4 == 0) & (year > 0)
+    pseudonym = F.when(place >= 0, let(new_day, common)).when(is_leap_day, let(new_leap_year, leap))
+    return F.when(year.between(0, YEARS - 1), pseudonym)
+
+
+def _iban(value: Column, permute: Permutation) -> Column:
+    """The country stays, and the two check digits after it are those of the new account number."""
+    country, account = F.substring(value, 1, 2), F.substr(value, F.lit(5))
+
+    def with_head(account: Column) -> Column:
+        symbols = F.regexp_extract_all(F.concat(account, country, F.lit("00")), F.lit("[A-Z0-9]"), 0)
+        figures = _numbers(F.array_join(F.transform(symbols, lambda symbol: F.conv(symbol, 36, 10)), ""))
+        remainder = F.aggregate(figures, F.lit(0).cast("bigint"), lambda rest, figure: (10 * rest + figure) % 97)
+        return F.format_string("%s%02d%s", country, 98 - remainder, account)
+
+    return F.when(with_head(account) == value, let(_alphanumerics(account, permute), with_head))
+
+
 def _email(value: Column, permute: Permutation) -> Column:
-    """In the mailbox, letters stay letters of the same case and digits stay digits. The domain stays."""
-    mailbox, slot = F.substring_index(value, "@", 1), "[A-Za-z0-9]"
+    """The mailbox is replaced and the domain stays."""
+    mailbox, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
+    return F.concat_ws("@", _alphanumerics(mailbox, permute), domain)
+
+
+def _alphanumerics(value: Column, permute: Permutation) -> Column:
+    """Letters stay letters of the same case, digits stay digits, and all else stays as it is."""
+    slot = "[A-Za-z0-9]"
 
     def floor(code: Column) -> Column:
         return F.when(code >= ord("a"), ord("a")).when(code >= ord("A"), ord("A")).otherwise(ord("0"))
@@ -167,9 +216,9 @@ def _email(value: Column, permute: Permutation) -> Column:
         radices = F.transform(codes, lambda code: F.when(code >= ord("A"), 26).otherwise(10))
         new = permute(F.transform(codes, lambda code: code - floor(code)), radices)
         symbols = F.zip_with(new, codes, lambda rank, code: F.char(rank + floor(code)))
-        return F.concat_ws("@", _in_layout(mailbox, symbols, slot), F.substring_index(value, "@", -1))
+        return _in_layout(value, symbols, slot)
 
-    return let(F.transform(F.regexp_extract_all(mailbox, F.lit(slot), 0), lambda symbol: F.ascii(symbol)), replaced)
+    return let(F.transform(F.regexp_extract_all(value, F.lit(slot), 0), lambda symbol: F.ascii(symbol)), replaced)
 
 
 @dataclass(frozen=True)
@@ -181,16 +230,21 @@ class Format:
     pseudonym: Callable[[Column, Permutation], Column]
 
 
+_ANY_IBAN = "|".join(rf"{country}\d\d(?: ?[A-Z0-9]){{{length - 4}}}" for country, length in IBAN_LENGTHS.items())
+
 # Where patterns overlap, the earlier one wins. Formats of one kind share their permutation.
 FORMATS = (
     Format("email", r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    Format("card", r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}| \d{6} \d{5}|-\d{6}-\d{5})", _card),
+    Format("iban", rf"(?=[A-Z][A-Z]\d)(?:{_ANY_IBAN})", _iban),
+    Format("card", r"1\d{14}|[2-9]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}| \d{6} \d{5}|-\d{6}-\d{5})", _card),
     Format("ssn", r"\d{3}-\d{2}-\d{4}", _social_security_number),
     Format("phone", r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}", _north_american_phone),
     Format("phone", r"(?:1[ .-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}", _north_american_phone),
     Format("phone", r"\+[2-9](?:[ -]?\d){7,14}", _international_phone),
     Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
     Format("date", r"\d{4}-\d\d-\d\d", _date_in("yyyy-MM-dd")),
+    Format("date", r"\d{4}/\d\d/\d\d", _date_in("yyyy/MM/dd")),
+    Format("date", r"(?:1[3-9]|[23]\d)/\d\d/\d{4}", _day_first_date),
     Format("date", r"\d\d/\d\d/\d{4}", _date_in("MM/dd/yyyy")),
     Format("date", r"\d\d\.\d\d\.\d{4}", _date_in("dd.MM.yyyy")),
 )

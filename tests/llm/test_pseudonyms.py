@@ -2,7 +2,7 @@
 
 import ipaddress
 import re
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ VALUES = {
     "4111111111111111": "card",
     "4111 1111 1111 1111": "card",
     "3782-822463-10005": "card",
+    "8171999927660000": "card",
+    "135410014004955": "card",
+    "DE89 3704 0044 0532 0130 00": "iban",
+    "DE89370400440532013000": "iban",
+    "GB82 WEST 1234 5698 7654 32": "iban",
     "219-09-9999": "ssn",
     "+1 (415) 555-0132": "phone",
     "415.555.0132": "phone",
@@ -24,10 +29,17 @@ VALUES = {
     "1984-02-29": "date",
     "02/29/1984": "date",
     "29.02.1984": "date",
+    "1984/02/29": "date",
+    "29/02/1984": "date",
+    "31/12/1999": "date",
     "Ann.Lee+7@mail.example.com": "email",
 }
 NOT_VALID = [
     "4111111111111112",
+    "DE88370400440532013000",
+    "31/04/1999",
+    "29/02/1900",
+    "13/01/2100",
     "666-12-3456",
     "219-00-9999",
     "192.0.2.256",
@@ -78,6 +90,21 @@ def test_pseudonyms_are_valid_and_stay_linked_across_spellings(pseudonyms):
     assert (pseudonyms["02/29/1984"], pseudonyms["29.02.1984"]) == (f"{day:%m/%d/%Y}", f"{day:%d.%m.%Y}")
 
 
+def test_bank_accounts_get_valid_check_digits(pseudonyms):
+    ibans = [pseudonyms[value].replace(" ", "") for value, kind in VALUES.items() if kind == "iban"]
+    assert all(int("".join(str(int(symbol, 36)) for symbol in iban[4:] + iban[:4])) % 97 == 1 for iban in ibans)
+    assert ibans[0] == ibans[1] and [iban[:2] for iban in ibans] == ["DE", "DE", "GB"]
+
+
+def test_dates_that_can_only_be_read_day_first_stay_so_and_stay_distinct(spark):
+    days = {date(1900, 1, 13) + timedelta(n) for n in range(0, 73_000, 101)}
+    days |= {date(year, 2, 29) for year in range(1904, 2100, 4)}
+    written = [f"{day:%d/%m/%Y}" for day in days if day.day > 12]
+    [(hidden,)] = tuples(pseudonymize(documents(spark, [" ".join(written)]), "key"), "text")
+    new = {datetime.strptime(value, "%d/%m/%Y") for value in hidden.split()}
+    assert len(new) == len(written) and all(day.day > 12 for day in new)
+
+
 def test_only_the_key_restores_a_text_with_thousands_of_values(spark):
     days = [date(1900, 1, 1) + timedelta(n) for n in (*range(0, 73_049, 97), 73_048)]
     numbers = [f"{area:03}-{area % 99 + 1:02}-{area * 11:04}" for area in range(1, 900)]
