@@ -2,8 +2,9 @@
 
 A rolling hash over the hashes of the last few lines decides where a chunk of lines ends. The cuts
 inside a passage thus depend on the passage alone, wherever it stands, and its copies fall into the
-same chunks. Lines at its edges that share a chunk with other text are left alone, unless they are
-unwrapped paragraphs: a line that long is a passage by itself, and is also compared on its own.
+same chunks. A passage may hold no whole chunk, though, and its edges share theirs with other text.
+So the shortest runs of many words that begin or end at each line are compared too. Together they
+cover every longer run of lines, wherever the cuts fall.
 """
 
 from functools import reduce
@@ -16,6 +17,9 @@ from playtide.llm.expressions import let
 from playtide.llm.groups import in_shared_groups
 from playtide.runtime import materialize, releasing_shuffles, use_all_cores
 
+# Runs overlap, so those of a text can be many times its size. They are spelled out this many at a time.
+SPANS_PER_BATCH = 1000
+
 
 def chunk_spans(lines: Column, window: int, mean_lines: int) -> Column:
     """The `first` line (from 1) and the `count` of lines of each chunk of a non-empty array of lines."""
@@ -40,6 +44,30 @@ def chunk_spans(lines: Column, window: int, mean_lines: int) -> Column:
     return let(let(F.transform(lines, lambda line: F.xxhash64(line)), chunk_ends), spans)
 
 
+def _run_spans(lines: Column, words: int) -> Column:
+    """The shortest runs of over `words` words that begin, and that end, at each line that isn't blank."""
+
+    def number_per_word(line: Column, index: Column) -> Column:
+        # A line of over `words` words completes any run, so counting further would change none.
+        return F.array_repeat(index + 1, F.least(F.regexp_count(line, F.lit(r"\S+")), F.lit(words + 1)))
+
+    def runs(word_lines: Column) -> Column:
+        def line_of(word: Column) -> Column:
+            return F.get(word_lines, word)
+
+        def at_break(word: Column) -> Column:
+            before, after = line_of(word - 1), line_of(word)
+            start, end = line_of(word - 1 - words), line_of(word + words)
+            bounds = [(start, before), (after, end)]
+            return F.array(*(_span(first, last - first + 1) for first, last in bounds))
+
+        places = F.sequence(F.lit(0), F.size(word_lines))
+        breaks = F.filter(places, lambda word: ~line_of(word - 1).eqNullSafe(line_of(word)))
+        return F.filter(F.flatten(F.transform(breaks, at_break)), lambda span: span["count"].isNotNull())
+
+    return let(F.flatten(F.transform(lines, number_per_word)), runs)
+
+
 def _span(first: Column, count: Column) -> Column:
     return F.struct(first.alias("first"), count.alias("count"))
 
@@ -58,37 +86,34 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """Each `doc_id` with its `text` less the repeated chunks, the spans `removed` and `n_removed_lines`.
 
-    A chunk counts if at least `min_lines` of its lines aren't blank, and so does a single line of over
-    `paragraph_words` words. Of those with the same bytes, the earliest in the document with the lowest
-    id stays. Hashes of `hash_bits` only select what is compared, so the result doesn't depend on them.
+    A chunk counts if at least `min_lines` of its lines aren't blank, and so does any run of one or more
+    lines with over `paragraph_words` words. Of those with the same bytes, all but the earliest in the
+    document with the lowest id go, even where they overlap it; the first occurrence of a line always stays.
+    The spans are ascending and disjoint. Hashes of `hash_bits` only select what is compared, so the result
+    doesn't depend on them.
     Lines end at line feeds. Null and empty texts are returned as they are, a text of nothing but repeats
     becomes empty, and rows are reduced by `one_row_per_id`.
     """
     rows = use_all_cores(one_row_per_id(docs).select("doc_id", F.col("text").cast("string")))
     lines = F.split("text", "\n")
 
-    def hashed_chunks(lines: Column) -> Column:
-        def hashed(span: Column, chunk: Column) -> Column:
+    def hashed_passages(lines: Column) -> Column:
+        def hashed(span: Column) -> Column:
             digest = F.shiftrightunsigned(F.xxhash64(_lines_of(lines, span)), 64 - hash_bits)
-            return F.struct(chunk.alias("chunk"), span.alias("span"), digest.alias("digest"))
-
-        def hashed_passages(chunk: Column) -> Column:
-            return F.transform(_passages(lines, chunk, min_lines, paragraph_words), lambda span: hashed(span, chunk))
+            return F.struct(span.alias("span"), digest.alias("digest"))
 
-        return F.flatten(F.transform(chunk_spans(lines, window, mean_lines), hashed_passages))
+        chunks = F.filter(chunk_spans(lines, window, mean_lines), lambda span: _filled_lines(lines, span) >= min_lines)
+        return F.transform(_distinct(F.concat(chunks, _run_spans(lines, paragraph_words))), hashed)
 
-    chunks = materialize(rows.select("doc_id", F.inline(let(lines, hashed_chunks))))
-    suspects = materialize(in_shared_groups(chunks, "digest").select("doc_id", "chunk", "span"))
+    passages = materialize(rows.select("doc_id", F.inline(let(lines, hashed_passages))))
+    suspects = materialize(in_shared_groups(passages, "digest").select("doc_id", "span"))
 
-    def spelled(lines: Column) -> Column:
-        return F.transform("spans", lambda span: F.struct(span.alias("span"), _lines_of(lines, span).alias("lines")))
-
-    # Grouping by the lines themselves is the byte comparison. Each task sends a chunk only once.
-    occurrences = beside_texts(rows, _per_document(suspects, "spans")).select("doc_id", F.inline(let(lines, spelled)))
-    originals = occurrences.groupBy(F.array_join("lines", "\n")).agg(F.min(F.struct("doc_id", "span")).alias("first"))
+    # Grouping by the lines themselves is the byte comparison. Each task sends a passage only once.
+    occurrences = _spelled(beside_texts(rows, _per_document(suspects, "spans")), lines)
+    originals = occurrences.groupBy("passage").agg(F.min(F.struct("doc_id", "span")).alias("first"))
     repeats = suspects.join(originals.select("first.*"), ["doc_id", "span"], "left_anti")
     with releasing_shuffles(docs.sparkSession):
-        removals = materialize(_per_document(_outermost(repeats), "removed"))
+        removals = materialize(_per_document(_disjoint(repeats), "removed"))
 
     edited = beside_texts(rows, removals, "left").withColumn("removed", F.coalesce("removed", F.array()))
     remainder = F.when(F.size("removed") > 0, let(lines, lambda lines: _without_spans(lines, F.col("removed"))))
@@ -100,21 +125,42 @@ def remove_repeated_chunks(
     )
 
 
-def _passages(lines: Column, chunk: Column, min_lines: int, paragraph_words: int) -> Column:
-    """The spans of a chunk that are worth comparing: itself if it has enough lines, and its paragraphs."""
-    filled = F.filter(_lines_of(lines, chunk), lambda line: F.btrim(line, F.lit(" \t\r")) != "")
-    numbers = F.sequence(chunk["first"], chunk["first"] + chunk["count"] - 1)
-    many_words = rf"^\s*+(?:\S++\s++){{{paragraph_words}}}\S"
-    long = F.filter(numbers, lambda number: F.element_at(lines, number).rlike(many_words))
-    paragraphs = F.transform(long, lambda number: _span(number, F.lit(1)))
-    with_chunk = F.array_append(F.array_remove(paragraphs, chunk), chunk)
-    return F.when(F.size(filled) >= min_lines, with_chunk).otherwise(paragraphs)
+def _filled_lines(lines: Column, span: Column) -> Column:
+    return F.size(F.filter(_lines_of(lines, span), lambda line: F.btrim(line, F.lit(" \t\r")) != ""))
+
+
+def _distinct(spans: Column) -> Column:
+    """Each span once. They are packed into numbers, since Spark would compare structs pair by pair."""
+    packed = F.array_distinct(F.transform(spans, lambda span: span["first"].cast("bigint") * 2**32 + span["count"]))
+    return F.transform(packed, lambda both: _span(F.shiftright(both, 32).cast("int"), (both % 2**32).cast("int")))
+
+
+def _spelled(docs: DataFrame, lines: Column) -> DataFrame:
+    """The `doc_id`, `span` and text, as `passage`, of each of the documents' ascending `spans`."""
+
+    def batches(lines: Column) -> Column:
+        def with_lines(spans: Column) -> Column:
+            first = spans[0]["first"]
+            stop = F.array_max(F.transform(spans, lambda span: span["first"] + span["count"]))
+            return F.struct(spans.alias("spans"), F.slice(lines, first, stop - first).alias("lines"))
+
+        starts = F.sequence(F.lit(1), F.size("spans"), F.lit(SPANS_PER_BATCH))
+        return F.transform(starts, lambda start: let(F.slice("spans", start, SPANS_PER_BATCH), with_lines))
+
+    def with_passage(span: Column) -> Column:
+        own = F.slice("lines", span["first"] - F.col("spans")[0]["first"] + 1, span["count"])
+        return F.struct(span.alias("span"), F.array_join(own, "\n").alias("passage"))
+
+    batched = docs.select("doc_id", F.inline(let(lines, batches)))
+    return batched.select("doc_id", F.inline(F.transform("spans", with_passage)))
 
 
-def _outermost(repeats: DataFrame) -> DataFrame:
-    """Leave out the paragraphs of chunks that go as a whole."""
-    longest = F.max("span.count").over(Window.partitionBy("doc_id", "chunk"))
-    return repeats.repartition("doc_id").withColumn("longest", longest).where("span.count = longest")
+def _disjoint(repeats: DataFrame) -> DataFrame:
+    """Trim each span to the lines that no span before it covers, and leave out those with none."""
+    start, stop = F.col("span.first"), F.col("span.first") + F.col("span.count")
+    earlier = Window.partitionBy("doc_id").orderBy(start, stop.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    trimmed = repeats.withColumn("start", F.greatest(start, F.max(stop).over(earlier))).where(F.col("start") < stop)
+    return trimmed.select("doc_id", _span(F.col("start"), stop - F.col("start")).alias("span"))
 
 
 def _per_document(spans: DataFrame, name: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,18 @@ def chunked(spark, texts):
     ]
 
 
+def lines_in_repeated_runs(lines, seen):
+    """The indexes of the lines in any run of over fifty words that is in `seen`, which gains all such runs."""
+    repeated = set()
+    for start, stop in combinations(range(len(lines) + 1), 2):
+        run = lines[start:stop]
+        if run[0].strip() and run[-1].strip() and len((text := "\n".join(run)).split()) > 50:
+            if text in seen:
+                repeated.update(range(start, stop))
+            seen.add(text)
+    return repeated
+
+
 def test_cuts_inside_a_passage_do_not_depend_on_what_comes_before(spark):
     rng = random.Random(1)
     passage = prose(rng, 60)
@@ -25,7 +38,7 @@ def test_cuts_inside_a_passage_do_not_depend_on_what_comes_before(spark):
 
 
 @pytest.mark.parametrize("hash_bits", [64, 1], ids=["full hashes", "colliding hashes"])
-def test_removal_matches_a_pass_through_all_chunks_in_order(without_broadcasts, hash_bits):
+def test_removal_matches_a_pass_through_all_chunks_and_runs_in_order(without_broadcasts, hash_bits):
     rng = random.Random(2)
     parts = [prose(rng, 12), prose(rng, 25), sentence(rng), "\n \n\t\n\n\n", "Same line.\n" * 9]
     texts = ["\n".join(rng.choice([*parts, prose(rng), prose(rng)]) for _ in range(3)) for _ in range(80)]
@@ -33,12 +46,14 @@ def test_removal_matches_a_pass_through_all_chunks_in_order(without_broadcasts,
 
     seen, expected = set(), []
     for doc_id, chunks in enumerate(chunked(without_broadcasts, texts)):
-        kept = []
+        lines, start = sum(chunks, ()), 0
+        gone = lines_in_repeated_runs(lines, seen)
         for chunk in chunks:
-            if chunk not in seen or sum(bool(line.strip()) for line in chunk) < 2:
-                kept += chunk
+            if chunk in seen and sum(bool(line.strip()) for line in chunk) >= 2:
+                gone.update(range(start, start + len(chunk)))
             seen.add(chunk)
-        expected.append((doc_id, "\n".join(kept), sum(map(len, chunks)) - len(kept)))
+            start += len(chunk)
+        expected.append((doc_id, "\n".join(line for n, line in enumerate(lines) if n not in gone), len(gone)))
     result = remove_repeated_chunks(documents(without_broadcasts, texts), hash_bits=hash_bits)
     assert sorted(tuples(result, "doc_id", "text", "n_removed_lines")) == expected
     assert sum(removed for *_, removed in expected) > 500
@@ -66,3 +81,28 @@ def test_a_paragraph_inside_a_repeated_chunk_is_counted_once(spark, min_lines):
     text = "\n".join(sentence(rng, 60) for _ in range(40))
     result = remove_repeated_chunks(documents(spark, [text, text]), min_lines=min_lines)
     assert sorted(tuples(result, "doc_id", "text", "n_removed_lines")) == [(0, text, 0), (1, "", 40)]
+
+
+def short_lines(rng, lines, words):
+    """So many words, dealt unevenly over so many lines."""
+    ends = [0, *sorted(rng.sample(range(1, words), lines - 1)), words]
+    return "\n".join(sentence(rng, end - start) for start, end in zip(ends, ends[1:]))
+
+
+@pytest.mark.parametrize("hash_bits", [64, 1], ids=["full hashes", "colliding hashes"])
+def test_a_passage_of_short_lines_and_over_fifty_words_goes_whole_whatever_surrounds_it(spark, hash_bits):
+    rng = random.Random(5)
+    texts, expected = [], []
+    for lines in range(2, 11):
+        for words in (51, 52, 70):
+            passage = short_lines(rng, lines, words)
+            for copy, (above, below) in enumerate([(2, 2), (0, 3), (3, 0), (1, 1), (4, 2)]):
+                before, after = ([sentence(rng) for _ in range(count)] for count in (above, below))
+                texts.append("\n".join([*before, passage, *after]))
+                numbers = list(range(above + 1, above + lines + 1))
+                expected.append(("\n".join(before + after), numbers) if copy else (texts[-1], []))
+    result = remove_repeated_chunks(documents(spark, texts), hash_bits=hash_bits)
+    assert [
+        (text, [span["first"] + n for span in removed for n in range(span["count"])])
+        for _, text, removed in sorted(tuples(result, "doc_id", "text", "removed"))
+    ] == expected
