@@ -45,7 +45,10 @@ def chunk_spans(lines: Column, window: int, mean_lines: int) -> Column:
 
 
 def _run_spans(lines: Column, words: int) -> Column:
-    """The shortest runs of over `words` words that begin, and that end, at each line that isn't blank."""
+    """The shortest runs of over `words` words that begin, and that end, at each line. Some come twice.
+
+    Blank lines in a row are taken as one line, since a run from each of them would take quadratic time.
+    """
 
     def number_per_word(line: Column, index: Column) -> Column:
         # A line of over `words` words completes any run, so counting further would change none.
@@ -56,9 +59,9 @@ def _run_spans(lines: Column, words: int) -> Column:
             return F.get(word_lines, word)
 
         def at_break(word: Column) -> Column:
-            before, after = line_of(word - 1), line_of(word)
+            before, after = F.coalesce(line_of(word - 1), F.lit(0)), F.coalesce(line_of(word), F.size(lines) + 1)
             start, end = line_of(word - 1 - words), line_of(word + words)
-            bounds = [(start, before), (after, end)]
+            bounds = [(start, before), (start, after - 1), (before + 1, end), (after, end)]
             return F.array(*(_span(first, last - first + 1) for first, last in bounds))
 
         places = F.sequence(F.lit(0), F.size(word_lines))

@@ -18,11 +18,14 @@ def chunked(spark, texts):
 
 
 def lines_in_repeated_runs(lines, seen):
-    """The indexes of the lines in any run of over fifty words that is in `seen`, which gains all such runs."""
+    """The indexes of the lines in any run of over fifty words that is in `seen`, which gains all such runs.
+
+    No run begins or ends between two blank lines.
+    """
     repeated = set()
-    for start, stop in combinations(range(len(lines) + 1), 2):
-        run = lines[start:stop]
-        if run[0].strip() and run[-1].strip() and len((text := "\n".join(run)).split()) > 50:
+    edges = [n for n in range(len(lines) + 1) if n in (0, len(lines)) or (lines[n - 1] + lines[n]).strip()]
+    for start, stop in combinations(edges, 2):
+        if len((text := "\n".join(lines[start:stop])).split()) > 50:
             if text in seen:
                 repeated.update(range(start, stop))
             seen.add(text)
@@ -106,3 +109,16 @@ def test_a_passage_of_short_lines_and_over_fifty_words_goes_whole_whatever_surro
         (text, [span["first"] + n for span in removed for n in range(span["count"])])
         for _, text, removed in sorted(tuples(result, "doc_id", "text", "removed"))
     ] == expected
+
+
+def test_one_line_chunks_go_with_a_copied_text_while_a_lone_common_line_stays(spark):
+    rng = random.Random(6)
+    common = sentence(rng)
+    originals = [f"{prose(rng, 5)}\n{common}\n{prose(rng, 5)}" for _ in range(5)]
+    originals += [f"{sentence(rng, 60)}\n{common}", f"{common}\n{sentence(rng, 60)}"]
+    originals += [gap.join(["", sentence(rng, 60), sentence(rng, 60), ""]) for gap in ("\n", "\n\n", "\n \n\t\n")]
+    assert sum(len(chunk) == 1 for chunks in chunked(spark, originals) for chunk in chunks) > 5
+    texts = [*originals, common, common]
+    expected = [(text, 0) for text in texts] + [("", text.count("\n") + 1) for text in originals]
+    result = remove_repeated_chunks(documents(spark, texts + originals))
+    assert [row[1:] for row in sorted(tuples(result, "doc_id", "text", "n_removed_lines"))] == expected
