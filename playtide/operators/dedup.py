@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtide.functions.clock import is_live, shifted
-from playtide.operators.joins import lookup_join
+from playtide.operators.joins import lookup_join, shuffled_unless_few
 from playtide.runtime import materialize, materialize_measuring, scalars
 from playtide.schemas import ARRIVAL_ORDER, EVENT_VALUES
 
@@ -52,7 +52,7 @@ def unseen(events: DataFrame, markers: DataFrame, lifetime: timedelta | None) ->
     Without a lifetime, markers never expire.
     """
     if lifetime is None:
-        return events.join(markers.select("event_id").distinct(), "event_id", "left_anti")
+        return events.join(shuffled_unless_few(markers.select("event_id").distinct()), "event_id", "left_anti")
     return _once_free(events.join(_suppressions(markers, lifetime), "event_id", "left"))
 
 

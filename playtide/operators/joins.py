@@ -14,6 +14,18 @@ HOT_KEY_SHARE = 0.002
 # The range of a lookup's keys is cut into at most about this many cells, and the empty ones aren't read.
 KEY_CELLS = 64
 
+# A hash table of stored ids takes up to about this many times the size that the optimizer gives them.
+ID_GROWTH = 128
+
+
+def shuffled_unless_few(ids: DataFrame) -> DataFrame:
+    """Mark a join side of stored ids, so that it passes through the driver only if it is truly small.
+
+    The optimizer sizes columns by their share of a table's declared width. Where the other columns are
+    empty or compress well, it takes many millions of ids for a few megabytes and broadcasts them.
+    """
+    return ids if fits_broadcast(ids, ID_GROWTH) else ids.hint("merge")
+
 
 def lookup_join(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Left-join facts to a dimension that has at most one row per key.

@@ -193,10 +193,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
+    """Whether `growth` times the rows' size is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) * growth <= limit
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

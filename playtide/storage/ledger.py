@@ -11,7 +11,7 @@ from playtide.folders import Folder
 from playtide.functions.clock import shifted
 from playtide.operators.dedup import accepted_copies, live_markers, unseen
 from playtide.operators.enrich import enrich
-from playtide.operators.joins import rows_matching
+from playtide.operators.joins import rows_matching, shuffled_unless_few
 from playtide.runtime import no_rows
 from playtide.storage.analytics import STORED_EVENT
 from playtide.storage.table import Batch, Part, Receipt, Table
@@ -27,7 +27,8 @@ class Claim(NamedTuple):
 
     def filled_from(self, events: DataFrame) -> "Claim":
         """A claim of bare ids, with the other columns of the distinct events for which it was made."""
-        return self._replace(events=events.drop("arrived_at").join(self.events.select(*_MARKER), "event_id"))
+        claimed = shuffled_unless_few(self.events.select(*_MARKER))
+        return self._replace(events=events.drop("arrived_at").join(claimed, "event_id"))
 
 
 class _ClaimTable(Table):
