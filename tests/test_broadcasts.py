@@ -1,14 +1,18 @@
 """Ids that grow with the history must not be gathered on the driver. All rows here are made up for the tests."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from playtide.folders import Folder
+from playtide.jobs.backfill import Backfill
 from playtide.runtime import materialize
 from playtide.storage.analytics import as_backfilled
-from playtide.storage.table import Batch
+from playtide.storage.destinations import Destinations
+from playtide.storage.table import Batch, Table
 from playtide.storage.warehouse import Warehouse
-from tests.support import at, event, events_of
+from tests.support import at, catalog_of, event, events_of
 
 EVENTS = 40_000
 
@@ -32,6 +36,19 @@ def history(session):
     return as_backfilled(materialize(ids.crossJoin(events_of(session, [event(0)]).drop("event_id"))), at())
 
 
+@pytest.fixture
+def broadcast_keys(monkeypatch):
+    """The columns on which any write to a table has planned a broadcast join."""
+    keys, write = set(), Table.write
+
+    def noting_write(table, rows, *args, **kwargs):
+        keys.update(re.findall(r"(\w+)#", "".join(broadcasts(rows))))
+        return write(table, rows, *args, **kwargs)
+
+    monkeypatch.setattr(Table, "write", noting_write)
+    return keys
+
+
 def broadcasts(rows):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     return [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
@@ -56,3 +73,10 @@ def test_a_small_claim_spares_the_history_a_shuffle(session, warehouse, history)
     won = warehouse.ledger.claim_events(history.where("event_id < 3"), Batch("backfill", 0)).filled_from(history).events
     assert broadcasts(won)
     assert won.count() == 3
+
+
+def test_filling_the_gaps_of_a_stream_broadcasts_only_the_catalog(session, warehouse, history, broadcast_keys):
+    warehouse.stored_ids.claim_copies(history.where("event_id % 2 = 0"), Batch("stream", 0))
+    backfill = Backfill(warehouse.stored_ids, Destinations(warehouse.analytics))
+    assert backfill.run_all(history, catalog_of(session), at()) == EVENTS // 2
+    assert broadcast_keys == {"content_id"}
