@@ -53,7 +53,7 @@ def unseen(events: DataFrame, markers: DataFrame, lifetime: timedelta | None) ->
     """
     if lifetime is None:
         return events.join(shuffled_unless_few(markers.select("event_id").distinct()), "event_id", "left_anti")
-    return _once_free(events.join(_suppressions(markers, lifetime), "event_id", "left"))
+    return _once_free(events.join(shuffled_unless_few(_suppressions(markers, lifetime)), "event_id", "left"))
 
 
 def accepted_copies(copies: DataFrame, markers: DataFrame, lifetime: timedelta | None) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from playtide.functions.arithmetic import sums
 from playtide.functions.clock import period_index, shifted
 from playtide.functions.reuse import built_once
+from playtide.operators.joins import shuffled_unless_few
 from playtide.runtime import shuffle_width
 
 LANES_PER_TASK = 4
@@ -31,7 +32,7 @@ def merge_spans(pieces: DataFrame, key: str, silence: timedelta, totals: Sequenc
     slotted = pieces.withColumns({"slot": slot, "lane": lane})
     slots = slotted.groupBy(*place).agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
     spans = slots.withColumn("first_at", opened_at).withColumn("last_at", closed_at)
-    placed = slotted.drop("first_at", "last_at").join(spans, place)
+    placed = slotted.drop("first_at", "last_at").join(shuffled_unless_few(spans), place)
     return placed.groupBy(key, "content_id", "first_at", "last_at").agg(*sums(*totals))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playtide.folders import Folder
 from playtide.jobs.backfill import Backfill
+from playtide.operators.buckets import bucket_writes
 from playtide.runtime import materialize
 from playtide.storage.analytics import as_backfilled
 from playtide.storage.destinations import Destinations
@@ -80,3 +81,18 @@ def test_filling_the_gaps_of_a_stream_broadcasts_only_the_catalog(session, wareh
     backfill = Backfill(warehouse.stored_ids, Destinations(warehouse.analytics))
     assert backfill.run_all(history, catalog_of(session), at()) == EVENTS // 2
     assert broadcast_keys == {"content_id"}
+
+
+def test_counting_past_many_markers_broadcasts_only_the_catalog(session, warehouse, history, broadcast_keys):
+    warehouse.ledger.adopt(history.where("event_id % 2 = 0").withColumnRenamed("arrived_at", "claimed_at"))
+    Backfill(warehouse.ledger, Destinations(views=warehouse.views)).run_all(history, catalog_of(session), at(hours=1))
+    assert warehouse.views.contents.read().select("counter", "latest.event_id").collect() == [(EVENTS // 2, EVENTS - 1)]
+    assert broadcast_keys == {"content_id"}
+
+
+def test_many_stored_buckets_are_read_without_a_broadcast(session, warehouse, history):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1MB")
+    minute, content = F.timestamp_seconds(F.col("event_id") % 2000 * 60), F.expr("event_id DIV 2000")
+    warehouse.views.buckets.merge(bucket_writes(history.withColumns({"event_ts": minute, "content_id": content})))
+    assert not broadcasts(buckets := warehouse.views.buckets.read())
+    assert buckets.count() == EVENTS
