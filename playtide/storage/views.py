@@ -18,7 +18,7 @@ from playtide.operators.buckets import (
     bucket_writes,
     newest_lives,
 )
-from playtide.operators.joins import rows_matching
+from playtide.operators.joins import rows_matching, shuffled_unless_few
 from playtide.operators.spans import merge_spans
 from playtide.runtime import side_by_side
 from playtide.schemas import ARRIVAL, ARRIVAL_ORDER, ENRICHED, ENRICHED_COLUMNS
@@ -72,7 +72,8 @@ class ServingViews:
         parts = self.contents.reserve()
         stored = _combine_contents(self.contents.scan(parts))
         gone = counted.select("content_id", F.col("event_id").alias("latest_id"), F.lit(True).alias("gone")).distinct()
-        judged = stored.withColumn("latest_id", F.col("latest.event_id")).join(gone, gone.columns[:2], "left")
+        latest = stored.withColumn("latest_id", F.col("latest.event_id"))
+        judged = latest.join(shuffled_unless_few(gone), gone.columns[:2], "left")
         losses = counted.groupBy("content_id").agg(F.count("*").alias("lost"))
         successors = staying.groupBy("content_id").agg(F.max(_as_latest()).alias("successor"))
         corrected = judged.join(losses, "content_id", "left").join(successors, "content_id", "left").select(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playtide.folders import Folder
 from playtide.jobs.backfill import Backfill
+from playtide.jobs.purge import purge_users
 from playtide.operators.buckets import bucket_writes
 from playtide.runtime import materialize
 from playtide.storage.analytics import as_backfilled
@@ -96,3 +97,11 @@ def test_many_stored_buckets_are_read_without_a_broadcast(session, warehouse, hi
     warehouse.views.buckets.merge(bucket_writes(history.withColumns({"event_ts": minute, "content_id": content})))
     assert not broadcasts(buckets := warehouse.views.buckets.read())
     assert buckets.count() == EVENTS
+
+
+def test_a_large_purge_does_not_broadcast_the_ids_that_go(session, warehouse, history, broadcast_keys):
+    backfill = Backfill(warehouse.ledger, Destinations(warehouse.analytics, warehouse.views))
+    backfill.run_all(history.withColumn("user_id", F.least("event_id", F.lit(1))), catalog_of(session), at())
+    assert purge_users(warehouse, session.range(1, 2).toDF("user_id")) == EVENTS - 1
+    assert warehouse.views.contents.read().select("counter", "latest.event_id").collect() == [(1, 0)]
+    assert not broadcast_keys & {"event_id", "latest_id"}
