@@ -90,7 +90,11 @@ def _in_stretches_of(keys: DataFrame) -> Column:
     if lowest is None:
         return F.lit(False)
     cell = F.shiftright(number, ((highest - lowest) // KEY_CELLS).bit_length())
-    stretches = keys.where(number.isNotNull()).groupBy(cell).agg(F.min(number), F.max(number)).collect()
-    bounds = ([from_number(F.lit(end).cast("bigint")) for end in ends] for _, *ends in stretches)
+    cells = keys.where(number.isNotNull()).groupBy(cell).agg(F.min(number), F.max(number)).collect()
+    # Every row that is read is held against each stretch, so neighbouring cells become one.
+    stretches = {}
+    for index, first, last in sorted(cells):
+        stretches[index] = stretches.pop(index - 1, (first,))[0], last
+    bounds = ([from_number(F.lit(end).cast("bigint")) for end in ends] for ends in stretches.values())
     inside = (F.col(leading).between(first, last) for first, last in bounds)
     return reduce(operator.or_, inside)

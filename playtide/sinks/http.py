@@ -23,7 +23,7 @@ from playtide.functions.arithmetic import quotient
 from playtide.functions.clock import instant, is_live
 from playtide.functions.payloads import event_payload
 from playtide.operators.deliveries import SUCCESS, successes, with_verdict
-from playtide.runtime import cached, shuffle_width
+from playtide.runtime import cached, scalars, shuffle_width
 from playtide.sinks.receivers import Outcome, Receiver, Request, call_all
 from playtide.sinks.task_files import is_recorded, recording
 from playtide.sinks.tasks import in_tasks
@@ -63,12 +63,14 @@ class BestEffortPoster:
         """Post enriched events with their `arrived_at`, unless the batch is already in the log.
 
         Events may have a count of earlier `attempts`. Without `persevere`, a task stops once a whole
-        wave of its calls gets no answer, and its other events stay out of the log.
+        wave of its calls gets no answer, and its other events stay out of the log. One lane then goes
+        ahead, and if it gets no answer at all, the other requests are neither built nor sent.
         """
         if self.log.has(batch) or not (count := events.count()):
             return
-        requests = self._array_requests(events, math.ceil(count / (self.events_per_request * REQUESTS_PER_LANE)))
-        _call_and_log(requests, self.receiver, self.timeout, F.current_timestamp(), self.log, batch, persevere)
+        lanes = math.ceil(count / (self.events_per_request * REQUESTS_PER_LANE))
+        requests, probe = self._array_requests(events, lanes), lanes > 1 and not persevere
+        _call_and_log(requests, self.receiver, self.timeout, F.current_timestamp(), self.log, batch, persevere, probe)
 
     def _array_requests(self, events: DataFrame, lanes: int) -> DataFrame:
         """Requests that depend only on the events, so that a rerun forms the same ones."""
@@ -158,12 +160,14 @@ def _call_and_log(
     log: Table,
     batch: Batch,
     persevere: bool,
+    probe: bool = False,
 ) -> None:
     journal = _earlier_journal(log, batch) or _journals(log, batch).new_child(str(batch.number))
     journal.create()
     uri, limit, schema = journal.uri, timeout.total_seconds(), to_arrow_schema(StructType.fromDDL(_JOURNAL))
 
-    def send_lane(name: str, rows: list[dict]) -> bool:
+    def send_lane(name: str, rows: list[dict]) -> tuple[bool, bool]:
+        """Whether the task may go on, and whether the receiver stayed silent throughout."""
         outcomes: list[Outcome] = []
         with receiver.connect() as post:
             calls = [Request(*(row[field] for field in Request._fields)) for row in rows]
@@ -173,18 +177,20 @@ def _call_and_log(
                     break
         with recording(uri, name) as record:
             record(pa.RecordBatch.from_pylist([row | end._asdict() for row, end in zip(rows, outcomes)], schema))
-        return going_on
+        return going_on, not any(outcome.http_status for outcome in outcomes)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for few in pa.table(batch).to_batches(64) for row in few.to_pylist())
-        going_on = True
+        going_on, silent = True, False
         for lane, members in groupby(rows, lambda row: row["lane"]):
             if going_on and not is_recorded(uri, f"lane-{lane}"):
-                going_on = send_lane(f"lane-{lane}", list(members))
-            yield pa.record_batch({"lane": [lane]})
+                going_on, silent = send_lane(f"lane-{lane}", list(members))
+            yield pa.record_batch({"silent": [silent]})
 
     timed = requests.withColumn("attempted", F.unix_micros(attempted_at)).sortWithinPartitions("lane", "request_key")
-    in_tasks(timed, send, "lane bigint").write.format("noop").mode("append").save()
+    for share in (timed.where("lane = 0"), timed.where("lane != 0")) if probe else (timed,):
+        if scalars(in_tasks(share, send, "silent boolean"), F.bool_or("silent"))[0]:
+            break
     _log_journal(journal, log, batch)
     if isinstance(journal, OwnFolder):
         journal.discard()

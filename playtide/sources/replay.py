@@ -19,6 +19,9 @@ Cuts = Sequence[datetime | int]
 SLICE_BYTES_PER_CORE = 128 * 2**20
 MIN_SLICES = 2
 
+# A task reads whole row groups, so those of the usual size would leave a slice to a few tasks.
+ROW_GROUP_BYTES = 2 * 2**20
+
 
 def even_cuts(rows: DataFrame, order: str, slices: int | None = None) -> Cuts:
     """The values that divide rows into slices of about equal size."""
@@ -46,7 +49,7 @@ def release_slices(rows: DataFrame, order: str, cuts: Cuts, topic: FolderTopic)
     """
     with topic.staging_folder() as staged:
         sliced = use_all_cores(rows).withColumn("slice", slice_number(order, cuts))
-        sliced.write.partitionBy("slice").parquet(staged.path)
+        sliced.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy("slice").parquet(staged.path)
         for number in range(len(cuts) + 1):
             if (files := staged / f"slice={number}").exists():
                 topic.release(files)

@@ -120,6 +120,13 @@ def test_a_straggler_does_not_make_a_lookup_read_what_lies_between(spark, tmp_pa
     assert scan.metrics().apply("numOutputRows").value() <= 2_000
 
 
+def test_keys_without_wide_gaps_are_looked_up_as_one_range(without_broadcasts):
+    stored = materialize(without_broadcasts.range(-1000, 1000))
+    found = rows_matching(stored, without_broadcasts.range(-500, 500, 3))
+    assert found._jdf.queryExecution().analyzed().toString().count(" >= ") == 1
+    assert_same_rows(found, list(zip(range(-500, 500, 3))))
+
+
 def test_a_stream_can_be_enriched_directly(spark, folder):
     topic = FolderTopic(folder / "topic", EVENT)
     topic.publish(events_of(spark, [event(1, 1), event(2, 99)]))

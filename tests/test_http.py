@@ -14,7 +14,7 @@ from playtide.folders import Folder
 from playtide.operators.enrich import enrich
 from playtide.plans import specification
 from playtide.plans.delivery import http_post_best_effort
-from playtide.sinks.http import BestEffortPoster, DeliveryFailed, IdempotentSender
+from playtide.sinks.http import CALLS_AT_ONCE, BestEffortPoster, DeliveryFailed, IdempotentSender
 from playtide.sinks.receivers import HttpReceiver, Reply, Request, call_all
 from playtide.sinks.stand_ins import FolderReceiver, received_calls, received_events
 from playtide.storage.analytics import as_backfilled
@@ -85,6 +85,22 @@ def test_a_rerun_task_skips_the_lanes_that_were_answered(spark, folder):
         assert_same_rows(rows.select("event_id"), list(zip(range(400))))
 
 
+def test_a_hanging_receiver_costs_one_wave_of_calls_however_many_events_wait(spark, folder):
+    log, hanging = Warehouse(folder).calls, FolderReceiver((folder / "hanging").uri, hangs=True)
+    poster = BestEffortPoster(hanging, log, events_per_request=1)
+    poster.post(enriched_events(spark, range(400)), Batch("test", 0), persevere=False)
+    assert received_calls(spark, hanging).count() == CALLS_AT_ONCE
+    assert tuples(log.read(), "verdict") == [("timeout",)] * CALLS_AT_ONCE
+
+
+def test_any_answer_to_the_first_lane_lets_every_event_go_out_once(spark, folder):
+    log, refusing = Warehouse(folder).calls, FolderReceiver((folder / "refusing").uri, refuse_every=1)
+    poster = BestEffortPoster(refusing, log, events_per_request=1)
+    poster.post(enriched_events(spark, range(400)), Batch("test", 0), persevere=False)
+    for rows in (received_events(spark, refusing), log.read()):
+        assert_same_rows(rows.select("event_id"), list(zip(range(400))))
+
+
 def test_a_crashed_run_keeps_its_successes(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "1")
