@@ -14,7 +14,7 @@ FROM_CATALOG, FROM_LOAD, UNKNOWN_CONTENT = "catalog", "load", "none"
 def with_content(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add or refresh `content_type` and `length_seconds`, null where the catalog lacks the content."""
     rows = rows.drop("content_type", "length_seconds")
-    joined = lookup_join(rows, catalog_columns(catalog), "content_id")
+    joined = lookup_join(rows, catalog_columns(catalog), "content_id", count_rows=True)
     return joined.select(*rows.columns, "content_type", "length_seconds")
 
 
@@ -38,7 +38,7 @@ def enrich_as_of_arrival(events: DataFrame, catalog: DataFrame, loads: DataFrame
     """
     titles = catalog_columns(catalog).withColumn("origin", F.lit(FROM_CATALOG))
     loaded = new_titles(catalog, loads).withColumn("origin", F.lit(FROM_LOAD))
-    joined = lookup_join(events, titles.unionByName(loaded, allowMissingColumns=True), "content_id")
+    joined = lookup_join(events, titles.unionByName(loaded, allowMissingColumns=True), "content_id", count_rows=True)
     known = (F.col("origin") == FROM_CATALOG) | (F.col("loaded_at") <= F.col("arrived_at"))
     return with_metrics(
         joined.select(

@@ -14,9 +14,12 @@ HOT_KEY_SHARE = 0.002
 # The range of a lookup's keys is cut into at most about this many cells, and the empty ones aren't read.
 KEY_CELLS = 64
 
-# A hash table of stored ids takes up to about this many times the size that the optimizer gives them.
+# A hash table of ids takes up to about this many times the size that the optimizer gives them.
 ID_GROWTH = 128
 
+# A hash table of this many narrow rows takes about 50 MB, and building it several times as much.
+MAX_BROADCAST_ROWS = 2**19
+
 
 def shuffled_unless_few(ids: DataFrame) -> DataFrame:
     """Mark a join side of stored ids, so that it passes through the driver only if it is truly small.
@@ -27,22 +30,32 @@ def shuffled_unless_few(ids: DataFrame) -> DataFrame:
     return ids if fits_broadcast(ids, ID_GROWTH) else ids.hint("merge")
 
 
-def lookup_join(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+def lookup_join(facts: DataFrame, dimension: DataFrame, key: str, count_rows: bool = False) -> DataFrame:
     """Left-join facts to a dimension that has at most one row per key.
 
     A dimension within the session's broadcast limit is broadcast. So is the part of a larger one
     that a small batch needs, which has no more rows than the batch. When both sides are large they
     are shuffled, and the rows of hot keys are salted over all tasks. That takes one more look at the
     facts and uses all their columns, so select the needed ones first and materialize costly facts.
+
+    Files within the limit can hold millions of rows. With `count_rows`, which suits a dimension that is
+    cheap to count, one of more than `MAX_BROADCAST_ROWS` is taken as large however well it compresses.
     """
+    underrated = count_rows and _is_underrated(dimension)
+    whole = dimension.hint("merge") if underrated else dimension
     if facts.isStreaming:
-        return facts.join(dimension, key, "left")
-    if fits_broadcast(dimension):
+        return facts.join(whole, key, "left")
+    if not underrated and fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, "left")
     if fits_broadcast(facts):
         needed = dimension.join(F.broadcast(facts.select(key).distinct()), key, "left_semi")
         return facts.join(F.broadcast(needed), key, "left")
-    return _salted_join(facts, dimension, key, "left")
+    return _salted_join(facts, whole, key, "left")
+
+
+def _is_underrated(rows: DataFrame) -> bool:
+    """Whether the optimizer would broadcast rows that are too many for it. Tiny inputs aren't counted."""
+    return fits_broadcast(rows) and not fits_broadcast(rows, ID_GROWTH) and rows.count() > MAX_BROADCAST_ROWS
 
 
 def spread_join(facts: DataFrame, partners: DataFrame, key: str) -> DataFrame:
@@ -74,10 +87,13 @@ def rows_matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
     For a large table, the stretches that the first key column covers are pushed into the scan. Ids and
     times rise with arrival, so a lookup skips, by their statistics, the files and pages that lie before a
     batch or between it and a straggler.
+
+    Keys are broadcast only if they are few: the optimizer underrates those cut from a wide batch, just as
+    it does stored ids.
     """
     if not fits_broadcast(stored):
         stored = stored.where(_in_stretches_of(keys))
-    wanted = keys if fits_broadcast(keys) else keys.distinct()
+    wanted = keys if fits_broadcast(keys, ID_GROWTH) else keys.distinct().hint("merge")
     return stored.join(wanted, keys.columns, "left_semi").select(*stored.columns)
 
 

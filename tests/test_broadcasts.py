@@ -9,6 +9,8 @@ from playtide.folders import Folder
 from playtide.jobs.backfill import Backfill
 from playtide.jobs.purge import purge_users
 from playtide.operators.buckets import bucket_writes
+from playtide.operators.enrich import with_content
+from playtide.operators.joins import rows_matching
 from playtide.runtime import materialize
 from playtide.storage.analytics import as_backfilled
 from playtide.storage.destinations import Destinations
@@ -77,6 +79,30 @@ def test_a_small_claim_spares_the_history_a_shuffle(session, warehouse, history)
     assert won.count() == 3
 
 
+def test_a_large_batch_finds_the_markers_of_earlier_batches_without_a_broadcast(warehouse, history, broadcast_keys):
+    warehouse.stored_ids.claim_copies(history.where("event_id % 2 = 0"), Batch("stream", 0))
+    won = warehouse.stored_ids.claim_copies(history, Batch("stream", 1)).events
+    assert not broadcast_keys
+    assert won.agg(F.count("*"), F.sum(F.col("event_id") % 2)).first() == (EVENTS // 2, EVENTS // 2)
+
+
+@pytest.mark.parametrize(("asked", "is_broadcast"), [(9, True), (EVENTS, False)])
+def test_a_lookup_broadcasts_only_few_keys_and_ignores_repeats_and_nulls(session, history, asked, is_broadcast):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1MB")
+    keys = materialize(session.range(asked).selectExpr("nullif(id DIV 3, 0) AS event_id"))
+    found = rows_matching(history.select("event_id"), keys)
+    assert bool(broadcasts(found)) == is_broadcast
+    assert sorted(found.collect()) == list(zip(range(1, (asked - 1) // 3 + 1)))
+
+
+def test_a_catalog_of_many_titles_is_shuffled_however_small_its_files_are(session):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
+    titles = session.range(1_000_000).selectExpr("id AS content_id", "'clip' AS content_type", "9 AS length_seconds")
+    enriched = with_content(session.range(1_500_000).toDF("content_id"), materialize(titles))
+    assert not broadcasts(enriched)
+    assert enriched.agg(F.count("*"), F.sum("length_seconds")).first() == (1_500_000, 9_000_000)
+
+
 def test_filling_the_gaps_of_a_stream_broadcasts_only_the_catalog(session, warehouse, history, broadcast_keys):
     warehouse.stored_ids.claim_copies(history.where("event_id % 2 = 0"), Batch("stream", 0))
     backfill = Backfill(warehouse.stored_ids, Destinations(warehouse.analytics))
